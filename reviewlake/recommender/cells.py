@@ -1,0 +1,157 @@
+"""Searching a catalogue that is too large to give to every task, or to score in full.
+
+Products are grouped into cells of similar vectors. No product of a cell can score more for a customer than the
+cell's centre does plus the cell's radius times the length of the customer's vector, so each customer needs to
+visit only some of the cells. A visit is a row keyed by its cell; customers and products never meet pair by pair.
+"""
+
+import math
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reviewlake.functions.vectors import to_matrix
+from reviewlake.operators.joins import fits_broadcast, lookup_join
+from reviewlake.recommender.matching import match_broadcast, match_shuffled
+from reviewlake.recommender.shelf import CUSTOMER_TILE, PICK_SCHEMA, SLACK, Shelf, tiles
+from reviewlake.settings import BLOCK_ROWS
+from reviewlake.workspace import checkpoint
+
+MAX_CELLS = 4096
+_SAMPLE_PER_CELL = 32
+_CLUSTERING_STEPS = 8
+
+# Cells are tried in the order of their centre's score plus this share of what their radius could add.
+_OPTIMISM = 0.35
+
+CUSTOMER = ["product_category", "customer_id"]
+_CELL = ["product_category", "cell"]
+_SHARD = [*_CELL, "shard"]
+_VISITOR = [*CUSTOMER, "features", "floor"]
+_VISIT_SCHEMA = "product_category string, customer_id bigint, features array<float>, floor double, cell int, turn int"
+
+
+class CellMap:
+    """One category's cells as a task sees them, in the order of their first product ids."""
+
+    def __init__(self, centres: np.ndarray, cells: pa.Table):
+        cells = cells.sort_by("first_id")
+        self.cells, self.sizes, self.radii, self.first_ids = (
+            np.asarray(cells[name]) for name in ("cell", "size", "radius", "first_id")
+        )
+        self.centres = centres[self.cells]
+
+    def most_promising(self, customers: pa.Table, cells: int, products: int) -> tuple[np.ndarray, ...]:
+        """Each customer's first ``cells`` cells, and as many more as it takes to reach ``products`` products."""
+        order = np.argsort(-self._reach(customers, _OPTIMISM * self.radii), axis=1, kind="stable")
+        products_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
+        rows, turns = np.nonzero((np.arange(len(self.cells)) < cells) | (products_before < products))
+        return rows, order[rows, turns]
+
+    def able_to_improve(self, customers: pa.Table) -> tuple[np.ndarray, ...]:
+        """The cells that may hold a product as good as the customer's ``floor`` and ``floor_id``."""
+        ceilings = self._reach(customers, self.radii + SLACK * (self.radii + np.linalg.norm(self.centres, axis=1)))
+        floors = np.asarray(customers["floor"].fill_null(-np.inf))[:, None]
+        tie_winners = np.searchsorted(self.first_ids, np.asarray(customers["floor_id"].fill_null("")), "right")
+        wins_tie = np.arange(len(self.cells)) < tie_winners[:, None]
+        return np.nonzero((ceilings > floors) | ((ceilings == floors) & wins_tie))
+
+    def visits(self, customers: pa.Table, choose: Callable) -> pa.Table:
+        """One row per customer and chosen cell; ``turn`` counts a customer's cells from 1."""
+        parts = []
+        for tile in tiles(np.arange(len(customers)), CUSTOMER_TILE):
+            block = customers.take(tile)
+            rows, chosen = choose(self, block)
+            turns = 1 + np.arange(len(rows)) - np.searchsorted(rows, rows)
+            visitors = block.select(_VISITOR).take(rows).append_column("cell", pa.array(self.cells[chosen]))
+            parts.append(visitors.append_column("turn", pa.array(turns, pa.int32())))
+        return pa.concat_tables(parts)
+
+    def _reach(self, customers: pa.Table, radii: np.ndarray) -> np.ndarray:
+        tastes = to_matrix(customers["features"])
+        return tastes @ self.centres.T + np.outer(np.linalg.norm(tastes, axis=1), radii)
+
+
+class CellIndex:
+    """A catalogue divided into cells, and its crowded cells into shards that a task can hold."""
+
+    def __init__(self, products: DataFrame):
+        centres = self._centres = _learn_centres(products)
+
+        @F.arrow_udf("cell int, distance double")
+        def place(features: pa.Array) -> pa.Array:
+            vectors = to_matrix(features)
+            cells = _nearest(vectors, centres)
+            distances = np.linalg.norm(vectors - centres[cells], axis=1)
+            return pa.StructArray.from_arrays([cells.astype(np.int32), distances], ["cell", "distance"])
+
+        placed = products.withColumn("place", place("features"))
+        placed = checkpoint(placed.select("product_category", "product_id", "features", "place.*"))
+        extent = F.count("*").alias("size"), F.max("distance").alias("radius"), F.min("product_id").alias("first_id")
+        self._cells = checkpoint(placed.groupBy(_CELL).agg(*extent))
+        self._match_cells = match_broadcast if fits_broadcast(self._cells) else match_shuffled
+
+        shard_count = F.ceil(F.col("size") / BLOCK_ROWS.of(products.sparkSession))
+        self._shards = self._cells.select(*_CELL, shard_count.alias("shards"))
+        shard = F.pmod(F.xxhash64("product_id"), "shards").alias("shard")
+        self.products = lookup_join(placed, self._shards, _CELL).select(*_CELL, shard, "product_id", "features")
+
+    def promising_visits(self, customers: DataFrame, cells: int, products: int = 0) -> DataFrame:
+        """Visits to each customer's most promising ``cells``, which together hold at least ``products``."""
+        visitors = customers.withColumn("floor", F.lit(None).cast("double")).select(_VISITOR)
+        return self._route(visitors, partial(CellMap.most_promising, cells=cells, products=products))
+
+    def exact_search(self, customers: DataFrame, k: int, seen: DataFrame | None = None) -> DataFrame:
+        """The true lists: a first visit sets each customer's floor, and a second covers all that could reach it."""
+        first_lists = self.search(self.promising_visits(customers, 1, k), k, seen)
+        floors = first_lists.where(F.col("place") == k).select(
+            *CUSTOMER, F.col("score").alias("floor"), F.col("product_id").alias("floor_id")
+        )
+        visitors = customers.join(floors, CUSTOMER, "left").select(*_VISITOR, "floor_id")
+        return self.search(self._route(visitors, CellMap.able_to_improve), k, seen)
+
+    def search(self, visits: DataFrame, k: int, seen: DataFrame | None = None) -> DataFrame:
+        """Each customer's ``k`` best products in the visited cells, apart from the ``seen`` pairs."""
+        each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+        visits = lookup_join(visits, self._shards, _CELL).select(*_VISITOR, "cell", each_shard)
+        visits = with_seen(visits, self.products, _SHARD, seen)
+        picks = match_shuffled(visits, self.products, _SHARD, Shelf, partial(Shelf.best, k=k), PICK_SCHEMA)
+        place = F.row_number().over(Window.partitionBy(CUSTOMER).orderBy(F.desc("score"), "product_id"))
+        return picks.withColumn("place", place).where(F.col("place") <= k)
+
+    def _route(self, visitors: DataFrame, choose: Callable) -> DataFrame:
+        prepare, match = partial(CellMap, self._centres), partial(CellMap.visits, choose=choose)
+        return self._match_cells(visitors, self._cells, ["product_category"], prepare, match, _VISIT_SCHEMA)
+
+
+def with_seen(customers: DataFrame, products: DataFrame, shelf: list[str], seen: DataFrame | None) -> DataFrame:
+    """Add ``seen``, the products that the customer knows on one ``shelf``, whose size therefore bounds the list."""
+    if seen is None:
+        return customers.withColumn("seen", F.lit(None).cast("array<string>"))
+    pairs = seen.select("customer_id", "product_id").dropna()
+    shelved = lookup_join(pairs, products.select("product_id", *shelf), "product_id", "inner").distinct()
+    lists = shelved.groupBy("customer_id", *shelf).agg(F.collect_list("product_id").alias("seen"))
+    return customers.join(lists, ["customer_id", *shelf], "left")
+
+
+def _learn_centres(products: DataFrame) -> np.ndarray:
+    """Cluster a sample of bounded size into about the square root of the catalogue's size."""
+    cells = min(MAX_CELLS, math.isqrt(products.count()))
+    sample = products.orderBy(F.xxhash64("product_category", "product_id")).limit(cells * _SAMPLE_PER_CELL)
+    vectors = to_matrix(sample.select("features").toArrow()["features"])
+    centres = vectors[:cells].copy()
+    for _ in range(_CLUSTERING_STEPS if cells else 0):
+        nearest = _nearest(vectors, centres)
+        sums, sizes = np.zeros_like(centres), np.bincount(nearest, minlength=cells)[:, None]
+        np.add.at(sums, nearest, vectors)
+        np.divide(sums, sizes, out=centres, where=sizes > 0)
+    return centres
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    half_squares = (centres**2).sum(axis=1) / 2
+    return np.concatenate([(half_squares - tile @ centres.T).argmin(axis=1) for tile in tiles(vectors, CUSTOMER_TILE)])

@@ -1,0 +1,93 @@
+"""Finding a block of customers' best products among the products that one task holds."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from reviewlake.functions.vectors import to_matrix
+
+PICK_SCHEMA = "product_category string, customer_id bigint, place int, product_id string, score double"
+
+# Scores are computed for this many customers and products at a time: 8 MB.
+CUSTOMER_TILE, PRODUCT_TILE = 512, 2048
+
+# Bounds are widened by this share, so that floating-point error never rules out a product that belongs in a list.
+SLACK = 1e-9
+
+
+def tiles(positions: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (positions[start : start + size] for start in range(0, len(positions), size))
+
+
+class Shelf:
+    """Products in id order, searched from the longest vector down until no shorter one can enter a list."""
+
+    def __init__(self, products: pa.Table):
+        products = products.sort_by("product_id")
+        self.ids = products["product_id"].combine_chunks()
+        self.vectors = to_matrix(products["features"])
+        self.lengths = np.linalg.norm(self.vectors, axis=1)
+        self.longest_first = np.argsort(-self.lengths, kind="stable")
+        runs = np.cumsum(np.diff(self.vectors[self.longest_first], axis=0, prepend=np.inf).any(axis=1))
+        self.equals_before = _positions_in_runs(runs)
+
+    def best(self, customers: pa.Table, k: int) -> pa.Table:
+        """Each customer's ``k`` highest-scoring products, ties by id, in ``PICK_SCHEMA``.
+
+        Products in a customer's ``seen`` list are skipped, and those that score under their ``floor`` may be.
+        """
+        tastes = to_matrix(customers["features"])
+        floors = customers["floor"].fill_null(-np.inf).to_numpy().copy()
+        seen = customers["seen"].combine_chunks()
+        seen_rows = np.asarray(seen.value_parent_indices())
+        seen_pairs = seen_rows * len(self.ids) + np.asarray(pc.index_in(seen.flatten(), self.ids))
+        depths = k + np.bincount(seen_rows, minlength=len(tastes))
+
+        # Of products that tie for everyone, or for a customer of all zeros, only the first few ids can be picked.
+        has_taste = tastes.any(axis=1)
+        searches = (
+            (np.flatnonzero(has_taste), self.longest_first[self.equals_before < depths.max()]),
+            (np.flatnonzero(~has_taste), np.arange(min(depths.max(), len(self.ids)))),
+        )
+        found = [
+            self._search(rows, candidates, tastes, floors, depths, seen_pairs, k)
+            for all_rows, candidates in searches
+            for rows in tiles(all_rows, CUSTOMER_TILE)
+        ]
+        rows, places, products, scores = map(np.concatenate, zip(*found))
+        picks = customers.select(["product_category", "customer_id"]).take(rows)
+        picks = picks.append_column("place", pa.array(places + 1, pa.int32()))
+        return picks.append_column("product_id", self.ids.take(products)).append_column("score", pa.array(scores))
+
+    def _search(self, open_rows, candidates, tastes, floors, depths, seen_pairs, k):
+        """Shortlist by fast matrix products, then score the shortlist term by term so that equal vectors tie."""
+        rows = places = products = np.empty(0, np.int64)
+        scores = np.empty(0)
+        for tile in tiles(candidates, PRODUCT_TILE):
+            ceilings = np.linalg.norm(tastes[open_rows], axis=1) * self.lengths[tile[0]]
+            reachable = ceilings * (1 + SLACK) >= floors[open_rows]
+            open_rows, ceilings = open_rows[reachable], ceilings[reachable]
+            if not len(open_rows):
+                break
+            rough = tastes[open_rows] @ self.vectors[tile].T
+            cuts = floors[open_rows]
+            unset = np.flatnonzero(np.isneginf(cuts))
+            cuts[unset] = np.sort(rough[unset])[np.arange(len(unset)), -np.minimum(depths[open_rows[unset]], len(tile))]
+            row, column = np.nonzero(rough >= (cuts - SLACK * ceilings)[:, None])
+            unseen = ~np.isin(open_rows[row] * len(self.ids) + tile[column], seen_pairs)
+            row, product = open_rows[row[unseen]], tile[column[unseen]]
+            score = sum(tastes[row].T * self.vectors[product].T)
+
+            rows, products, scores = np.r_[rows, row], np.r_[products, product], np.r_[scores, score]
+            order = np.lexsort((products, -scores, rows))
+            places = _positions_in_runs(rows[order])
+            order, places = order[places < k], places[places < k]
+            rows, products, scores = rows[order], products[order], scores[order]
+            floors[rows[places == k - 1]] = scores[places == k - 1]
+        return rows, places, products, scores
+
+
+def _positions_in_runs(ascending: np.ndarray) -> np.ndarray:
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
