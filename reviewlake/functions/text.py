@@ -14,8 +14,9 @@ MARKS = ".,;:!?*-()\"'"
 NOT_IN_TERM = "[^a-zA-Z.-]+"
 NOT_AT_TERM_EDGE = ".-"
 
-_MARK_SET = re.escape(MARKS)
-_TOKEN = rf"[^\s{_MARK_SET}](?:\S*[^\s{_MARK_SET}])?|[{_MARK_SET}]+"
+_MARK = f"[{re.escape(MARKS)}]"
+_NO_MARK = f"[^{WHITE_SPACE}{re.escape(MARKS)}]"
+_TOKEN = f"{_NO_MARK}++(?:[^{WHITE_SPACE}]*{_NO_MARK})?|{_MARK}++"
 
 
 def pieces(text: Column) -> Column:

@@ -1,38 +1,27 @@
 """The sentiment model over tf-idf weights, which needs no word vectors."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from reviewlake.text.terms import DOCUMENT
-from reviewlake.text.vocabulary import weigh_terms
 
 # With one weight per term the model could memorise its training set, so it is held back by a ridge penalty.
 PENALTY = 0.02
 MAX_ITERATIONS = 50
 
 
-def with_tfidf_features(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Replace the ``bag`` of numbered documents by ``features``, a sparse vector of tf-idf weights."""
-    entries = F.sort_array(F.collect_list(F.struct("term_index", "tfidf")))
-    weights = weigh_terms(documents.select(DOCUMENT, "bag"), vocabulary).groupBy(DOCUMENT).agg(entries.alias("entries"))
-    sparse = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(vocabulary.count()).alias("size"),
-        F.coalesce("entries.term_index", F.array()).alias("indices"),
-        F.coalesce("entries.tfidf", F.array()).alias("values"),
-    )
-    # Reading JSON is Spark's only built-in way from plain columns to a sparse vector.
-    features = F.from_json(F.to_json(F.struct(sparse.alias("features"))), StructType().add("features", VectorUDT()))
-    carried = [name for name in documents.columns if name not in (DOCUMENT, "bag")]
-    return documents.join(weights, DOCUMENT, "left").select(*carried, features["features"].alias("features"))
-
+def fit_tfidf_model(train: DataFrame, vocabulary: DataFrame) -> PipelineModel:
+    """Fit a multinomial logistic regression to rows of ``label`` and ``terms``, weighted by a fitted vocabulary.
 
-def fit_tfidf_model(train: DataFrame) -> LogisticRegressionModel:
-    """Fit a multinomial logistic regression to rows of ``label`` and ``features``."""
-    regression = LogisticRegression(
-        family="multinomial", regParam=PENALTY, maxIter=MAX_ITERATIONS, standardization=False
-    )
-    return regression.fit(train)
+    The vocabulary, whose size is capped, becomes part of the model.
+    """
+    entries = vocabulary.select("term_index", "term", "idf").toArrow().sort_by("term_index")
+    if not len(entries):
+        raise ValueError("There are no reviews to train the sentiment model on.")
+    stages = [
+        CountVectorizerModel.from_vocabulary(entries["term"].to_pylist(), inputCol="terms", outputCol="tf"),
+        ElementwiseProduct(scalingVec=Vectors.dense(entries["idf"].to_numpy()), inputCol="tf", outputCol="features"),
+        LogisticRegression(family="multinomial", regParam=PENALTY, maxIter=MAX_ITERATIONS, standardization=False),
+    ]
+    return Pipeline(stages=stages).fit(train)

@@ -1,4 +1,4 @@
-"""The lake table: ordinary Parquet files in one folder per day or month of ``review_date``."""
+"""The lake table: ordinary Parquet files in one folder per day, month or year of ``review_date``."""
 
 from __future__ import annotations
 
@@ -15,8 +15,8 @@ from reviewlake.periods import Period, among_dates
 from reviewlake.session import concurrently, session_defaults
 from reviewlake.sources.files import Location
 
-# Below this volume a day of history holds well under a megabyte, and daily folders cost more than they save.
-DAILY_GRAIN_BYTES = 4 * 1024**3
+# Partitions smaller than this on average cost more to list and open than skipping them saves.
+MIN_PARTITION_BYTES = 1024**2
 
 _PENDING = ".pending"
 
@@ -29,17 +29,22 @@ class Grain(Enum):
 
     DAY = "review_date"
     MONTH = "review_month"
+    YEAR = "review_year"
 
     @classmethod
-    def suited_to(cls, spark: SparkSession, source: str) -> Grain:
-        """The grain for a table that will be filled from the files at ``source``."""
-        return cls.DAY if Location(spark, source).size() >= DAILY_GRAIN_BYTES else cls.MONTH
+    def suited_to(cls, spark: SparkSession, source: str, period: Period = HISTORY) -> Grain:
+        """The finest grain whose partitions the files at ``source`` can fill: days, from a few gigabytes up."""
+        partitions = Location(spark, source).size() / MIN_PARTITION_BYTES
+        return next((each for each in cls if len(set(map(each.partition_of, period.days()))) <= partitions), cls.YEAR)
 
     def partition_of(self, day: date) -> date:
-        return day if self is Grain.DAY else day.replace(day=1)
+        """A partition is named after its first day."""
+        if self is Grain.YEAR:
+            return day.replace(month=1, day=1)
+        return day.replace(day=1) if self is Grain.MONTH else day
 
     def partition_of_row(self) -> Column:
-        return F.col("review_date") if self is Grain.DAY else F.trunc("review_date", "month")
+        return F.col("review_date") if self is Grain.DAY else F.trunc("review_date", self.name)
 
 
 class LakeTable:
@@ -69,12 +74,9 @@ class LakeTable:
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The table's rows with their stored schema. Given a period, no partition outside it is read."""
-        rows = self._scan()
-        if period is not None:
-            rows = rows.where(period.covers())
-            if self.grain is Grain.MONTH:
-                rows = rows.where(Period(*map(self.grain.partition_of, period)).covers(self.grain.value))
-        return rows.drop(Grain.MONTH.value)
+        if period is None:
+            return self._scan(F.lit(True))
+        return self._scan(Period(*map(self.grain.partition_of, period)).covers(self.grain.value)).where(period.covers())
 
     def append(self, rows: DataFrame) -> None:
         """Insert rows and leave earlier loads in place, whatever their keys."""
@@ -102,7 +104,7 @@ class LakeTable:
         if not partitions:
             return
         self._prepare_change()
-        stored = self._scan().where(among_dates(self.grain.value, partitions)).drop(Grain.MONTH.value)
+        stored = self._scan(among_dates(self.grain.value, partitions))
         with self._rewrites.working_folder() as folder:
             change(stored).select(stored.columns).write.parquet(f"{folder.path}/rows")
             note = folder / "partitions"
@@ -121,14 +123,14 @@ class LakeTable:
         rows = self.spark.read.parquet(f"{self._rewrites.path}/{rewrite}/rows")
         return set(map(date.fromisoformat, note.split())), rows
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, wanted_partitions: Column) -> DataFrame:
         # Left alone, Spark starts one task per folder just to list it.
         listing_tasks = self.spark.sparkContext.defaultParallelism
         with session_defaults(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
             rows = self.spark.read.parquet(self.path)
         for partitions, staged in map(self._staged, self._pending()):
             rows = rows.where(~among_dates(self.grain.value, partitions)).unionByName(self._partitioned(staged))
-        return rows
+        return rows.where(wanted_partitions).drop(Grain.MONTH.value, Grain.YEAR.value)
 
     def _written_by_stream(self) -> bool:
         return (self._root / "_spark_metadata").exists()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +29,17 @@ class TermBatch:
         lemmatised = pc.coalesce(lemmas.take(pc.index_in(stripped, forms)), stripped)
         letters = pc.replace_substring_regex(lemmatised, NOT_IN_TERM, "")
         terms = pc.ascii_lower(pc.ascii_trim(letters, NOT_AT_TERM_EDGE)).dictionary_encode()
-        codes = np.asarray(terms.indices)[pieces.codes]
-        kept = codes != terms.dictionary.index("").as_py()
-        return cls(terms.dictionary, codes[kept], pieces.rows[kept], pieces.size)
+        normalised = replace(pieces, words=terms.dictionary, codes=np.asarray(terms.indices)[pieces.codes])
+        return normalised.without(pa.array([""]))
 
     @classmethod
     def from_lists(cls, lists: pa.Array) -> TermBatch:
-        encoded = lists.flatten().dictionary_encode()
-        return cls(encoded.dictionary, np.asarray(encoded.indices), np.asarray(lists.value_parent_indices()), len(lists))
+        words = lists.flatten().dictionary_encode()
+        return cls(words.dictionary, np.asarray(words.indices), np.asarray(lists.value_parent_indices()), len(lists))
+
+    def without(self, unwanted: pa.Array) -> TermBatch:
+        kept = ~np.asarray(pc.is_in(self.words, unwanted))[self.codes]
+        return replace(self, codes=self.codes[kept], rows=self.rows[kept])
 
     def lengths(self) -> pa.Array:
         return pa.array(np.diff(self._offsets(self.rows)))
@@ -44,12 +47,22 @@ class TermBatch:
     def lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(self._offsets(self.rows), self.words.take(self.codes))
 
-    def counts(self) -> pa.Array:
+    def bags(self) -> pa.Array:
         """Per row, its distinct terms and how often each occurs."""
-        width = max(len(self.words), 1)
-        pairs, counts = np.unique(self.rows * width + self.codes, return_counts=True)
-        entries = pa.StructArray.from_arrays([self.words.take(pairs % width), counts.astype(np.int32)], ["term", "tf"])
-        return pa.ListArray.from_arrays(self._offsets(pairs // width), entries)
+        rows, codes, counts = self._distinct_per_row()
+        entries = pa.StructArray.from_arrays([self.words.take(codes), counts.astype(np.int32)], ["term", "tf"])
+        return pa.ListArray.from_arrays(self._offsets(rows), entries)
+
+    def totals(self, groups: pa.Array) -> pa.Table:
+        """Occurrences and rows per group and term, given each row's group. A null term stands for any term."""
+        rows, codes, counts = self._distinct_per_row()
+        lengths = np.asarray(self.lengths(), np.int64)
+        per_term = pa.table({"group": groups.take(rows), "code": codes, "tf": counts})
+        per_row = pa.table({"group": groups, "code": pa.nulls(self.size, pa.int64()), "tf": lengths}).filter(lengths > 0)
+        grouped = pa.concat_tables([per_term, per_row]).group_by(["group", "code"], use_threads=False)
+        sums = grouped.aggregate([("tf", "sum"), ("tf", "count")])
+        columns = [sums["group"], self.words.take(sums["code"]), sums["tf_sum"], sums["tf_count"]]
+        return pa.table(columns, names=["group", "term", "total_count", "doc_count"])
 
     def mean_vectors(self, tokens: pa.Array, by_position: np.ndarray) -> pa.Array:
         """Per row, its number of terms, how many of them are ``tokens``, and the mean of their vectors.
@@ -70,5 +83,10 @@ class TermBatch:
         means = from_matrix((sums / np.maximum(lengths, 1)).T)
         return pa.StructArray.from_arrays([lengths, known, means], ["term_count", "known_count", "avg_wordvec"])
 
+    def _distinct_per_row(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        width = max(len(self.words), 1)
+        pairs, counts = np.unique(self.rows * width + self.codes, return_counts=True)
+        return *np.divmod(pairs, width), counts
+
     def _offsets(self, rows: np.ndarray) -> np.ndarray:
         return np.searchsorted(rows, np.arange(self.size + 1)).astype(np.int32)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from reviewlake.operators.joins import fits_broadcast, lookup_join
 from reviewlake.session import concurrently
 from reviewlake.settings import LEXICON_BYTES
 from reviewlake.sources.tables import read_table, write_table
-from reviewlake.text.terms import DOCUMENT, TermExtractor, numbered_documents
-from reviewlake.workspace import checkpoint
+from reviewlake.text.batches import TermBatch
+from reviewlake.text.terms import BAG, DOCUMENT, TermExtractor, numbered_documents
+from reviewlake.workspace import checkpoint, stage
 
 _MEAN_VECTOR = "struct<term_count:int,known_count:int,avg_wordvec:array<double>>"
 
@@ -58,6 +60,23 @@ class TextPreparation:
         )
         return summarised.select(*documents.columns, "_mean.*")
 
+    def unknown_terms(self, documents: DataFrame) -> DataFrame:
+        """The terms without a vector: their occurrences, distinct reviews, and ``share`` of all occurrences."""
+        table = self._table
+
+        def candidates(terms: TermBatch) -> pa.Array:
+            doubtful = terms.without(table.value[0]) if table else terms
+            return pa.StructArray.from_arrays([terms.lengths(), doubtful.bags()], ["length", "bag"])
+
+        found = self.extractor.with_summary(documents, "found", f"struct<length:int,bag:{BAG}>", candidates)
+        found = stage(found.select("review_id", "found.*"))
+        entries = found.select("review_id", F.inline("bag"))
+        if table is None:
+            entries = lookup_join(entries, self.vectors.select(F.col("token").alias("term")), "term", "anti")
+        counts = F.sum("tf").alias("total_count"), F.count_distinct("review_id").alias("review_count")
+        share = F.col("total_count") / found.agg(F.sum("length")).scalar()
+        return entries.groupBy("term").agg(*counts).withColumn("share", share)
+
     @cached_property
     def _table(self) -> Broadcast | None:
         if not fits_broadcast(self.vectors, LEXICON_BYTES):

@@ -3,7 +3,7 @@
 A document is any row with a ``review_body``. Rows are never pooled, so documents need no key.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from reviewlake.text.batches import TermBatch
 from reviewlake.workspace import stage
 
 DOCUMENT = "_document"
+BAG = "array<struct<term:string,tf:int>>"
 
 
 def numbered_documents(documents: DataFrame) -> DataFrame:
@@ -45,28 +46,46 @@ class TermExtractor:
 
     def with_bag(self, documents: DataFrame) -> DataFrame:
         """Add ``bag``: each distinct ``term`` of the document with ``tf``, its number of occurrences."""
-        return self.with_summary(documents, "bag", "array<struct<term:string,tf:int>>", TermBatch.counts)
+        return self.with_summary(documents, "bag", BAG, TermBatch.bags)
 
     def with_summary(
         self, documents: DataFrame, name: str, data_type: str, summarise: Callable[[TermBatch], pa.Array]
     ) -> DataFrame:
         """Add the column that ``summarise`` computes from each batch of terms."""
-        dictionary = self._dictionary
-
-        def from_bodies(bodies: pa.Array) -> pa.Array:
-            return summarise(TermBatch.from_bodies(bodies, *dictionary.value))
+        rows, source, decode = self._term_source(documents)
 
-        def from_lists(terms: pa.Array) -> pa.Array:
-            return summarise(TermBatch.from_lists(terms))
+        def summarise_batch(column: pa.Array) -> pa.Array:
+            return summarise(decode(column))
 
-        if dictionary is not None:
-            rows, source, function = documents, "review_body", from_bodies
-        else:
-            rows, source, function = self._with_joined_terms(documents), "_terms", from_lists
         # Marked nondeterministic only so that a filter on the result doesn't run the function a second time.
-        summary = F.arrow_udf(function, data_type).asNondeterministic()(source)
+        summary = F.arrow_udf(summarise_batch, data_type).asNondeterministic()(source)
         return rows.select(*documents.columns, summary.alias(name))
 
+    def count_terms(self, documents: DataFrame, group: str | None = None) -> DataFrame:
+        """Per ``term``, and ``group`` if given: ``total_count`` occurrences in ``doc_count`` documents.
+
+        The row with a null term counts all occurrences and the documents that have any. Each batch is counted
+        where it is read, so Spark sees a row per distinct term of a batch rather than per word.
+        """
+        rows, source, decode = self._term_source(documents)
+        grouped = rows.select(F.col(group) if group else F.lit(0), source)
+
+        def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from decode(batch[1]).totals(batch[0]).to_batches()
+
+        schema = f"group {grouped.dtypes[0][1]}, term string, total_count bigint, doc_count bigint"
+        sums = (F.sum(name).alias(name) for name in ("total_count", "doc_count"))
+        counts = grouped.mapInArrow(count_batches, schema).groupBy("group", "term").agg(*sums)
+        return counts.withColumnRenamed("group", group) if group else counts.drop("group")
+
+    def _term_source(self, documents: DataFrame) -> tuple[DataFrame, str, Callable[[pa.Array], TermBatch]]:
+        """The documents, the column to give to Python tasks, and how a task gets the terms from it."""
+        dictionary = self._dictionary
+        if dictionary is None:
+            return self._with_joined_terms(documents), "_terms", TermBatch.from_lists
+        return documents, "review_body", lambda bodies: TermBatch.from_bodies(bodies, *dictionary.value)
+
     @cached_property
     def _dictionary(self) -> Broadcast | None:
         if not fits_broadcast(self.lemmas, LEXICON_BYTES):

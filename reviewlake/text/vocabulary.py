@@ -1,9 +1,8 @@
-"""Statistics over the terms of a corpus. Every function takes documents with a ``bag`` of terms."""
+"""Vocabularies and tf-idf weights. ``counts`` are what :meth:`TermExtractor.count_terms` gives."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.stats import total
 from reviewlake.operators.joins import lookup_join
 from reviewlake.operators.numbering import number_rows
 from reviewlake.workspace import checkpoint
@@ -11,61 +10,35 @@ from reviewlake.workspace import checkpoint
 VOCABULARY_SIZE = 2**18
 FREQUENT_SHARE = 0.001
 
-# No term is empty, so the empty text is free to stand for all of a document's terms together. Counting it along
-# with the real terms gives the corpus totals without a second pass over the text.
-_ALL_TERMS = ""
 
-
-def fit_vocabulary(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The ``size`` commonest terms with ``term_index``, ``total_count``, ``doc_count`` and smoothed ``idf``.
-
-    Documents without terms don't count as documents.
-    """
-    figures = F.sum("tf").alias("total_count"), F.count("*").alias("doc_count")
-    counts = checkpoint(_entries_with_totals(documents).groupBy("term").agg(*figures))
-    document_count = _corpus_total(counts, "doc_count")
-    ranked = number_rows(counts.where(F.col("term") != _ALL_TERMS), [F.desc("total_count"), "term"], "term_index").rows
+def fit_vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The ``size`` commonest terms with ``term_index``, ``total_count``, ``doc_count`` and smoothed ``idf``."""
+    counts = checkpoint(counts)
+    documents = counts.where(F.isnull("term")).select("doc_count").first()
+    ranked = number_rows(counts.where(F.isnotnull("term")), [F.desc("total_count"), "term"], "term_index").rows
     return ranked.where(F.col("term_index") < size).select(
         "term",
         F.col("term_index").cast("int"),
         "total_count",
         "doc_count",
-        F.log((document_count + 1) / (F.col("doc_count") + 1)).alias("idf"),
+        F.log(((documents.doc_count if documents else 0) + 1) / (F.col("doc_count") + 1)).alias("idf"),
     )
 
 
 def weigh_terms(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One row per document and vocabulary term in it, with ``term_index``, ``tf`` and ``tfidf``."""
+    """One row per document and vocabulary term in its ``bag``, with ``term_index``, ``tf`` and ``tfidf``."""
     carried = [name for name in documents.columns if name != "bag"]
     entries = documents.select(*carried, F.inline("bag"))
     known = lookup_join(entries, vocabulary.select("term", "term_index", "idf"), "term", "inner")
     return known.select(*carried, "term", "term_index", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
-def unknown_terms(documents: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The terms without a word vector: their occurrences, distinct reviews, and share of all occurrences."""
-    tokens = vectors.select(F.col("token").alias("term")).where(F.col("term") != _ALL_TERMS)
-    unknown = lookup_join(_entries_with_totals(documents, "review_id"), tokens, "term", "anti")
-    figures = F.sum("tf").alias("total_count"), F.count_distinct("review_id").alias("review_count")
-    counts = checkpoint(unknown.groupBy("term").agg(*figures))
-    share = F.col("total_count") / _corpus_total(counts, "total_count")
-    return counts.where(F.col("term") != _ALL_TERMS).withColumn("share", share)
+def frequent_terms(counts: DataFrame, group: str, share: float = FREQUENT_SHARE) -> DataFrame:
+    """Per ``group``, the terms that make up at least ``share`` of its ``total_terms``.
 
-
-def frequent_terms(documents: DataFrame, group: str, share: float = FREQUENT_SHARE) -> DataFrame:
-    """Per ``group``, the terms that make up at least ``share`` of its ``total_terms``, with their counts."""
-    entries = _entries_with_totals(documents, group)
-    counts = checkpoint(entries.groupBy(group, "term").agg(F.sum("tf").alias("estimated_count")))
-    totals = counts.where(F.col("term") == _ALL_TERMS).select(group, F.col("estimated_count").alias("total_terms"))
-    terms = lookup_join(counts.where(F.col("term") != _ALL_TERMS), totals, group, "inner")
+    ``estimated_count`` is in fact exact: counts that are summed per batch first shuffle no more than sketches would.
+    """
+    counts = checkpoint(counts.select(group, "term", F.col("total_count").alias("estimated_count")))
+    totals = counts.where(F.isnull("term")).select(group, F.col("estimated_count").alias("total_terms"))
+    terms = lookup_join(counts.where(F.isnotnull("term")), totals, group, "inner")
     return terms.where(F.col("estimated_count") / F.col("total_terms") >= share)
-
-
-def _entries_with_totals(documents: DataFrame, *carried: str) -> DataFrame:
-    length = F.aggregate("bag.tf", F.lit(0), lambda so_far, tf: so_far + tf)
-    whole_document = F.struct(F.lit(_ALL_TERMS).alias("term"), length.alias("tf"))
-    return documents.select(*carried, F.inline(F.array_append("bag", whole_document))).where(F.col("tf") > 0)
-
-
-def _corpus_total(counts: DataFrame, column: str) -> int:
-    return counts.where(F.col("term") == _ALL_TERMS).agg(total(column)).collect()[0][0]
