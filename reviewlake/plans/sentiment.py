@@ -11,14 +11,14 @@ from reviewlake.plans.reporting import report
 from reviewlake.sentiment import corpus
 from reviewlake.sentiment.evaluation import training_report
 from reviewlake.sentiment.model import SentimentModel
-from reviewlake.sentiment.tfidf_model import fit_tfidf_model, with_tfidf_features
+from reviewlake.sentiment.tfidf_model import fit_tfidf_model
 from reviewlake.session import concurrently
 from reviewlake.sources.lake import LakeTable
 from reviewlake.sources.tables import read_table, write_table
 from reviewlake.text.preparation import TextPreparation
-from reviewlake.text.terms import TermExtractor, numbered_documents
+from reviewlake.text.terms import TermExtractor
 from reviewlake.text.vocabulary import fit_vocabulary
-from reviewlake.workspace import checkpoint
+from reviewlake.workspace import checkpoint, stage
 
 _IS_TRAIN = "side = 'train'"
 
@@ -53,8 +53,8 @@ def train(
         return training_report(model.predict(usable))
 
     def save_vocabulary() -> None:
-        documents = preparation.extractor.with_bag(corpus.select_corpus(reviews).where(_IS_TRAIN))
-        write_table(fit_vocabulary(documents), model_folder, "vocabulary")
+        counts = preparation.extractor.count_terms(corpus.select_corpus(reviews).where(_IS_TRAIN))
+        write_table(fit_vocabulary(counts), model_folder, "vocabulary")
 
     save_preparation = partial(preparation.save, f"{output}/{defaults.PREPARATION}")
     return concurrently(spark, [fit_and_evaluate, save_vocabulary, save_preparation])[0]
@@ -89,10 +89,9 @@ def fit_weights(labelled: DataFrame, preparation: TextPreparation, folder: str)
 
 def train_on_tfidf(labelled: DataFrame, extractor: TermExtractor, folder: str) -> DataFrame:
     """Fit the tf-idf model to a corpus's train side, save it with its vocabulary, and predict every row with terms."""
-    bags = extractor.with_bag(labelled).where(F.size("bag") > 0)
-    documents = numbered_documents(bags.select("review_id", "side", "label", "bag"))
-    vocabulary = write_table(fit_vocabulary(documents.where(_IS_TRAIN)), folder, "vocabulary")
-    features = checkpoint(with_tfidf_features(documents, vocabulary))
-    model = fit_tfidf_model(features.where(_IS_TRAIN))
+    vocabulary = write_table(fit_vocabulary(extractor.count_terms(labelled.where(_IS_TRAIN))), folder, "vocabulary")
+    with_terms = extractor.with_terms(labelled).where(F.size("terms") > 0)
+    documents = stage(with_terms.select("review_id", "side", "label", "terms"))
+    model = fit_tfidf_model(documents.where(_IS_TRAIN), vocabulary)
     model.write().overwrite().save(f"{folder}/regression")
-    return model.transform(features).select("review_id", "side", "label", F.col("prediction").cast("int"))
+    return model.transform(documents).select("review_id", "side", "label", F.col("prediction").cast("int"))

@@ -8,7 +8,7 @@ from reviewlake.sources.tables import read_table, write_table
 from reviewlake.text import tokens, vocabulary
 from reviewlake.text.embeddings import learn_word_vectors
 from reviewlake.text.preparation import TextPreparation
-from reviewlake.workspace import scratch_folder, stage
+from reviewlake.workspace import scratch_folder
 
 
 def review_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,26 +37,24 @@ def review_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the vocabulary and the inverse document frequencies on the training reviews."""
     train = inputs.labelled_corpus(spark, data_dir).where(F.col("side") == "train")
-    return vocabulary.fit_vocabulary(inputs.term_extractor(spark, data_dir).with_bag(train))
+    return vocabulary.fit_vocabulary(inputs.term_extractor(spark, data_dir).count_terms(train))
 
 
 def review_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the terms of train and test reviews by count and by the idf of the training reviews."""
     bags = inputs.term_extractor(spark, data_dir).with_bag(inputs.labelled_corpus(spark, data_dir))
-    documents = stage(bags.select("review_id", "updated_ts", "side", "bag"))
-    return vocabulary.weigh_terms(documents, vocabulary.fit_vocabulary(documents.where(F.col("side") == "train")))
+    return vocabulary.weigh_terms(bags.select("review_id", "updated_ts", "side", "bag"), term_vocabulary(spark, data_dir))
 
 
 def unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the terms that have no word vector and so dilute the sentiment features."""
-    documents = inputs.term_extractor(spark, data_dir).with_bag(inputs.reviews(spark, data_dir))
-    return vocabulary.unknown_terms(documents, read_table(spark, data_dir, "word_vectors"))
+    return TextPreparation.load(spark, data_dir).unknown_terms(inputs.reviews(spark, data_dir))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the terms that make up a thousandth or more of the negative, the neutral or the positive reviews."""
-    documents = inputs.term_extractor(spark, data_dir).with_bag(inputs.labelled_corpus(spark, data_dir))
-    return vocabulary.frequent_terms(documents, "label")
+    counts = inputs.term_extractor(spark, data_dir).count_terms(inputs.labelled_corpus(spark, data_dir), "label")
+    return vocabulary.frequent_terms(counts, "label")
 
 
 def word_vectors_train(spark: SparkSession, data_dir: str) -> DataFrame:
