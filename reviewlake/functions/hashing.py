@@ -20,8 +20,9 @@ def falls_in_share(key: Column, share: float, seed: int = SEED) -> Column:
 
 
 def fingerprint(columns: Sequence[str]) -> Column:
-    """32 bytes that identify the values of ``columns``, telling null from empty text.
+    """128 bits that tell apart the versions of one review, so that comparing rows needn't shuffle their texts.
 
-    Shuffling this in place of review texts keeps row comparisons narrow.
+    Spark's hash skips nulls, so it is also given which of the ``columns`` are null.
     """
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    values = ", ".join(f"{name}, {name} IS NULL" for name in columns)
+    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")

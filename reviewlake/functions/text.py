@@ -29,6 +29,12 @@ def word_count(text: Column) -> Column:
     return F.array_size(pieces(text))
 
 
+def has_words_between(text: Column, least: int, most: int) -> Column:
+    """Whether :func:`word_count` lies within bounds of 2 or more. Only texts long enough to exceed them are split."""
+    enough = text.rlike(rf"^(?:\S*+\s++){{{least - 1}}}")
+    return enough & ((F.octet_length(text) < 2 * most - 1) | (word_count(text) <= most))
+
+
 def sentences(text: Column) -> Column:
     """The trimmed text cut at white space that follows '.', '!' or '?'; null for a blank text."""
     trimmed = F.btrim(text, F.lit(WHITE_SPACE))

@@ -39,3 +39,15 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type | None = np.float
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     rows, length = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * length, matrix.ravel())
+
+
+def sparse_vectors(length: int, offsets: np.ndarray, indices: np.ndarray, values: np.ndarray) -> pa.StructArray:
+    """The rows of a sparse matrix as MLlib stores vectors. Row ``i`` starts at entry ``offsets[i]``."""
+    rows = len(offsets) - 1
+    fields = {
+        "type": np.zeros(rows, np.int8),
+        "size": np.full(rows, length, np.int32),
+        "indices": pa.ListArray.from_arrays(offsets, indices.astype(np.int32)),
+        "values": pa.ListArray.from_arrays(offsets, values),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))

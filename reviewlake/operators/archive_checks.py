@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField
 
 from reviewlake.functions.parsing import parse_field
+from reviewlake.functions.stats import total
 from reviewlake.periods import HISTORY, Period
 from reviewlake.schema import REVIEW_FIELDS, REVIEW_SCHEMA
 from reviewlake.sources.archive import HEADER_LINE_NO, data_lines, with_fields
 
+_SOUND, _MISSING, _BAD = range(3)
+
 
 def rejected_lines(lines: DataFrame, period: Period | None = HISTORY) -> DataFrame:
     """The lines that a load of ``period`` drops, each with its ``field_count`` and the first ``reason`` that applies.
@@ -35,24 +38,35 @@ def rejected_lines(lines: DataFrame, period: Period | None = HISTORY) -> DataFra
 
 
 def schema_check(lines: DataFrame) -> DataFrame:
-    """Per file and field: the name in the header, and how many values are missing or not of the declared type."""
-    is_data = F.col("line_no") != HEADER_LINE_NO
-
-    def findings(position: int, field: StructField) -> Column:
-        text = F.nullif(F.get("fields", position), F.lit(""))
-        header_name = F.max(F.when(~is_data, text))
-        return F.struct(
-            F.lit(field.name).alias("field_name"),
+    """Per file and field: the name in the header, and how many values are missing or not of the declared type.
+
+    Lines are first counted by their pattern of faults. There are few patterns, and only those are cut into fields.
+    """
+
+    def verdict(position: int, field: StructField) -> Column:
+        text = F.coalesce(F.get("fields", position), F.lit(""))
+        return F.when(text == "", _MISSING).when(parse_field(text, field.dataType).isNull(), _BAD).otherwise(_SOUND)
+
+    header = F.when(F.col("line_no") == HEADER_LINE_NO, F.col("fields")).alias("header")
+    verdicts = F.array(*(verdict(*each) for each in enumerate(REVIEW_SCHEMA))).alias("verdicts")
+    patterns = with_fields(lines).groupBy("file_name", header, verdicts).agg(F.count("*").alias("lines"))
+
+    def lines_with(*wanted: int) -> Column:
+        return total(F.when(F.isnull("header") & F.col("verdict").isin(*wanted), F.col("lines")))
+
+    header_name = F.max(F.nullif(F.get("header", "position"), F.lit("")))
+    return (
+        patterns.select("*", F.posexplode("verdicts").alias("position", "verdict"))
+        .withColumn("field_name", F.get(F.lit(list(REVIEW_FIELDS)), "position"))
+        .groupBy("file_name", "field_name")
+        .agg(
             header_name.alias("header_name"),
-            header_name.eqNullSafe(field.name).alias("header_ok"),
-            F.count_if(is_data).alias("data_lines"),
-            F.count_if(is_data & text.isNull()).alias("missing_values"),
-            F.count_if(is_data & text.isNotNull() & parse_field(text, field.dataType).isNull()).alias("bad_values"),
+            header_name.eqNullSafe(F.col("field_name")).alias("header_ok"),
+            lines_with(_SOUND, _MISSING, _BAD).alias("data_lines"),
+            lines_with(_MISSING).alias("missing_values"),
+            lines_with(_BAD).alias("bad_values"),
         )
-
-    per_field = F.array(*(findings(position, field) for position, field in enumerate(REVIEW_SCHEMA)))
-    per_file = with_fields(lines).groupBy("file_name").agg(per_field.alias("findings"))
-    return per_file.select("file_name", F.inline("findings"))
+    )
 
 
 def slice_coverage(slices: DataFrame, reviews: DataFrame, period: Period = HISTORY) -> DataFrame:

@@ -1,5 +1,6 @@
 """What is missing from the reviews, and the clean reviews that every business figure starts from."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -13,8 +14,8 @@ from reviewlake.schema import REQUIRED_FIELDS, REVIEW_FIELDS
 TEXT_FIELDS = ("product_title", "review_headline", "review_body")
 
 
-def is_complete() -> Column:
-    return reduce(and_, (F.isnotnull(name) for name in REQUIRED_FIELDS))
+def is_complete(required: Sequence[str] = REQUIRED_FIELDS) -> Column:
+    return reduce(and_, map(F.isnotnull, required))
 
 
 def with_measures(reviews: DataFrame) -> DataFrame:

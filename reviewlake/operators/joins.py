@@ -26,10 +26,6 @@ def fits_broadcast(rows: DataFrame, limit: Limit = BROADCAST_BYTES) -> bool:
     return size <= limit.of(rows.sparkSession)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key. ``how`` is inner, left, semi or anti.
 

@@ -16,12 +16,11 @@ def rating_values(reviews: DataFrame) -> DataFrame:
 
 def duplicate_keys(reviews: DataFrame) -> DataFrame:
     """The reviews stored more than once. Several loads of one version mean a reload; several versions, an edit."""
-    copies = reviews.groupBy("review_id", "updated_ts", "review_date", fingerprint(REVIEW_FIELDS).alias("version"))
     return (
-        copies.count()
+        reviews.withColumn("version", fingerprint(REVIEW_FIELDS))
         .groupBy("review_id")
         .agg(
-            F.sum("count").alias("row_count"),
+            F.count("*").alias("row_count"),
             F.count_distinct("updated_ts").alias("load_count"),
             F.count_distinct("version").alias("version_count"),
             F.count_distinct("review_date").alias("date_count"),

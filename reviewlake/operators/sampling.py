@@ -38,3 +38,8 @@ def stratified_holdout(
     held_out = checkpoint(drawn.where("_drawn").select(key, F.lit(True).alias("_held_out")).distinct())
     side = F.when(F.col("_drawn"), "test").when(F.col("_held_out"), "excluded").otherwise("train")
     return lookup_join(drawn, held_out, key).select(*rows.columns, side.alias("side"))
+
+
+def side_of(rows: DataFrame, side: str) -> DataFrame:
+    """The 'train' or the 'test' rows of a split."""
+    return rows.where(F.col("side") == side)

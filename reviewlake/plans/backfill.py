@@ -25,16 +25,16 @@ def backfill(archive: str, table: LakeTable, slices: DataFrame, max_slices: int
     progress = Progress(table.spark, f"{table.path}/_backfill")
     waiting = [each for each in slices.orderBy("slice_no").collect() if _step(each) not in progress][:max_slices]
     reviews = stamped(read_archive(table.spark, archive)).withColumn("slice_no", F.lit(None).cast("bigint"))
-    if not table.exists():
-        table.append(reviews.limit(0))
+    table.prepare_change(like=reviews)
     if not waiting:
         return []
 
     # The text is parsed once for all slices. Sorting by date lets each slice skip the Parquet pages of the others.
     span = Period(min(each.start_date for each in waiting), max(each.end_date for each in waiting))
     parsed = stage(loadable(reviews, span).sortWithinPartitions("review_date"))
+    days = [row.review_date for row in parsed.select("review_date").distinct().collect()]
     for each in waiting:
-        if each.start_date <= each.end_date:
+        if any(each.start_date <= day <= each.end_date for day in days):
             rows = parsed.where(Period(each.start_date, each.end_date).covers())
             merge(table, rows.withColumn("slice_no", F.lit(each.slice_no).cast("bigint")), version="slice_no")
         progress.record(_step(each))

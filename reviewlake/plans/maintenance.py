@@ -14,6 +14,7 @@ from reviewlake.plans.ingest import stamped
 from reviewlake.plans.validation import ValidationError
 from reviewlake.sources.archive import loadable
 from reviewlake.sources.extracts import write_csv
+from reviewlake.sources.files import Location
 from reviewlake.sources.lake import Grain, LakeTable
 from reviewlake.workspace import checkpoint
 
@@ -30,6 +31,7 @@ def repair(
 
     Their totals before the repair are written to the folder ``report``. Raises if a day still disagrees afterwards.
     """
+    table.prepare_change()
     source = loadable(archived, period)
     source_days = checkpoint(daily_totals(source))
 
@@ -45,15 +47,18 @@ def repair(
     return days
 
 
-def compact(reviews: DataFrame, path: str) -> DataFrame:
+def compact(source: LakeTable, path: str) -> DataFrame:
     """Write the newest row of each review as a month-partitioned table at ``path``, replacing an earlier one.
 
     Returns each month's rows before, and its rows, days and votes as the new table holds them.
     """
-    table = LakeTable.create(newest(reviews), path, Grain.MONTH)
+    if f"{source.location.uri}/".startswith(f"{Location(source.spark, path).uri}/"):
+        raise ValueError(f"Writing to {path} would destroy {source.path} before it is read.")
+    reviews = source.read()
+    compacted = LakeTable.create(newest(reviews), path, Grain.MONTH).read()
     month = Grain.MONTH.partition_of_row().alias("review_month")
     before = reviews.groupBy(month).agg(F.count("*").alias("rows_before"))
-    after = table.read().groupBy(month).agg(
+    after = compacted.groupBy(month).agg(
         F.count("*").alias("rows_after"),
         F.count_distinct("review_date").cast("int").alias("days_after"),
         total("total_votes").alias("votes_after"),
@@ -63,8 +68,5 @@ def compact(reviews: DataFrame, path: str) -> DataFrame:
 
 def _replace_days(table: LakeTable, days: Collection[date], rows: DataFrame) -> None:
     replaced = among_dates("review_date", days)
-
-    def with_new_days(stored: DataFrame) -> DataFrame:
-        return stored.where(~replaced).unionByName(rows.where(replaced).select(stored.columns))
-
-    table.rewrite({table.grain.partition_of(day) for day in days}, with_new_days)
+    partitions = {table.grain.partition_of(day) for day in days}
+    table.replace(partitions, rows.where(replaced), keep=lambda stored: stored.where(~replaced))

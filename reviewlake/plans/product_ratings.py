@@ -1,66 +1,79 @@
 """A stored extract of mean ratings per product that follows corrections without being rebuilt."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.operators.cleaning import blank_out, is_complete
-from reviewlake.operators.joins import broadcast_if_small
+from reviewlake.operators.cleaning import is_complete
+from reviewlake.operators.joins import fits_broadcast
 from reviewlake.operators.metrics import rated
-from reviewlake.operators.versions import has_key_and_date, newest
-from reviewlake.schema import VERSION_COLUMNS, VERSION_SCHEMA
+from reviewlake.operators.versions import has_key_and_date
+from reviewlake.schema import REQUIRED_FIELDS, REVIEW_FIELDS
 from reviewlake.sources.totals import RunningTotals
-from reviewlake.workspace import checkpoint
 
 PRODUCT = ["product_category", "product_id"]
 
+# Every so many steps the ledger is written out in full, so that no step has more than these to read.
+STEPS_PER_SNAPSHOT = 16
 
-class StarCounts(RunningTotals):
-    """``rated_count`` per product and ``stars`` value. Counts can be withdrawn exactly; floating-point sums can't."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, [*PRODUCT, "stars"], "rated_count")
-
-    def means(self) -> DataFrame:
-        count = F.sum("rated_count")
-        mean = F.sum(F.col("stars") * F.col("rated_count")) / count
-        return self.read().groupBy(PRODUCT).agg(count.alias("rated_count"), mean.alias("avg_stars"))
+# Versions that are equal up to the body count the same unless one has no body, and then that one loses.
+_TIE_BREAKERS = [name for name in REVIEW_FIELDS[: REVIEW_FIELDS.index("review_body")] if name != "review_id"]
 
 
 class ProductRatings:
-    """Count and mean stars per product over the current version of each complete review.
+    """Count and mean stars per product, over the current versions of reviews that have the ``required`` fields.
 
-    Beside the counts it keeps a ledger of the versions that each step left current. The ledger is only ever added
-    to, and tells a later step what a corrected review has contributed so far.
+    What is stored is a count per product and star value: counts can be withdrawn exactly, floating-point sums
+    can't. Beside them lies a ledger of the versions, without their bodies, that each step made current. It tells
+    a later step what a corrected review has contributed so far.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, required: Sequence[str] = REQUIRED_FIELDS):
         self._spark = spark
-        self._ledger = f"{folder}/ledger"
-        self._counts = StarCounts(spark, f"{folder}/counts")
+        self._folder = folder
+        keys = "product_category string, product_id string, stars double"
+        self._counts = RunningTotals(spark, f"{folder}/counts", keys, "rated_count bigint")
+        self._version = F.struct("updated_ts", *_TIE_BREAKERS, is_complete(required).alias("complete"))
+        self._swap = F.inline(F.array(_contribution("version", 1), _contribution("replaced", -1)))
 
     def read(self) -> DataFrame:
-        return self._counts.means()
+        count = F.sum("rated_count")
+        mean = F.sum(F.col("stars") * F.col("rated_count")) / count
+        return self._counts.read().groupBy(PRODUCT).agg(count.alias("rated_count"), mean.alias("avg_stars"))
 
     def apply(self, step: str, versions: DataFrame) -> None:
         """Take in a batch of review versions: first the lake, then each delivery. A step counts only once."""
         if step in self._counts.applied:
             return
-        # Versions that tie up to the body contribute the same whichever body is greater, so the text can go.
-        incoming = blank_out(versions.where(has_key_and_date()).select(*VERSION_COLUMNS), "review_body")
-        replaced = self._current_versions(incoming)
-        newest(incoming.unionByName(replaced)).write.parquet(f"{self._ledger}/{step}", mode="overwrite")
-        self._counts.add(step, _contributions(self._entries([step]), 1).union(_contributions(replaced, -1)))
-
-    def _current_versions(self, reviews: DataFrame) -> DataFrame:
-        steps = self._counts.applied.steps()
-        if not steps:
-            return reviews.limit(0)
-        keys = broadcast_if_small(reviews.select("review_id").distinct())
-        return checkpoint(newest(self._entries(steps).join(keys, "review_id", "semi")))
-
-    def _entries(self, steps: list[str]) -> DataFrame:
-        return self._spark.read.schema(VERSION_SCHEMA).parquet(*(f"{self._ledger}/{step}" for step in steps))
-
-
-def _contributions(versions: DataFrame, sign: int) -> DataFrame:
-    return rated(versions.where(is_complete())).select(*PRODUCT, "stars", F.lit(sign).alias("rated_count"))
+        number = len(self._counts.applied)
+        incoming = versions.where(has_key_and_date()).select("review_id", self._version.alias("version"))
+        rivals = self._rivals(incoming, number).withColumn("replaced", F.col("version"))
+        entries = (
+            incoming.unionByName(rivals, allowMissingColumns=True)
+            .groupBy("review_id")
+            .agg(F.max("version").alias("version"), F.max("replaced").alias("replaced"))
+        )
+        entries.write.parquet(self._page(number), mode="overwrite")
+        swaps = self._spark.read.schema(entries.schema).parquet(self._page(number)).select(self._swap)
+        self._counts.add(step, rated(swaps.where("complete")).select(*PRODUCT, "stars", "rated_count"))
+
+    def _rivals(self, incoming: DataFrame, number: int) -> DataFrame:
+        """The ledger's versions of the incoming reviews, or of all reviews if this step is to be a snapshot."""
+        if number == 0:
+            return incoming.limit(0)
+        last_snapshot = (number - 1) // STEPS_PER_SNAPSHOT * STEPS_PER_SNAPSHOT
+        ledger = self._spark.read.schema(incoming.schema).parquet(*map(self._page, range(last_snapshot, number)))
+        if number % STEPS_PER_SNAPSHOT == 0:
+            return ledger
+        keys = incoming.select("review_id")
+        return ledger.join(F.broadcast(keys) if fits_broadcast(keys) else keys.distinct(), "review_id", "semi")
+
+    def _page(self, number: int) -> str:
+        """Pages from before the last snapshot are not needed, so their folders are used again."""
+        return f"{self._folder}/ledger/page-{number % (STEPS_PER_SNAPSHOT + 1)}"
+
+
+def _contribution(version: str, sign: int) -> Column:
+    fields = (f"{version}.{name}" for name in (*PRODUCT, "star_rating", "complete"))
+    return F.struct(*fields, F.lit(sign).alias("rated_count"))

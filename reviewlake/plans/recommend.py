@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.operators.joins import lookup_join
+from reviewlake.operators.sampling import side_of
 from reviewlake.periods import HISTORY, DateLike, Period
 from reviewlake.plans import defaults
 from reviewlake.plans.reporting import report
@@ -13,7 +14,7 @@ from reviewlake.recommender.als import TrainingSet
 from reviewlake.recommender.evaluation import prediction_error
 from reviewlake.recommender.model import Recommender
 from reviewlake.recommender.ranking import top_products
-from reviewlake.recommender.ratings import DEFAULT_CATEGORY, id_tables, select_ratings, side_of, with_dense_ids
+from reviewlake.recommender.ratings import DEFAULT_CATEGORY, id_tables, select_ratings, with_dense_ids
 from reviewlake.session import concurrently
 from reviewlake.sources.lake import LakeTable
 from reviewlake.sources.tables import write_table

@@ -5,22 +5,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.operators.sampling import side_of
 from reviewlake.periods import DateLike, Period
 from reviewlake.plans import defaults
 from reviewlake.plans.reporting import report
 from reviewlake.sentiment import corpus
-from reviewlake.sentiment.evaluation import training_report
+from reviewlake.sentiment.evaluation import tally, training_report
 from reviewlake.sentiment.model import SentimentModel
-from reviewlake.sentiment.tfidf_model import fit_tfidf_model
+from reviewlake.sentiment.tfidf_model import fit_tfidf_model, with_tfidf_features
 from reviewlake.session import concurrently
 from reviewlake.sources.lake import LakeTable
 from reviewlake.sources.tables import read_table, write_table
 from reviewlake.text.preparation import TextPreparation
 from reviewlake.text.terms import TermExtractor
 from reviewlake.text.vocabulary import fit_vocabulary
-from reviewlake.workspace import checkpoint, stage
-
-_IS_TRAIN = "side = 'train'"
+from reviewlake.workspace import checkpoint
 
 
 def train(
@@ -35,29 +34,36 @@ def train(
 ) -> DataFrame:
     """Train the sentiment model on the reviews from ``start`` to ``end`` and return its scores on train and test.
 
-    The text preparation and the model, with the train vocabulary and idf, replace earlier ones under ``output``.
-    ``lexicon`` is the folder with the lemma dictionary and the word vectors, by default ``lake``.
+    The text preparation, the model with the train vocabulary and idf, and the reports ``funnel`` and
+    ``class_balance`` replace earlier ones under ``output``. ``lexicon`` is the folder with the lemma dictionary and
+    the word vectors, by default ``lake``.
     """
     reviews = LakeTable(spark, f"{lake}/{table}").read(Period.of(start, end))
     preparation = TextPreparation.load(spark, lexicon or lake)
+    labelled = corpus.select_corpus(reviews)
     model_folder = f"{output}/{defaults.MODEL}"
+    term_counts = preparation.extractor.count_terms(side_of(labelled, "train"))
 
-    def fit_and_evaluate() -> DataFrame:
-        prepared = preparation.with_mean_vector(corpus.screen_for_funnel(reviews))
-        features = checkpoint(prepared.select("star_rating", "complete", "label", "side", "term_count", "avg_wordvec"))
-        report("Reviews left after each filter", corpus.funnel(features))
-        report("Rating shares", corpus.class_balance(features.dropna(subset="side")).orderBy("side", "star_rating"))
-        usable = features.where(F.col("term_count") > 0)
-        model = SentimentModel.fit(usable.where(_IS_TRAIN))
+    def fit_and_tally() -> DataFrame:
+        model = SentimentModel.fit(_train_features(labelled, preparation))
         model.save(spark, model_folder)
-        return training_report(model.predict(usable))
+        # A text is smaller than its vector, so scoring the texts again is cheaper than keeping every row's features.
+        return checkpoint(tally(model.score(corpus.screen(reviews), preparation), "star_rating", "complete", "side"))
 
     def save_vocabulary() -> None:
-        counts = preparation.extractor.count_terms(corpus.select_corpus(reviews).where(_IS_TRAIN))
-        write_table(fit_vocabulary(counts), model_folder, "vocabulary")
+        write_table(fit_vocabulary(term_counts), model_folder, "vocabulary")
+
+    def save_report(name: str, rows: DataFrame) -> None:
+        report(name, write_table(rows, output, name))
 
     save_preparation = partial(preparation.save, f"{output}/{defaults.PREPARATION}")
-    return concurrently(spark, [fit_and_evaluate, save_vocabulary, save_preparation])[0]
+    tallied, *_ = concurrently(spark, [fit_and_tally, save_vocabulary, save_preparation])
+    reports = {
+        "funnel": corpus.funnel(tallied, F.isnotnull("prediction"), F.col("rows")),
+        "class_balance": corpus.class_balance(tallied.dropna(subset="side"), F.col("rows")),
+    }
+    concurrently(spark, [partial(save_report, *each) for each in reports.items()])
+    return training_report(tallied)
 
 
 def score(
@@ -80,8 +86,7 @@ def score(
 
 def fit_weights(labelled: DataFrame, preparation: TextPreparation, folder: str) -> DataFrame:
     """Fit only the coefficients to a corpus's train side, save them, and return them with each label's rows."""
-    prepared = preparation.with_mean_vector(labelled.where(_IS_TRAIN))
-    features = checkpoint(prepared.where(F.col("term_count") > 0).select("label", "avg_wordvec"))
+    features = _train_features(labelled, preparation)
     saved = SentimentModel.fit(features).save(labelled.sparkSession, folder)
     sizes = features.groupBy(F.col("label").alias("class_label")).agg(F.count("*").alias("train_rows"))
     return sizes.join(saved, "class_label")
@@ -89,9 +94,14 @@ def fit_weights(labelled: DataFrame, preparation: TextPreparation, folder: str)
 
 def train_on_tfidf(labelled: DataFrame, extractor: TermExtractor, folder: str) -> DataFrame:
     """Fit the tf-idf model to a corpus's train side, save it with its vocabulary, and predict every row with terms."""
-    vocabulary = write_table(fit_vocabulary(extractor.count_terms(labelled.where(_IS_TRAIN))), folder, "vocabulary")
-    with_terms = extractor.with_terms(labelled).where(F.size("terms") > 0)
-    documents = stage(with_terms.select("review_id", "side", "label", "terms"))
-    model = fit_tfidf_model(documents.where(_IS_TRAIN), vocabulary)
+    vocabulary = write_table(fit_vocabulary(extractor.count_terms(side_of(labelled, "train"))), folder, "vocabulary")
+    weighed = with_tfidf_features(labelled, extractor, vocabulary).where(F.col("term_count") > 0)
+    features = checkpoint(weighed.select("review_id", "side", "label", "features"))
+    model = fit_tfidf_model(side_of(features, "train"))
     model.write().overwrite().save(f"{folder}/regression")
-    return model.transform(documents).select("review_id", "side", "label", F.col("prediction").cast("int"))
+    return model.transform(features).select("review_id", "side", "label", F.col("prediction").cast("int"))
+
+
+def _train_features(labelled: DataFrame, preparation: TextPreparation) -> DataFrame:
+    prepared = preparation.with_mean_vector(side_of(labelled, "train"))
+    return checkpoint(prepared.where(F.col("term_count") > 0).select("label", "avg_wordvec"))

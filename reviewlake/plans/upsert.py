@@ -1,49 +1,62 @@
 """Keeping a lake table keyed: one row per ``review_id``, the newest version winning."""
 
+from collections import defaultdict
+from collections.abc import Collection
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.ratings import int_rating
-from reviewlake.operators.joins import broadcast_if_small
+from reviewlake.operators.joins import fits_broadcast
 from reviewlake.operators.versions import has_key_and_date, newest
+from reviewlake.schema import VERSION_COLUMNS
+from reviewlake.session import concurrently
 from reviewlake.sources.lake import LakeTable
-from reviewlake.workspace import checkpoint
 
 
-def merge(table: LakeTable, rows: DataFrame, version: str = "updated_ts") -> None:
+def merge(
+    table: LakeTable, rows: DataFrame, version: str = "updated_ts", partitions: Collection[date] | None = None
+) -> None:
     """Merge rows that have a key and a date into a keyed table, which is created if need be.
 
-    A scan of the key column finds the partitions that hold the reviews concerned; only those and the ones that
-    the rows are dated in are rewritten. Merging the same rows again changes nothing.
+    Only the ``partitions`` that hold the reviews concerned, or that the rows are dated in, are rewritten. Unless
+    the caller knows them, a scan of the key column finds them. If the keys are few enough to broadcast, the other
+    reviews of these partitions are merely copied. Merging the same rows again changes nothing.
     """
-    if not table.exists():
-        table.append(rows.limit(0))
-    incoming = checkpoint(rows.select("review_id", "review_date").distinct())
-    keys = broadcast_if_small(incoming.select("review_id"))
-    held = table.read().join(keys, "review_id", "semi").select(incoming.columns)
-
-    def merged(stored: DataFrame) -> DataFrame:
-        contested = stored.join(keys, "review_id", "semi").unionByName(rows.select(stored.columns))
-        return stored.join(keys, "review_id", "anti").unionByName(newest(contested, version))
-
-    table.rewrite(table.partitions_of(held.union(incoming)), merged)
-
+    table.prepare_change(like=rows)
+    keys = rows.select("review_id")
+    few_keys = fits_broadcast(keys)
+    keys = F.broadcast(keys) if few_keys else keys.distinct()
+    if partitions is None:
+        held = table.read().join(keys, "review_id", "semi")
+        partitions = table.partitions_of(held.select("review_date").union(rows.select("review_date")))
+
+    stored = table.read_partitions(partitions)
+    rows = rows.select(stored.columns)
+    if few_keys:
+        winners = newest(rows.unionByName(stored.join(keys, "review_id", "semi")), version)
+        table.replace(partitions, winners, keep=lambda others: others.join(keys, "review_id", "anti"))
+    else:
+        table.replace(partitions, newest(rows.unionByName(stored), version))
+
+
+def merge_updates(
+    table: LakeTable, updates: DataFrame, quarantine: str, partitions: Collection[date] | None = None
+) -> None:
+    """Merge one delivery. Its rows without a key or a date replace what an earlier attempt left in ``quarantine``."""
+    set_aside = partial(updates.where(~has_key_and_date()).write.parquet, quarantine, mode="overwrite")
+    concurrently(table.spark, [partial(merge, table, _lake_rows(updates), partitions=partitions), set_aside])
 
-def deduplicate(table: LakeTable) -> None:
-    """Make a table keyed by dropping superseded copies. Partitions without any are left alone."""
-    partitions = F.collect_set(table.grain.partition_of_row()).alias("partitions")
-    keys = table.read().groupBy("review_id").agg(F.count("*").alias("copies"), partitions)
-    repeated = keys.where(F.col("copies") > 1).select(F.explode("partitions").alias("review_date"))
-    table.rewrite(table.partitions_of(repeated), newest)
 
-
-def merge_updates(table: LakeTable, updates: DataFrame) -> None:
-    merge(table, updates.where(has_key_and_date()).withColumn("int_star_rating", int_rating()))
-
-
-def quarantine_updates(updates: DataFrame, folder: str) -> None:
-    """Set aside the updates that lack a key or a date, in place of what an earlier attempt set aside."""
-    updates.where(~has_key_and_date()).write.parquet(folder, mode="overwrite")
+def upsert(table: LakeTable, updates: DataFrame, quarantine: str) -> None:
+    """Drop the superseded copies that plain inserts have left in a table, then merge in each delivery of updates."""
+    table.prepare_change(like=_lake_rows(updates))
+    reach = _partitions_by_delivery(table, updates)
+    table.replace(reach[None], newest(table.read_partitions(reach[None])))
+    for number, delivery in deliveries(updates).items():
+        merge_updates(table, delivery, f"{quarantine}/batch_no={number}", reach[number])
 
 
 def deliveries(updates: DataFrame) -> dict[int, DataFrame]:
@@ -52,9 +65,21 @@ def deliveries(updates: DataFrame) -> dict[int, DataFrame]:
     return {number: updates.where(F.col("batch_no") == number).drop("batch_no") for number in numbers}
 
 
-def upsert(table: LakeTable, updates: DataFrame, quarantine: str) -> None:
-    """Apply the record key to a table that plain inserts have filled, then merge in each delivery of updates."""
-    deduplicate(table)
-    for number, delivery in deliveries(updates).items():
-        quarantine_updates(delivery, f"{quarantine}/batch_no={number}")
-        merge_updates(table, delivery)
+def _lake_rows(updates: DataFrame) -> DataFrame:
+    return updates.where(has_key_and_date()).select(*VERSION_COLUMNS, int_rating().alias("int_star_rating"))
+
+
+def _partitions_by_delivery(table: LakeTable, updates: DataFrame) -> defaultdict[int | None, list[date]]:
+    """Where each delivery's reviews are or will be stored, and under ``None`` where stored copies are.
+
+    One pass over the keys serves all deliveries. A key gathers only distinct partitions and delivery numbers.
+    """
+    arriving = updates.where(has_key_and_date()).select("review_id", "review_date", "batch_no")
+    sightings = table.read().select("review_id", "review_date").unionByName(arriving, allowMissingColumns=True)
+    numbers, repeated = F.collect_set("batch_no"), F.count_if(F.isnull("batch_no")) > 1
+    keys = sightings.groupBy("review_id").agg(
+        F.when(repeated, F.array_append(numbers, None)).otherwise(numbers).alias("numbers"),
+        F.collect_set(table.grain.partition_of_row()).alias("places"),
+    )
+    reached = keys.select(F.explode("numbers").alias("number"), F.explode("places").alias("place"))
+    return defaultdict(list, reached.groupBy("number").agg(F.collect_set("place")).collect())

@@ -15,8 +15,8 @@ from reviewlake.plans.upsert import upsert
 from reviewlake.plans.validation import validate
 from reviewlake.queries import inputs
 from reviewlake.schema import BUSINESS_COLUMNS, VERSION_COLUMNS
-from reviewlake.sources.lake import Grain
-from reviewlake.sources.tables import read_table, table_file
+from reviewlake.sources.lake import Grain, LakeTable
+from reviewlake.sources.tables import read_table, table_file, table_path
 from reviewlake.workspace import scratch_folder
 
 READ_SLICE = Period.of("2009-01-01", "2011-12-31")
@@ -130,7 +130,8 @@ def repair_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake by month without superseded copies, and report what each month holds."""
-    return maintenance.compact(inputs.reviews(spark, data_dir), scratch_folder(spark, "monthly-lake"))
+    source = LakeTable(spark, table_path(data_dir, "reviews"))
+    return maintenance.compact(source, scratch_folder(spark, "monthly-lake"))
 
 
 def reconcile_days(spark: SparkSession, data_dir: str) -> DataFrame:

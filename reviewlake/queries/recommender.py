@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.operators.joins import lookup_join
+from reviewlake.operators.sampling import side_of
 from reviewlake.periods import HISTORY
 from reviewlake.plans import recommend as jobs
 from reviewlake.queries import inputs
@@ -60,7 +61,7 @@ def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the held-out ratings, dropping cold starts, and log their error."""
     rows = _staged_ratings(spark, data_dir)
-    predicted = checkpoint(jobs.fit(rows).predict(ratings.side_of(rows, "test")).select(*_RATING, "prediction"))
+    predicted = checkpoint(jobs.fit(rows).predict(side_of(rows, "test")).select(*_RATING, "prediction"))
     jobs.held_out_error(predicted)
     return predicted.where(F.isnotnull("prediction"))
 

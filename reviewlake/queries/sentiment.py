@@ -42,8 +42,8 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the reviews left after each stage of preparing them for training."""
-    screened = corpus.screen_for_funnel(inputs.reviews(spark, data_dir, corpus.TRAINING_YEARS))
-    return corpus.funnel(inputs.term_extractor(spark, data_dir).with_term_count(screened))
+    screened = corpus.screen(inputs.reviews(spark, data_dir, corpus.TRAINING_YEARS))
+    return corpus.funnel(inputs.term_extractor(spark, data_dir).with_term_count(screened), F.col("term_count") > 0)
 
 
 def sentiment_train(spark: SparkSession, data_dir: str) -> DataFrame:

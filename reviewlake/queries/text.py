@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.operators.sampling import side_of
 from reviewlake.queries import inputs
 from reviewlake.sources.tables import read_table, write_table
 from reviewlake.text import tokens, vocabulary
@@ -36,14 +37,15 @@ def review_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the vocabulary and the inverse document frequencies on the training reviews."""
-    train = inputs.labelled_corpus(spark, data_dir).where(F.col("side") == "train")
+    train = side_of(inputs.labelled_corpus(spark, data_dir), "train")
     return vocabulary.fit_vocabulary(inputs.term_extractor(spark, data_dir).count_terms(train))
 
 
 def review_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the terms of train and test reviews by count and by the idf of the training reviews."""
-    bags = inputs.term_extractor(spark, data_dir).with_bag(inputs.labelled_corpus(spark, data_dir))
-    return vocabulary.weigh_terms(bags.select("review_id", "updated_ts", "side", "bag"), term_vocabulary(spark, data_dir))
+    documents, extractor = inputs.labelled_corpus(spark, data_dir), inputs.term_extractor(spark, data_dir)
+    fitted = vocabulary.fit_vocabulary(extractor.count_terms(side_of(documents, "train")))
+    return vocabulary.weigh_terms(extractor.with_bag(documents).select("review_id", "updated_ts", "side", "bag"), fitted)
 
 
 def unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +61,5 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_vectors_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn word vectors from the reviews' own terms, and save them in the shape of the ready-made ones."""
-    documents = inputs.term_extractor(spark, data_dir).with_terms(inputs.reviews(spark, data_dir))
-    return write_table(learn_word_vectors(documents), scratch_folder(spark, "lexicon"), "word_vectors")
+    vectors = learn_word_vectors(inputs.reviews(spark, data_dir), inputs.term_extractor(spark, data_dir))
+    return write_table(vectors, scratch_folder(spark, "lexicon"), "word_vectors")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.stats import root_mean_square
 from reviewlake.operators.joins import lookup_join
+from reviewlake.operators.sampling import side_of
 from reviewlake.recommender.als import TrainingSet
-from reviewlake.recommender.ratings import KINDS, side_of
+from reviewlake.recommender.ratings import KINDS
 from reviewlake.session import concurrently
 from reviewlake.workspace import checkpoint
 

@@ -9,6 +9,7 @@ from reviewlake.functions.hashing import falls_in_share
 from reviewlake.functions.ratings import int_rating
 from reviewlake.operators.joins import lookup_join
 from reviewlake.operators.numbering import dense_ids
+from reviewlake.operators.sampling import side_of
 from reviewlake.session import concurrently
 from reviewlake.workspace import checkpoint
 
@@ -34,10 +35,6 @@ def select_ratings(reviews: DataFrame, category: str | None = DEFAULT_CATEGORY)
     )
 
 
-def side_of(ratings: DataFrame, side: str) -> DataFrame:
-    return ratings.where(F.col("side") == side)
-
-
 def id_table(rows: DataFrame, kind: str) -> DataFrame:
     """Each distinct ``<kind>_id`` with its dense number ``int_<kind>_id`` and its ``review_count``."""
     key = f"{kind}_id"

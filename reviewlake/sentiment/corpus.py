@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.barrier import once
 from reviewlake.functions.hashing import falls_in_share
 from reviewlake.functions.ratings import sentiment_label
-from reviewlake.functions.stats import share_within
-from reviewlake.functions.text import word_count
+from reviewlake.functions.stats import share_within, total
+from reviewlake.functions.text import has_words_between, word_count
 from reviewlake.operators.sampling import stratified_holdout
 from reviewlake.periods import Period
 
@@ -17,31 +16,27 @@ MIN_WORDS, MAX_WORDS = 3, 2000
 TEST_SHARE = 0.2
 
 
+def select_corpus(reviews: DataFrame) -> DataFrame:
+    """The reviews with a plain rating and a body of usable length, with ``label``, ``word_count`` and ``side``.
+
+    The side comes from a hash of the key, so all copies of a review share it, and it never changes as the lake grows.
+    """
+    added = {"label": sentiment_label(), "word_count": word_count(F.col("review_body")), "side": _side()}
+    return reviews.where(_usable()).withColumns(added)
+
+
 def screen(reviews: DataFrame) -> DataFrame:
-    """Keep every review and add how far it gets: ``complete``, then ``label``, ``word_count`` and ``side``.
+    """Keep every review and add how far it gets: ``complete``, then ``label``, then ``side``.
 
-    Each is null once the review has dropped out. The side comes from a hash of the key, so all copies of a review
-    share it, and it never changes as the lake grows.
+    Each is null once the review has dropped out. So is its body, because it is to be counted but not prepared.
     """
-    side = F.when(falls_in_share(F.col("review_id"), TEST_SHARE), "test").otherwise("train")
     return (
         reviews.withColumn("complete", F.isnotnull("star_rating") & F.isnotnull("review_body"))
-        .withColumn("label", F.when(F.col("complete"), sentiment_label()))
-        .withColumn("word_count", once(F.when(F.isnotnull("label"), word_count(F.col("review_body")))))
-        .withColumn("side", F.when(_in_band(), side))
+        .withColumns({"label": F.when(F.col("complete"), sentiment_label()), "side": F.when(_usable(), _side())})
+        .withColumn("review_body", F.when(F.isnotnull("side"), F.col("review_body")))
     )
 
 
-def screen_for_funnel(reviews: DataFrame) -> DataFrame:
-    """:func:`screen`, without the bodies of reviews that have dropped out: they are counted but never prepared."""
-    return screen(reviews).withColumn("review_body", F.when(_in_band(), F.col("review_body")))
-
-
-def select_corpus(reviews: DataFrame) -> DataFrame:
-    """The reviews with a plain rating and a body of usable length, with ``label``, ``word_count`` and ``side``."""
-    return screen(reviews).where(_in_band()).drop("complete")
-
-
 def count_unusable_ratings(reviews: DataFrame) -> int:
     """How many reviews have a body and a rating, but a rating that gives no label."""
     return reviews.where(~F.col("star_rating").isin(*RATINGS) & F.isnotnull("review_body")).count()
@@ -53,15 +48,15 @@ def random_holdout(corpus: DataFrame) -> DataFrame:
     return stratified_holdout(corpus.select("review_id", "star_rating"), "star_rating", fractions, "review_id")
 
 
-def class_balance(corpus: DataFrame) -> DataFrame:
-    counts = corpus.groupBy("side", "star_rating").agg(F.count("*").alias("review_count"))
+def class_balance(corpus: DataFrame, rows: Column | int = 1) -> DataFrame:
+    """Reviews per side and rating, and their ``share`` of the side. An input row stands for ``rows`` reviews."""
+    counts = corpus.groupBy("side", "star_rating").agg(F.sum(F.lit(rows)).alias("review_count"))
     return counts.withColumn("share", share_within("review_count", "side"))
 
 
-def funnel(screened: DataFrame) -> DataFrame:
-    """The rows left after each ``stage``, in one pass over screened reviews that have a ``term_count``."""
+def funnel(screened: DataFrame, has_terms: Column, rows: Column | int = 1) -> DataFrame:
+    """The reviews left after each ``stage``, in one pass. An input row stands for ``rows`` reviews."""
     test, train = F.col("side") == "test", F.col("side") == "train"
-    has_terms = F.col("term_count") > 0
     stages = {
         "in_range": F.lit(True),
         "complete": F.col("complete"),
@@ -72,9 +67,13 @@ def funnel(screened: DataFrame) -> DataFrame:
         "test_with_terms": test & has_terms,
         "train_with_terms": train & has_terms,
     }
-    counts = screened.agg(*(F.count_if(reached).alias(stage) for stage, reached in stages.items()))
+    counts = screened.agg(*(total(F.when(reached, rows)).alias(stage) for stage, reached in stages.items()))
     return counts.unpivot([], list(stages), "stage", "row_count")
 
 
-def _in_band() -> Column:
-    return F.col("word_count").between(MIN_WORDS, MAX_WORDS)
+def _usable() -> Column:
+    return F.col("star_rating").isin(*RATINGS) & has_words_between(F.col("review_body"), MIN_WORDS, MAX_WORDS)
+
+
+def _side() -> Column:
+    return F.when(falls_in_share(F.col("review_id"), TEST_SHARE), "test").otherwise("train")

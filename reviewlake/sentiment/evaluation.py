@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.ratings import LABELS, NEGATIVE, NEUTRAL, POSITIVE, stars
-from reviewlake.workspace import checkpoint
+from reviewlake.operators.sampling import side_of
 
 
 def tally(scored: DataFrame, *group: str) -> DataFrame:
-    """``rows`` and their summed log ``loss`` per label and prediction: at most nine rows per group."""
+    """``rows`` and their summed log ``loss`` per group, label and prediction, rows without a prediction included."""
     loss = -F.col("log_probabilities")[F.col("label")]
-    cells = scored.where(F.isnotnull("prediction")).groupBy(*group, "label", "prediction")
-    return cells.agg(F.count("*").alias("rows"), F.sum(loss).alias("loss"))
+    return scored.groupBy(*group, "label", "prediction").agg(F.count("*").alias("rows"), F.sum(loss).alias("loss"))
 
 
 def weighted_f1(tallied: DataFrame, group: str) -> DataFrame:
@@ -21,7 +20,8 @@ def weighted_f1(tallied: DataFrame, group: str) -> DataFrame:
     has, gets = F.col("class") == F.col("label"), F.col("class") == F.col("prediction")
     conditions = {"actual": has, "predicted": gets, "correct": has & gets}
     classes = (
-        tallied.withColumn("class", F.explode(F.array_distinct(F.array("label", "prediction"))))
+        tallied.dropna(subset="prediction")
+        .withColumn("class", F.explode(F.array_distinct(F.array("label", "prediction"))))
         .groupBy(group, "class")
         .agg(*(F.sum(F.when(holds, F.col("rows")).otherwise(0)).alias(name) for name, holds in conditions.items()))
     )
@@ -33,10 +33,10 @@ def weighted_f1(tallied: DataFrame, group: str) -> DataFrame:
     )
 
 
-def training_report(scored: DataFrame) -> DataFrame:
-    """Per side: rows, F1, log loss, and the F1 of always predicting the commonest train label as a yardstick."""
-    tallied = checkpoint(tally(scored, "side"))
-    train_labels = tallied.where(F.col("side") == "train").groupBy("label").agg(F.sum("rows").alias("rows"))
+def training_report(tallied: DataFrame) -> DataFrame:
+    """Per side of a tally: rows, F1, log loss, and as a yardstick the F1 of predicting the commonest train label."""
+    tallied = tallied.dropna(subset="prediction")
+    train_labels = side_of(tallied, "train").groupBy("label").agg(F.sum("rows").alias("rows"))
     commonest = train_labels.orderBy(F.desc("rows"), "label").first().label
     share = F.sum(F.when(F.col("label") == commonest, F.col("rows")).otherwise(0)) / F.sum("rows")
     sides = tallied.groupBy("side").agg(
@@ -44,7 +44,8 @@ def training_report(scored: DataFrame) -> DataFrame:
         (share * 2 * share / (1 + share)).alias("majority_f1"),
         (F.sum("loss") / F.sum("rows")).alias("log_loss"),
     )
-    return sides.join(weighted_f1(tallied, "side"), "side").select("side", "row_count", "f1", "majority_f1", "log_loss")
+    figures = sides.join(weighted_f1(tallied, "side"), "side")
+    return figures.select("side", "row_count", "f1", "majority_f1", "log_loss")
 
 
 def confusion(scored: DataFrame) -> DataFrame:

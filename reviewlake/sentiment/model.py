@@ -14,13 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions.ratings import LABELS
-from reviewlake.functions.vectors import from_matrix, project, to_matrix, vector_length
+from reviewlake.functions.vectors import from_matrix, to_matrix, vector_length
 from reviewlake.schema import WEIGHT_SCHEMA
 from reviewlake.sources.tables import read_table, write_table
 from reviewlake.text.preparation import TextPreparation
 
 MAX_ITERATIONS = 100
 
+# Every iteration is a pass over all train rows. Those beyond this tolerance improve only the loss's sixth decimal.
+TOLERANCE = 1e-4
+
+NO_TRAINING_ROWS = "There are no reviews to train the sentiment model on."
+
 
 @dataclass(frozen=True)
 class SentimentModel:
@@ -35,14 +40,14 @@ class SentimentModel:
         """Fit a multinomial logistic regression without penalty to rows of ``label`` and ``avg_wordvec``."""
         labels = sorted(row.label for row in train.select("label").distinct().collect())
         if not labels:
-            raise ValueError("There are no reviews to train the sentiment model on.")
+            raise ValueError(NO_TRAINING_ROWS)
         if len(labels) == 1:
             return cls(labels, [0.0], np.zeros((1, vector_length(train, "avg_wordvec"))))
         examples = train.select(
             (F.array_position(F.lit(labels), F.col("label")) - 1).alias("label"),
             array_to_vector("avg_wordvec").alias("features"),
         )
-        fitted = LogisticRegression(family="multinomial", maxIter=MAX_ITERATIONS).fit(examples)
+        fitted = LogisticRegression(family="multinomial", maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(examples)
         return cls(labels, fitted.interceptVector.toArray().tolist(), fitted.coefficientMatrix.toArray())
 
     @classmethod
@@ -57,34 +62,26 @@ class SentimentModel:
         return write_table(spark.createDataFrame(pa.table(columns), WEIGHT_SCHEMA), folder, "sentiment_weights")
 
     def score(self, documents: DataFrame, preparation: TextPreparation) -> DataFrame:
-        """Add ``term_count`` and the columns of :meth:`predict` to rows with a ``review_body``."""
+        """Add ``term_count``, ``prediction``, its ``probability``, and ``log_probabilities`` by label.
+
+        The last three are null for a ``review_body`` without terms. Ties go to the lowest label.
+        """
         return self.scorer(preparation)(documents)
 
     def scorer(self, preparation: TextPreparation) -> Callable[[DataFrame], DataFrame]:
         """:meth:`score` as a function, for scoring many batches with lookup tables that are prepared once."""
         projected = preparation.projected(self.weights)
+        verdict = self._verdict(F.col("avg_wordvec"))
+        return lambda rows: projected.with_mean_vector(rows).withColumns(verdict).drop("known_count", "avg_wordvec")
 
-        def score(documents: DataFrame) -> DataFrame:
-            return self._decide(projected.with_mean_vector(documents).drop("known_count"), "avg_wordvec")
-
-        return score
-
-    def predict(self, features: DataFrame) -> DataFrame:
-        """Add ``prediction``, its ``probability`` and ``log_probabilities`` by label to prepared rows.
-
-        All three are null where ``term_count`` is 0. Ties go to the lowest label.
-        """
-        return self._decide(features.withColumn("_products", project("avg_wordvec", self.weights)), "_products")
-
-    def _decide(self, rows: DataFrame, dot_products: str) -> DataFrame:
-        scores = [F.col(dot_products)[position] + intercept for position, intercept in enumerate(self.intercepts)]
+    def _verdict(self, dot_products: Column) -> dict[str, Column]:
+        scores = [dot_products[position] + intercept for position, intercept in enumerate(self.intercepts)]
         best = F.array_max(F.array(*scores))
         mass = sum(F.exp(score - best) for score in scores)
         log_probability = {label: score - best - F.log(mass) for label, score in zip(self.labels, scores)}
-        outcome = {
+        verdict = {
             "prediction": F.coalesce(*(F.when(score == best, label) for label, score in zip(self.labels, scores))),
             "probability": 1 / mass,
             "log_probabilities": F.array(*(log_probability.get(label, F.lit(-math.inf)) for label in LABELS)),
         }
-        scored = {name: F.when(F.col("term_count") > 0, value) for name, value in outcome.items()}
-        return rows.withColumns(scored).drop(dot_products)
+        return {name: F.when(F.col("term_count") > 0, value) for name, value in verdict.items()}

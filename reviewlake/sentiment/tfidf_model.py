@@ -1,27 +1,43 @@
 """The sentiment model over tf-idf weights, which needs no word vectors."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegerType, StructType
+
+from reviewlake.functions.vectors import sparse_vectors
+from reviewlake.sentiment.model import MAX_ITERATIONS, NO_TRAINING_ROWS, TOLERANCE
+from reviewlake.text.batches import TermBatch
+from reviewlake.text.terms import TermExtractor
+from reviewlake.text.vocabulary import in_index_order
 
 # With one weight per term the model could memorise its training set, so it is held back by a ridge penalty.
 PENALTY = 0.02
-MAX_ITERATIONS = 50
 
+_WEIGHED = StructType().add("term_count", IntegerType()).add("features", VectorUDT())
 
-def fit_tfidf_model(train: DataFrame, vocabulary: DataFrame) -> PipelineModel:
-    """Fit a multinomial logistic regression to rows of ``label`` and ``terms``, weighted by a fitted vocabulary.
 
-    The vocabulary, whose size is capped, becomes part of the model.
-    """
-    entries = vocabulary.select("term_index", "term", "idf").toArrow().sort_by("term_index")
+def with_tfidf_features(documents: DataFrame, extractor: TermExtractor, vocabulary: DataFrame) -> DataFrame:
+    """Add ``term_count`` and ``features``, a sparse vector with the tf-idf weight of each vocabulary term."""
+    entries = in_index_order(vocabulary)
     if not len(entries):
-        raise ValueError("There are no reviews to train the sentiment model on.")
-    stages = [
-        CountVectorizerModel.from_vocabulary(entries["term"].to_pylist(), inputCol="terms", outputCol="tf"),
-        ElementwiseProduct(scalingVec=Vectors.dense(entries["idf"].to_numpy()), inputCol="tf", outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=PENALTY, maxIter=MAX_ITERATIONS, standardization=False),
-    ]
-    return Pipeline(stages=stages).fit(train)
+        raise ValueError(NO_TRAINING_ROWS)
+    shared = documents.sparkSession.sparkContext.broadcast(entries)
+
+    def weigh(terms: TermBatch) -> pa.Array:
+        offsets, indices, counts = terms.counts_per_row(*terms.located_in(shared.value["term"]))
+        weights = counts * np.asarray(shared.value["idf"])[indices]
+        features = sparse_vectors(len(shared.value), offsets, indices, weights)
+        return pa.StructArray.from_arrays([terms.lengths(), features], _WEIGHED.names)
+
+    return extractor.with_summary(documents, "_weighed", _WEIGHED, weigh).select(*documents.columns, "_weighed.*")
+
+
+def fit_tfidf_model(train: DataFrame) -> LogisticRegressionModel:
+    """Fit a multinomial logistic regression to rows of ``label`` and ``features``."""
+    regression = LogisticRegression(
+        family="multinomial", regParam=PENALTY, maxIter=MAX_ITERATIONS, tol=TOLERANCE, standardization=False
+    )
+    return regression.fit(train)

@@ -27,3 +27,6 @@ HOT_KEY_ROWS = Limit("spark.reviewlake.hotKeyRows", 2_000_000)
 
 # About how many rows of one group a Python task holds in memory at a time.
 BLOCK_ROWS = Limit("spark.reviewlake.blockRows", 20_000)
+
+# A lake file under this size is merged with others when its partition is rewritten.
+SMALL_FILE_BYTES = Limit("spark.reviewlake.smallFileBytes", 4 * 1024 * 1024)

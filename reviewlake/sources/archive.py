@@ -65,5 +65,7 @@ def loadable(reviews: DataFrame, period: Period = HISTORY) -> DataFrame:
 
 
 def _typed(rows: DataFrame, texts: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:
-    values = [parse_field(text, field.dataType).alias(field.name) for text, field in zip(texts, REVIEW_SCHEMA)]
-    return rows.select(*keep, *values).withColumn("int_star_rating", int_rating())
+    values = {field.name: parse_field(text, field.dataType) for text, field in zip(texts, REVIEW_SCHEMA)}
+    values["review_date"] = once(values["review_date"])
+    typed = rows.select(*keep, *(value.alias(name) for name, value in values.items()))
+    return typed.withColumn("int_star_rating", int_rating())

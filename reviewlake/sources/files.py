@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from copy import copy
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,18 +13,29 @@ class Location:
     """A path on local disk, HDFS or an object store, reached with the session's own storage settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return self._at(self._path.suffix(f"/{name}"))
+
+    @property
+    def path(self) -> str:
+        return self._path.toString()
+
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme: the same text however the path was written."""
+        return self._files.makeQualified(self._path).toString()
 
     @property
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def parent(self) -> Location:
+        return self._at(self._path.getParent())
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -32,27 +43,16 @@ class Location:
         """The bytes in this file or below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def find(self, pattern: str) -> Iterator[Location]:
+        """The entries below this folder that match a glob pattern."""
+        return (self._at(status.getPath()) for status in self._matches(pattern))
+
     def count(self, pattern: str = "*") -> int:
-        """The number of entries in this folder that match a glob pattern."""
         return len(self._matches(pattern))
 
-    def names(self, pattern: str = "*") -> list[str]:
-        return sorted(status.getPath().getName() for status in self._matches(pattern))
-
-    def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, text: str) -> None:
-        """Create a file. An existing one is an error."""
-        stream = self._files.create(self._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+    def touch(self) -> None:
+        """Create an empty file. An existing one is an error."""
+        self._files.create(self._path, False).close()
 
     def rename(self, target: Location) -> None:
         if not self._files.rename(self._path, target._path):
@@ -65,13 +65,10 @@ class Location:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
-    @contextmanager
-    def working_folder(self) -> Iterator[Location]:
-        """A new subfolder that is removed if the block succeeds, and kept for recovery if it fails."""
-        folder = self / uuid.uuid4().hex
-        self._files.mkdirs(folder._path)
-        yield folder
-        self._files.delete(folder._path, True)
-
-    def _matches(self, pattern: str):
+    def _matches(self, pattern: str) -> list[JavaObject]:
         return self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
+
+    def _at(self, path: JavaObject) -> Location:
+        location = copy(self)
+        location._path = path
+        return location

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Collection
 from datetime import date
 from enum import Enum
@@ -10,15 +11,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from reviewlake.periods import HISTORY, Period, among_dates
 from reviewlake.session import concurrently, session_defaults
+from reviewlake.settings import SMALL_FILE_BYTES
 from reviewlake.sources.files import Location
 
 # Partitions smaller than this on average cost more to list and open than skipping them saves.
 MIN_PARTITION_BYTES = 1024**2
 
-_PENDING = ".pending"
+# Spark's readers skip names that start with an underscore or a dot.
+_VISIBLE = "[^_.]*"
 
 # A small write can still open thousands of files, so it must not be merged into one task for its few bytes.
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -51,36 +55,60 @@ class LakeTable:
     """A date-partitioned table of reviews, with one writer at a time.
 
     ``grain`` applies to a new table; an existing one keeps the grain it was written with. An unpartitioned
-    Parquet table can be read too, but not changed in place.
+    Parquet table can be read too, but not changed.
     """
 
     def __init__(self, spark: SparkSession, path: str, grain: Grain = Grain.DAY):
         self.spark = spark
         self.path = path
-        self._root = Location(spark, path)
-        self._rewrites = self._root / "_rewrites"
+        self.location = Location(spark, path)
         self.grain = self._stored_grain() or grain
+        self._schema: StructType | None = None
 
     @classmethod
     def create(cls, rows: DataFrame, path: str, grain: Grain = Grain.DAY) -> LakeTable:
-        """Write ``rows`` as a table in place of any earlier one at ``path``."""
+        """Write ``rows`` as a table in place of any earlier one at ``path``. Other files there are an error."""
         table = cls(rows.sparkSession, path)
+        table.prepare_change()
         table.grain = grain
         table._write(rows, "overwrite")
         return table
 
     def exists(self) -> bool:
-        return self._root.count("[^_.]*") > 0
+        return self.location.count(_VISIBLE) > 0
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The table's rows with their stored schema. Given a period, no partition outside it is read."""
         if period is None:
             return self._scan(F.lit(True))
-        return self._scan(Period(*map(self.grain.partition_of, period)).covers(self.grain.value)).where(period.covers())
+        partitions = Period(*map(self.grain.partition_of, period))
+        return self._scan(partitions.covers(self.grain.value)).where(period.covers())
+
+    def read_partitions(self, partitions: Collection[date]) -> DataFrame:
+        return self._scan(among_dates(self.grain.value, partitions))
+
+    def partitions_of(self, rows: DataFrame) -> set[date]:
+        """The partitions that dated rows belong in. The calendar bounds their number."""
+        return {row[0] for row in rows.select(self.grain.partition_of_row()).distinct().collect()}
+
+    def prepare_change(self, like: DataFrame | None = None) -> None:
+        """Check that the table may be changed and recover from a killed writer. Call it before planning a change.
+
+        A table that doesn't exist is created, without rows, with the columns of ``like``.
+        """
+        if self._written_by_stream():
+            raise ValueError(f"{self.path} is written by a stream; batch changes to it would stay invisible.")
+        for finished in self.location.find(".spark-staging-*/_SUCCESS"):
+            self._restore_missing_partitions(finished.parent)
+        if self.exists() and self._stored_grain() is None:
+            raise ValueError(f"{self.path} holds something other than a date-partitioned table.")
+        if like is not None and not self.exists():
+            # Without a single file the table would have neither a schema nor a grain.
+            self._write_empty(like, date(1970, 1, 1))
 
     def append(self, rows: DataFrame) -> None:
         """Insert rows and leave earlier loads in place, whatever their keys."""
-        self._prepare_change()
+        self.prepare_change()
         self._write(rows, "append")
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -90,79 +118,64 @@ class LakeTable:
         writer = self._arranged(rows).writeStream.format("parquet")
         return writer.partitionBy(self.grain.value).option("path", self.path)
 
-    def partitions_of(self, rows: DataFrame) -> set[date]:
-        """The partitions that dated rows belong in. The calendar bounds their number."""
-        return {row[0] for row in rows.select(self.grain.partition_of_row()).distinct().collect()}
+    def replace(
+        self, partitions: Collection[date], rows: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Fill some partitions with ``rows``, dated within them, and with the stored rows that ``keep`` lets pass.
 
-    def rewrite(self, partitions: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some partitions by ``change(those rows)``, which must be dated within them.
-
-        Spark swaps partitions one by one, so a job killed in between could lose rows that it has no other copy
-        of. The new content is therefore written out in full first. From then on the change counts as made:
-        readers see it, and the next writer completes the swap if this one doesn't.
+        Rows kept from large files are copied where they are read. Only those from small files join the shuffle of
+        the new rows, which also stops small files from piling up. Spark writes everything before it swaps the
+        partitions in one by one, so a change that is killed halfway is completed by running it again.
         """
         if not partitions:
             return
-        self._prepare_change()
-        stored = self._scan(among_dates(self.grain.value, partitions))
-        with self._rewrites.working_folder() as folder:
-            change(stored).select(stored.columns).write.parquet(f"{folder.path}/rows")
-            note = folder / "partitions"
-            note.write_text("\n".join(map(str, partitions)))
-            note.rename(self._rewrites / (folder.name + _PENDING))
-            self._swap_in(folder.name)
-
-    def _stored_grain(self) -> Grain | None:
-        return next((grain for grain in Grain if self._root.count(f"{grain.value}=*")), None)
-
-    def _pending(self) -> list[str]:
-        return [name.removesuffix(_PENDING) for name in self._rewrites.names("*" + _PENDING)]
-
-    def _staged(self, rewrite: str) -> tuple[set[date], DataFrame]:
-        note = (self._rewrites / (rewrite + _PENDING)).read_text()
-        rows = self.spark.read.parquet(f"{self._rewrites.path}/{rewrite}/rows")
-        return set(map(date.fromisoformat, note.split())), rows
+        self.prepare_change()
+        stored = self.read_partitions(partitions)
+        rows = rows.select(stored.columns)
+        if keep is None:
+            content = self._arranged(rows)
+        else:
+            small = F.col("_metadata.file_size") < SMALL_FILE_BYTES.of(self.spark)
+            gathered = self._arranged(rows.unionByName(keep(stored.where(small))))
+            content = gathered.unionByName(self._partitioned(keep(stored.where(~small))))
+
+        # Spark leaves alone a partition for which it gets no rows. An old file that is still there gives it away.
+        old_files = {day: next(self._folder(day).find(_VISIBLE), None) for day in partitions}
+        self._save(content, "overwrite", "dynamic")
+        emptied = [day for day, file in old_files.items() if file and file.exists()]
+        concurrently(self.spark, [partial(self._write_empty, rows, day) for day in emptied])
 
     def _scan(self, wanted_partitions: Column) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         # Left alone, Spark starts one task per folder just to list it.
         listing_tasks = self.spark.sparkContext.defaultParallelism
         with session_defaults(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            rows = self.spark.read.parquet(self.path)
-        for partitions, staged in map(self._staged, self._pending()):
-            rows = rows.where(~among_dates(self.grain.value, partitions)).unionByName(self._partitioned(staged))
+            rows = reader.parquet(self.path)
+        self._schema = rows.schema
         return rows.where(wanted_partitions).drop(Grain.MONTH.value, Grain.YEAR.value)
 
-    def _written_by_stream(self) -> bool:
-        return (self._root / "_spark_metadata").exists()
-
-    def _prepare_change(self) -> None:
-        if self._written_by_stream():
-            raise ValueError(f"{self.path} is written by a stream; batch changes to it would stay invisible.")
-        if self.exists() and self._stored_grain() is None:
-            raise ValueError(f"{self.path} holds something other than a date-partitioned table.")
-        for rewrite in self._pending():
-            self._swap_in(rewrite)
-
-    def _swap_in(self, rewrite: str) -> None:
-        partitions, rows = self._staged(rewrite)
-        swap = partial(self._save, rows, "overwrite", "dynamic")
-        _, filled = concurrently(self.spark, [swap, partial(self.partitions_of, rows)])
-        emptied = [day for day in partitions - filled if (self._root / self._folder_name(day)).exists()]
-        concurrently(self.spark, [partial(self._write_empty, rows, day) for day in emptied])
-        (self._rewrites / (rewrite + _PENDING)).rename(self._rewrites / f"{rewrite}/partitions")
+    def _restore_missing_partitions(self, staging: Location) -> None:
+        """Spark swaps a partition by dropping the old folder and moving the new one in. A kill may fall between."""
+        if (staging / "_restored").exists():
+            return
+        for partition in staging.find("*=*"):
+            if not (self.location / partition.name).exists():
+                partition.rename(self.location / partition.name)
+        (staging / "_restored").touch()
+        self.grain = self._stored_grain() or self.grain
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        self._save(rows, mode, "static")
-        if not self.exists():
-            # Without a single file the table would have neither a schema nor a grain.
-            self._write_empty(rows, date(1970, 1, 1))
+        self._save(self._arranged(rows), mode, "static")
+        self.prepare_change(like=rows)
 
     def _write_empty(self, rows: DataFrame, partition: date) -> None:
-        rows.drop(self.grain.value).limit(0).write.parquet(f"{self.path}/{self._folder_name(partition)}", "overwrite")
+        rows.drop(self.grain.value).limit(0).write.parquet(self._folder(partition).path, "overwrite")
 
-    def _save(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
+    def _save(self, partitioned: DataFrame, mode: str, overwrite_mode: str) -> None:
         column = self.grain.value
-        writer = self._arranged(rows).sortWithinPartitions(column, "review_date").write.partitionBy(column)
+        writer = partitioned.sortWithinPartitions(column, "review_date").write.partitionBy(column)
+        # Under the default id, which all jobs share, an append would also publish what a killed one left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         with session_defaults(self.spark, _USE_ALL_CORES):
             writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode)
 
@@ -173,5 +186,11 @@ class LakeTable:
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.grain.value, self.grain.partition_of_row())
 
-    def _folder_name(self, partition: date) -> str:
-        return f"{self.grain.value}={partition}"
+    def _folder(self, partition: date) -> Location:
+        return self.location / f"{self.grain.value}={partition}"
+
+    def _stored_grain(self) -> Grain | None:
+        return next((grain for grain in Grain if self.location.count(f"{grain.value}=*")), None)
+
+    def _written_by_stream(self) -> bool:
+        return (self.location / "_spark_metadata").exists()

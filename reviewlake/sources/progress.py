@@ -17,8 +17,5 @@ class Progress:
     def __len__(self) -> int:
         return self._folder.count()
 
-    def steps(self) -> list[str]:
-        return self._folder.names()
-
     def record(self, step: str) -> None:
-        (self._folder / step).write_text("")
+        (self._folder / step).touch()

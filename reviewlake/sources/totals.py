@@ -1,42 +1,41 @@
 """Stored sums per key that take each batch of changes exactly once."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewlake.sources.progress import Progress
 
 
 class RunningTotals:
-    """A table of ``keys`` and summed columns. A key is dropped once its ``count`` column falls to zero.
+    """A table of ``keys`` and ``sums``, both given as schemas. A key is dropped once its first sum falls to zero.
 
     The table alternates between two folders. A step writes the one that is not current and then records itself,
     which makes that folder current; a step that fails halfway has changed nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], count: str):
-        self.spark = spark
-        self.folder = folder
-        self.keys = list(keys)
-        self.count = count
+    def __init__(self, spark: SparkSession, folder: str, keys: str, sums: str):
         self.applied = Progress(spark, f"{folder}/applied")
+        self._spark = spark
+        self._folder = folder
+        self._keys, self._sums = StructType.fromDDL(keys), StructType.fromDDL(sums)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self._copy(len(self.applied)))
+        schema = StructType([*self._keys, *self._sums])
+        if steps := len(self.applied):
+            return self._spark.read.schema(schema).parquet(self._copy(steps))
+        return self._spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
 
     def add(self, step: str, changes: DataFrame) -> bool:
         """Add ``changes``, which may be negative, unless ``step`` was added before. Tell whether it was new."""
         if step in self.applied:
             return False
-        steps_before = len(self.applied)
-        if steps_before:
-            changes = changes.unionByName(self.read())
-        sums = [F.sum(name).alias(name) for name in changes.columns if name not in self.keys]
-        totals = changes.groupBy(self.keys).agg(*sums).where(F.col(self.count) != 0)
-        totals.write.parquet(self._copy(steps_before + 1), mode="overwrite")
+        sums = [F.sum(name).alias(name) for name in self._sums.names]
+        totals = changes.unionByName(self.read()).groupBy(self._keys.names).agg(*sums)
+        live = totals.where(F.col(self._sums.names[0]) != 0)
+        live.write.parquet(self._copy(len(self.applied) + 1), mode="overwrite")
         self.applied.record(step)
         return True
 
     def _copy(self, steps: int) -> str:
-        return f"{self.folder}/copy-{steps % 2}"
+        return f"{self._folder}/copy-{steps % 2}"

@@ -1,9 +1,7 @@
 """Live review counts per year and category."""
 
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,22 +16,19 @@ GROUP = ["year", "product_category"]
 def count_reviews(feed: Feed, folder: str) -> DataFrame:
     """Keep ``row_count`` and the distinct ``review_count`` of complete reviews in ``folder``, and return them.
 
-    The stream's state remembers each review of each group, so a copy that arrives years later still counts once.
+    The stream's state remembers the first and last batch in which each review of each group came, so a copy that
+    arrives years later still counts once. Unlike ``dropDuplicates``, this reduces copies before the shuffle.
     """
     complete = feed.read(VERSION_SCHEMA).where(is_complete())
-    rows = complete.select(F.year("review_date").alias("year"), "product_category", "review_id")
-    first_sightings = rows.mapInArrow(_distinct_within_batches, rows.schema).dropDuplicates()
-    changes = _counted(rows, 1, 0).union(_counted(first_sightings, 0, 1))
-    totals = RunningTotals(feed.spark, folder, GROUP, "row_count")
-    feed.run(evolution=changes.writeStream.foreachBatch(partial(add_batch, totals)))
+    rows = complete.withColumns({"year": F.year("review_date"), "batch_time": F.current_timestamp()})
+    sightings = rows.groupBy(*GROUP, "review_id").agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    changes = _counted(rows, 1, 0).union(_counted(sightings.where("is_new"), 0, 1))
+    totals = RunningTotals(
+        feed.spark, folder, keys="year int, product_category string", sums="row_count bigint, review_count bigint"
+    )
+    feed.run(evolution=changes.writeStream.outputMode("update").foreachBatch(partial(add_batch, totals)))
     return totals.read()
 
 
 def _counted(rows: DataFrame, as_rows: int, as_reviews: int) -> DataFrame:
     return rows.select(*GROUP, F.lit(as_rows).alias("row_count"), F.lit(as_reviews).alias("review_count"))
-
-
-def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streaming deduplication has no partial step, so without this all copies of a review would meet in one task."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

@@ -45,9 +45,10 @@ class Feed:
     def run(self, **writers: DataStreamWriter) -> None:
         """Run the named writers side by side. If one fails, the others are stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        cores = self.spark.sparkContext.defaultParallelism
         running = []
         try:
-            with session_defaults(self.spark, _STATE_ON_DISK):
+            with session_defaults(self.spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}):
                 for name, writer in writers.items():
                     running.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.progress}/{name}"))
             while running:

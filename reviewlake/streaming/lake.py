@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators.archive_checks import rejected_lines
 from reviewlake.operators.versions import has_key_and_date
-from reviewlake.plans.upsert import merge_updates, quarantine_updates
-from reviewlake.schema import LINE_SCHEMA, UPDATE_SCHEMA
+from reviewlake.plans.upsert import merge_updates
+from reviewlake.schema import LINE_SCHEMA, VERSION_SCHEMA
 from reviewlake.sources.archive import parse_lines
 from reviewlake.sources.lake import LakeTable
 from reviewlake.streaming.feed import Feed
@@ -33,8 +33,7 @@ def upsert_updates(feed: Feed, table: LakeTable, quarantine: str) -> DataFrame:
     """
 
     def merge_batch(updates: DataFrame, batch_id: int) -> None:
-        quarantine_updates(updates, f"{quarantine}/stream_batch={batch_id}")
-        merge_updates(table, updates.drop("batch_no"))
+        merge_updates(table, updates, f"{quarantine}/stream_batch={batch_id}")
 
-    feed.run(upsert=feed.read(UPDATE_SCHEMA).writeStream.foreachBatch(merge_batch))
+    feed.run(upsert=feed.read(VERSION_SCHEMA).writeStream.foreachBatch(merge_batch))
     return table.read()

@@ -1,70 +1,23 @@
 """Live mean ratings per product, from a stream in which later versions of a review replace earlier ones."""
 
-from collections.abc import Iterator
-from functools import partial
+from pyspark.sql import DataFrame
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StringType, StructField
-
-from reviewlake.functions.ratings import stars
-from reviewlake.operators.versions import has_key_and_date
-from reviewlake.plans.product_ratings import PRODUCT, StarCounts
-from reviewlake.schema import REVIEW_FIELDS, REVIEW_SCHEMA, UPDATE_SCHEMA
-from reviewlake.streaming.feed import Feed, add_batch
-
-# Versions that are equal up to the rating count the same, so the fields after it need not break ties.
-_TIE_BREAKERS = REVIEW_SCHEMA[: REVIEW_FIELDS.index("star_rating") + 1]
-
-_STATE = ["precedence", *PRODUCT, "star_rating"]
-_STATE_SCHEMA = ", ".join(f"{name} string" for name in _STATE)
+from reviewlake.plans.product_ratings import PRODUCT, ProductRatings
+from reviewlake.schema import VERSION_SCHEMA
+from reviewlake.streaming.feed import Feed
 
 
 def track_product_ratings(feed: Feed, folder: str) -> DataFrame:
     """Keep ``rated_count`` and ``avg_stars`` per category and product in ``folder``, and return them.
 
-    The stream's state holds each review's current product and rating. A newer version withdraws those and adds
-    its own, so a batch touches only the reviews in it.
+    A newer version withdraws the earlier one's rating, which Spark's streaming aggregates cannot do and custom
+    state could do only with a Python call per review. So each batch is applied to a stored extract, at the price
+    of one scan of its ledger: prefer fewer, larger batches.
     """
-    updates = feed.read(UPDATE_SCHEMA).where(has_key_and_date())
-    versions = updates.withColumn("precedence", _precedence()).select("review_id", *_STATE)
-    swaps = (
-        versions.mapInPandas(_newest_within_batches, versions.schema)
-        .groupBy("review_id")
-        .applyInPandasWithState(
-            _replace_current, f"{_STATE_SCHEMA}, sign int", _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
-    )
-    changes = swaps.select(*PRODUCT, stars().alias("stars"), F.col("sign").alias("rated_count")).dropna()
-    counts = StarCounts(feed.spark, folder)
-    feed.run(ratings=changes.writeStream.foreachBatch(partial(add_batch, counts)))
-    return counts.means()
-
-
-def _precedence() -> Column:
-    """A text that sorts as the record key ranks versions: by time, then field by field with nulls lowest."""
-
-    def number(value: Column) -> Column:
-        return F.lpad(F.hex(value.cast("bigint").bitwiseXOR(-(2**63))), 16, "0")
-
-    def encoded(field: StructField) -> Column:
-        digits = F.hex(field.name) if isinstance(field.dataType, StringType) else number(F.col(field.name))
-        return F.coalesce(F.concat(F.lit("1"), digits), F.lit("0"))
-
-    return F.concat_ws(" ", number(F.unix_micros("updated_ts")), *map(encoded, _TIE_BREAKERS))
-
-
-def _newest_within_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin out a much-updated review before the shuffle sends all its versions to one task."""
-    for batch in batches:
-        yield batch.sort_values("precedence").drop_duplicates("review_id", keep="last")
+    ratings = ProductRatings(feed.spark, folder, required=PRODUCT)
 
+    def apply_batch(versions: DataFrame, batch_id: int) -> None:
+        ratings.apply(f"batch-{batch_id}", versions)
 
-def _replace_current(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    newest = max(tuple(version) for batch in batches for _, *version in batch.to_numpy())
-    current = state.getOption
-    if current is None or newest[0] > current[0]:
-        state.update(newest)
-        yield pd.DataFrame([(*newest, 1), (*current, -1)] if current else [(*newest, 1)], columns=[*_STATE, "sign"])
+    feed.run(ratings=feed.read(VERSION_SCHEMA).writeStream.foreachBatch(apply_batch))
+    return ratings.read()

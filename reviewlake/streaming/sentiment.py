@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewlake.schema import TEXT_SCHEMA
 from reviewlake.sentiment.model import SentimentModel
 from reviewlake.sources.totals import RunningTotals
-from reviewlake.streaming.feed import Feed, add_batch
+from reviewlake.streaming.feed import Feed
 from reviewlake.text.preparation import TextPreparation
 
 _SECONDS_PER_DAY = 24 * 60 * 60
@@ -19,7 +19,8 @@ def score_texts(feed: Feed, model: SentimentModel, preparation: TextPreparation,
     they were written.
     """
     score = model.scorer(preparation)
-    daily = RunningTotals(feed.spark, f"{folder}/daily", ["written_date", "prediction"], "text_count")
+    keys, sums = "written_date date, prediction int", "text_count bigint, probability_sum double"
+    daily = RunningTotals(feed.spark, f"{folder}/daily", keys, sums)
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("written_ts") / _SECONDS_PER_DAY).cast("int"))
 
     def score_batch(texts: DataFrame, batch_id: int) -> None:
@@ -33,7 +34,7 @@ def score_texts(feed: Feed, model: SentimentModel, preparation: TextPreparation,
             F.lit(1).alias("text_count"),
             F.col("probability").alias("probability_sum"),
         )
-        add_batch(daily, changes, batch_id)
+        daily.add(f"batch-{batch_id}", changes)
 
     feed.run(sentiment=feed.read(TEXT_SCHEMA).writeStream.foreachBatch(score_batch))
     mean = F.col("probability_sum") / F.col("text_count")

@@ -49,44 +49,51 @@ class TermBatch:
 
     def bags(self) -> pa.Array:
         """Per row, its distinct terms and how often each occurs."""
-        rows, codes, counts = self._distinct_per_row()
+        offsets, codes, counts = self.counts_per_row(self.rows, self.codes)
         entries = pa.StructArray.from_arrays([self.words.take(codes), counts.astype(np.int32)], ["term", "tf"])
-        return pa.ListArray.from_arrays(self._offsets(rows), entries)
+        return pa.ListArray.from_arrays(offsets, entries)
 
     def totals(self, groups: pa.Array) -> pa.Table:
         """Occurrences and rows per group and term, given each row's group. A null term stands for any term."""
-        rows, codes, counts = self._distinct_per_row()
+        offsets, codes, counts = self.counts_per_row(self.rows, self.codes)
+        rows = np.repeat(np.arange(self.size), np.diff(offsets))
         lengths = np.asarray(self.lengths(), np.int64)
         per_term = pa.table({"group": groups.take(rows), "code": codes, "tf": counts})
-        per_row = pa.table({"group": groups, "code": pa.nulls(self.size, pa.int64()), "tf": lengths}).filter(lengths > 0)
-        grouped = pa.concat_tables([per_term, per_row]).group_by(["group", "code"], use_threads=False)
-        sums = grouped.aggregate([("tf", "sum"), ("tf", "count")])
+        per_row = pa.table({"group": groups, "code": pa.nulls(self.size, pa.int64()), "tf": lengths})
+        entries = pa.concat_tables([per_term, per_row.filter(lengths > 0)])
+        sums = entries.group_by(["group", "code"], use_threads=False).aggregate([("tf", "sum"), ("tf", "count")])
         columns = [sums["group"], self.words.take(sums["code"]), sums["tf_sum"], sums["tf_count"]]
         return pa.table(columns, names=["group", "term", "total_count", "doc_count"])
 
-    def mean_vectors(self, tokens: pa.Array, by_position: np.ndarray) -> pa.Array:
-        """Per row, its number of terms, how many of them are ``tokens``, and the mean of their vectors.
+    def mean_vectors(self, tokens: pa.Array, vectors: np.ndarray) -> pa.Array:
+        """Per row, its number of terms, how many of them are ``tokens``, and the mean of their ``vectors``.
 
-        ``by_position`` has one row per vector position and one column per token. Vectors are added in token
-        order, so that word order cannot change even the last bit.
+        Step ``n`` adds the ``n``-th vector of every row that has one. A row's vectors are taken in token order, so
+        that word order cannot change even the last bit.
         """
-        found = np.asarray(pc.index_in(self.words, tokens).fill_null(-1))[self.codes]
-        width = max(len(tokens), 1)
-        rows, found = np.divmod(np.sort((self.rows * width + found)[found >= 0]), width)
+        rows, found = self.located_in(tokens)
+        found = np.sort(rows * len(tokens) + found) - rows * len(tokens)
         offsets = self._offsets(rows)
         known = np.diff(offsets)
-        filled = np.flatnonzero(known)
-        sums = np.zeros((len(by_position), self.size))
-        for position, values in enumerate(by_position):
-            sums[position, filled] = np.add.reduceat(values.astype(np.float64).take(found), offsets[filled])
+        longest_first = np.argsort(-known)
+        starts = offsets[longest_first]
+        sums = np.zeros((self.size, vectors.shape[1]))
+        for step, unfinished in enumerate(self.size - np.cumsum(np.bincount(known))):
+            sums[:unfinished] += vectors.take(found[starts[:unfinished] + step], axis=0)
         lengths = self.lengths()
-        means = from_matrix((sums / np.maximum(lengths, 1)).T)
+        means = from_matrix(sums[np.argsort(longest_first)] / np.maximum(lengths, 1)[:, None])
         return pa.StructArray.from_arrays([lengths, known, means], ["term_count", "known_count", "avg_wordvec"])
 
-    def _distinct_per_row(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        width = max(len(self.words), 1)
-        pairs, counts = np.unique(self.rows * width + self.codes, return_counts=True)
-        return *np.divmod(pairs, width), counts
+    def located_in(self, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The occurrences of ``known`` terms, in text order: their rows, and their positions in ``known``."""
+        found = np.asarray(pc.index_in(self.words, known).fill_null(-1), np.int64)[self.codes]
+        return self.rows[found >= 0], found[found >= 0]
+
+    def counts_per_row(self, rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row's distinct codes, in ascending order, and their counts, after the offsets at which rows start."""
+        width = codes.max(initial=0) + 1
+        pairs, counts = np.unique(rows * width + codes, return_counts=True)
+        return self._offsets(pairs // width), pairs % width, counts
 
     def _offsets(self, rows: np.ndarray) -> np.ndarray:
         return np.searchsorted(rows, np.arange(self.size + 1)).astype(np.int32)

@@ -1,11 +1,117 @@
-"""Word vectors learnt from the reviews themselves."""
+"""Word vectors learnt from the reviews themselves.
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+Words that keep the same company get similar vectors. The method is a truncated SVD of the words' positive pointwise
+mutual information with their neighbours, which Levy, Goldberg and Dagan (2015) found to match skip-gram. It reads the
+text twice and otherwise only adds up counts, so its result doesn't depend on how the work is divided. Skip-gram in
+MLlib would send the whole model to and from every task, and lose quality with each task added.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.functions.vectors import from_matrix, to_matrix
+from reviewlake.text.batches import TermBatch
+from reviewlake.text.terms import TermExtractor
+from reviewlake.text.vocabulary import fit_vocabulary, in_index_order
+from reviewlake.workspace import checkpoint
+
+VECTOR_LENGTH = 100
+MIN_COUNT = 5
+WINDOW = 2
+
+# Neighbours' counts are raised to this power, which tempers the information that rare ones seem to carry.
+SMOOTHING = 0.75
+
+# Neighbours are hashed into this many columns with random signs. That keeps the angles between words, and makes
+# the matrix to decompose the same size for any vocabulary.
+SKETCH_COLUMNS = 1024
+
+
+def learn_word_vectors(documents: DataFrame, extractor: TermExtractor, length: int = VECTOR_LENGTH) -> DataFrame:
+    """A ``vector`` of unit length for each ``token`` of the vocabulary that occurs ``MIN_COUNT`` times or more.
+
+    A word that has no neighbour more often than chance predicts gets none.
+    """
+    vocabulary = fit_vocabulary(extractor.count_terms(documents)).where(F.col("total_count") >= MIN_COUNT)
+    sketches = checkpoint(_sketches(_neighbour_counts(documents, extractor, vocabulary), vocabulary))
+    axes = _main_axes(sketches, length)
+
+    @F.arrow_udf("array<float>")
+    def embed(entries: pa.Array) -> pa.Array:
+        vectors = _dense(entries) @ axes
+        norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+        return from_matrix((vectors / np.where(norms > 0, norms, 1)).astype(np.float32))
+
+    tokens = vocabulary.select(F.col("term_index").alias("word"), F.col("term").alias("token"))
+    return sketches.select("word", embed("entries").alias("vector")).join(tokens, "word").select("token", "vector")
+
+
+def _neighbour_counts(documents: DataFrame, extractor: TermExtractor, vocabulary: DataFrame) -> DataFrame:
+    """How often each pair of words stands within ``WINDOW`` places of each other, in both directions."""
+    known = documents.sparkSession.sparkContext.broadcast(in_index_order(vocabulary)["term"])
+
+    def count_pairs(terms: TermBatch, _: pa.RecordBatch) -> pa.Table:
+        rows, words = terms.located_in(known.value)
+        width = max(len(known.value), 1)
+        pairs = []
+        for gap in range(1, WINDOW + 1):
+            left, right, same_text = words[:-gap], words[gap:], rows[:-gap] == rows[gap:]
+            pairs.append((np.minimum(left, right) * width + np.maximum(left, right))[same_text])
+        distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
+        return pa.table({"low": distinct // width, "high": distinct % width, "pairs": counts})
+
+    counted = extractor.map_batches(documents, count_pairs, "low bigint, high bigint, pairs bigint")
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("word", "neighbour")
+    return counted.groupBy("low", "high").agg(F.sum("pairs").alias("pairs")).select(both_ways, "pairs")
+
+
+def _sketches(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per word, at most ``SKETCH_COLUMNS`` entries. The vocabulary's size is capped, so its counts can be broadcast."""
+    smoothed = F.pow("total_count", SMOOTHING)
+    chance = smoothed / vocabulary.agg(F.sum(smoothed)).scalar()
+    words = vocabulary.select(F.col("term_index").alias("word"), "total_count")
+    neighbours = vocabulary.select(F.col("term_index").alias("neighbour"), chance.alias("chance"))
+    expected_pairs = 2 * WINDOW * F.col("total_count") * F.col("chance")
+    return (
+        pairs.join(F.broadcast(words), "word")
+        .join(F.broadcast(neighbours), "neighbour")
+        .withColumn("information", F.log(F.col("pairs") / expected_pairs))
+        .where(F.col("information") > 0)
+        .groupBy("word", F.pmod("neighbour", F.lit(SKETCH_COLUMNS)).alias("column"))
+        .agg(F.sum(F.signum(F.xxhash64("neighbour")) * F.col("information")).alias("value"))
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("column", "value")).alias("entries"))
+    )
+
+
+def _main_axes(sketches: DataFrame, length: int) -> np.ndarray:
+    """The leading right singular vectors, scaled so that a word's vector weighs each by its singular value's root."""
+
+    def gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram = np.zeros((SKETCH_COLUMNS, SKETCH_COLUMNS))
+        for batch in batches:
+            rows = _dense(batch["entries"])
+            gram += rows.T @ rows
+        yield pa.record_batch({"column": np.arange(SKETCH_COLUMNS), "products": from_matrix(gram)})
+
+    summed = vector_to_array(Summarizer.sum(array_to_vector("products"))).alias("products")
+    parts = sketches.mapInArrow(gram_rows, "column bigint, products array<double>")
+    gram = to_matrix(parts.groupBy("column").agg(summed).toArrow().sort_by("column")["products"])
+    if not gram.any():
+        return np.zeros((SKETCH_COLUMNS, length))
+    squares, axes = (part[..., ::-1][..., :length] for part in np.linalg.eigh(gram))
+    signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(length)])
+    return axes * signs / np.maximum(squares, 1e-9 * squares[0]) ** 0.25
+
 
-def learn_word_vectors(documents: DataFrame, length: int = 100) -> DataFrame:
-    model = Word2Vec(vectorSize=length, minCount=5, numPartitions=8, seed=42, inputCol="terms").fit(documents)
-    return model.getVectors().select(F.col("word").alias("token"), vector_to_array("vector", "float32").alias("vector"))
+def _dense(entries: pa.ListArray) -> np.ndarray:
+    matrix = np.zeros((len(entries), SKETCH_COLUMNS))
+    columns, values = entries.flatten().flatten()
+    matrix[entries.value_parent_indices(), columns] = values
+    return matrix

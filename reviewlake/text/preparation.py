@@ -82,8 +82,8 @@ class TextPreparation:
         if not fits_broadcast(self.vectors, LEXICON_BYTES):
             return None
         table = self.vectors.toArrow()
-        by_position = np.ascontiguousarray(to_matrix(table["vector"], dtype=None).T)
-        return self.vectors.sparkSession.sparkContext.broadcast((table["token"].combine_chunks(), by_position))
+        tokens, vectors = table["token"].combine_chunks(), to_matrix(table["vector"], dtype=None)
+        return self.vectors.sparkSession.sparkContext.broadcast((tokens, vectors))
 
     def _with_joined_mean_vector(self, documents: DataFrame) -> DataFrame:
         length = vector_length(self.vectors, "vector")

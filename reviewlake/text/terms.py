@@ -3,13 +3,14 @@
 A document is any row with a ``review_body``. Rows are never pooled, so documents need no key.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from reviewlake.functions.text import normalise, pieces, strip_marks
 from reviewlake.operators.joins import fits_broadcast, lookup_join
@@ -49,7 +50,7 @@ class TermExtractor:
         return self.with_summary(documents, "bag", BAG, TermBatch.bags)
 
     def with_summary(
-        self, documents: DataFrame, name: str, data_type: str, summarise: Callable[[TermBatch], pa.Array]
+        self, documents: DataFrame, name: str, data_type: DataType | str, summarise: Callable[[TermBatch], pa.Array]
     ) -> DataFrame:
         """Add the column that ``summarise`` computes from each batch of terms."""
         rows, source, decode = self._term_source(documents)
@@ -67,17 +68,28 @@ class TermExtractor:
         The row with a null term counts all occurrences and the documents that have any. Each batch is counted
         where it is read, so Spark sees a row per distinct term of a batch rather than per word.
         """
+        grouped = documents.select((F.col(group) if group else F.lit(0)).alias("group"), "review_body")
+        schema = f"group {grouped.dtypes[0][1]}, term string, total_count bigint, doc_count bigint"
+        counted = self.map_batches(grouped, lambda terms, batch: terms.totals(batch["group"]), schema, ["group"])
+        sums = (F.sum(name).alias(name) for name in ("total_count", "doc_count"))
+        counts = counted.groupBy("group", "term").agg(*sums)
+        return counts.withColumnRenamed("group", group) if group else counts.drop("group")
+
+    def map_batches(
+        self,
+        documents: DataFrame,
+        reduce: Callable[[TermBatch, pa.RecordBatch], pa.Table],
+        schema: str,
+        columns: Sequence[str] = (),
+    ) -> DataFrame:
+        """The rows that ``reduce`` makes of each batch, given its terms and its ``columns``."""
         rows, source, decode = self._term_source(documents)
-        grouped = rows.select(F.col(group) if group else F.lit(0), source)
 
-        def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from decode(batch[1]).totals(batch[0]).to_batches()
+                yield from reduce(decode(batch[source]), batch).to_batches()
 
-        schema = f"group {grouped.dtypes[0][1]}, term string, total_count bigint, doc_count bigint"
-        sums = (F.sum(name).alias(name) for name in ("total_count", "doc_count"))
-        counts = grouped.mapInArrow(count_batches, schema).groupBy("group", "term").agg(*sums)
-        return counts.withColumnRenamed("group", group) if group else counts.drop("group")
+        return rows.select(*columns, source).mapInArrow(reduce_batches, schema)
 
     def _term_source(self, documents: DataFrame) -> tuple[DataFrame, str, Callable[[pa.Array], TermBatch]]:
         """The documents, the column to give to Python tasks, and how a task gets the terms from it."""

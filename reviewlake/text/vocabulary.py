@@ -1,5 +1,6 @@
 """Vocabularies and tf-idf weights. ``counts`` are what :meth:`TermExtractor.count_terms` gives."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,11 @@ def fit_vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     )
 
 
+def in_index_order(vocabulary: DataFrame) -> pa.Table:
+    """Fetch ``term`` and ``idf`` of a fitted vocabulary, whose size is capped. A row's position is its index."""
+    return vocabulary.select("term_index", "term", "idf").toArrow().sort_by("term_index").combine_chunks()
+
+
 def weigh_terms(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per document and vocabulary term in its ``bag``, with ``term_index``, ``tf`` and ``tfidf``."""
     carried = [name for name in documents.columns if name != "bag"]

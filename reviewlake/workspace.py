@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,12 +39,3 @@ def stage(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for a block. Their lineage stays, so what an executor loses is recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
