@@ -14,7 +14,7 @@ def seeded_hash(key: Column, seed: int = SEED) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
 
 
-def falls_in_share(key: Column, share: float, seed: int = SEED) -> Column:
+def falls_in_share(key: Column, share: Column | float, seed: int = SEED) -> Column:
     """True for about ``share`` of all keys, and always for the same ones."""
     return seeded_hash(key, seed) / 2**32 < share
 

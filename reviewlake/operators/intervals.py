@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.ratings import NEUTRAL_RATING
 from reviewlake.functions.stats import mean_interval
 from reviewlake.operators.bootstrap import bootstrap_mean
-from reviewlake.operators.metrics import product_means, rated
+from reviewlake.operators.metrics import drawn_product_ratings, product_means, rated
 
 
 def category_intervals(reviews: DataFrame) -> DataFrame:
@@ -25,15 +25,24 @@ def category_bootstrap_intervals(reviews: DataFrame) -> DataFrame:
     return intervals.withColumnsRenamed({"size": "product_count", "mean": "mean_stars"})
 
 
+def product_intervals(reviews: DataFrame) -> DataFrame:
+    """Each product's number of ratings and their mean, with a normal interval."""
+    figures = F.count("*").alias("rated_count"), F.avg("stars").alias("avg_stars"), *mean_interval("stars")
+    return rated(reviews).groupBy("product_id").agg(*figures)
+
+
+def drawn_product_intervals(reviews: DataFrame) -> DataFrame:
+    return product_intervals(drawn_product_ratings(reviews))
+
+
 def product_verdicts(reviews: DataFrame) -> DataFrame:
     """Each product's mean and interval, and 'keep' or 'drop' if all of the interval is above or below neutral."""
-    figures = F.count("*").alias("rated_count"), F.avg("stars").alias("avg_stars"), *mean_interval("stars")
     verdict = (
         F.when(F.col("ci_high") < NEUTRAL_RATING, "drop")
         .when(F.col("ci_low") > NEUTRAL_RATING, "keep")
         .otherwise("unclear")
     )
-    return rated(reviews).groupBy("product_id").agg(*figures).withColumn("verdict", verdict)
+    return product_intervals(reviews).withColumn("verdict", verdict)
 
 
 def verified_gap(reviews: DataFrame) -> DataFrame:

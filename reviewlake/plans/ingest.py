@@ -26,7 +26,7 @@ def ingest(
     end: DateLike = HISTORY.end,
     *,
     quoted: bool = False,
-    grain: Grain = Grain.DAY,
+    grain: Grain | str = Grain.DAY,
 ) -> LakeTable:
     """Append the archive's reviews from ``start`` to ``end`` to a lake table, which is created if need be.
 

@@ -16,6 +16,7 @@ from reviewlake.sentiment.tfidf_model import fit_tfidf_model, with_tfidf_feature
 from reviewlake.session import concurrently
 from reviewlake.sources.lake import LakeTable
 from reviewlake.sources.tables import read_table, write_table
+from reviewlake.text.embeddings import learn_word_vectors
 from reviewlake.text.preparation import TextPreparation
 from reviewlake.text.terms import TermExtractor
 from reviewlake.text.vocabulary import fit_vocabulary
@@ -92,6 +93,21 @@ def fit_weights(labelled: DataFrame, preparation: TextPreparation, folder: str)
     return sizes.join(saved, "class_label")
 
 
+def compare_word_vectors(labelled: DataFrame, given: TextPreparation) -> DataFrame:
+    """Train one model on the ``given`` word vectors and one on vectors learnt from the train side; report on both."""
+
+    def trial(name: str, preparation: TextPreparation) -> DataFrame:
+        scored = SentimentModel.fit(_train_features(labelled, preparation)).score(labelled, preparation)
+        return training_report(checkpoint(tally(scored, "side"))).select(F.lit(name).alias("word_vectors"), "*")
+
+    def learnt() -> TextPreparation:
+        vectors = learn_word_vectors(side_of(labelled, "train"), given.extractor)
+        return TextPreparation(given.extractor, checkpoint(vectors))
+
+    trials = [lambda: trial("given", given), lambda: trial("learnt", learnt())]
+    return DataFrame.union(*concurrently(labelled.sparkSession, trials))
+
+
 def train_on_tfidf(labelled: DataFrame, extractor: TermExtractor, folder: str) -> DataFrame:
     """Fit the tf-idf model to a corpus's train side, save it with its vocabulary, and predict every row with terms."""
     vocabulary = write_table(fit_vocabulary(extractor.count_terms(side_of(labelled, "train"))), folder, "vocabulary")
@@ -103,5 +119,6 @@ def train_on_tfidf(labelled: DataFrame, extractor: TermExtractor, folder: str) -
 
 
 def _train_features(labelled: DataFrame, preparation: TextPreparation) -> DataFrame:
-    prepared = preparation.with_mean_vector(side_of(labelled, "train"))
-    return checkpoint(prepared.where(F.col("term_count") > 0).select("label", "avg_wordvec"))
+    """Labels and vectors of the train rows with terms, kept in the single precision of the word vectors."""
+    prepared = preparation.with_mean_vector(side_of(labelled, "train")).where(F.col("term_count") > 0)
+    return checkpoint(prepared.select("label", F.col("avg_wordvec").cast("array<float>")))

@@ -15,6 +15,7 @@ from reviewlake.plans.upsert import upsert
 from reviewlake.plans.validation import validate
 from reviewlake.queries import inputs
 from reviewlake.schema import BUSINESS_COLUMNS, VERSION_COLUMNS
+from reviewlake.sources.archive import loadable, read_archive
 from reviewlake.sources.lake import Grain, LakeTable
 from reviewlake.sources.tables import read_table, table_file, table_path
 from reviewlake.workspace import scratch_folder
@@ -42,6 +43,14 @@ def ingest_quoted_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*BUSINESS_COLUMNS, "updated_ts")
 
 
+def quoting_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the reviews that a load honouring double quotes would lose or change, to choose between the two loads."""
+    archive = inputs.archive_folder(spark, data_dir)
+    plain, quoted = (loadable(read_archive(spark, archive, quoted=honoured)) for honoured in (False, True))
+    differences = reconciliation.compare_reviews(plain, quoted)
+    return differences.withColumnsRenamed({"source_rows": "plain_rows", "lake_rows": "quoted_rows"})
+
+
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive by the slice plan, in two runs, into a table with one row per review, and return the table."""
     archive, slices = inputs.archive_folder(spark, data_dir), read_table(spark, data_dir, "load_slices")

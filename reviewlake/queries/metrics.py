@@ -77,6 +77,11 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.drawn_product_ratings(inputs.clean_history(spark, data_dir))
 
 
+def product_performance_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each drawn product's mean rating with a 95% interval: the error bars of its chart."""
+    return intervals.drawn_product_intervals(inputs.clean_history(spark, data_dir))
+
+
 def review_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count reviews per year and category."""
     return metrics.review_evolution(inputs.clean_history(spark, data_dir))

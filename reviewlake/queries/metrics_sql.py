@@ -55,6 +55,10 @@ JOIN range(30) draws(draw) ON product_no = ('0x' || md5('42' || draw)[:8])::BIGI
 
 PRODUCT_PERFORMANCE_SQL = f"{RATING_ROWS_SQL} WHERE product_id IN (SELECT product_id FROM ({PRODUCT_DRAWS_SQL}))"
 
+PRODUCT_PERFORMANCE_INTERVAL_SQL = f"""
+SELECT product_id, count(*) AS rated_count, avg(stars) AS avg_stars, {_interval("stars")}
+FROM {CLEAN} SEMI JOIN ({PRODUCT_DRAWS_SQL}) USING (product_id) WHERE stars IS NOT NULL GROUP BY product_id"""
+
 REVIEW_EVOLUTION_SQL = f"SELECT year, product_category, count(*) AS review_count FROM {CLEAN} GROUP BY ALL"
 
 VERIFIED_BIAS_SQL = f"SELECT verified_purchase, product_category, avg(stars) AS avg_rating FROM {CLEAN} GROUP BY ALL"

@@ -63,6 +63,11 @@ def sentiment_tfidf_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     return jobs.train_on_tfidf(inputs.labelled_corpus(spark, data_dir), extractor, scratch_folder(spark, "sentiment"))
 
 
+def word_vectors_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by held-out F1 whether word vectors learnt from the reviews should replace the ready-made ones."""
+    return jobs.compare_word_vectors(inputs.labelled_corpus(spark, data_dir), TextPreparation.load(spark, data_dir))
+
+
 def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the given dictionary, vectors and weights as artefacts, load those, and score the unrated texts."""
     folder = scratch_folder(spark, "sentiment")

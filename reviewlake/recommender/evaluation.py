@@ -5,6 +5,7 @@ from decimal import Decimal
 from functools import partial
 from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +80,8 @@ def compare_settings(
     trials = concurrently(ratings.sparkSession, [partial(trial, *each) for each in product(ranks, regularisations)])
     scored = [each for each in trials if each["scored_rows"]]
     best = min(scored, key=lambda each: (each["test_rmse"], each["factor_rank"], -each["reg_param"]), default=None)
-    return ratings.sparkSession.createDataFrame([{**each, "is_best": each is best} for each in trials], _TRIAL_SCHEMA)
+    table = pa.Table.from_pylist([{**each, "is_best": each is best} for each in trials])
+    return ratings.sparkSession.createDataFrame(table, _TRIAL_SCHEMA)
 
 
 def _rmse(prediction: Column) -> Column:

@@ -1,8 +1,10 @@
-"""Bringing customers together with the group of rows that shares their key, in blocks of bounded size."""
+"""Bringing customers to the shelf of products that shares their key. Spark never sees a row per pair.
 
-from collections.abc import Callable, Iterator, Sequence
+Customers have ``features``, a ``floor`` and the ``shelf`` columns; pairs of ids in ``seen`` are never picked.
+"""
+
+from collections.abc import Iterator, Sequence
 from functools import cache
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -10,55 +12,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.joins import lookup_join
-from reviewlake.settings import BLOCK_ROWS
+from reviewlake.recommender.shelf import PICK_SCHEMA, Shelf
+from reviewlake.session import cores
+from reviewlake.settings import SHELF_ROWS
 from reviewlake.workspace import checkpoint
 
-Group = TypeVar("Group")
-
 
-def match_broadcast(
-    customers: DataFrame,
-    groups: DataFrame,
-    keys: Sequence[str],
-    prepare: Callable[[pa.Table], Group],
-    match: Callable[[Group, pa.Table], pa.Table],
-    schema: str,
+def pick_by_broadcast(
+    customers: DataFrame, products: DataFrame, shelf: list[str], k: int, seen: DataFrame | None
 ) -> DataFrame:
-    """Apply ``match(prepare(group), its customers)`` without a shuffle. The caller checks the size of ``groups``."""
-    shared = customers.sparkSession.sparkContext.broadcast(dict(_split(groups.toArrow(), keys)))
+    """Each customer's ``k`` best products of their shelf. The caller has checked the size of ``products``."""
+    spark = customers.sparkSession
+    shared = spark.sparkContext.broadcast(dict(_split(products.toArrow(), shelf)))
 
-    def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prepared = cache(lambda key: prepare(shared.value[key]))
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shelf_of = cache(lambda key: Shelf(shared.value[key]))
         for batch in batches:
-            for key, block in _split(pa.table(batch), keys):
+            for key, block in _split(pa.table(batch), shelf):
                 if key in shared.value:
-                    yield from match(prepared(key), block).to_batches()
+                    yield from shelf_of(key).best(block, k).to_batches()
 
-    return customers.mapInArrow(match_batches, schema)
+    # A customer is a few bytes but much arithmetic, so sizing tasks by bytes would leave most cores idle.
+    dealt = _with_seen(customers, products, shelf, seen).repartition(cores(spark))
+    return dealt.mapInArrow(pick, PICK_SCHEMA)
 
 
-def match_shuffled(
-    customers: DataFrame,
-    groups: DataFrame,
-    keys: Sequence[str],
-    prepare: Callable[[pa.Table], Group],
-    match: Callable[[Group, pa.Table], pa.Table],
-    schema: str,
+def pick_by_shuffle(
+    customers: DataFrame, products: DataFrame, shelf: list[str], k: int, seen: DataFrame | None
 ) -> DataFrame:
-    """The same through a shuffle, for any number of groups as long as each is small.
+    """The same for any number of shelves, as long as a task can hold each.
 
-    A key's customers are dealt into as many lanes as their number needs, and the group is repeated for each lane.
+    A shelf's customers are dealt into as many lanes as their number needs, and the shelf is repeated for each lane.
     """
-    customers = checkpoint(customers)
-    lane_count = F.ceil(F.count("*") / BLOCK_ROWS.of(customers.sparkSession))
-    lanes = checkpoint(customers.groupBy(*keys).agg(lane_count.alias("lanes")))
-    dealt = lookup_join(customers, lanes, keys, "inner").withColumn("lane", F.pmod(F.xxhash64("customer_id"), "lanes"))
-    repeated = groups.join(lanes, list(keys)).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    spark = customers.sparkSession
+    customers = checkpoint(_with_seen(customers, products, shelf, seen))
+    lanes = checkpoint(customers.groupBy(shelf).agg(F.ceil(F.count("*") / SHELF_ROWS.of(spark)).alias("lanes")))
+    dealt = lookup_join(customers, lanes, shelf).withColumn("lane", F.pmod(F.xxhash64("customer_id"), "lanes"))
+    visited = lookup_join(products, lanes, shelf, "inner").repartition(cores(spark), "product_id")
+    repeated = visited.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+
+    def pick(block: pa.Table, stock: pa.Table) -> pa.Table:
+        return Shelf(stock).best(block, k) if len(block) and len(stock) else pa.table({})
+
+    return dealt.groupBy(*shelf, "lane").cogroup(repeated.groupBy(*shelf, "lane")).applyInArrow(pick, PICK_SCHEMA)
 
-    def match_lane(block: pa.Table, group: pa.Table) -> pa.Table:
-        return match(prepare(group), block) if len(block) and len(group) else pa.table({})
 
-    return dealt.groupBy(*keys, "lane").cogroup(repeated.groupBy(*keys, "lane")).applyInArrow(match_lane, schema)
+def _with_seen(customers: DataFrame, products: DataFrame, shelf: list[str], seen: DataFrame | None) -> DataFrame:
+    """Add ``seen``, the products that the customer knows on one shelf, whose size therefore bounds the list."""
+    if seen is None:
+        return customers.withColumn("seen", F.lit(None).cast("array<string>"))
+    pairs = seen.select("customer_id", "product_id").dropna()
+    shelved = lookup_join(pairs, products.select("product_id", *shelf), "product_id", "inner")
+    lists = shelved.groupBy("customer_id", *shelf).agg(F.collect_set("product_id").alias("seen"))
+    return customers.join(lists, ["customer_id", *shelf], "left")
 
 
 def _split(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:

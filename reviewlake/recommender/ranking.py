@@ -1,52 +1,101 @@
-"""Each customer's best products. Results hold ``product_category``, ``customer_id``, ``place``, ``product_id``, ``score``."""
+"""Each customer's best products: rows of ``product_category``, ``customer_id``, ``place``, ``product_id``, ``score``."""
 
 import logging
 from dataclasses import replace
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.operators.joins import fits_broadcast
-from reviewlake.recommender.cells import CUSTOMER, MAX_CELLS, CellIndex, with_seen
-from reviewlake.recommender.matching import match_broadcast
+from reviewlake.functions.hashing import falls_in_share
+from reviewlake.functions.vectors import dot
+from reviewlake.operators.joins import fits_broadcast, lookup_join
+from reviewlake.operators.numbering import number_rows
+from reviewlake.recommender.matching import pick_by_broadcast, pick_by_shuffle
 from reviewlake.recommender.model import Recommender
-from reviewlake.recommender.shelf import PICK_SCHEMA, Shelf
+from reviewlake.recommender.shelf import SLACK
+from reviewlake.settings import SHELF_ROWS
 from reviewlake.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 LIST_LENGTH = 10
-TARGET_RECALL = 0.97
-CALIBRATION_CUSTOMERS = 1_000
+TARGET_RECALL = 0.96
+
+# The shortlist is drawn up by this many customers per category, and by four times as many each time it falls short.
+FIRST_PANEL = 1_000
+
+_CATEGORY = "product_category"
+_CUSTOMER = [_CATEGORY, "customer_id"]
+_PRODUCT = [_CATEGORY, "product_id"]
+_BAND = [_CATEGORY, "band"]
 
 
 def top_products(model: Recommender, k: int = LIST_LENGTH, seen: DataFrame | None = None) -> DataFrame:
     """The ``k`` highest-scoring products of every customer, exactly, with ties in product id order.
 
     Pairs of ``customer_id`` and ``product_id`` in ``seen`` are left out. A catalogue of checked size is sent to
-    the customers; a larger one is searched cell by cell.
+    the customers; a larger one is searched band by band.
     """
-    customers = model.customers.select(*CUSTOMER, "features")
-    products = model.products.select("product_category", "product_id", "features")
-    if not fits_broadcast(products):
-        return CellIndex(products).exact_search(customers, k, seen)
-    shelf = ["product_category"]
-    customers = with_seen(customers, products, shelf, seen).withColumn("floor", F.lit(None).cast("double"))
-    return match_broadcast(customers, products, shelf, Shelf, partial(Shelf.best, k=k), PICK_SCHEMA)
+    customers = model.customers.select(*_CUSTOMER, "features", F.lit(None).cast("double").alias("floor"))
+    products = model.products.select(*_PRODUCT, "features")
+    if fits_broadcast(products):
+        return pick_by_broadcast(customers, products, [_CATEGORY], k, seen)
+    length = F.sqrt(dot("features", "features", model.rank))
+    return _search_bands(customers.withColumn("length", length), products.withColumn("length", length), k, seen)
 
 
 def approximate_top_products(model: Recommender, k: int = LIST_LENGTH, recall: float = TARGET_RECALL) -> DataFrame:
-    """Lists of ``k`` products with true scores, of which about the share ``recall`` belong in the exact lists.
+    """Lists of ``k`` products with true scores, of which at least about the share ``recall`` belong there."""
+    return top_products(replace(model, products=shortlist(model, k, recall)), k)
+
 
-    Customers visit only their most promising cells. How many that takes depends on the vectors, so it is
-    measured on a sample of customers whose exact lists are computed first.
+def shortlist(model: Recommender, k: int = LIST_LENGTH, recall: float = TARGET_RECALL) -> DataFrame:
+    """The products worth scoring: those in the exact lists of a random panel of customers.
+
+    The larger a catalogue, the smaller the part of it that is best for anyone. The share of the panel's picks
+    that only one member made estimates how many picks the shortlist lacks for an outsider (Good, 1953), so the
+    panel grows until that share is small enough or everyone is on it.
     """
-    index = CellIndex(model.products)
-    with_taste = model.customers.where(F.exists("features", lambda value: value != 0))
-    sample = checkpoint(with_taste.orderBy(F.xxhash64(*CUSTOMER)).limit(CALIBRATION_CUSTOMERS))
-    wanted = top_products(replace(model, customers=sample), k).join(index.products, ["product_category", "product_id"])
-    turns = index.promising_visits(sample, MAX_CELLS).join(wanted, [*CUSTOMER, "cell"])
-    cells = turns.agg(F.ceil(F.percentile("turn", recall))).collect()[0][0] or 1
-    log.info("Visiting %d cells per customer for a recall of %.2f", cells, recall)
-    return index.search(index.promising_visits(model.customers, cells, k), k)
+    sizes = checkpoint(model.customers.groupBy(_CATEGORY).agg(F.count("*").alias("customers")))
+    customers = lookup_join(model.customers, sizes, _CATEGORY)
+    panel_size = FIRST_PANEL
+    while True:
+        panel = customers.where(falls_in_share(F.col("customer_id"), panel_size / F.col("customers")))
+        picked = checkpoint(top_products(replace(model, customers=panel), k).groupBy(_PRODUCT).count())
+        missed = picked.groupBy(_CATEGORY).agg((F.count_if(F.col("count") == 1) / F.sum("count")).alias("missed"))
+        too_short = (F.col("missed") > 1 - recall) & (F.col("customers") > panel_size)
+        if missed.join(sizes, _CATEGORY).where(too_short).isEmpty():
+            log.info("Shortlisted the picks of up to %d customers per category", panel_size)
+            return checkpoint(model.products.join(picked, _PRODUCT, "semi"))
+        panel_size *= 4
+
+
+def _search_bands(customers: DataFrame, products: DataFrame, k: int, seen: DataFrame | None) -> DataFrame:
+    """No product scores more than its length times the customer's (Teflioudi, Gemulla and Mykytiuk, 2015).
+
+    So everyone first visits the band of the longest products, and then only the bands that could still beat the
+    last of those picks.
+    """
+    banded = _in_bands(products)
+    first_picks = checkpoint(pick_by_shuffle(customers.withColumn("band", F.lit(0)), banded, _BAND, k, seen))
+    floors = first_picks.where(F.col("place") == k).select(*_CUSTOMER, F.col("score").alias("floor"))
+
+    bands = banded.groupBy(_BAND).agg((F.max("length") * (1 + SLACK)).alias("reach"))
+    reaches = bands.groupBy(_CATEGORY).agg(F.sort_array(F.collect_list("reach"), asc=False).alias("reaches"))
+    promising = F.filter("reaches", lambda reach: F.isnull("floor") | (reach * F.col("length") >= F.col("floor")))
+    visits = (
+        lookup_join(customers.drop("floor").join(floors, _CUSTOMER, "left"), checkpoint(reaches), _CATEGORY)
+        .select(*_CUSTOMER, "features", "floor", F.posexplode(promising).alias("band", "reach"))
+        .where(F.col("band") > 0)
+    )
+    picks = first_picks.unionByName(pick_by_shuffle(visits, banded, _BAND, k, seen))
+    place = F.row_number().over(Window.partitionBy(_CUSTOMER).orderBy(F.desc("score"), "product_id"))
+    return picks.withColumn("place", place).where(F.col("place") <= k)
+
+
+def _in_bands(products: DataFrame) -> DataFrame:
+    """Add ``band``, counted from 0 in each category: runs of products, longest first, that a task can hold."""
+    ranked = number_rows(products, [_CATEGORY, F.desc("length"), "product_id"], "position").rows
+    starts = checkpoint(ranked.groupBy(_CATEGORY).agg(F.min("position").alias("start")))
+    band = F.floor((F.col("position") - F.col("start")) / SHELF_ROWS.of(products.sparkSession))
+    return lookup_join(ranked, starts, _CATEGORY).select(*products.columns, band.cast("int").alias("band"))

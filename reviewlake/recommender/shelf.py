@@ -1,6 +1,7 @@
 """Finding a block of customers' best products among the products that one task holds."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +11,23 @@ from reviewlake.functions.vectors import to_matrix
 
 PICK_SCHEMA = "product_category string, customer_id bigint, place int, product_id string, score double"
 
-# Scores are computed for this many customers and products at a time: 8 MB.
-CUSTOMER_TILE, PRODUCT_TILE = 512, 2048
-
 # Bounds are widened by this share, so that floating-point error never rules out a product that belongs in a list.
 SLACK = 1e-9
 
+# Scores are computed for at most this many customers and products at a time: 4 MB.
+_CUSTOMER_TILE, _PRODUCT_TILE = 256, 2048
+
+# The first products fill empty lists, which takes a sort, so tiles start small.
+_FIRST_PRODUCT_TILE = 128
+
 
-def tiles(positions: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    return (positions[start : start + size] for start in range(0, len(positions), size))
+class _Visitors(NamedTuple):
+    """Per customer: the vector, the score to beat, and ``k`` plus the number of products to skip."""
+
+    tastes: np.ndarray
+    floors: np.ndarray
+    depths: np.ndarray
+    seen_pairs: np.ndarray
 
 
 class Shelf:
@@ -26,68 +35,84 @@ class Shelf:
 
     def __init__(self, products: pa.Table):
         products = products.sort_by("product_id")
-        self.ids = products["product_id"].combine_chunks()
-        self.vectors = to_matrix(products["features"])
-        self.lengths = np.linalg.norm(self.vectors, axis=1)
-        self.longest_first = np.argsort(-self.lengths, kind="stable")
-        runs = np.cumsum(np.diff(self.vectors[self.longest_first], axis=0, prepend=np.inf).any(axis=1))
-        self.equals_before = _positions_in_runs(runs)
+        self._ids = products["product_id"].combine_chunks()
+        self._vectors = to_matrix(products["features"])
+        self._lengths = np.linalg.norm(self._vectors, axis=1)
+        self._longest_first = np.argsort(-self._lengths, kind="stable")
+        runs = np.cumsum(np.diff(self._vectors[self._longest_first], axis=0, prepend=np.inf).any(axis=1))
+        self._equals_before = _positions_in_runs(runs)
 
     def best(self, customers: pa.Table, k: int) -> pa.Table:
         """Each customer's ``k`` highest-scoring products, ties by id, in ``PICK_SCHEMA``.
 
         Products in a customer's ``seen`` list are skipped, and those that score under their ``floor`` may be.
         """
-        tastes = to_matrix(customers["features"])
-        floors = customers["floor"].fill_null(-np.inf).to_numpy().copy()
         seen = customers["seen"].combine_chunks()
         seen_rows = np.asarray(seen.value_parent_indices())
-        seen_pairs = seen_rows * len(self.ids) + np.asarray(pc.index_in(seen.flatten(), self.ids))
-        depths = k + np.bincount(seen_rows, minlength=len(tastes))
+        visitors = _Visitors(
+            tastes=to_matrix(customers["features"]),
+            floors=customers["floor"].fill_null(-np.inf).to_numpy().copy(),
+            depths=k + np.bincount(seen_rows, minlength=len(customers)),
+            seen_pairs=np.sort(self._pairs(seen_rows, np.asarray(pc.index_in(seen.flatten(), self._ids)))),
+        )
 
         # Of products that tie for everyone, or for a customer of all zeros, only the first few ids can be picked.
-        has_taste = tastes.any(axis=1)
+        has_taste, deepest = visitors.tastes.any(axis=1), visitors.depths.max()
         searches = (
-            (np.flatnonzero(has_taste), self.longest_first[self.equals_before < depths.max()]),
-            (np.flatnonzero(~has_taste), np.arange(min(depths.max(), len(self.ids)))),
+            (np.flatnonzero(has_taste), self._longest_first[self._equals_before < deepest]),
+            (np.flatnonzero(~has_taste), np.arange(min(deepest, len(self._ids)))),
         )
         found = [
-            self._search(rows, candidates, tastes, floors, depths, seen_pairs, k)
+            self._search(visitors, rows, candidates, k)
             for all_rows, candidates in searches
-            for rows in tiles(all_rows, CUSTOMER_TILE)
+            for rows in _tiles(all_rows, _CUSTOMER_TILE, _CUSTOMER_TILE)
         ]
         rows, places, products, scores = map(np.concatenate, zip(*found))
         picks = customers.select(["product_category", "customer_id"]).take(rows)
         picks = picks.append_column("place", pa.array(places + 1, pa.int32()))
-        return picks.append_column("product_id", self.ids.take(products)).append_column("score", pa.array(scores))
+        return picks.append_column("product_id", self._ids.take(products)).append_column("score", pa.array(scores))
 
-    def _search(self, open_rows, candidates, tastes, floors, depths, seen_pairs, k):
-        """Shortlist by fast matrix products, then score the shortlist term by term so that equal vectors tie."""
+    def _search(self, visitors: _Visitors, open_rows: np.ndarray, candidates: np.ndarray, k: int) -> tuple:
+        """Rows, places, products and scores. Scores are added up term by term, so that equal vectors tie exactly."""
         rows = places = products = np.empty(0, np.int64)
         scores = np.empty(0)
-        for tile in tiles(candidates, PRODUCT_TILE):
-            ceilings = np.linalg.norm(tastes[open_rows], axis=1) * self.lengths[tile[0]]
-            reachable = ceilings * (1 + SLACK) >= floors[open_rows]
-            open_rows, ceilings = open_rows[reachable], ceilings[reachable]
-            if not len(open_rows):
+        for tile in _tiles(candidates, _FIRST_PRODUCT_TILE, _PRODUCT_TILE):
+            ceilings = np.linalg.norm(visitors.tastes[open_rows], axis=1) * self._lengths[tile[0]]
+            reachable = ceilings * (1 + SLACK) >= visitors.floors[open_rows]
+            if not reachable.any():
                 break
-            rough = tastes[open_rows] @ self.vectors[tile].T
-            cuts = floors[open_rows]
-            unset = np.flatnonzero(np.isneginf(cuts))
-            cuts[unset] = np.sort(rough[unset])[np.arange(len(unset)), -np.minimum(depths[open_rows[unset]], len(tile))]
-            row, column = np.nonzero(rough >= (cuts - SLACK * ceilings)[:, None])
-            unseen = ~np.isin(open_rows[row] * len(self.ids) + tile[column], seen_pairs)
-            row, product = open_rows[row[unseen]], tile[column[unseen]]
-            score = sum(tastes[row].T * self.vectors[product].T)
+            open_rows = open_rows[reachable]
+            row, product = self._contenders(visitors, open_rows, tile, SLACK * ceilings[reachable])
+            score = sum(visitors.tastes[row].T * self._vectors[product].T)
 
             rows, products, scores = np.r_[rows, row], np.r_[products, product], np.r_[scores, score]
             order = np.lexsort((products, -scores, rows))
             places = _positions_in_runs(rows[order])
             order, places = order[places < k], places[places < k]
             rows, products, scores = rows[order], products[order], scores[order]
-            floors[rows[places == k - 1]] = scores[places == k - 1]
+            visitors.floors[rows[places == k - 1]] = scores[places == k - 1]
         return rows, places, products, scores
 
+    def _contenders(self, visitors: _Visitors, rows: np.ndarray, tile: np.ndarray, slack: np.ndarray) -> tuple:
+        """The rows and unseen products of a tile whose score, by a fast matrix product, may earn a place."""
+        rough = visitors.tastes[rows] @ self._vectors[tile].T
+        cuts = visitors.floors[rows]
+        unset = np.flatnonzero(np.isneginf(cuts))
+        cuts[unset] = np.sort(rough[unset])[np.arange(len(unset)), -np.minimum(visitors.depths[rows[unset]], len(tile))]
+        row, column = np.divmod(np.flatnonzero(rough >= (cuts - slack)[:, None]), len(tile))
+        pairs = self._pairs(rows[row], tile[column])
+        unseen = np.searchsorted(visitors.seen_pairs, pairs) == np.searchsorted(visitors.seen_pairs, pairs, "right")
+        return rows[row[unseen]], tile[column[unseen]]
+
+    def _pairs(self, rows: np.ndarray, products: np.ndarray) -> np.ndarray:
+        return rows * len(self._ids) + products
+
+
+def _tiles(positions: np.ndarray, size: int, largest: int) -> Iterator[np.ndarray]:
+    while len(positions):
+        yield positions[:size]
+        positions, size = positions[size:], min(4 * size, largest)
+
 
 def _positions_in_runs(ascending: np.ndarray) -> np.ndarray:
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)

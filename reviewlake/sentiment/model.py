@@ -26,6 +26,8 @@ TOLERANCE = 1e-4
 
 NO_TRAINING_ROWS = "There are no reviews to train the sentiment model on."
 
+_VERDICT = ("term_count", "prediction", "probability", "log_probabilities")
+
 
 @dataclass(frozen=True)
 class SentimentModel:
@@ -71,17 +73,20 @@ class SentimentModel:
     def scorer(self, preparation: TextPreparation) -> Callable[[DataFrame], DataFrame]:
         """:meth:`score` as a function, for scoring many batches with lookup tables that are prepared once."""
         projected = preparation.projected(self.weights)
-        verdict = self._verdict(F.col("avg_wordvec"))
-        return lambda rows: projected.with_mean_vector(rows).withColumns(verdict).drop("known_count", "avg_wordvec")
-
-    def _verdict(self, dot_products: Column) -> dict[str, Column]:
-        scores = [dot_products[position] + intercept for position, intercept in enumerate(self.intercepts)]
-        best = F.array_max(F.array(*scores))
-        mass = sum(F.exp(score - best) for score in scores)
-        log_probability = {label: score - best - F.log(mass) for label, score in zip(self.labels, scores)}
+        return lambda rows: self._with_verdict(projected.with_mean_vector(rows)).select(*rows.columns, *_VERDICT)
+
+    def _with_verdict(self, projected: DataFrame) -> DataFrame:
+        scores = [F.col("avg_wordvec")[position] + intercept for position, intercept in enumerate(self.intercepts)]
+        margins = {label: F.col("_scores")[position] - F.col("_best") for position, label in enumerate(self.labels)}
+        log_probabilities = (margins.get(label, F.lit(-math.inf)) - F.log("_mass") for label in LABELS)
         verdict = {
-            "prediction": F.coalesce(*(F.when(score == best, label) for label, score in zip(self.labels, scores))),
-            "probability": 1 / mass,
-            "log_probabilities": F.array(*(log_probability.get(label, F.lit(-math.inf)) for label in LABELS)),
+            "prediction": F.coalesce(*(F.when(margin == 0, label) for label, margin in margins.items())),
+            "probability": 1 / F.col("_mass"),
+            "log_probabilities": F.when(F.isnotnull("_mass"), F.array(*log_probabilities)),
         }
-        return {name: F.when(F.col("term_count") > 0, value) for name, value in verdict.items()}
+        return (
+            projected.withColumn("_scores", F.when(F.col("term_count") > 0, F.array(*scores)))
+            .withColumn("_best", F.array_max("_scores"))
+            .withColumn("_mass", sum(map(F.exp, margins.values())))
+            .withColumns(verdict)
+        )

@@ -12,6 +12,13 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+# Job-independent settings. The second spares PySpark a look at the call stack for every column expression.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(name: str) -> SparkSession:
     """Start a session for one job.
@@ -19,7 +26,7 @@ def build_session(name: str) -> SparkSession:
     Master, storage endpoint, credentials and ``spark.checkpoint.dir`` are deliberately not set here: they come
     from ``spark-submit`` or ``spark-defaults.conf``.
     """
-    return SparkSession.builder.appName(f"reviewlake-{name}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return SparkSession.builder.appName(f"reviewlake-{name}").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 @contextmanager
@@ -42,10 +49,5 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     return [future.result() for future in futures]
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a table that is read in fewer tasks than there are cores out to all of them, ahead of costly row work.
-
-    A large table is left as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism

@@ -5,7 +5,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Callable, Collection
 from datetime import date
-from enum import Enum
+from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from reviewlake.periods import HISTORY, Period, among_dates
-from reviewlake.session import concurrently, session_defaults
+from reviewlake.session import concurrently, cores, session_defaults
 from reviewlake.settings import SMALL_FILE_BYTES
 from reviewlake.sources.files import Location
 
@@ -28,12 +28,17 @@ _VISIBLE = "[^_.]*"
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
-class Grain(Enum):
-    """How much time one partition covers. The value is the name of the partition column."""
+class Grain(StrEnum):
+    """How much time one partition covers."""
 
-    DAY = "review_date"
-    MONTH = "review_month"
-    YEAR = "review_year"
+    DAY = "day"
+    MONTH = "month"
+    YEAR = "year"
+
+    @property
+    def column(self) -> str:
+        """The name of the partition column."""
+        return "review_date" if self is Grain.DAY else f"review_{self}"
 
     @classmethod
     def suited_to(cls, spark: SparkSession, source: str, period: Period = HISTORY) -> Grain:
@@ -48,7 +53,7 @@ class Grain(Enum):
         return day.replace(day=1) if self is Grain.MONTH else day
 
     def partition_of_row(self) -> Column:
-        return F.col("review_date") if self is Grain.DAY else F.trunc("review_date", self.name)
+        return F.col("review_date") if self is Grain.DAY else F.trunc("review_date", self.value)
 
 
 class LakeTable:
@@ -58,11 +63,11 @@ class LakeTable:
     Parquet table can be read too, but not changed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, grain: Grain = Grain.DAY):
+    def __init__(self, spark: SparkSession, path: str, grain: Grain | str = Grain.DAY):
         self.spark = spark
         self.path = path
         self.location = Location(spark, path)
-        self.grain = self._stored_grain() or grain
+        self.grain = self._stored_grain() or Grain(grain)
         self._schema: StructType | None = None
 
     @classmethod
@@ -80,12 +85,17 @@ class LakeTable:
     def read(self, period: Period | None = None) -> DataFrame:
         """The table's rows with their stored schema. Given a period, no partition outside it is read."""
         if period is None:
-            return self._scan(F.lit(True))
-        partitions = Period(*map(self.grain.partition_of, period))
-        return self._scan(partitions.covers(self.grain.value)).where(period.covers())
+            return self._without_partition_column(self._load(self.path))
+        if self._stored_grain() is None:
+            return self.read().where(period.covers())
+        return self.read_partitions(set(map(self.grain.partition_of, period.days()))).where(period.covers())
 
     def read_partitions(self, partitions: Collection[date]) -> DataFrame:
-        return self._scan(among_dates(self.grain.value, partitions))
+        """The rows of some partitions. The files of the others are not even listed."""
+        folders = f"{self.grain.column}={{{','.join(sorted(map(str, partitions)))}}}"
+        by_folder = not self._written_by_stream() and self.location.count(folders) > 0
+        rows = self._load(f"{self.path}/{folders}", basePath=self.path) if by_folder else self._load(self.path)
+        return self._without_partition_column(rows.where(among_dates(self.grain.column, partitions)))
 
     def partitions_of(self, rows: DataFrame) -> set[date]:
         """The partitions that dated rows belong in. The calendar bounds their number."""
@@ -109,6 +119,7 @@ class LakeTable:
     def append(self, rows: DataFrame) -> None:
         """Insert rows and leave earlier loads in place, whatever their keys."""
         self.prepare_change()
+        self._check_columns(rows)
         self._write(rows, "append")
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -116,7 +127,7 @@ class LakeTable:
         if self.exists() and not self._written_by_stream():
             raise ValueError(f"{self.path} was written by batch jobs; a stream's commit log would hide their rows.")
         writer = self._arranged(rows).writeStream.format("parquet")
-        return writer.partitionBy(self.grain.value).option("path", self.path)
+        return writer.partitionBy(self.grain.column).option("path", self.path)
 
     def replace(
         self, partitions: Collection[date], rows: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None
@@ -145,14 +156,20 @@ class LakeTable:
         emptied = [day for day, file in old_files.items() if file and file.exists()]
         concurrently(self.spark, [partial(self._write_empty, rows, day) for day in emptied])
 
-    def _scan(self, wanted_partitions: Column) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+    def _load(self, path: str, **options: str) -> DataFrame:
         # Left alone, Spark starts one task per folder just to list it.
-        listing_tasks = self.spark.sparkContext.defaultParallelism
-        with session_defaults(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            rows = reader.parquet(self.path)
+        listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(self.spark)}
+        with session_defaults(self.spark, listing_tasks):
+            rows = self.spark.read.load(path, "parquet", self._schema, **options)
         self._schema = rows.schema
-        return rows.where(wanted_partitions).drop(Grain.MONTH.value, Grain.YEAR.value)
+        return rows
+
+    def _check_columns(self, rows: DataFrame) -> None:
+        """Parquet would take files of any shape, and fail or lose columns only when they are read."""
+        if partition := next(self.location.find(f"{self.grain.column}=*"), None):
+            stored = self._without_partition_column(self._load(partition.path, basePath=self.path))
+            if differences := set(stored.dtypes) ^ set(rows.dtypes):
+                raise ValueError(f"The rows and the table {self.path} differ in the columns {sorted(differences)}.")
 
     def _restore_missing_partitions(self, staging: Location) -> None:
         """Spark swaps a partition by dropping the old folder and moving the new one in. A kill may fall between."""
@@ -169,10 +186,10 @@ class LakeTable:
         self.prepare_change(like=rows)
 
     def _write_empty(self, rows: DataFrame, partition: date) -> None:
-        rows.drop(self.grain.value).limit(0).write.parquet(self._folder(partition).path, "overwrite")
+        rows.drop(self.grain.column).limit(0).write.parquet(self._folder(partition).path, "overwrite")
 
     def _save(self, partitioned: DataFrame, mode: str, overwrite_mode: str) -> None:
-        column = self.grain.value
+        column = self.grain.column
         writer = partitioned.sortWithinPartitions(column, "review_date").write.partitionBy(column)
         # Under the default id, which all jobs share, an append would also publish what a killed one left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
@@ -181,16 +198,19 @@ class LakeTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gathers a quiet partition into one file and spreads a busy one over many tasks."""
-        return self._partitioned(rows).hint("rebalance", self.grain.value)
+        return self._partitioned(rows).hint("rebalance", self.grain.column)
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.grain.value, self.grain.partition_of_row())
+        return rows.withColumn(self.grain.column, self.grain.partition_of_row())
+
+    def _without_partition_column(self, rows: DataFrame) -> DataFrame:
+        return rows if self.grain is Grain.DAY else rows.drop(self.grain.column)
 
     def _folder(self, partition: date) -> Location:
-        return self.location / f"{self.grain.value}={partition}"
+        return self.location / f"{self.grain.column}={partition}"
 
     def _stored_grain(self) -> Grain | None:
-        return next((grain for grain in Grain if self.location.count(f"{grain.value}=*")), None)
+        return next((grain for grain in Grain if self.location.count(f"{grain.column}=*")), None)
 
     def _written_by_stream(self) -> bool:
         return (self.location / "_spark_metadata").exists()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from reviewlake.session import session_defaults
+from reviewlake.session import cores, session_defaults
 from reviewlake.sources.totals import RunningTotals
 from reviewlake.workspace import scratch_folder
 
@@ -45,10 +45,9 @@ class Feed:
     def run(self, **writers: DataStreamWriter) -> None:
         """Run the named writers side by side. If one fails, the others are stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        cores = self.spark.sparkContext.defaultParallelism
         running = []
         try:
-            with session_defaults(self.spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}):
+            with session_defaults(self.spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores(self.spark)}):
                 for name, writer in writers.items():
                     running.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.progress}/{name}"))
             while running:

@@ -15,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="reviewlake-")
+        folder = _new_folder(spark, tempfile.gettempdir(), "reviewlake")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -23,9 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in the shared folder. It is removed when the application ends."""
-    folder = Location(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
-    folder.make_temporary()
-    return folder.path
+    return _new_folder(spark, shared_folder(spark), purpose)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -39,3 +37,9 @@ def stage(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = Location(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+    folder.make_temporary()
+    return folder.path
