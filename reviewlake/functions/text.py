@@ -1,6 +1,8 @@
 """Words, sentences and tokens of a review body. White space always means ASCII white space."""
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,8 +27,13 @@ def pieces(text: Column) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    """One plus the number of runs of white space; null for a null text."""
-    return F.array_size(pieces(text))
+    """One plus the number of runs of white space; null for a null text.
+
+    Most texts have only single spaces, and counting those takes half the time of splitting.
+    """
+    irregular = reduce(or_, map(text.contains, ["  ", *WHITE_SPACE.replace(" ", "")]))
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return F.when(irregular, F.array_size(pieces(text))).otherwise(spaces + 1)
 
 
 def has_words_between(text: Column, least: int, most: int) -> Column:

@@ -2,71 +2,53 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.hashing import SEED
 from reviewlake.operators.joins import lookup_join
-from reviewlake.settings import BLOCK_ROWS
 from reviewlake.workspace import checkpoint
 
 RESAMPLES = 1_000
 PERCENTILES = (0.025, 0.975)
 
+# About how many values of one group a task resamples at a time.
+BLOCK_VALUES = 20_000
 
-def bootstrap_mean(
-    rows: DataFrame, group: str, key: str, value: str, resamples: int = RESAMPLES, seed: int = SEED
-) -> DataFrame:
+
+def bootstrap_mean(rows: DataFrame, group: str, key: str, value: str, block_values: int = BLOCK_VALUES) -> DataFrame:
     """Per ``group``: the ``size`` and ``mean`` of its non-null values, and the 95% interval ``ci_low``, ``ci_high``.
 
-    ``key`` identifies a row within its group. Groups are cut into blocks by key, and each resample is drawn in
-    two steps: first how many of its draws fall on each block, then which values each block gives. That is exactly
-    a draw with replacement from the whole group, but no task ever holds more than a block.
+    A large group is dealt into blocks by a hash of ``key``, which identifies a row within it, and a resample draws
+    from each block as many values as the block holds. So no task sees a whole group. As the blocks are random, the
+    resampled means lose only about one part in ``block_values`` of their variance.
     """
-    values = checkpoint(rows.where(F.isnotnull(value)).select(group, key, F.col(value).cast("double").alias("value")))
-    figures = F.count("*").alias("size"), F.min("value").alias("least"), F.max("value").alias("greatest")
-    groups = checkpoint(values.groupBy(group).agg(*figures))
-
-    block = F.pmod(F.xxhash64(key), F.ceil(F.col("size") / BLOCK_ROWS.of(rows.sparkSession)))
-    in_order = Window.partitionBy(group).orderBy("block")
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    blocks = (
-        lookup_join(values, groups, group, "inner")
-        .groupBy(*groups.columns, block.alias("block"))
-        .agg(F.sort_array(F.collect_list("value")).alias("values"))
-    )
-    blocks = checkpoint(blocks)
-    block_sum = F.aggregate("values", F.lit(0.0), lambda so_far, each: so_far + each)
-    layout = blocks.select(group, "block", F.size("values").alias("count"), block_sum.alias("sum")).select(
-        group,
-        "block",
-        (F.row_number().over(in_order) - 1).alias("position"),
-        F.collect_list("count").over(whole_group).alias("counts"),
-        (F.sum("sum").over(whole_group) / F.sum("count").over(whole_group)).alias("mean"),
-    )
 
     @F.arrow_udf("array<double>")
-    def resampled_sums(values: pa.Array, position: pa.Array, counts: pa.Array, group_seed: pa.Array) -> pa.Array:
-        columns = zip(values, position.to_pylist(), counts.to_pylist(), group_seed.to_pylist())
-        sums = [_block_sums(np.asarray(block.values), *rest, resamples) for block, *rest in columns]
+    def resampled_sums(blocks: pa.Array, seeds: pa.Array) -> pa.Array:
+        sums = [_resampled_sums(np.asarray(block.values), seed) for block, seed in zip(blocks, seeds.to_pylist())]
         return pa.array(sums, pa.list_(pa.float64()))
 
-    sums = resampled_sums("values", "position", "counts", F.xxhash64(group, F.lit(seed)))
-    summary = [*groups.columns, "mean"]
-    resampled = (
-        blocks.join(layout, [group, "block"])
-        .select(*summary, F.posexplode(sums).alias("resample", "sum"))
-        .groupBy(*summary, "resample")
+    values = checkpoint(rows.where(F.isnotnull(value)).select(group, key, F.col(value).cast("double").alias("value")))
+    figures = {"size": F.count, "mean": F.avg, "least": F.min, "greatest": F.max}
+    groups = values.groupBy(group).agg(*(figure("value").alias(name) for name, figure in figures.items()))
+
+    block = F.pmod(F.xxhash64(key), F.ceil(F.col("size") / block_values)).alias("block")
+    sums = resampled_sums("values", F.xxhash64(group, "block", F.lit(SEED)))
+    intervals = (
+        lookup_join(values, groups.select(group, "size"), group, "inner")
+        .groupBy(group, "size", block)
+        .agg(F.sort_array(F.collect_list("value")).alias("values"))
+        .select(group, "size", F.posexplode(sums).alias("resample", "sum"))
+        .groupBy(group, "size", "resample")
         .agg((F.sum("sum") / F.col("size")).alias("resampled_mean"))
+        .groupBy(group)
+        .agg(F.percentile("resampled_mean", PERCENTILES).alias("bounds"))
     )
-    low, high = (F.least(F.greatest(F.percentile("resampled_mean", p), "least"), "greatest") for p in PERCENTILES)
-    return resampled.groupBy(summary).agg(low.alias("ci_low"), high.alias("ci_high")).drop("least", "greatest")
+    low, high = (F.least(F.greatest(F.col("bounds")[end], "least"), "greatest") for end in (0, 1))
+    return groups.join(intervals, group).select(group, "size", "mean", low.alias("ci_low"), high.alias("ci_high"))
 
 
-def _block_sums(values: np.ndarray, position: int, counts: list[int], group_seed: int, resamples: int) -> np.ndarray:
-    """One block's part of each resample's sum. All blocks of a group derive the same split of the draws."""
-    entropy = group_seed % 2**64
-    size = sum(counts)
-    draws = np.random.default_rng([entropy, 0]).multinomial(size, np.divide(counts, size), resamples)[:, position]
-    within_block = np.random.default_rng([entropy, 1 + position])
-    return np.array([values[within_block.integers(len(values), size=count)].sum() for count in draws])
+def _resampled_sums(values: np.ndarray, seed: int) -> list[float]:
+    chance = np.random.default_rng(seed % 2**64)
+    return [values[chance.integers(len(values), size=len(values))].sum() for _ in range(RESAMPLES)]

@@ -30,7 +30,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     """Join ``rows`` to a ``lookup`` that has few rows per key. ``how`` is inner, left, semi or anti.
 
     A small lookup is broadcast. Otherwise the rows of each hot key are spread over as many tasks as they need,
-    and only those keys' lookup rows are repeated to match.
+    and only those keys' lookup rows are repeated to match. Either side may be read twice, to measure or to sample
+    it, so checkpoint what is costly.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.hashing import fingerprint
-from reviewlake.schema import REVIEW_FIELDS
+from reviewlake.operators.joins import lookup_join
+from reviewlake.schema import REVIEW_FIELDS, VERSION_COLUMNS
+from reviewlake.workspace import checkpoint
 
 
 def has_key_and_date() -> Column:
@@ -29,9 +31,17 @@ def newest(rows: DataFrame, version: str = "updated_ts") -> DataFrame:
     return newest_with_copies(rows, version).drop("copies")
 
 
-def with_outcome(after: DataFrame, before: DataFrame) -> DataFrame:
-    """Mark each review of a keyed table as 'inserted', 'kept' or 'updated' since an earlier keyed state."""
-    content = F.struct("updated_ts", fingerprint(REVIEW_FIELDS).alias("fields"))
-    earlier = before.select("review_id", content.alias("earlier"))
-    outcome = F.when(F.isnull("earlier"), "inserted").when(F.col("earlier") == content, "kept").otherwise("updated")
-    return after.join(earlier, "review_id", "left").select(*after.columns, outcome.alias("outcome"))
+def with_outcome(merged: DataFrame, before: DataFrame) -> DataFrame:
+    """Mark each review as 'inserted', 'kept' or 'updated' by the merges that made ``merged`` of the rows ``before``.
+
+    A merge keeps the newest row, so a winner that was there before was the winner then too. That makes it enough to
+    compare fingerprints, and no text is shuffled to find the few reviews that changed.
+    """
+    old, new = (
+        rows.select("review_id", fingerprint(VERSION_COLUMNS).alias("version"), F.lit(is_old).alias("old"))
+        for rows, is_old in ((before, True), (merged, False))
+    )
+    versions = old.union(new).groupBy("review_id", "version").agg(F.bool_or("old").alias("old"))
+    outcome = F.when(~F.bool_or("old"), "inserted").when(~F.bool_and("old"), "updated")
+    changed = checkpoint(versions.groupBy("review_id").agg(outcome.alias("outcome")).dropna())
+    return lookup_join(merged, changed, "review_id").select(*merged.columns, "outcome").fillna("kept", "outcome")

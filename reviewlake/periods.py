@@ -30,6 +30,7 @@ class Period(NamedTuple):
         return [date.fromordinal(day) for day in range(self.start.toordinal(), self.end.toordinal() + 1)]
 
 
+ALL_TIME = Period(date.min, date.max)
 HISTORY = Period.of("1998-07-15", "2015-12-31")
 
 

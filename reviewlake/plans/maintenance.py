@@ -1,6 +1,5 @@
 """Reloading, repairing and compacting a lake table. ``archived`` always means parsed archive reviews."""
 
-from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -21,7 +20,9 @@ from reviewlake.workspace import checkpoint
 
 def reload(table: LakeTable, archived: DataFrame, period: Period, load_time: datetime | None = None) -> None:
     """Replace the table's rows of ``period`` by the archive's. A day that the archive lacks ends up empty."""
-    _replace_days(table, period.days(), stamped(loadable(archived, period), load_time))
+    rows = stamped(loadable(archived, period), load_time)
+    table.prepare_change(like=rows)
+    table.replace(table.partitions(period), rows, keep=lambda stored: stored.where(~period.covers()))
 
 
 def repair(
@@ -41,8 +42,13 @@ def repair(
     faulty = disagreements()
     write_csv(faulty, report)
     days = sorted(row.review_date for row in faulty.select("review_date").collect())
-    _replace_days(table, days, stamped(source, load_time))
-    if days and (remaining := disagreements().count()):
+    if not days:
+        return []
+
+    replaced = among_dates("review_date", days)
+    rows = stamped(source.where(replaced), load_time)
+    table.replace(set(map(table.grain.partition_of, days)), rows, keep=lambda stored: stored.where(~replaced))
+    if remaining := disagreements().count():
         raise ValidationError(f"{remaining} days of {table.path} still disagree with the archive after the repair.")
     return days
 
@@ -64,9 +70,3 @@ def compact(source: LakeTable, path: str) -> DataFrame:
         total("total_votes").alias("votes_after"),
     )
     return before.join(after, "review_month", "left").fillna(0)
-
-
-def _replace_days(table: LakeTable, days: Collection[date], rows: DataFrame) -> None:
-    replaced = among_dates("review_date", days)
-    partitions = {table.grain.partition_of(day) for day in days}
-    table.replace(partitions, rows.where(replaced), keep=lambda stored: stored.where(~replaced))

@@ -1,6 +1,7 @@
 """Training the recommender from the lake and listing every customer's best products."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +14,19 @@ from reviewlake.plans.reporting import report
 from reviewlake.recommender.als import TrainingSet
 from reviewlake.recommender.evaluation import prediction_error
 from reviewlake.recommender.model import Recommender
-from reviewlake.recommender.ranking import top_products
-from reviewlake.recommender.ratings import DEFAULT_CATEGORY, id_tables, select_ratings, with_dense_ids
+from reviewlake.recommender.ranking import nested, top_products
+from reviewlake.recommender.ratings import DEFAULT_CATEGORY, id_table, select_ratings, with_dense_ids
 from reviewlake.session import concurrently
 from reviewlake.sources.lake import LakeTable
 from reviewlake.sources.tables import write_table
-from reviewlake.workspace import checkpoint, stage
+from reviewlake.workspace import stage
 
 log = logging.getLogger(__name__)
 
 SAMPLE_CUSTOMERS = 3
 
+_LIST_COLUMNS = ("customer_id", "int_customer_id", "place", "product_id", "int_product_id", "product_title", "score")
+
 
 def fit(ratings: DataFrame) -> Recommender:
     """The standard model of the train side of ``ratings``."""
@@ -46,32 +49,25 @@ def recommend(
     ones under ``output``.
     """
     ratings = stage(select_ratings(LakeTable(spark, f"{lake}/{table}").read(Period.of(start, end)), category))
-    smallest_titles = ratings.groupBy("product_id").agg(F.min("product_title").alias("product_title"))
-    model, ids, titles = concurrently(
-        spark, [lambda: fit(ratings), lambda: id_tables(ratings), lambda: checkpoint(smallest_titles)]
+    smallest_title = F.min("product_title").alias("product_title")
+    numbering = partial(id_table, ratings, "customer"), partial(id_table, ratings, "product", smallest_title)
+    model, *ids = concurrently(spark, [partial(fit, ratings), *numbering])
+
+    picks, error, _ = concurrently(
+        spark,
+        [
+            lambda: stage(top_products(model)),
+            lambda: held_out_error(model.predict(side_of(ratings, "test"))),
+            lambda: model.save(output),
+        ],
     )
+    described = with_dense_ids(picks, *ids).select(*_LIST_COLUMNS, F.lit(error).cast("double").alias("test_rmse"))
+    lists = write_table(described, output, "recommendations")
 
-    def write_lists() -> DataFrame:
-        error = held_out_error(model.predict(side_of(ratings, "test")))
-        lists = lookup_join(with_dense_ids(top_products(model), *ids), titles, "product_id").select(
-            "customer_id",
-            "int_customer_id",
-            "place",
-            "product_id",
-            "int_product_id",
-            "product_title",
-            "score",
-            F.lit(error).cast("double").alias("test_rmse"),
-        )
-        return write_table(lists, output, "recommendations").orderBy("customer_id", "place")
-
-    def write_sample() -> DataFrame:
-        return write_table(sample_lists(model, *ids), output, "sample_lists")
-
-    lists, sample, _ = concurrently(spark, [write_lists, write_sample, lambda: model.save(output)])
-    report("First recommendations", lists, limit=30)
+    sampled = F.broadcast(model.for_first_customers(SAMPLE_CUSTOMERS).customers)
+    sample = write_table(nested(lists.join(sampled, "customer_id", "semi")), output, "sample_lists")
     report("Lists of the first customers", sample, width=600)
-    return lists
+    return lists.orderBy("customer_id", "place")
 
 
 def held_out_error(predicted: DataFrame) -> float | None:
@@ -81,16 +77,6 @@ def held_out_error(predicted: DataFrame) -> float | None:
     return error
 
 
-def sample_lists(model: Recommender, customer_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
-    """One row with the whole list for each of the first few customers. Nobody else is scored."""
-    picks = with_dense_ids(top_products(model.for_first_customers(SAMPLE_CUSTOMERS)), customer_ids, product_ids)
-    entry = F.struct("int_product_id", F.col("score").cast("float").alias("rating"))
-    return picks.groupBy("customer_id", "int_customer_id").agg(
-        F.count("*").cast("int").alias("list_length"),
-        F.sort_array(F.collect_list(F.struct("place", entry.alias("entry"))))["entry"].alias("recommendations"),
-    )
-
-
 def recommend_all_categories(reviews: DataFrame, output: str) -> DataFrame:
     """Fit a model per category, all in one run, and return each customer's list per category with ``train_rmse``.
 
@@ -98,7 +84,8 @@ def recommend_all_categories(reviews: DataFrame, output: str) -> DataFrame:
     """
     ratings = stage(select_ratings(reviews, category=None).drop("review_id", "product_title"))
     model = fit(ratings)
-    errors = write_table(prediction_error(model.predict(ratings), "product_category", "side"), output, "category_errors")
+    errors = prediction_error(model.predict(ratings), "product_category", "side")
+    errors = write_table(errors, output, "category_errors")
     report("Test error by category", side_of(errors, "test").orderBy("product_category"))
     train_errors = side_of(errors, "train").select("product_category", F.col("rmse").alias("train_rmse"))
     return lookup_join(top_products(model), train_errors, "product_category")

@@ -36,35 +36,24 @@ def train(
     """Train the sentiment model on the reviews from ``start`` to ``end`` and return its scores on train and test.
 
     The text preparation, the model with the train vocabulary and idf, and the reports ``funnel`` and
-    ``class_balance`` replace earlier ones under ``output``. ``lexicon`` is the folder with the lemma dictionary and
-    the word vectors, by default ``lake``.
+    ``class_balance`` replace earlier ones under ``output``, but only once the fit has succeeded. ``lexicon`` is the
+    folder with the lemma dictionary and the word vectors, by default ``lake``.
     """
     reviews = LakeTable(spark, f"{lake}/{table}").read(Period.of(start, end))
     preparation = TextPreparation.load(spark, lexicon or lake)
     labelled = corpus.select_corpus(reviews)
-    model_folder = f"{output}/{defaults.MODEL}"
     term_counts = preparation.extractor.count_terms(side_of(labelled, "train"))
+    model, vocabulary = concurrently(
+        spark, [lambda: SentimentModel.fit(_train_features(labelled, preparation)), lambda: fit_vocabulary(term_counts)]
+    )
 
-    def fit_and_tally() -> DataFrame:
-        model = SentimentModel.fit(_train_features(labelled, preparation))
-        model.save(spark, model_folder)
-        # A text is smaller than its vector, so scoring the texts again is cheaper than keeping every row's features.
-        return checkpoint(tally(model.score(corpus.screen(reviews), preparation), "star_rating", "complete", "side"))
-
-    def save_vocabulary() -> None:
-        write_table(fit_vocabulary(term_counts), model_folder, "vocabulary")
-
-    def save_report(name: str, rows: DataFrame) -> None:
-        report(name, write_table(rows, output, name))
-
-    save_preparation = partial(preparation.save, f"{output}/{defaults.PREPARATION}")
-    tallied, *_ = concurrently(spark, [fit_and_tally, save_vocabulary, save_preparation])
-    reports = {
-        "funnel": corpus.funnel(tallied, F.isnotnull("prediction"), F.col("rows")),
-        "class_balance": corpus.class_balance(tallied.dropna(subset="side"), F.col("rows")),
-    }
-    concurrently(spark, [partial(save_report, *each) for each in reports.items()])
-    return training_report(tallied)
+    saves = [
+        partial(preparation.save, f"{output}/{defaults.PREPARATION}"),
+        partial(model.save, spark, f"{output}/{defaults.MODEL}"),
+        partial(write_table, vocabulary, f"{output}/{defaults.MODEL}", "vocabulary"),
+    ]
+    scores, *_ = concurrently(spark, [partial(_evaluate, model, preparation, reviews, output), *saves])
+    return scores
 
 
 def score(
@@ -118,6 +107,22 @@ def train_on_tfidf(labelled: DataFrame, extractor: TermExtractor, folder: str) -
     return model.transform(features).select("review_id", "side", "label", F.col("prediction").cast("int"))
 
 
+def _evaluate(model: SentimentModel, preparation: TextPreparation, reviews: DataFrame, output: str) -> DataFrame:
+    """Store and log the funnel and the class balance, and return the scores. One pass over the reviews gives all three.
+
+    A text is smaller than its vector, so scoring the texts again is cheaper than keeping every row's features.
+    """
+    tallied = checkpoint(tally(model.score(corpus.screen(reviews), preparation), "star_rating", "complete", "side"))
+    reports = {
+        "funnel": corpus.funnel(tallied, F.isnotnull("prediction"), F.col("rows")),
+        "class_balance": corpus.class_balance(tallied.dropna(subset="side"), F.col("rows")),
+    }
+    writes = [partial(write_table, rows, output, name) for name, rows in reports.items()]
+    for name, stored in zip(reports, concurrently(reviews.sparkSession, writes)):
+        report(name, stored)
+    return training_report(tallied)
+
+
 def _train_features(labelled: DataFrame, preparation: TextPreparation) -> DataFrame:
     """Labels and vectors of the train rows with terms, kept in the single precision of the word vectors."""
     prepared = preparation.with_mean_vector(side_of(labelled, "train")).where(F.col("term_count") > 0)

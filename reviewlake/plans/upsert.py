@@ -13,7 +13,7 @@ from reviewlake.operators.joins import fits_broadcast
 from reviewlake.operators.versions import has_key_and_date, newest
 from reviewlake.schema import VERSION_COLUMNS
 from reviewlake.session import concurrently
-from reviewlake.sources.lake import LakeTable
+from reviewlake.sources.lake import LakeTable, conform
 
 
 def merge(
@@ -34,7 +34,7 @@ def merge(
         partitions = table.partitions_of(held.select("review_date").union(rows.select("review_date")))
 
     stored = table.read_partitions(partitions)
-    rows = rows.select(stored.columns)
+    rows = conform(rows, stored)
     if few_keys:
         winners = newest(rows.unionByName(stored.join(keys, "review_id", "semi")), version)
         table.replace(partitions, winners, keep=lambda others: others.join(keys, "review_id", "anti"))

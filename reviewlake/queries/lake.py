@@ -119,7 +119,7 @@ def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = inputs.reviews(spark, data_dir)
     table = inputs.stored_lake(reviews, data_dir)
     upsert(table, read_table(spark, data_dir, "review_updates"), scratch_folder(spark, "quarantine"))
-    return versions.with_outcome(table.read().select(*VERSION_COLUMNS), versions.newest(reviews))
+    return versions.with_outcome(table.read().select(*VERSION_COLUMNS), reviews)
 
 
 def reload_slice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all of the lake's customers from 1, in id order."""
-    return ratings.id_table(inputs.reviews(spark, data_dir), "customer")
+    return ratings.id_table(inputs.reviews(spark, data_dir), "customer", F.count("*").alias("review_count"))
 
 
 def product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,8 @@ def recommend_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend ten products to the first three customers without scoring everyone."""
     rows = _staged_ratings(spark, data_dir)
     model, ids = concurrently(spark, [lambda: jobs.fit(rows), lambda: ratings.id_tables(rows)])
-    return jobs.sample_lists(model, *ids)
+    lists = ranking.top_products(model.for_first_customers(jobs.SAMPLE_CUSTOMERS))
+    return ranking.nested(ratings.with_dense_ids(checkpoint(lists), *ids))
 
 
 def recommend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,10 @@ def top_products_saved(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to the saved recommender's lists every title that each product is known by in its category."""
     in_category = inputs.reviews(spark, data_dir).where(F.col("product_category") == ratings.DEFAULT_CATEGORY)
-    titled = lookup_join(top_products_saved(spark, data_dir), ratings.product_titles(in_category), "product_id")
+    lists, titles = concurrently(
+        spark, [lambda: stage(top_products_saved(spark, data_dir)), lambda: ratings.product_titles(in_category)]
+    )
+    titled = lookup_join(lists, titles, "product_id")
     return titled.select("customer_id", "place", "product_id", "product_title", "score")
 
 

@@ -45,7 +45,8 @@ def review_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the terms of train and test reviews by count and by the idf of the training reviews."""
     documents, extractor = inputs.labelled_corpus(spark, data_dir), inputs.term_extractor(spark, data_dir)
     fitted = vocabulary.fit_vocabulary(extractor.count_terms(side_of(documents, "train")))
-    return vocabulary.weigh_terms(extractor.with_bag(documents).select("review_id", "updated_ts", "side", "bag"), fitted)
+    bags = extractor.with_bag(documents).select("review_id", "updated_ts", "side", "bag")
+    return vocabulary.weigh_terms(bags, fitted)
 
 
 def unknown_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,9 @@ class TrainingSet:
         self._blocks = max(2, math.ceil(math.sqrt(both / 2 / _RATINGS_PER_BLOCK_PAIR)))
         self._heaviest = heaviest
 
-    def fit(self, rank: int = RANK, regularisation: float = REGULARISATION, iterations: int = ITERATIONS) -> Recommender:
+    def fit(
+        self, rank: int = RANK, regularisation: float = REGULARISATION, iterations: int = ITERATIONS
+    ) -> Recommender:
         """Fit explicit ratings from a repeatable start. The factor tables also carry each id's ``train_rows``.
 
         MLlib holds all ratings of one customer or product in a single task. Where that would be too many, the

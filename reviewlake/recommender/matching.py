@@ -1,6 +1,7 @@
-"""Bringing customers to the shelf of products that shares their key. Spark never sees a row per pair.
+"""Bringing customers together with the block of products that shares their ``keys``. Spark never sees a row per pair.
 
-Customers have ``features``, a ``floor`` and the ``shelf`` columns; pairs of ids in ``seen`` are never picked.
+Customers have ``features``, the ``keys`` and a ``floor``, the score that a product must reach to be of interest.
+Pairs of ids in ``seen`` are never picked.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,59 +13,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.joins import lookup_join
-from reviewlake.recommender.shelf import PICK_SCHEMA, Shelf
+from reviewlake.recommender.product_block import PICK_SCHEMA, ProductBlock
 from reviewlake.session import cores
-from reviewlake.settings import SHELF_ROWS
+from reviewlake.settings import BLOCK_ROWS
 from reviewlake.workspace import checkpoint
 
 
 def pick_by_broadcast(
-    customers: DataFrame, products: DataFrame, shelf: list[str], k: int, seen: DataFrame | None
+    customers: DataFrame, products: DataFrame, keys: list[str], k: int, seen: DataFrame | None
 ) -> DataFrame:
-    """Each customer's ``k`` best products of their shelf. The caller has checked the size of ``products``."""
+    """Each customer's ``k`` best products of their block. The caller has checked the size of ``products``."""
     spark = customers.sparkSession
-    shared = spark.sparkContext.broadcast(dict(_split(products.toArrow(), shelf)))
+    shared = spark.sparkContext.broadcast(dict(_split(products.toArrow(), keys)))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shelf_of = cache(lambda key: Shelf(shared.value[key]))
+        block_of = cache(lambda key: ProductBlock(shared.value[key]))
         for batch in batches:
-            for key, block in _split(pa.table(batch), shelf):
+            for key, some_customers in _split(pa.table(batch), keys):
                 if key in shared.value:
-                    yield from shelf_of(key).best(block, k).to_batches()
+                    yield from block_of(key).best(some_customers, k).to_batches()
 
     # A customer is a few bytes but much arithmetic, so sizing tasks by bytes would leave most cores idle.
-    dealt = _with_seen(customers, products, shelf, seen).repartition(cores(spark))
-    return dealt.mapInArrow(pick, PICK_SCHEMA)
+    spread = _with_seen(customers, products, keys, seen).repartition(cores(spark))
+    return spread.mapInArrow(pick, PICK_SCHEMA)
 
 
 def pick_by_shuffle(
-    customers: DataFrame, products: DataFrame, shelf: list[str], k: int, seen: DataFrame | None
+    customers: DataFrame, products: DataFrame, keys: list[str], k: int, seen: DataFrame | None
 ) -> DataFrame:
-    """The same for any number of shelves, as long as a task can hold each.
+    """The same for any number of blocks, as long as a task can hold each.
 
-    A shelf's customers are dealt into as many lanes as their number needs, and the shelf is repeated for each lane.
+    A block's customers are salted into as many groups as their number needs, and the block is repeated for each.
     """
-    spark = customers.sparkSession
-    customers = checkpoint(_with_seen(customers, products, shelf, seen))
-    lanes = checkpoint(customers.groupBy(shelf).agg(F.ceil(F.count("*") / SHELF_ROWS.of(spark)).alias("lanes")))
-    dealt = lookup_join(customers, lanes, shelf).withColumn("lane", F.pmod(F.xxhash64("customer_id"), "lanes"))
-    visited = lookup_join(products, lanes, shelf, "inner").repartition(cores(spark), "product_id")
-    repeated = visited.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
 
-    def pick(block: pa.Table, stock: pa.Table) -> pa.Table:
-        return Shelf(stock).best(block, k) if len(block) and len(stock) else pa.table({})
+    def pick(some_customers: pa.Table, block: pa.Table) -> pa.Table:
+        return ProductBlock(block).best(some_customers, k) if len(some_customers) and len(block) else pa.table({})
 
-    return dealt.groupBy(*shelf, "lane").cogroup(repeated.groupBy(*shelf, "lane")).applyInArrow(pick, PICK_SCHEMA)
+    spark = customers.sparkSession
+    customers = checkpoint(_with_seen(customers, products, keys, seen))
+    salts = checkpoint(customers.groupBy(keys).agg(F.ceil(F.count("*") / BLOCK_ROWS.of(spark)).alias("salts")))
+    spread = lookup_join(customers, salts, keys).withColumn("salt", F.pmod(F.xxhash64("customer_id"), "salts"))
+    wanted = lookup_join(products, salts, keys, "inner").repartition(cores(spark), "product_id")
+    repeated = wanted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return spread.groupBy(*keys, "salt").cogroup(repeated.groupBy(*keys, "salt")).applyInArrow(pick, PICK_SCHEMA)
 
 
-def _with_seen(customers: DataFrame, products: DataFrame, shelf: list[str], seen: DataFrame | None) -> DataFrame:
-    """Add ``seen``, the products that the customer knows on one shelf, whose size therefore bounds the list."""
+def _with_seen(customers: DataFrame, products: DataFrame, keys: list[str], seen: DataFrame | None) -> DataFrame:
+    """Add ``seen``, the products that the customer knows in one block, whose size therefore bounds the list."""
     if seen is None:
         return customers.withColumn("seen", F.lit(None).cast("array<string>"))
     pairs = seen.select("customer_id", "product_id").dropna()
-    shelved = lookup_join(pairs, products.select("product_id", *shelf), "product_id", "inner")
-    lists = shelved.groupBy("customer_id", *shelf).agg(F.collect_set("product_id").alias("seen"))
-    return customers.join(lists, ["customer_id", *shelf], "left")
+    in_blocks = lookup_join(pairs, products.select("product_id", *keys), "product_id", "inner")
+    lists = in_blocks.groupBy("customer_id", *keys).agg(F.collect_set("product_id").alias("seen"))
+    return customers.join(lists, ["customer_id", *keys], "left")
 
 
 def _split(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:

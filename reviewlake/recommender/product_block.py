@@ -1,4 +1,4 @@
-"""Finding a block of customers' best products among the products that one task holds."""
+"""Finding customers' best products among the products that one task holds."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -21,16 +21,16 @@ _CUSTOMER_TILE, _PRODUCT_TILE = 256, 2048
 _FIRST_PRODUCT_TILE = 128
 
 
-class _Visitors(NamedTuple):
-    """Per customer: the vector, the score to beat, and ``k`` plus the number of products to skip."""
+class _Searches(NamedTuple):
+    """One search per customer: the vector, the score to beat, and as depth ``k`` plus the products to skip."""
 
-    tastes: np.ndarray
+    vectors: np.ndarray
     floors: np.ndarray
     depths: np.ndarray
     seen_pairs: np.ndarray
 
 
-class Shelf:
+class ProductBlock:
     """Products in id order, searched from the longest vector down until no shorter one can enter a list."""
 
     def __init__(self, products: pa.Table):
@@ -49,22 +49,22 @@ class Shelf:
         """
         seen = customers["seen"].combine_chunks()
         seen_rows = np.asarray(seen.value_parent_indices())
-        visitors = _Visitors(
-            tastes=to_matrix(customers["features"]),
+        searches = _Searches(
+            vectors=to_matrix(customers["features"]),
             floors=customers["floor"].fill_null(-np.inf).to_numpy().copy(),
             depths=k + np.bincount(seen_rows, minlength=len(customers)),
             seen_pairs=np.sort(self._pairs(seen_rows, np.asarray(pc.index_in(seen.flatten(), self._ids)))),
         )
 
         # Of products that tie for everyone, or for a customer of all zeros, only the first few ids can be picked.
-        has_taste, deepest = visitors.tastes.any(axis=1), visitors.depths.max()
-        searches = (
-            (np.flatnonzero(has_taste), self._longest_first[self._equals_before < deepest]),
-            (np.flatnonzero(~has_taste), np.arange(min(deepest, len(self._ids)))),
+        non_zero, deepest = searches.vectors.any(axis=1), searches.depths.max()
+        scopes = (
+            (np.flatnonzero(non_zero), self._longest_first[self._equals_before < deepest]),
+            (np.flatnonzero(~non_zero), np.arange(min(deepest, len(self._ids)))),
         )
         found = [
-            self._search(visitors, rows, candidates, k)
-            for all_rows, candidates in searches
+            self._search(searches, rows, candidates, k)
+            for all_rows, candidates in scopes
             for rows in _tiles(all_rows, _CUSTOMER_TILE, _CUSTOMER_TILE)
         ]
         rows, places, products, scores = map(np.concatenate, zip(*found))
@@ -72,36 +72,36 @@ class Shelf:
         picks = picks.append_column("place", pa.array(places + 1, pa.int32()))
         return picks.append_column("product_id", self._ids.take(products)).append_column("score", pa.array(scores))
 
-    def _search(self, visitors: _Visitors, open_rows: np.ndarray, candidates: np.ndarray, k: int) -> tuple:
+    def _search(self, searches: _Searches, open_rows: np.ndarray, candidates: np.ndarray, k: int) -> tuple:
         """Rows, places, products and scores. Scores are added up term by term, so that equal vectors tie exactly."""
         rows = places = products = np.empty(0, np.int64)
         scores = np.empty(0)
         for tile in _tiles(candidates, _FIRST_PRODUCT_TILE, _PRODUCT_TILE):
-            ceilings = np.linalg.norm(visitors.tastes[open_rows], axis=1) * self._lengths[tile[0]]
-            reachable = ceilings * (1 + SLACK) >= visitors.floors[open_rows]
+            ceilings = np.linalg.norm(searches.vectors[open_rows], axis=1) * self._lengths[tile[0]]
+            reachable = ceilings * (1 + SLACK) >= searches.floors[open_rows]
             if not reachable.any():
                 break
             open_rows = open_rows[reachable]
-            row, product = self._contenders(visitors, open_rows, tile, SLACK * ceilings[reachable])
-            score = sum(visitors.tastes[row].T * self._vectors[product].T)
+            row, product = self._contenders(searches, open_rows, tile, SLACK * ceilings[reachable])
+            score = sum(searches.vectors[row].T * self._vectors[product].T)
 
             rows, products, scores = np.r_[rows, row], np.r_[products, product], np.r_[scores, score]
             order = np.lexsort((products, -scores, rows))
             places = _positions_in_runs(rows[order])
             order, places = order[places < k], places[places < k]
             rows, products, scores = rows[order], products[order], scores[order]
-            visitors.floors[rows[places == k - 1]] = scores[places == k - 1]
+            searches.floors[rows[places == k - 1]] = scores[places == k - 1]
         return rows, places, products, scores
 
-    def _contenders(self, visitors: _Visitors, rows: np.ndarray, tile: np.ndarray, slack: np.ndarray) -> tuple:
+    def _contenders(self, searches: _Searches, rows: np.ndarray, tile: np.ndarray, slack: np.ndarray) -> tuple:
         """The rows and unseen products of a tile whose score, by a fast matrix product, may earn a place."""
-        rough = visitors.tastes[rows] @ self._vectors[tile].T
-        cuts = visitors.floors[rows]
+        rough = searches.vectors[rows] @ self._vectors[tile].T
+        cuts = searches.floors[rows]
         unset = np.flatnonzero(np.isneginf(cuts))
-        cuts[unset] = np.sort(rough[unset])[np.arange(len(unset)), -np.minimum(visitors.depths[rows[unset]], len(tile))]
+        cuts[unset] = np.sort(rough[unset])[np.arange(len(unset)), -np.minimum(searches.depths[rows[unset]], len(tile))]
         row, column = np.divmod(np.flatnonzero(rough >= (cuts - slack)[:, None]), len(tile))
         pairs = self._pairs(rows[row], tile[column])
-        unseen = np.searchsorted(visitors.seen_pairs, pairs) == np.searchsorted(visitors.seen_pairs, pairs, "right")
+        unseen = np.searchsorted(searches.seen_pairs, pairs) == np.searchsorted(searches.seen_pairs, pairs, "right")
         return rows[row[unseen]], tile[column[unseen]]
 
     def _pairs(self, rows: np.ndarray, products: np.ndarray) -> np.ndarray:

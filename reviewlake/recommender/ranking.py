@@ -1,4 +1,7 @@
-"""Each customer's best products: rows of ``product_category``, ``customer_id``, ``place``, ``product_id``, ``score``."""
+"""Each customer's best products.
+
+A list is up to ``k`` rows of ``product_category``, ``customer_id``, ``place`` (from 1), ``product_id`` and ``score``.
+"""
 
 import logging
 from dataclasses import replace
@@ -12,8 +15,8 @@ from reviewlake.operators.joins import fits_broadcast, lookup_join
 from reviewlake.operators.numbering import number_rows
 from reviewlake.recommender.matching import pick_by_broadcast, pick_by_shuffle
 from reviewlake.recommender.model import Recommender
-from reviewlake.recommender.shelf import SLACK
-from reviewlake.settings import SHELF_ROWS
+from reviewlake.recommender.product_block import SLACK
+from reviewlake.settings import BLOCK_ROWS
 from reviewlake.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -70,6 +73,15 @@ def shortlist(model: Recommender, k: int = LIST_LENGTH, recall: float = TARGET_R
         panel_size *= 4
 
 
+def nested(lists: DataFrame) -> DataFrame:
+    """Lists that carry dense ids as one row per customer, with the products in the array ``recommendations``."""
+    entry = F.struct("int_product_id", F.col("score").cast("float").alias("rating"))
+    return lists.groupBy("customer_id", "int_customer_id").agg(
+        F.count("*").cast("int").alias("list_length"),
+        F.sort_array(F.collect_list(F.struct("place", entry.alias("entry"))))["entry"].alias("recommendations"),
+    )
+
+
 def _search_bands(customers: DataFrame, products: DataFrame, k: int, seen: DataFrame | None) -> DataFrame:
     """No product scores more than its length times the customer's (Teflioudi, Gemulla and Mykytiuk, 2015).
 
@@ -97,5 +109,5 @@ def _in_bands(products: DataFrame) -> DataFrame:
     """Add ``band``, counted from 0 in each category: runs of products, longest first, that a task can hold."""
     ranked = number_rows(products, [_CATEGORY, F.desc("length"), "product_id"], "position").rows
     starts = checkpoint(ranked.groupBy(_CATEGORY).agg(F.min("position").alias("start")))
-    band = F.floor((F.col("position") - F.col("start")) / SHELF_ROWS.of(products.sparkSession))
+    band = F.floor((F.col("position") - F.col("start")) / BLOCK_ROWS.of(products.sparkSession))
     return lookup_join(ranked, starts, _CATEGORY).select(*products.columns, band.cast("int").alias("band"))

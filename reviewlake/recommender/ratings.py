@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.hashing import falls_in_share
@@ -35,22 +35,23 @@ def select_ratings(reviews: DataFrame, category: str | None = DEFAULT_CATEGORY)
     )
 
 
-def id_table(rows: DataFrame, kind: str) -> DataFrame:
-    """Each distinct ``<kind>_id`` with its dense number ``int_<kind>_id`` and its ``review_count``."""
+def id_table(rows: DataFrame, kind: str, *figures: Column) -> DataFrame:
+    """Each distinct ``<kind>_id`` with its dense number ``int_<kind>_id``, and any aggregate ``figures``."""
     key = f"{kind}_id"
-    counts = rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("review_count"))
-    return dense_ids(counts, [key], f"int_{key}").select(key, f"int_{key}", "review_count")
+    named = rows.where(F.isnotnull(key))
+    keys = named.groupBy(key).agg(*figures) if figures else named.select(key).distinct()
+    return dense_ids(keys, [key], f"int_{key}").select(key, f"int_{key}", *keys.columns[1:])
 
 
 def id_tables(ratings: DataFrame) -> list[DataFrame]:
     """The dense numbers of the customers and of the products in ``ratings``."""
-    tables = concurrently(ratings.sparkSession, [partial(id_table, ratings, kind) for kind in KINDS])
-    return [table.drop("review_count") for table in tables]
+    return concurrently(ratings.sparkSession, [partial(id_table, ratings, kind) for kind in KINDS])
 
 
 def with_dense_ids(rows: DataFrame, customer_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """Add the columns of both id tables."""
     numbered = lookup_join(lookup_join(rows, customer_ids, "customer_id"), product_ids, "product_id")
-    return numbered.select(*rows.columns, "int_customer_id", "int_product_id")
+    return numbered.select(*rows.columns, *customer_ids.columns[1:], *product_ids.columns[1:])
 
 
 def with_cold_starts(ratings: DataFrame) -> DataFrame:
@@ -71,5 +72,4 @@ def product_titles(reviews: DataFrame) -> DataFrame:
 def product_lookup(reviews: DataFrame) -> DataFrame:
     """Every title of every product, with the product's dense number and its number of titles."""
     titles = product_titles(reviews)
-    numbers = id_table(titles, "product").withColumnRenamed("review_count", "title_count")
-    return lookup_join(titles, numbers, "product_id")
+    return lookup_join(titles, id_table(titles, "product", F.count("*").alias("title_count")), "product_id")

@@ -1,39 +1,42 @@
 """The review record and the declared schemas of the tables around it."""
 
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
-
-REVIEW_SCHEMA = StructType(
-    [
-        StructField("marketplace", StringType()),
-        StructField("customer_id", LongType()),
-        StructField("review_id", StringType()),
-        StructField("product_id", StringType()),
-        StructField("product_parent", LongType()),
-        StructField("product_title", StringType()),
-        StructField("product_category", StringType()),
-        StructField("star_rating", StringType()),
-        StructField("helpful_votes", IntegerType()),
-        StructField("total_votes", IntegerType()),
-        StructField("vine", StringType()),
-        StructField("verified_purchase", StringType()),
-        StructField("review_headline", StringType()),
-        StructField("review_body", StringType()),
-        StructField("review_date", DateType()),
-    ]
+from pyspark.sql import types as T
+
+
+def _table(**columns: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
+
+
+REVIEW_SCHEMA = _table(
+    marketplace=T.StringType(),
+    customer_id=T.LongType(),
+    review_id=T.StringType(),
+    product_id=T.StringType(),
+    product_parent=T.LongType(),
+    product_title=T.StringType(),
+    product_category=T.StringType(),
+    star_rating=T.StringType(),
+    helpful_votes=T.IntegerType(),
+    total_votes=T.IntegerType(),
+    vine=T.StringType(),
+    verified_purchase=T.StringType(),
+    review_headline=T.StringType(),
+    review_body=T.StringType(),
+    review_date=T.DateType(),
 )
 
 # One version of a review: the record and the time at which it was loaded or corrected.
-VERSION_SCHEMA = StructType([*REVIEW_SCHEMA, StructField("updated_ts", TimestampType())])
-UPDATE_SCHEMA = StructType([*VERSION_SCHEMA, StructField("batch_no", IntegerType())])
-
-LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
-SLICE_SCHEMA = "slice_no bigint, start_date date, end_date date"
-TEXT_SCHEMA = "text_id bigint, review_body string, written_ts timestamp"
-LEMMA_SCHEMA = "form string, lemma string"
-WORD_VECTOR_SCHEMA = "token string, vector array<float>"
-WEIGHT_SCHEMA = "class_label int, intercept double, weights array<double>"
-CUSTOMER_FACTOR_SCHEMA = "customer_id bigint, features array<float>"
-PRODUCT_FACTOR_SCHEMA = "product_id string, features array<float>"
+VERSION_SCHEMA = T.StructType([*REVIEW_SCHEMA, T.StructField("updated_ts", T.TimestampType())])
+UPDATE_SCHEMA = T.StructType([*VERSION_SCHEMA, T.StructField("batch_no", T.IntegerType())])
+
+LINE_SCHEMA = _table(file_name=T.StringType(), line_no=T.LongType(), line_text=T.StringType())
+SLICE_SCHEMA = _table(slice_no=T.LongType(), start_date=T.DateType(), end_date=T.DateType())
+TEXT_SCHEMA = _table(text_id=T.LongType(), review_body=T.StringType(), written_ts=T.TimestampType())
+LEMMA_SCHEMA = _table(form=T.StringType(), lemma=T.StringType())
+WORD_VECTOR_SCHEMA = _table(token=T.StringType(), vector=T.ArrayType(T.FloatType()))
+WEIGHT_SCHEMA = _table(class_label=T.IntegerType(), intercept=T.DoubleType(), weights=T.ArrayType(T.DoubleType()))
+CUSTOMER_FACTOR_SCHEMA = _table(customer_id=T.LongType(), features=T.ArrayType(T.FloatType()))
+PRODUCT_FACTOR_SCHEMA = _table(product_id=T.StringType(), features=T.ArrayType(T.FloatType()))
 
 REVIEW_FIELDS = tuple(REVIEW_SCHEMA.names)
 VERSION_COLUMNS = tuple(VERSION_SCHEMA.names)

@@ -25,11 +25,8 @@ LEXICON_BYTES = Limit("spark.reviewlake.lexiconBytes", 256 * 1024 * 1024)
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Limit("spark.reviewlake.hotKeyRows", 2_000_000)
 
-# About how many values of one group a task resamples at a time.
-BLOCK_ROWS = Limit("spark.reviewlake.blockRows", 20_000)
-
 # How many products, and about how many customers, one task compares when the catalogue is too large to broadcast.
-SHELF_ROWS = Limit("spark.reviewlake.shelfRows", 100_000)
+BLOCK_ROWS = Limit("spark.reviewlake.blockRows", 100_000)
 
 # A lake file under this size is merged with others when its partition is rewritten.
 SMALL_FILE_BYTES = Limit("spark.reviewlake.smallFileBytes", 4 * 1024 * 1024)

@@ -17,7 +17,9 @@ class Location:
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Location:
-        return self._at(self._path.suffix(f"/{name}"))
+        child = copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     @property
     def path(self) -> str:
@@ -28,14 +30,6 @@ class Location:
         """The absolute path with its scheme: the same text however the path was written."""
         return self._files.makeQualified(self._path).toString()
 
-    @property
-    def name(self) -> str:
-        return self._path.getName()
-
-    @property
-    def parent(self) -> Location:
-        return self._at(self._path.getParent())
-
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -43,9 +37,9 @@ class Location:
         """The bytes in this file or below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def find(self, pattern: str) -> Iterator[Location]:
-        """The entries below this folder that match a glob pattern."""
-        return (self._at(status.getPath()) for status in self._matches(pattern))
+    def names(self, pattern: str) -> Iterator[str]:
+        """The names of this folder's entries that match a glob pattern."""
+        return (status.getPath().getName() for status in self._matches(pattern))
 
     def count(self, pattern: str = "*") -> int:
         return len(self._matches(pattern))
@@ -67,8 +61,3 @@ class Location:
 
     def _matches(self, pattern: str) -> list[JavaObject]:
         return self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
-
-    def _at(self, path: JavaObject) -> Location:
-        location = copy(self)
-        location._path = path
-        return location

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from reviewlake.periods import HISTORY, Period, among_dates
+from reviewlake.periods import ALL_TIME, HISTORY, Period, among_dates
 from reviewlake.session import concurrently, cores, session_defaults
 from reviewlake.settings import SMALL_FILE_BYTES
 from reviewlake.sources.files import Location
@@ -82,20 +82,27 @@ class LakeTable:
     def exists(self) -> bool:
         return self.location.count(_VISIBLE) > 0
 
+    def partitions(self, period: Period = ALL_TIME) -> set[date]:
+        """The stored partitions that ``period`` touches."""
+        names = self.location.names(f"{self.grain.column}=*")
+        stored = (date.fromisoformat(name.partition("=")[2]) for name in names)
+        return {day for day in stored if self.grain.partition_of(period.start) <= day <= period.end}
+
     def read(self, period: Period | None = None) -> DataFrame:
         """The table's rows with their stored schema. Given a period, no partition outside it is read."""
         if period is None:
             return self._without_partition_column(self._load(self.path))
-        if self._stored_grain() is None:
-            return self.read().where(period.covers())
-        return self.read_partitions(set(map(self.grain.partition_of, period.days()))).where(period.covers())
+        rows = self.read_partitions(self.partitions(period)) if self._stored_grain() else self.read()
+        return rows.where(period.covers())
 
     def read_partitions(self, partitions: Collection[date]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
-        folders = f"{self.grain.column}={{{','.join(sorted(map(str, partitions)))}}}"
-        by_folder = not self._written_by_stream() and self.location.count(folders) > 0
-        rows = self._load(f"{self.path}/{folders}", basePath=self.path) if by_folder else self._load(self.path)
-        return self._without_partition_column(rows.where(among_dates(self.grain.column, partitions)))
+        folders = [f"{self.path}/{self._folder(day)}" for day in sorted(self.partitions().intersection(partitions))]
+        if folders and not self._written_by_stream():
+            rows = self._load(folders, basePath=self.path)
+        else:
+            rows = self._load(self.path).where(among_dates(self.grain.column, partitions))
+        return self._without_partition_column(rows)
 
     def partitions_of(self, rows: DataFrame) -> set[date]:
         """The partitions that dated rows belong in. The calendar bounds their number."""
@@ -108,18 +115,19 @@ class LakeTable:
         """
         if self._written_by_stream():
             raise ValueError(f"{self.path} is written by a stream; batch changes to it would stay invisible.")
-        for finished in self.location.find(".spark-staging-*/_SUCCESS"):
-            self._restore_missing_partitions(finished.parent)
+        for name in self.location.names(".spark-staging-*"):
+            self._restore_missing_partitions(self.location / name)
         if self.exists() and self._stored_grain() is None:
             raise ValueError(f"{self.path} holds something other than a date-partitioned table.")
         if like is not None and not self.exists():
             # Without a single file the table would have neither a schema nor a grain.
-            self._write_empty(like, date(1970, 1, 1))
+            self._write_empty(like, self._folder(date(1970, 1, 1)))
 
     def append(self, rows: DataFrame) -> None:
         """Insert rows and leave earlier loads in place, whatever their keys."""
         self.prepare_change()
-        self._check_columns(rows)
+        if self.exists():
+            rows = conform(rows, self.read_partitions([min(self.partitions())]))
         self._write(rows, "append")
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -132,17 +140,16 @@ class LakeTable:
     def replace(
         self, partitions: Collection[date], rows: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
-        """Fill some partitions with ``rows``, dated within them, and with the stored rows that ``keep`` lets pass.
+        """Replace the rows of some partitions by ``rows`` and by the stored rows that ``keep`` lets pass.
 
-        Rows kept from large files are copied where they are read. Only those from small files join the shuffle of
-        the new rows, which also stops small files from piling up. Spark writes everything before it swaps the
-        partitions in one by one, so a change that is killed halfway is completed by running it again.
+        ``rows`` are dated within those partitions or in new ones. Rows kept from large files are copied where they
+        are read. Only those from small files join the shuffle of the new rows, which also stops small files from
+        piling up. Spark writes everything before it swaps the partitions in one by one, so a change that is killed
+        halfway is completed by running it again.
         """
-        if not partitions:
-            return
         self.prepare_change()
         stored = self.read_partitions(partitions)
-        rows = rows.select(stored.columns)
+        rows = conform(rows, stored)
         if keep is None:
             content = self._arranged(rows)
         else:
@@ -151,12 +158,12 @@ class LakeTable:
             content = gathered.unionByName(self._partitioned(keep(stored.where(~small))))
 
         # Spark leaves alone a partition for which it gets no rows. An old file that is still there gives it away.
-        old_files = {day: next(self._folder(day).find(_VISIBLE), None) for day in partitions}
+        old_files = {folder: self._any_file(folder) for folder in map(self._folder, partitions)}
         self._save(content, "overwrite", "dynamic")
-        emptied = [day for day, file in old_files.items() if file and file.exists()]
-        concurrently(self.spark, [partial(self._write_empty, rows, day) for day in emptied])
+        emptied = [folder for folder, file in old_files.items() if file and file.exists()]
+        concurrently(self.spark, [partial(self._write_empty, rows, folder) for folder in emptied])
 
-    def _load(self, path: str, **options: str) -> DataFrame:
+    def _load(self, path: str | list[str], **options: str) -> DataFrame:
         # Left alone, Spark starts one task per folder just to list it.
         listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(self.spark)}
         with session_defaults(self.spark, listing_tasks):
@@ -164,20 +171,12 @@ class LakeTable:
         self._schema = rows.schema
         return rows
 
-    def _check_columns(self, rows: DataFrame) -> None:
-        """Parquet would take files of any shape, and fail or lose columns only when they are read."""
-        if partition := next(self.location.find(f"{self.grain.column}=*"), None):
-            stored = self._without_partition_column(self._load(partition.path, basePath=self.path))
-            if differences := set(stored.dtypes) ^ set(rows.dtypes):
-                raise ValueError(f"The rows and the table {self.path} differ in the columns {sorted(differences)}.")
-
     def _restore_missing_partitions(self, staging: Location) -> None:
         """Spark swaps a partition by dropping the old folder and moving the new one in. A kill may fall between."""
-        if (staging / "_restored").exists():
+        if (staging / "_restored").exists() or not (staging / "_SUCCESS").exists():
             return
-        for partition in staging.find("*=*"):
-            if not (self.location / partition.name).exists():
-                partition.rename(self.location / partition.name)
+        for folder in set(staging.names("*=*")) - set(self.location.names("*=*")):
+            (staging / folder).rename(self.location / folder)
         (staging / "_restored").touch()
         self.grain = self._stored_grain() or self.grain
 
@@ -185,15 +184,15 @@ class LakeTable:
         self._save(self._arranged(rows), mode, "static")
         self.prepare_change(like=rows)
 
-    def _write_empty(self, rows: DataFrame, partition: date) -> None:
-        rows.drop(self.grain.column).limit(0).write.parquet(self._folder(partition).path, "overwrite")
+    def _write_empty(self, rows: DataFrame, folder: str) -> None:
+        rows.drop(self.grain.column).limit(0).write.parquet(f"{self.path}/{folder}", "overwrite")
 
     def _save(self, partitioned: DataFrame, mode: str, overwrite_mode: str) -> None:
         column = self.grain.column
         writer = partitioned.sortWithinPartitions(column, "review_date").write.partitionBy(column)
         # Under the default id, which all jobs share, an append would also publish what a killed one left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        with session_defaults(self.spark, _USE_ALL_CORES):
+        with session_defaults(partitioned.sparkSession, _USE_ALL_CORES):
             writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
@@ -206,11 +205,25 @@ class LakeTable:
     def _without_partition_column(self, rows: DataFrame) -> DataFrame:
         return rows if self.grain is Grain.DAY else rows.drop(self.grain.column)
 
-    def _folder(self, partition: date) -> Location:
-        return self.location / f"{self.grain.column}={partition}"
+    def _folder(self, partition: date) -> str:
+        return f"{self.grain.column}={partition}"
+
+    def _any_file(self, folder: str) -> Location | None:
+        partition = self.location / folder
+        return next((partition / name for name in partition.names(_VISIBLE)), None)
 
     def _stored_grain(self) -> Grain | None:
         return next((grain for grain in Grain if self.location.count(f"{grain.column}=*")), None)
 
     def _written_by_stream(self) -> bool:
         return (self.location / "_spark_metadata").exists()
+
+
+def conform(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``stored``. Those they lack become null; any others, or other types, are an error.
+
+    Parquet would take files of any shape, and fail or lose columns only when they are read.
+    """
+    if strays := set(rows.dtypes) - set(stored.dtypes):
+        raise ValueError(f"The table has no columns like {sorted(strays)}.")
+    return stored.limit(0).unionByName(rows, allowMissingColumns=True)
