@@ -1,4 +1,4 @@
-"""Comparing query results with their SQL."""
+"""Comparing results with their SQL, with each other and with expected values."""
 
 import math
 from datetime import UTC, datetime
@@ -17,6 +17,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def values(rows: DataFrame, *columns: str) -> list:
+    """The values of one column, or tuples of several, in ascending order with nulls first."""
+    collected = rows.select(*columns).orderBy(*columns).collect()
+    return [row[0] if len(columns) == 1 else tuple(row) for row in collected]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """The same column names and types and the same rows in any order; floats within ``tolerance``."""
     actual, expected = (each.toArrow() if isinstance(each, DataFrame) else each for each in (actual, expected))
@@ -43,7 +49,7 @@ def _sorted_rows(table: pa.Table) -> list[list]:
             return f"{value + 0.0:.6f}"
         return value.astimezone(UTC) if isinstance(value, datetime) else value
 
-    floats_last = sorted(table.columns, key=lambda column: any(kind in str(column.type) for kind in ("double", "float")))
+    floats_last = sorted(table.columns, key=lambda column: "double" in str(column.type) or "float" in str(column.type))
     rows = map(list, zip(*(column.to_pylist() for column in floats_last)))
     return sorted(rows, key=lambda row: repr(key(row)))
 
