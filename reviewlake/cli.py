@@ -17,20 +17,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reviewlake").setLevel(logging.INFO)
-    with build_session(options.job) as spark:
+    with build_session(options.job, options.web_page) as spark:
         run(spark, options)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen job, and show the first rows of its result if it has one."""
-    arguments = dict(vars(options))
-    result = COMMANDS[arguments.pop("job")](spark, **arguments)
+    arguments = {name: value for name, value in vars(options).items() if name not in ("job", "web_page")}
+    result = COMMANDS[options.job](spark, **arguments)
     if isinstance(result, DataFrame):
         result.show(SHOWN_ROWS, truncate=40)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reviewlake", description="Product-review analytics on Spark.")
+    parser.add_argument("--web-page", action="store_true", help="serve Spark's web page while the job runs")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command).replace("``", "'")

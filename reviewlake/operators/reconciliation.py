@@ -23,49 +23,45 @@ _OUTSIZED_STARS = 1e15
 _FLOAT_NOISE = 1e-12
 
 _MEASURES = ("rows", "stars", "outsized", "helpful", "votes")
+_TOTALS = [f"{side}_{measure}" for side in SIDES for measure in _MEASURES]
 
 
-def daily_totals(reviews: DataFrame) -> DataFrame:
-    """One side's rows, stars and votes per day: the input of :func:`compare_days` and :func:`compare_periods`."""
-    by_rating = reviews.groupBy("review_date", "star_rating").agg(
-        F.count("*").alias("rows"), F.sum("helpful_votes").alias("helpful"), F.sum("total_votes").alias("votes")
-    )
+def subtotals(reviews: DataFrame) -> DataFrame:
+    """One side's rows, stars and votes per day and rating text: what the comparisons by day and by period take."""
     ordinary = F.abs(stars()) < _OUTSIZED_STARS
-    return by_rating.groupBy("review_date").agg(
-        total("rows").alias("rows"),
-        total(F.when(ordinary, stars().cast(_EXACT) * F.col("rows"))).alias("stars"),
-        total(F.when(~ordinary, stars() * F.col("rows"))).alias("outsized"),
-        total("helpful").alias("helpful"),
-        total("votes").alias("votes"),
+    return reviews.groupBy("review_date", "star_rating").agg(
+        F.count("*").alias("rows"),
+        F.sum("helpful_votes").alias("helpful"),
+        F.sum("total_votes").alias("votes"),
+        F.when(ordinary, stars().cast(_EXACT) * F.count("*")).alias("stars"),
+        F.when(~ordinary, stars() * F.count("*")).alias("outsized"),
     )
 
 
-def compare_days(source_days: DataFrame, lake_days: DataFrame) -> DataFrame:
-    """Both sides' totals for each day that either has, and whether the day ``agrees``."""
-    agrees = (
-        (_gap("rows") == 0) & (_gap("helpful") == 0) & (_gap("votes") == 0) & (F.abs(_star_gap()) < STAR_TOLERANCE)
-    )
-    return _side_by_side(source_days, lake_days).select(
+def compare_days(source: DataFrame, lake: DataFrame) -> DataFrame:
+    """From both sides' subtotals: their totals for each day that either has, and whether the day ``agrees``."""
+    totals = _stacked(source, lake).groupBy("review_date").agg(*(total(name).alias(name) for name in _TOTALS))
+    equal_counts = (_gap("rows") == 0) & (_gap("helpful") == 0) & (_gap("votes") == 0)
+    return totals.select(
         "review_date",
         *(f"{side}_rows" for side in SIDES),
         *(_star_total(side).alias(f"{side}_stars") for side in SIDES),
         *(f"{side}_{measure}" for measure in ("helpful", "votes") for side in SIDES),
-        agrees.alias("agrees"),
+        (equal_counts & (F.abs(_star_gap()) < STAR_TOLERANCE)).alias("agrees"),
     )
 
 
-def compare_periods(source_days: DataFrame, lake_days: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """One row per period and metric with both totals and their difference. Periods may overlap or be empty."""
-    days = _side_by_side(source_days, lake_days)
+def compare_periods(source: DataFrame, lake: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """From both sides' subtotals: their totals and the difference, per period and metric. Periods may overlap."""
     bounds = [F.struct(F.lit(start).alias("start_date"), F.lit(end).alias("end_date")) for start, end in set(periods)]
     each_period = F.inline(F.array(*bounds))
-    dated = days.select("*", each_period).where(F.col("review_date").between(F.col("start_date"), F.col("end_date")))
-    even_if_empty = days.sparkSession.range(1, numPartitions=1).select(each_period)
-    sums = [
-        total(F.col(name).cast("decimal(38,0)") if data_type == "bigint" else name).alias(name)
-        for name, data_type in days.drop("review_date").dtypes
-    ]
-    totals = dated.unionByName(even_if_empty, allowMissingColumns=True).groupBy("start_date", "end_date").agg(*sums)
+    dated = _stacked(source, lake).select("*", each_period).where("review_date BETWEEN start_date AND end_date")
+    even_if_empty = source.sparkSession.range(1, numPartitions=1).select(each_period)
+    totals = (
+        dated.unionByName(even_if_empty, allowMissingColumns=True)
+        .groupBy("start_date", "end_date")
+        .agg(*(total(name if "outsized" in name else F.col(name).cast(_EXACT)).alias(name) for name in _TOTALS))
+    )
 
     def counted(name: str, measure: str) -> Column:
         return _metric(name, *(F.col(f"{side}_{measure}") for side in SIDES), _gap(measure))
@@ -101,12 +97,13 @@ def compare_reviews(source: DataFrame, lake: DataFrame) -> DataFrame:
     return reviews.select("review_id", status.alias("status"), "source_rows", "lake_rows").dropna(subset="status")
 
 
-def _side_by_side(*sides: DataFrame) -> DataFrame:
+def _stacked(*sides: DataFrame) -> DataFrame:
+    """Both sides' subtotals in one table, each side in columns of its own."""
     source, lake = (
-        days.withColumnsRenamed({measure: f"{side}_{measure}" for measure in _MEASURES})
-        for side, days in zip(SIDES, sides)
+        rows.withColumnsRenamed({measure: f"{side}_{measure}" for measure in _MEASURES})
+        for side, rows in zip(SIDES, sides)
     )
-    return source.join(lake, "review_date", "full").fillna(0)
+    return source.unionByName(lake, allowMissingColumns=True)
 
 
 def _gap(measure: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.stats import total
-from reviewlake.operators.reconciliation import compare_days, daily_totals
+from reviewlake.operators.reconciliation import compare_days, subtotals
 from reviewlake.operators.versions import newest
 from reviewlake.periods import HISTORY, Period, among_dates
 from reviewlake.plans.ingest import stamped
@@ -34,10 +34,10 @@ def repair(
     """
     table.prepare_change()
     source = loadable(archived, period)
-    source_days = checkpoint(daily_totals(source))
+    source_totals = checkpoint(subtotals(source))
 
     def disagreements() -> DataFrame:
-        return checkpoint(compare_days(source_days, daily_totals(table.read(period))).where(~F.col("agrees")))
+        return checkpoint(compare_days(source_totals, subtotals(table.read(period))).where(~F.col("agrees")))
 
     faulty = disagreements()
     write_csv(faulty, report)

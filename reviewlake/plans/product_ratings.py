@@ -17,9 +17,6 @@ PRODUCT = ["product_category", "product_id"]
 # Every so many steps the ledger is written out in full, so that no step has more than these to read.
 STEPS_PER_SNAPSHOT = 16
 
-# Versions that are equal up to the body count the same unless one has no body, and then that one loses.
-_TIE_BREAKERS = [name for name in REVIEW_FIELDS[: REVIEW_FIELDS.index("review_body")] if name != "review_id"]
-
 
 class ProductRatings:
     """Count and mean stars per product, over the current versions of reviews that have the ``required`` fields.
@@ -34,7 +31,7 @@ class ProductRatings:
         self._folder = folder
         keys = "product_category string, product_id string, stars double"
         self._counts = RunningTotals(spark, f"{folder}/counts", keys, "rated_count bigint")
-        self._version = F.struct("updated_ts", *_TIE_BREAKERS, is_complete(required).alias("complete"))
+        self._version = _slim_version(required)
         self._swap = F.inline(F.array(_contribution("version", 1), _contribution("replaced", -1)))
 
     def read(self) -> DataFrame:
@@ -74,6 +71,17 @@ class ProductRatings:
         return f"{self._folder}/ledger/page-{number % (STEPS_PER_SNAPSHOT + 1)}"
 
 
+def _slim_version(required: Sequence[str]) -> Column:
+    """A value that ranks like a whole version wherever the choice between two versions affects the figures.
+
+    Fields after the last one that matters could only break ties between versions that count the same. The body
+    matters only by being null, and ``complete`` tells that.
+    """
+    last = max(map(REVIEW_FIELDS.index, [*required, "star_rating"]))
+    deciding = [name for name in REVIEW_FIELDS[: last + 1] if name not in ("review_id", "review_body")]
+    return F.struct("updated_ts", *deciding, is_complete(required).alias("complete"))
+
+
 def _contribution(version: str, sign: int) -> Column:
     fields = (f"{version}.{name}" for name in (*PRODUCT, "star_rating", "complete"))
     return F.struct(*fields, F.lit(sign).alias("rated_count"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.operators.reconciliation import compare_periods, daily_totals
+from reviewlake.operators.reconciliation import compare_periods, subtotals
 from reviewlake.periods import HISTORY, DateLike, Period
 from reviewlake.plans import defaults
 from reviewlake.plans.reporting import report
@@ -43,4 +43,4 @@ def validate(
     report("First rows of the archive", source, PREVIEW_ROWS, width=20)
     report("First rows of the lake", stored, PREVIEW_ROWS, width=20)
     parts = [part for part in STANDARD_PERIODS if whole.start <= part.start and part.end <= whole.end]
-    return compare_periods(daily_totals(source), daily_totals(stored), [*parts, whole])
+    return compare_periods(subtotals(source), subtotals(stored), [*parts, whole])

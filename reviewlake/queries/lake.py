@@ -146,7 +146,7 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the totals of archive and lake for every day, to locate the cause of a failed validation."""
     sides = inputs.archived_reviews(spark, data_dir), inputs.reviews(spark, data_dir, HISTORY)
-    return reconciliation.compare_days(*map(reconciliation.daily_totals, sides))
+    return reconciliation.compare_days(*map(reconciliation.subtotals, sides))
 
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def sentiment_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_f1_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the saved model's accuracy and weighted F1 by review year, to see when to retrain."""
     scored = _scored(inputs.labelled_corpus(spark, data_dir), data_dir).withColumn("year", F.year("review_date"))
-    return evaluation.weighted_f1(evaluation.tally(scored, "year"), "year")
+    return evaluation.quality(evaluation.tally(scored, "year"), "year")
 
 
 def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

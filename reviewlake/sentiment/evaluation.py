@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.ratings import LABELS, NEGATIVE, NEUTRAL, POSITIVE, stars
+from reviewlake.functions.stats import total
 from reviewlake.operators.sampling import side_of
 
 
@@ -15,37 +16,26 @@ def tally(scored: DataFrame, *group: str) -> DataFrame:
     return scored.groupBy(*group, "label", "prediction").agg(F.count("*").alias("rows"), F.sum(loss).alias("loss"))
 
 
-def weighted_f1(tallied: DataFrame, group: str) -> DataFrame:
-    """Per group of a tally: ``review_count``, ``accuracy``, and each label's F1 weighted by its share as ``f1``."""
-    has, gets = F.col("class") == F.col("label"), F.col("class") == F.col("prediction")
-    conditions = {"actual": has, "predicted": gets, "correct": has & gets}
-    classes = (
-        tallied.dropna(subset="prediction")
-        .withColumn("class", F.explode(F.array_distinct(F.array("label", "prediction"))))
-        .groupBy(group, "class")
-        .agg(*(F.sum(F.when(holds, F.col("rows")).otherwise(0)).alias(name) for name, holds in conditions.items()))
-    )
-    class_f1 = 2 * F.col("correct") / (F.col("actual") + F.col("predicted"))
-    return classes.groupBy(group).agg(
-        F.sum("actual").alias("review_count"),
-        (F.sum("correct") / F.sum("actual")).alias("accuracy"),
-        (F.sum(class_f1 * F.col("actual")) / F.sum("actual")).alias("f1"),
+def quality(tallied: DataFrame, group: str) -> DataFrame:
+    """Per group of a tally: ``review_count``, ``accuracy`` and weighted ``f1``."""
+    predicted = tallied.dropna(subset="prediction")
+    return predicted.groupBy(group).agg(
+        F.sum("rows").alias("review_count"),
+        (_rows(F.col("prediction") == F.col("label")) / F.sum("rows")).alias("accuracy"),
+        _weighted_f1(F.col("prediction")).alias("f1"),
     )
 
 
 def training_report(tallied: DataFrame) -> DataFrame:
     """Per side of a tally: rows, F1, log loss, and as a yardstick the F1 of predicting the commonest train label."""
-    tallied = tallied.dropna(subset="prediction")
-    train_labels = side_of(tallied, "train").groupBy("label").agg(F.sum("rows").alias("rows"))
-    commonest = train_labels.orderBy(F.desc("rows"), "label").first().label
-    share = F.sum(F.when(F.col("label") == commonest, F.col("rows")).otherwise(0)) / F.sum("rows")
-    sides = tallied.groupBy("side").agg(
+    predicted = tallied.dropna(subset="prediction")
+    commonest = side_of(predicted, "train").groupBy("label").sum("rows").orderBy(F.desc("sum(rows)"), "label").first()
+    return predicted.groupBy("side").agg(
         F.sum("rows").alias("row_count"),
-        (share * 2 * share / (1 + share)).alias("majority_f1"),
+        _weighted_f1(F.col("prediction")).alias("f1"),
+        _weighted_f1(F.lit(commonest.label)).alias("majority_f1"),
         (F.sum("loss") / F.sum("rows")).alias("log_loss"),
     )
-    figures = sides.join(weighted_f1(tallied, "side"), "side")
-    return figures.select("side", "row_count", "f1", "majority_f1", "log_loss")
 
 
 def confusion(scored: DataFrame) -> DataFrame:
@@ -83,3 +73,17 @@ def product_sentiment(scored: DataFrame) -> DataFrame:
             F.count_if(conflict).alias("conflict_count"),
         )
     )
+
+
+def _weighted_f1(prediction: Column) -> Column:
+    """Aggregate over a tally: each label's F1, weighted by the share of rows that have the label."""
+
+    def weighted(label: int) -> Column:
+        has, gets = F.col("label") == label, prediction == label
+        return F.zeroifnull(F.try_divide(2 * _rows(has & gets), _rows(has) + _rows(gets))) * _rows(has)
+
+    return sum(map(weighted, LABELS)) / F.sum("rows")
+
+
+def _rows(condition: Column) -> Column:
+    return total(F.when(condition, F.col("rows")))

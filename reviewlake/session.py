@@ -20,13 +20,14 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(name: str) -> SparkSession:
-    """Start a session for one job.
+def build_session(name: str, web_page: bool = False) -> SparkSession:
+    """Start a session for one job. It serves Spark's web page only on request.
 
     Master, storage endpoint, credentials and ``spark.checkpoint.dir`` are deliberately not set here: they come
     from ``spark-submit`` or ``spark-defaults.conf``.
     """
-    return SparkSession.builder.appName(f"reviewlake-{name}").config(map=SESSION_SETTINGS).getOrCreate()
+    settings = {**SESSION_SETTINGS, "spark.ui.enabled": web_page}
+    return SparkSession.builder.appName(f"reviewlake-{name}").config(map=settings).getOrCreate()
 
 
 @contextmanager

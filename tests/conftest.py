@@ -11,6 +11,9 @@ from reviewlake.settings import Limit
 from tests import odd_shop
 from tests.builders import write_data_folder
 
+# The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it gains.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -18,6 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         **SESSION_SETTINGS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.extraJavaOptions": QUICK_START,
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.enabled": "false",

@@ -42,6 +42,7 @@ ODD_LINES = (
         archive_line(review("DATE", review_date=text))
         for text in ("2015-02-30", "2015-2-3", "2015", "2014-03-01 ", "2014-03-01T00", "0000-01-01", "2012-02-29")
     ),
+    *(archive_line(review(day, day)) for day in ("0001-01-01", "1582-10-10", "9999-12-31")),
 )
 
 _chance = random.Random(7)
@@ -123,11 +124,12 @@ def _noise(length: int) -> list[float]:
 _TOKENS = "awful break useless okay average so-so great love perfect the lamp be cable dont works it ... Lamp".split()
 _SLICES = (
     (9, "2014-06-01", "2016-06-30"),
-    (1, "1990-01-01", "2010-12-31"),
+    (1, "0001-01-01", "2010-12-31"),
     (2, "2010-06-01", "2012-12-31"),
     (4, "2013-12-31", "2013-01-01"),
     (5, "2014-01-01", "2014-12-31"),
     (6, "2030-01-01", "2030-12-31"),
+    (7, "2031-01-01", "9999-12-31"),
 )
 _TWIN = _noise(10)
 

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from reviewlake.operators.reconciliation import compare_days, daily_totals
+from reviewlake.operators.reconciliation import compare_days, subtotals
 from reviewlake.operators.versions import newest
 from reviewlake.periods import Period
 from reviewlake.plans import maintenance, product_ratings
@@ -86,7 +86,7 @@ def test_a_repair_that_does_not_help_fails(spark, tmp_path, monkeypatch):
 
 def test_a_huge_rating_neither_hides_nor_fakes_a_difference(spark):
     def totals(*ratings: str):
-        return daily_totals(frame(spark, [review(star_rating=text) for text in ratings]))
+        return subtotals(frame(spark, [review(star_rating=text) for text in ratings]))
 
     huge = "9" * 25
     assert values(compare_days(totals("0.1", huge, "4"), totals("4", "0.1", huge)), "agrees") == [True]
