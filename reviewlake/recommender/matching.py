@@ -53,8 +53,13 @@ def pick_by_shuffle(
     customers = checkpoint(_with_seen(customers, products, keys, seen))
     salts = checkpoint(customers.groupBy(keys).agg(F.ceil(F.count("*") / BLOCK_ROWS.of(spark)).alias("salts")))
     spread = lookup_join(customers, salts, keys).withColumn("salt", F.pmod(F.xxhash64("customer_id"), "salts"))
-    wanted = lookup_join(products, salts, keys, "inner").repartition(cores(spark), "product_id")
-    repeated = wanted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    repeated = (
+        lookup_join(products, salts, keys, "inner")
+        .repartition(cores(spark), "product_id")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    )
+    # Both sides may descend from one table, and Spark can tell their columns apart only if one side names them anew.
+    repeated = repeated.toDF(*repeated.columns)
     return spread.groupBy(*keys, "salt").cogroup(repeated.groupBy(*keys, "salt")).applyInArrow(pick, PICK_SCHEMA)
 
 

@@ -6,8 +6,8 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from reviewlake import settings
 from reviewlake.session import SESSION_SETTINGS, session_defaults
-from reviewlake.settings import Limit
 from tests import odd_shop
 from tests.builders import write_data_folder
 
@@ -18,7 +18,7 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session in which, as on a cluster, a failed task is tried again."""
-    settings = {
+    options = {
         **SESSION_SETTINGS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.extraJavaOptions": QUICK_START,
@@ -27,17 +27,17 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    with SparkSession.builder.master("local[4,2]").config(map=settings).getOrCreate() as session:
+    with SparkSession.builder.master("local[4,2]").config(map=options).getOrCreate() as session:
         session.sparkContext.setLogLevel("FATAL")
         yield session
 
 
 @pytest.fixture
-def set_limit(spark) -> Iterator[Callable[[Limit, int], None]]:
+def set_limit(spark) -> Iterator[Callable[[settings.Limit, int], None]]:
     """Lower a size limit for one test, so that a few rows take the way meant for very many."""
     changed = []
 
-    def change(limit: Limit, value: int) -> None:
+    def change(limit: settings.Limit, value: int) -> None:
         changed.append(limit.key)
         spark.conf.set(limit.key, value)
 
@@ -46,6 +46,15 @@ def set_limit(spark) -> Iterator[Callable[[Limit, int], None]]:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def as_if_large(set_limit) -> None:
+    """Make the library take, wherever it chooses by size, the way meant for large data."""
+    for limit in (settings.BROADCAST_BYTES, settings.LEXICON_BYTES, settings.SMALL_FILE_BYTES):
+        set_limit(limit, 0)
+    set_limit(settings.HOT_KEY_ROWS, 20)
+    set_limit(settings.BLOCK_ROWS, 8)
+
+
 @pytest.fixture
 def many_tasks(spark) -> Iterator[None]:
     """Keep Spark from merging the tiny partitions of a test into one."""

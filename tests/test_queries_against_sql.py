@@ -2,7 +2,6 @@
 
 import pytest
 
-from reviewlake import settings
 from reviewlake.queries import (
     lake,
     lake_sql,
@@ -75,10 +74,7 @@ def test_empty_shop(spark, empty_dir, name):
     check(spark, name, empty_dir)
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_strategies_for_large_data(spark, odd_dir, set_limit, name):
-    for limit in (settings.BROADCAST_BYTES, settings.LEXICON_BYTES, settings.SMALL_FILE_BYTES):
-        set_limit(limit, 0)
-    set_limit(settings.HOT_KEY_ROWS, 20)
-    set_limit(settings.BLOCK_ROWS, 8)
+def test_strategies_for_large_data(spark, odd_dir, name):
     check(spark, name, odd_dir)

@@ -82,6 +82,13 @@ def test_lists_hold_the_best_products_in_customer_order(lists, vectors):
     assert all(row.score == pytest.approx(customers[row.customer_id] @ products[row.product_id]) for row in lists)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_whole_job_works_with_the_strategies_for_large_data(spark, odd_dir):
+    factors = vectors_of(queries.als_factors(spark, odd_dir).collect())
+    picks = values(queries.recommend_products(spark, odd_dir), "customer_id", "place", "product_id")
+    assert picks == brute_force.top_products(*factors, 10)
+
+
 def test_lists_carry_dense_ids_the_smallest_title_and_the_test_error(spark, odd_dir, lists, vectors, warm_test):
     matrix = sorted(queries.rating_matrix(spark, odd_dir).collect(), key=lambda row: row.product_title, reverse=True)
     customers = {row.customer_id: row.int_customer_id for row in matrix}
