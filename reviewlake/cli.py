@@ -3,11 +3,12 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.commands import COMMANDS
+from reviewlake.queries.catalogue import QUERIES
 from reviewlake.session import build_session
 
 SHOWN_ROWS = 30
@@ -17,38 +18,54 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reviewlake").setLevel(logging.INFO)
-    with build_session(options.job, options.web_page) as spark:
+    with build_session(options.command.__name__, options.web_page) as spark:
         run(spark, options)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the chosen job, and show the first rows of its result if it has one."""
-    arguments = {name: value for name, value in vars(options).items() if name not in ("job", "web_page")}
-    result = COMMANDS[options.job](spark, **arguments)
+    """Run the chosen job. If it has a result, show its first rows and save it on request."""
+    result = options.command(spark, **{each.name: getattr(options, each.name) for each in _parameters(options.command)})
     if isinstance(result, DataFrame):
+        if options.save:
+            result.write.parquet(options.save)
+            result = spark.read.parquet(options.save)
         result.show(SHOWN_ROWS, truncate=40)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reviewlake", description="Product-review analytics on Spark.")
+    parser.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet into this new folder")
     parser.add_argument("--web-page", action="store_true", help="serve Spark's web page while the job runs")
-    jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, command in COMMANDS.items():
-        description = inspect.getdoc(command).replace("``", "'")
-        _add_arguments(jobs.add_parser(name, help=description.splitlines()[0], description=description), command)
+    jobs = parser.add_subparsers(required=True, metavar="job")
+    _add_commands(jobs.add_parser, COMMANDS)
+    query = jobs.add_parser("query", help="Run a ready-made query on a folder of Parquet tables.")
+    _add_commands(query.add_subparsers(required=True, metavar="name").add_parser, QUERIES)
     return parser
 
 
-def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
-    """Parameters after the session become positional arguments; keyword-only ones become options."""
-    for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-        option = "--" + name.replace("_", "-")
-        default = {"default": parameter.default, "help": "default: %(default)s"}
-        if parameter.default is parameter.empty:
-            parser.add_argument(name)
-        elif parameter.kind is not parameter.KEYWORD_ONLY:
-            parser.add_argument(name, nargs="?", **default)
-        elif parameter.default is False:
-            parser.add_argument(option, action="store_true")
-        else:
-            parser.add_argument(option, **default)
+def _add_commands(add_parser: Callable[..., argparse.ArgumentParser], commands: Mapping[str, Callable]) -> None:
+    for name, command in commands.items():
+        description = inspect.getdoc(command).replace("``", "'")
+        parser = add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        parser.set_defaults(command=command)
+        for parameter in _parameters(command):
+            _add_argument(parser, parameter)
+
+
+def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """A keyword-only parameter becomes an option, any other a positional argument."""
+    option = "--" + parameter.name.replace("_", "-")
+    default = {"default": parameter.default, "help": "default: %(default)s"}
+    if parameter.default is parameter.empty:
+        parser.add_argument(parameter.name)
+    elif parameter.kind is not parameter.KEYWORD_ONLY:
+        parser.add_argument(parameter.name, nargs="?", **default)
+    elif parameter.default is False:
+        parser.add_argument(option, action="store_true")
+    else:
+        parser.add_argument(option, **default)
+
+
+def _parameters(command: Callable) -> list[inspect.Parameter]:
+    """All but the session."""
+    return list(inspect.signature(command).parameters.values())[1:]

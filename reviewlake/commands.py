@@ -4,17 +4,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake import schema
+from reviewlake.operators.archive_checks import schema_check
 from reviewlake.operators.charts import chart_points
 from reviewlake.periods import HISTORY, DateLike, Period
 from reviewlake.plans import defaults, extracts, maintenance, sentiment
 from reviewlake.plans.backfill import backfill
-from reviewlake.plans.ingest import ingest
+from reviewlake.plans.ingest import ingest, quarantine_rejects
 from reviewlake.plans.publish import publish
 from reviewlake.plans.recommend import recommend, recommend_all_categories
 from reviewlake.plans.upsert import upsert
 from reviewlake.plans.validation import validate
+from reviewlake.recommender.model import Recommender
+from reviewlake.recommender.ranking import top_products
 from reviewlake.sentiment.model import SentimentModel
-from reviewlake.sources.archive import read_archive
+from reviewlake.sources.archive import read_archive, read_lines
 from reviewlake.sources.extracts import write_csv
 from reviewlake.sources.lake import Grain, LakeTable
 from reviewlake.sources.tables import read_table, write_table
@@ -28,6 +31,13 @@ from reviewlake.text.preparation import TextPreparation
 from reviewlake.text.terms import TermExtractor
 
 
+def check_archive(spark: SparkSession, archive: str, output: str) -> DataFrame:
+    """Check an archive's files against the schema, and quarantine in ``output`` the lines that a load would drop."""
+    lines = read_lines(spark, archive)
+    quarantine_rejects(lines, f"{output}/quarantine")
+    return write_table(schema_check(lines), output, "schema_check").where("NOT header_ok OR bad_values > 0")
+
+
 def backfill_table(spark: SparkSession, archive: str, table: str, slices: str, *, grain: str = Grain.DAY) -> None:
     """Load the archive by the Parquet slice plan ``slices``, going on after the last finished slice."""
     backfill(archive, LakeTable(spark, table, grain), spark.read.schema(schema.SLICE_SCHEMA).parquet(slices))
@@ -98,6 +108,18 @@ def recommend_everywhere(spark: SparkSession, table: str, output: str) -> DataFr
     return write_table(lists, output, "category_recommendations")
 
 
+def recommend_from_saved(
+    spark: SparkSession, folder: str = defaults.RECOMMENDATIONS, *, unseen_in: str | None = None
+) -> DataFrame:
+    """List each customer's best products by the saved recommender in ``folder``, and store them as ``top_products``.
+
+    Products that the customer has reviewed in the lake table ``unseen_in`` are left out.
+    """
+    seen = LakeTable(spark, unseen_in).read() if unseen_in else None
+    lists = top_products(Recommender.load(spark, folder), seen=seen)
+    return write_table(lists.drop("product_category"), folder, "top_products")
+
+
 def stream_lines(spark: SparkSession, inbox: str, table: str, folder: str, *, interval: str | None = None) -> None:
     """Append arriving archive lines to a table. ``folder`` takes the progress and the quarantine."""
     ingest_lines(_feed(spark, inbox, folder, interval), LakeTable(spark, table), f"{folder}/quarantine")
@@ -132,6 +154,7 @@ def _feed(spark: SparkSession, inbox: str, folder: str, interval: str | None) ->
 
 
 COMMANDS = {
+    "check-archive": check_archive,
     "ingest": ingest,
     "validate": validate,
     "extracts": extracts.write_extracts,
@@ -147,6 +170,7 @@ COMMANDS = {
     "learn-lexicon": learn_lexicon,
     "recommend": recommend,
     "recommend-all": recommend_everywhere,
+    "recommend-saved": recommend_from_saved,
     "stream-lines": stream_lines,
     "stream-updates": stream_updates,
     "stream-counts": stream_counts,

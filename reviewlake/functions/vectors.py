@@ -2,6 +2,8 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def dot(left: str, right: str, length: int) -> Column:
     return F.expr(" + ".join(terms) or "double(null)")
 
 
+def vector_sum(vectors: str) -> Column:
+    """Aggregate: the sum of arrays, position by position."""
+    return vector_to_array(Summarizer.sum(array_to_vector(vectors)))
+
+
 def project(vector: str, matrix: np.ndarray) -> Column:
     """The vector's dot products with each row of a small matrix."""
 

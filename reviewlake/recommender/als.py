@@ -39,8 +39,10 @@ class TrainingSet:
         self._numbers = concurrently(self._spark, [partial(_numbers, train, kind) for kind in KINDS])
         for kind, numbers in zip(KINDS, self._numbers):
             keys = ["product_category", f"{kind}_id"]
-            train = lookup_join(train, numbers.select(*keys, F.col("id").alias(kind)), keys, "inner")
-        self._ratings = checkpoint(train.select(*KINDS, F.col("int_star_rating").alias("rating")))
+            numbers = numbers.withColumnsRenamed({"id": kind, "train_rows": f"{kind}_rows"})
+            train = lookup_join(train, numbers, keys, "inner")
+        rating = F.col("int_star_rating").alias("rating")
+        self._ratings = checkpoint(train.select(*KINDS, rating, "customer_rows", "product_rows"))
 
         customer_rows, product_rows = (numbers.select("train_rows") for numbers in self._numbers)
         both, heaviest = customer_rows.union(product_rows).agg(total("train_rows"), F.max("train_rows")).collect()[0]
@@ -53,7 +55,7 @@ class TrainingSet:
         """Fit explicit ratings from a repeatable start. The factor tables also carry each id's ``train_rows``.
 
         MLlib holds all ratings of one customer or product in a single task. Where that would be too many, the
-        same updates are computed by aggregation instead.
+        same updates are computed with salted joins instead.
         """
         if self._heaviest is None:
             factors = [self._spark.createDataFrame([], "id int, features array<float>")] * len(KINDS)

@@ -1,27 +1,40 @@
-"""Alternating least squares as joins and sums, for ratings in which one customer or product is very hot.
+"""Alternating least squares as salted joins and sums, for ratings in which a customer or a product is very hot.
 
-A vector's least-squares problem depends on its ratings only through sums over them. Spark adds those up in every
-task before the shuffle, so a product with a third of all ratings costs no task more than any other.
+The equations for an id's vector are a sum over its ratings. Most ids have all their ratings in one Arrow batch and
+are solved there. A hot id is salted over many tasks, whose partial sums are then added up and solved.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.hashing import SEED
-from reviewlake.functions.vectors import dot, from_matrix, to_matrix
-from reviewlake.operators.joins import lookup_join
-from reviewlake.workspace import checkpoint
+from reviewlake.functions.vectors import dot, from_matrix, to_matrix, vector_sum
+from reviewlake.recommender.ratings import KINDS
+from reviewlake.settings import HOT_KEY_ROWS
+from reviewlake.workspace import checkpoint, stage
 
 
 def alternate(ratings: DataFrame, rank: int, regularisation: float, iterations: int) -> list[DataFrame]:
-    """Customer and product tables of ``id`` and ``features`` for rows of ``customer``, ``product`` and ``rating``."""
-    customers = _random_start(ratings.select(F.col("customer").alias("id")).distinct(), rank)
+    """Customer and product tables of ``id`` and ``features``.
+
+    ``ratings`` have ``customer``, ``product`` and ``rating``, and as ``customer_rows`` and ``product_rows`` the
+    number of ratings of each of their two ids.
+    """
+    salts = {f"{kind}_salt": F.monotonically_increasing_id() % _salts(ratings, f"{kind}_rows") for kind in KINDS}
+    ratings = stage(ratings.withColumns(salts))
+    customers = _random_start(ratings.select("customer", "customer_rows").distinct().toDF("id", "rows"), rank)
     for _ in range(iterations):
-        products = _best_vectors(ratings, "product", "customer", customers, rank, regularisation)
-        customers = _best_vectors(ratings, "customer", "product", products, rank, regularisation)
-    return [customers, products]
+        products = _best_vectors(_observations(ratings, "product", "customer", customers), rank, regularisation)
+        customers = _best_vectors(_observations(ratings, "customer", "product", products), rank, regularisation)
+    return [customers.drop("rows"), products.drop("rows")]
+
+
+def _salts(table: DataFrame, rows: str) -> Column:
+    return F.ceil(F.col(rows) / HOT_KEY_ROWS.of(table.sparkSession))
 
 
 def _random_start(ids: DataFrame, rank: int) -> DataFrame:
@@ -29,26 +42,44 @@ def _random_start(ids: DataFrame, rank: int) -> DataFrame:
     noise = F.array(*(F.xxhash64("id", F.lit(position), F.lit(SEED)).cast("double") for position in range(rank)))
     measured = ids.withColumn("noise", noise).withColumn("length", F.sqrt(dot("noise", "noise", rank)))
     features = F.transform("noise", lambda value: value / F.col("length"))
-    return checkpoint(measured.select("id", features.cast("array<float>").alias("features")))
-
-
-def _best_vectors(
-    ratings: DataFrame, kind: str, other: str, other_vectors: DataFrame, rank: int, regularisation: float
-) -> DataFrame:
-    upper = np.triu_indices(rank)
-
-    @F.arrow_udf("array<float>")
-    def solve(squares: pa.Array, targets: pa.Array, rows: pa.Array) -> pa.Array:
-        system = np.zeros((len(rows), rank, rank))
-        system[:, upper[0], upper[1]] = system[:, upper[1], upper[0]] = to_matrix(squares)
-        system += regularisation * np.asarray(rows)[:, None, None] * np.eye(rank)
-        return from_matrix(np.linalg.solve(system, to_matrix(targets)[..., None])[..., 0].astype(np.float32))
-
-    squares = ", ".join(f"sum(double(features[{i}]) * features[{j}])" for i, j in zip(*upper))
-    targets = ", ".join(f"sum(double(features[{i}]) * rating)" for i in range(rank))
-    sums = (
-        lookup_join(ratings, other_vectors.withColumnRenamed("id", other), other, "inner")
-        .groupBy(F.col(kind).alias("id"))
-        .agg(F.expr(f"array({squares}) AS squares"), F.expr(f"array({targets}) AS targets"), F.count("*").alias("rows"))
+    return measured.select(*ids.columns, features.cast("array<float>").alias("features"))
+
+
+def _observations(ratings: DataFrame, kind: str, other: str, other_vectors: DataFrame) -> DataFrame:
+    """Each rating with the ``features`` of its ``other`` id, gathered by its ``id`` of this ``kind``."""
+    each_salt = F.explode(F.sequence(F.lit(0), _salts(other_vectors, "rows") - 1)).alias(f"{other}_salt")
+    repeated = other_vectors.select(F.col("id").alias(other), each_salt, "features")
+    return (
+        ratings.join(repeated, [other, f"{other}_salt"])
+        .repartition(kind, f"{kind}_salt")
+        .select(F.col(kind).alias("id"), F.col(f"{kind}_rows").alias("rows"), "rating", "features")
+        .sortWithinPartitions("id")
     )
-    return checkpoint(sums.select("id", solve("squares", "targets", "rows").alias("features")))
+
+
+def _best_vectors(observations: DataFrame, rank: int, regularisation: float) -> DataFrame:
+    penalty = regularisation * np.eye(rank, rank + 1).ravel()
+
+    def solve(equations: np.ndarray) -> np.ndarray:
+        left, right = np.split(equations.reshape(-1, rank, rank + 1), [rank], axis=2)
+        return np.linalg.solve(left, right)[..., 0]
+
+    def solve_or_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, starts, counts = np.unique(batch["id"], return_index=True, return_counts=True)
+            ids, features = batch.select(["id", "rows"]).take(starts), to_matrix(batch["features"])
+            products = features[:, :, None] * np.column_stack([features, batch["rating"]])[:, None, :]
+            equations = np.add.reduceat(products.reshape(len(batch), -1), starts) + counts[:, None] * penalty
+            whole = counts == np.asarray(ids["rows"])
+            yield ids.filter(whole).append_column("values", from_matrix(solve(equations[whole])))
+            yield ids.filter(~whole).append_column("values", from_matrix(equations[~whole]))
+
+    @F.arrow_udf("array<double>")
+    def solution(equations: pa.Array) -> pa.Array:
+        return from_matrix(solve(to_matrix(equations)))
+
+    parts = checkpoint(observations.mapInArrow(solve_or_sum, "id int, rows bigint, values array<double>"))
+    is_vector = F.size("values") == rank
+    added_up = parts.where(~is_vector).groupBy("id", "rows").agg(vector_sum("values").alias("values"))
+    vectors = parts.where(is_vector).union(added_up.withColumn("values", solution("values")))
+    return vectors.select("id", "rows", F.col("values").cast("array<float>").alias("features"))

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.barrier import once
 from reviewlake.functions.parsing import parse_field
 from reviewlake.functions.ratings import int_rating
+from reviewlake.operators.joins import lookup_join
 from reviewlake.periods import HISTORY, Period
 from reviewlake.schema import REVIEW_FIELDS, REVIEW_SCHEMA
+from reviewlake.workspace import stage
 
 SEPARATOR = "\t"
 HEADER = SEPARATOR.join(REVIEW_FIELDS)
@@ -33,6 +35,21 @@ def read_archive(spark: SparkSession, folder: str, *, quoted: bool = False) -> D
     return _typed(fields, [F.col(name) for name in REVIEW_FIELDS])
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of archive files as a table of lines, numbered from 1 within each file.
+
+    A large file is still read in many pieces. Each numbers its own lines, and is then shifted by those before it.
+    """
+    piece = ["file_name", "file_block_start"]
+    text = spark.read.text(folder).select(*(f"_metadata.{name}" for name in piece), F.col("value").alias("line_text"))
+    placed = stage(text.withColumn("place", F.monotonically_increasing_id()))
+    pieces = placed.groupBy(piece).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
+    shifts = pieces.select(*piece, (last_line_no - F.col("last_place")).alias("shift"))
+    line_no = F.col("place") + F.col("shift")
+    return lookup_join(placed, shifts, piece).select("file_name", line_no.alias("line_no"), "line_text")
+
+
 def write_archive(lines: DataFrame, folder: str) -> None:
     """Lay a table of lines out as a new folder of archive files, each under the standard header.
 

@@ -10,12 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.vectors import from_matrix, to_matrix
+from reviewlake.functions.vectors import from_matrix, to_matrix, vector_sum
 from reviewlake.text.batches import TermBatch
 from reviewlake.text.terms import TermExtractor
 from reviewlake.text.vocabulary import fit_vocabulary, in_index_order
@@ -100,9 +98,9 @@ def _main_axes(sketches: DataFrame, length: int) -> np.ndarray:
             gram += rows.T @ rows
         yield pa.record_batch({"column": np.arange(SKETCH_COLUMNS), "products": from_matrix(gram)})
 
-    summed = vector_to_array(Summarizer.sum(array_to_vector("products"))).alias("products")
     parts = sketches.mapInArrow(gram_rows, "column bigint, products array<double>")
-    gram = to_matrix(parts.groupBy("column").agg(summed).toArrow().sort_by("column")["products"])
+    summed = parts.groupBy("column").agg(vector_sum("products").alias("products"))
+    gram = to_matrix(summed.toArrow().sort_by("column")["products"])
     if not gram.any():
         return np.zeros((SKETCH_COLUMNS, length))
     squares, axes = (part[..., ::-1][..., :length] for part in np.linalg.eigh(gram))

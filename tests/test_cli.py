@@ -19,7 +19,7 @@ def run(spark, capsys):
     return run_job
 
 
-@pytest.mark.parametrize("job", COMMANDS)
+@pytest.mark.parametrize("job", [*COMMANDS, "query"])
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([job, "--help"])
@@ -37,6 +37,17 @@ def test_the_main_jobs_have_only_optional_arguments(job, most):
         parser.parse_args([job, *["x"] * (most + 1)])
 
 
+def test_a_query_is_run_by_name_and_saved(spark, run, odd_dir, tmp_path):
+    assert "N/A" in run("--save", tmp_path / "result", "query", "safe_rating", odd_dir)
+    assert sum(values(spark.read.parquet(str(tmp_path / "result")), "review_count")) == len(odd_shop.REVIEWS)
+
+
+def test_an_archive_is_checked_from_its_files(spark, run, tmp_path):
+    archive = write_archive_file(tmp_path / "archive", [review(total_votes="many"), "short"])
+    assert "total_votes" in run("check-archive", archive, tmp_path)
+    assert values(spark.read.parquet(str(tmp_path / "quarantine")), "line_no", "reason") == [(3, "short")]
+
+
 def test_from_the_archive_to_the_charts(run, tmp_path):
     archive = write_archive_file(tmp_path / "archive", [review("A"), review("B", "2015-01-01")])
     run("ingest", archive, tmp_path, "table", "2014-01-01", "2014-12-31", "--grain", "month")

@@ -13,7 +13,8 @@ from reviewlake.plans.publish import publish
 from reviewlake.plans.validation import ValidationError, validate
 from reviewlake.queries import inputs, lake, lake_sql
 from reviewlake.schema import SLICE_SCHEMA
-from reviewlake.sources.archive import read_archive, write_archive
+from reviewlake.session import session_defaults
+from reviewlake.sources.archive import read_archive, read_lines, write_archive
 from reviewlake.sources.lake import LakeTable
 from reviewlake.sources.progress import Progress
 from reviewlake.sources.tables import read_table
@@ -52,6 +53,15 @@ def test_compressed_files_and_windows_line_ends_are_read(spark, tmp_path):
     assert values(read_archive(spark, str(tmp_path)), "review_id", "review_date") == [("R1", date(2014, 3, 1))]
 
 
+def test_lines_are_numbered_across_the_pieces_of_a_large_file(spark, tmp_path):
+    files = {"large.tsv": ["", *(f"line {number}" for number in range(500))], "small.tsv": ["twin", "twin"]}
+    for name, lines in files.items():
+        write_archive_file(tmp_path, lines, name)
+    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 0}):
+        numbered = values(read_lines(spark, str(tmp_path)), "file_name", "line_no", "line_text")
+    assert numbered == [(name, *line) for name, lines in files.items() for line in enumerate([HEADER, *lines], 1)]
+
+
 def test_every_written_archive_file_starts_with_the_header(spark, odd_dir, tmp_path):
     lines = read_table(spark, odd_dir, "review_lines")
     write_archive(lines.repartition(3), str(tmp_path / "files"))

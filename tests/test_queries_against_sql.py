@@ -2,36 +2,15 @@
 
 import pytest
 
-from reviewlake.queries import (
-    lake,
-    lake_sql,
-    metrics,
-    metrics_sql,
-    recommender,
-    recommender_sql,
-    sentiment,
-    sentiment_sql,
-    streams,
-    streams_sql,
-    text,
-    text_sql,
-)
+from reviewlake.queries import lake_sql, metrics_sql, recommender_sql, sentiment_sql, streams_sql, text_sql
+from reviewlake.queries.catalogue import QUERIES
 from tests.compare import assert_same_rows, run_sql
 
-MODULES = {
-    lake: lake_sql,
-    metrics: metrics_sql,
-    text: text_sql,
-    sentiment: sentiment_sql,
-    recommender: recommender_sql,
-    streams: streams_sql,
-}
-
-QUERIES = {
-    name: (query, getattr(statements, f"{name.upper()}_SQL"))
-    for module, statements in MODULES.items()
-    for name, query in vars(module).items()
-    if callable(query) and hasattr(statements, f"{name.upper()}_SQL")
+SQL = {
+    name: sql
+    for name in QUERIES
+    for module in (lake_sql, metrics_sql, recommender_sql, sentiment_sql, streams_sql, text_sql)
+    if (sql := getattr(module, f"{name.upper()}_SQL", None))
 }
 
 # Between them, these pass through every place where the library chooses a strategy by size.
@@ -55,21 +34,20 @@ SIZE_DEPENDENT = (
 
 
 def check(spark, name: str, data_dir: str) -> None:
-    query, sql = QUERIES[name]
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(SQL[name], data_dir))
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", SQL)
 def test_sample_shop(spark, small_dir, name):
     check(spark, name, small_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", SQL)
 def test_odd_shop(spark, odd_dir, name):
     check(spark, name, odd_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", SQL)
 def test_empty_shop(spark, empty_dir, name):
     check(spark, name, empty_dir)
 
