@@ -34,7 +34,7 @@ from reviewlake.text.terms import TermExtractor
 def check_archive(spark: SparkSession, archive: str, output: str) -> DataFrame:
     """Check an archive's files against the schema, and quarantine in ``output`` the lines that a load would drop."""
     lines = read_lines(spark, archive)
-    quarantine_rejects(lines, f"{output}/quarantine")
+    quarantine_rejects(lines, output)
     return write_table(schema_check(lines), output, "schema_check").where("NOT header_ok OR bad_values > 0")
 
 

@@ -29,7 +29,7 @@ def rejected_lines(lines: DataFrame, period: Period | None = HISTORY) -> DataFra
         .when(parsed_day.isNull(), "bad_date")
     )
     if period is not None:
-        reason = reason.when(~parsed_day.between(*period), "out_of_range")
+        reason = reason.when(~parsed_day.between(*period.bounds()), "out_of_range")
     return (
         with_fields(data_lines(lines))
         .select("file_name", "line_no", F.size("fields").alias("field_count"), reason.alias("reason"), "line_text")
@@ -75,14 +75,14 @@ def slice_coverage(slices: DataFrame, reviews: DataFrame, period: Period = HISTO
     A negative ``surplus_rows`` counts rows that no slice loads. Slices are unrolled into their days, which turns
     the range condition into a plain join on the date.
     """
-    first, last = F.greatest("start_date", F.lit(period.start)), F.least("end_date", F.lit(period.end))
+    start, end = period.bounds()
     planned = (
-        slices.select("slice_no", _each_day(first, last))
+        slices.select("slice_no", _each_day(F.greatest("start_date", start), F.least("end_date", end)))
         .groupBy("review_date")
         .agg(F.count("*").cast("int").alias("slice_count"), F.max("slice_no").alias("last_slice_no"))
     )
     archived = reviews.groupBy("review_date").agg(F.count("*").alias("archive_rows"))
-    calendar = slices.sparkSession.range(1, numPartitions=1).select(_each_day(*map(F.lit, period)))
+    calendar = slices.sparkSession.range(1, numPartitions=1).select(_each_day(start, end))
     return (
         calendar.join(planned, "review_date", "left")
         .join(archived, "review_date", "left")

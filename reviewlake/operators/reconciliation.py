@@ -53,8 +53,8 @@ def compare_days(source: DataFrame, lake: DataFrame) -> DataFrame:
 
 def compare_periods(source: DataFrame, lake: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """From both sides' subtotals: their totals and the difference, per period and metric. Periods may overlap."""
-    bounds = [F.struct(F.lit(start).alias("start_date"), F.lit(end).alias("end_date")) for start, end in set(periods)]
-    each_period = F.inline(F.array(*bounds))
+    bounds = F.array(*(F.struct(*period.bounds()) for period in set(periods)))
+    each_period = F.inline(bounds).alias("start_date", "end_date")
     dated = _stacked(source, lake).select("*", each_period).where("review_date BETWEEN start_date AND end_date")
     even_if_empty = source.sparkSession.range(1, numPartitions=1).select(each_period)
     totals = (

@@ -23,8 +23,12 @@ class Period(NamedTuple):
         """Build a period from dates or ``yyyy-MM-dd`` texts."""
         return cls(date.fromisoformat(str(start)), date.fromisoformat(str(end)))
 
+    def bounds(self) -> tuple[Column, Column]:
+        """``start`` and ``end`` as literals. ``F.lit`` would fail on an open start such as 0001-01-01."""
+        return F.expr(_literal(self.start)), F.expr(_literal(self.end))
+
     def covers(self, column: str = "review_date") -> Column:
-        return F.col(column).between(self.start, self.end)
+        return F.col(column).between(*self.bounds())
 
     def days(self) -> list[date]:
         return [date.fromordinal(day) for day in range(self.start.toordinal(), self.end.toordinal() + 1)]
@@ -34,7 +38,11 @@ ALL_TIME = Period(date.min, date.max)
 HISTORY = Period.of("1998-07-15", "2015-12-31")
 
 
-def among_dates(column: str, dates: Iterable[DateLike]) -> Column:
+def among_dates(column: str, dates: Iterable[date]) -> Column:
     """Test for any of ``dates``. The list is sent as one SQL text because it may hold thousands of days."""
-    literals = ", ".join(f"DATE '{date.fromisoformat(str(day))}'" for day in dates)
+    literals = ", ".join(map(_literal, dates))
     return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+
+
+def _literal(day: date) -> str:
+    return f"DATE '{day.isoformat()}'"

@@ -38,7 +38,7 @@ def ingest(
 
 
 def quarantine_rejects(lines: DataFrame, folder: str, period: Period = HISTORY) -> DataFrame:
-    """Write the lines that a load of ``period`` drops into one subfolder per reason, and return them as stored."""
-    rejects = rejected_lines(lines, period)
-    rejects.hint("rebalance", "reason").write.partitionBy("reason").parquet(folder, mode="overwrite")
-    return lines.sparkSession.read.schema(rejects.schema).parquet(folder).select(rejects.columns)
+    """Write the lines that a load of ``period`` drops to ``folder/rejected-lines`` by reason; return them as stored."""
+    rejects, path = rejected_lines(lines, period), f"{folder}/rejected-lines"
+    rejects.hint("rebalance", "reason").write.partitionBy("reason").parquet(path, mode="overwrite")
+    return lines.sparkSession.read.schema(rejects.schema).parquet(path).select(rejects.columns)

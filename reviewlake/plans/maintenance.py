@@ -30,7 +30,7 @@ def repair(
 ) -> list[date]:
     """Reload the days of ``period`` whose totals disagree with the archive, and return them.
 
-    Their totals before the repair are written to the folder ``report``. Raises if a day still disagrees afterwards.
+    Their totals before the repair are written to ``report/faulty-dates``. Raises if a day still disagrees afterwards.
     """
     table.prepare_change()
     source = loadable(archived, period)
@@ -40,7 +40,7 @@ def repair(
         return checkpoint(compare_days(source_totals, subtotals(table.read(period))).where(~F.col("agrees")))
 
     faulty = disagreements()
-    write_csv(faulty, report)
+    write_csv(faulty, f"{report}/faulty-dates")
     days = sorted(row.review_date for row in faulty.select("review_date").collect())
     if not days:
         return []

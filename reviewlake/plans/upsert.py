@@ -32,6 +32,8 @@ def merge(
     if partitions is None:
         held = table.read().join(keys, "review_id", "semi")
         partitions = table.partitions_of(held.select("review_date").union(rows.select("review_date")))
+    if not partitions:
+        return
 
     stored = table.read_partitions(partitions)
     rows = conform(rows, stored)
@@ -54,7 +56,8 @@ def upsert(table: LakeTable, updates: DataFrame, quarantine: str) -> None:
     """Drop the superseded copies that plain inserts have left in a table, then merge in each delivery of updates."""
     table.prepare_change(like=_lake_rows(updates))
     reach = _partitions_by_delivery(table, updates)
-    table.replace(reach[None], newest(table.read_partitions(reach[None])))
+    if with_copies := reach[None]:
+        table.replace(with_copies, newest(table.read_partitions(with_copies)))
     for number, delivery in deliveries(updates).items():
         merge_updates(table, delivery, f"{quarantine}/batch_no={number}", reach[number])
 

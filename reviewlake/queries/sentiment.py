@@ -1,6 +1,8 @@
 """Training, scoring and judging the sentiment model."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from reviewlake.plans import defaults
 from reviewlake.plans import sentiment as jobs
 from reviewlake.queries import inputs
 from reviewlake.sentiment import corpus, evaluation
-from reviewlake.sentiment.model import SentimentModel
+from reviewlake.sentiment.model import NothingToLearnError, SentimentModel
 from reviewlake.sources.tables import read_table, table_file
 from reviewlake.text.preparation import TextPreparation
 from reviewlake.workspace import scratch_folder
@@ -48,19 +50,24 @@ def sentiment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model; return its F1 and log loss on train and test."""
-    return jobs.train(spark, data_dir, scratch_folder(spark, "sentiment"), table_file("reviews"))
+    job = partial(jobs.train, spark, data_dir, scratch_folder(spark, "sentiment"), table_file("reviews"))
+    columns = "side string, row_count bigint, f1 double, majority_f1 double, log_loss double"
+    return _empty_if_untrainable(spark, job, columns)
 
 
 def sentiment_fit_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the regression and save its coefficients in the shape that scoring loads."""
-    preparation = TextPreparation.load(spark, data_dir)
-    return jobs.fit_weights(inputs.labelled_corpus(spark, data_dir), preparation, scratch_folder(spark, "sentiment"))
+    labelled, preparation = inputs.labelled_corpus(spark, data_dir), TextPreparation.load(spark, data_dir)
+    job = partial(jobs.fit_weights, labelled, preparation, scratch_folder(spark, "sentiment"))
+    columns = "class_label int, train_rows bigint, intercept double, weights array<double>"
+    return _empty_if_untrainable(spark, job, columns)
 
 
 def sentiment_tfidf_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model on tf-idf weights instead of word vectors, and predict every review."""
-    extractor = inputs.term_extractor(spark, data_dir)
-    return jobs.train_on_tfidf(inputs.labelled_corpus(spark, data_dir), extractor, scratch_folder(spark, "sentiment"))
+    labelled, extractor = inputs.labelled_corpus(spark, data_dir), inputs.term_extractor(spark, data_dir)
+    job = partial(jobs.train_on_tfidf, labelled, extractor, scratch_folder(spark, "sentiment"))
+    return _empty_if_untrainable(spark, job, "review_id string, side string, label int, prediction int")
 
 
 def word_vectors_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +109,15 @@ def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.product_sentiment(_scored(inputs.clean_history(spark, data_dir), data_dir))
 
 
+def _empty_if_untrainable(spark: SparkSession, job: Callable[[], DataFrame], columns: str) -> DataFrame:
+    """A job without train rows must fail, as others rely on its model. A report on those rows is just empty."""
+    try:
+        return job()
+    except NothingToLearnError as error:
+        log.warning(error)
+        return spark.createDataFrame([], columns)
+
+
 def _scored(reviews: DataFrame, data_dir: str) -> DataFrame:
     spark = reviews.sparkSession
     return SentimentModel.load(spark, data_dir).score(reviews, TextPreparation.load(spark, data_dir))

@@ -24,11 +24,14 @@ MAX_ITERATIONS = 100
 # Every iteration is a pass over all train rows. Those beyond this tolerance improve only the loss's sixth decimal.
 TOLERANCE = 1e-4
 
-NO_TRAINING_ROWS = "There are no reviews to train the sentiment model on."
-
 _VERDICT = ("term_count", "prediction", "probability", "log_probabilities")
 
 
+class NothingToLearnError(ValueError):
+    def __init__(self) -> None:
+        super().__init__("There are no reviews to train the sentiment model on.")
+
+
 @dataclass(frozen=True)
 class SentimentModel:
     """An intercept and a row of weights for each of ``labels``, which are in ascending order."""
@@ -42,7 +45,7 @@ class SentimentModel:
         """Fit a multinomial logistic regression without penalty to rows of ``label`` and ``avg_wordvec``."""
         labels = sorted(row.label for row in train.select("label").distinct().collect())
         if not labels:
-            raise ValueError(NO_TRAINING_ROWS)
+            raise NothingToLearnError
         if len(labels) == 1:
             return cls(labels, [0.0], np.zeros((1, vector_length(train, "avg_wordvec"))))
         examples = train.select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StructType
 
 from reviewlake.functions.vectors import sparse_vectors
-from reviewlake.sentiment.model import NO_TRAINING_ROWS, TOLERANCE
+from reviewlake.sentiment.model import TOLERANCE, NothingToLearnError
 from reviewlake.text.batches import TermBatch
 from reviewlake.text.terms import TermExtractor
 from reviewlake.text.vocabulary import in_index_order
@@ -26,7 +26,7 @@ def with_tfidf_features(documents: DataFrame, extractor: TermExtractor, vocabula
     """Add ``term_count`` and ``features``, a sparse vector with the tf-idf weight of each vocabulary term."""
     entries = in_index_order(vocabulary)
     if not len(entries):
-        raise ValueError(NO_TRAINING_ROWS)
+        raise NothingToLearnError
     shared = documents.sparkSession.sparkContext.broadcast(entries)
 
     def weigh(terms: TermBatch) -> pa.Array:

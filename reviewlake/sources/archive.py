@@ -20,6 +20,9 @@ HEADER_LINE_NO = 1
 # Spark's usual way to switch quoting off makes NUL the quote character. A line feed cannot occur inside a line.
 _NO_QUOTE = "\n"
 
+# The CSV reader fails the whole job on a line with more fields than this, so its limit is put far beyond any body.
+_MAX_FIELDS = 2**20
+
 # monotonically_increasing_id() holds a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
 
@@ -31,7 +34,8 @@ def read_archive(spark: SparkSession, folder: str, *, quoted: bool = False) -> D
     ordinary characters unless ``quoted``, because one stray quote would otherwise swallow the fields after it.
     """
     as_text = ", ".join(f"{name} string" for name in REVIEW_FIELDS)
-    fields = spark.read.csv(folder, schema=as_text, sep=SEPARATOR, header=True, quote='"' if quoted else _NO_QUOTE)
+    quote = '"' if quoted else _NO_QUOTE
+    fields = spark.read.csv(folder, schema=as_text, sep=SEPARATOR, header=True, quote=quote, maxColumns=_MAX_FIELDS)
     return _typed(fields, [F.col(name) for name in REVIEW_FIELDS])
 
 

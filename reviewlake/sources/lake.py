@@ -84,7 +84,7 @@ class LakeTable:
 
     def partitions(self, period: Period = ALL_TIME) -> set[date]:
         """The stored partitions that ``period`` touches."""
-        names = self.location.names(f"{self.grain.column}=*")
+        names = self.location.names(f"{self.grain.column}=????-??-??")
         stored = (date.fromisoformat(name.partition("=")[2]) for name in names)
         return {day for day in stored if self.grain.partition_of(period.start) <= day <= period.end}
 

@@ -41,7 +41,9 @@ class Feed:
     batch_bytes: int = 64 * 1024**3
 
     def read(self, schema: StructType | str) -> DataFrame:
-        return self.spark.readStream.schema(schema).option("maxBytesPerTrigger", self.batch_bytes).parquet(self.inbox)
+        # By default Spark would silently skip a file that is a week older than the newest it has seen.
+        reader = self.spark.readStream.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d")
+        return reader.schema(schema).parquet(self.inbox)
 
     def run(self, **writers: DataStreamWriter) -> None:
         """Run the named writers side by side. If one fails, the others are stopped."""

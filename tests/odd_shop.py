@@ -31,6 +31,7 @@ ODD_LINES = (
     "too\tshort",
     HEADER,
     archive_line(review("LONG")) + "\textra\tfields",
+    archive_line(review("ENDLESS")) + "\tx" * 30_000,
     "\t" + archive_line(review("SHIFTED")),
     archive_line(review("QUOTE", review_headline='"Never closed')),
     archive_line(review("QUOTED", review_headline='"Closed"')),

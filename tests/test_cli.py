@@ -45,7 +45,7 @@ def test_a_query_is_run_by_name_and_saved(spark, run, odd_dir, tmp_path):
 def test_an_archive_is_checked_from_its_files(spark, run, tmp_path):
     archive = write_archive_file(tmp_path / "archive", [review(total_votes="many"), "short"])
     assert "total_votes" in run("check-archive", archive, tmp_path)
-    assert values(spark.read.parquet(str(tmp_path / "quarantine")), "line_no", "reason") == [(3, "short")]
+    assert values(spark.read.parquet(str(tmp_path / "rejected-lines")), "line_no", "reason") == [(3, "short")]
 
 
 def test_from_the_archive_to_the_charts(run, tmp_path):

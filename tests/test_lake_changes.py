@@ -70,7 +70,7 @@ def test_a_repair_reloads_only_days_whose_totals_differ(spark, tmp_path):
     archived = read_archive(spark, write_archive_file(tmp_path / "archive", [A, {**C, "review_body": "Edited."}]))
 
     assert maintenance.repair(table, archived, report, load_time=moment(9)) == [date(2014, 1, 1), date(2014, 1, 2)]
-    assert values(spark.read.csv(report, header=True), "review_date") == ["2014-01-01", "2014-01-02"]
+    assert values(spark.read.csv(f"{report}/faulty-dates", header=True), "review_date") == ["2014-01-01", "2014-01-02"]
     assert maintenance.repair(table, archived, report) == []
     assert_holds(table, [{**A, "updated_ts": moment(9)}, C])
     assert files_of_2015(table) == untouched

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 
 import pytest
 
+from reviewlake.periods import Period
 from reviewlake.plans.backfill import backfill
 from reviewlake.plans.extracts import read_extract
 from reviewlake.plans.ingest import ingest, quarantine_rejects
@@ -48,6 +49,13 @@ def test_a_second_load_leaves_the_first_in_place(spark, archive, tmp_path):
     assert {name.split("/")[0] for name in first} == {"review_date=2010-05-01", "review_date=2011-05-01"}
 
 
+def test_the_lake_may_lie_on_storage_that_only_the_sessions_settings_describe(spark, archive, tmp_path):
+    with session_defaults(spark, {"fs.viewfs.mounttable.shop.link./lake": tmp_path.as_uri()}):
+        table = ingest(spark, archive, "viewfs://shop/lake")
+        assert values(table.read(Period.of("2011-01-01", "2011-12-31")), "review_id") == ["B", "B"]
+    assert data_files(tmp_path / "reviews")
+
+
 def test_compressed_files_and_windows_line_ends_are_read(spark, tmp_path):
     (tmp_path / "part.tsv.gz").write_bytes(gzip.compress(f"{HEADER}\r\n{archive_line(review())}\r\n".encode()))
     assert values(read_archive(spark, str(tmp_path)), "review_id", "review_date") == [("R1", date(2014, 3, 1))]
@@ -74,7 +82,7 @@ def test_every_line_is_a_header_a_review_or_a_reject(spark, odd_dir, tmp_path):
     lines = read_table(spark, odd_dir, "review_lines")
     loaded, rejected = inputs.archived_reviews(spark, odd_dir), quarantine_rejects(lines, str(tmp_path))
     assert lines.where("line_no = 1").count() + loaded.count() + rejected.count() == lines.count()
-    assert len(list(tmp_path.glob("reason=*"))) == 7
+    assert len(list(tmp_path.glob("rejected-lines/reason=*"))) == 7
 
 
 def test_quotes_are_honoured_only_on_request(spark, tmp_path):

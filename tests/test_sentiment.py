@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewlake.plans import sentiment as jobs
 from reviewlake.queries import inputs, sentiment, sentiment_sql, text_sql
 from reviewlake.queries.inputs_sql import CORPUS
-from reviewlake.sentiment.model import SentimentModel
+from reviewlake.sentiment.model import NothingToLearnError, SentimentModel
 from reviewlake.sentiment.tfidf_model import with_tfidf_features
 from reviewlake.text.preparation import TextPreparation
 from tests import brute_force, odd_shop
@@ -111,14 +111,15 @@ def test_training_copes_with_missing_labels(spark, tmp_path, examples):
     assert all(row.prediction == row.label for row in sentiment.sentiment_tfidf_predictions(spark, data_dir).collect())
 
 
-@pytest.mark.parametrize("query", [sentiment.sentiment_fit_weights, sentiment.sentiment_tfidf_predictions])
-def test_training_on_nothing_is_an_error(spark, empty_dir, query):
-    with pytest.raises(ValueError, match="no reviews"):
-        query(spark, empty_dir)
+@pytest.mark.parametrize(
+    "query", [sentiment.sentiment_train, sentiment.sentiment_fit_weights, sentiment.sentiment_tfidf_predictions]
+)
+def test_a_report_on_no_reviews_has_the_usual_columns_and_no_rows(spark, empty_dir, odd_dir, query):
+    assert_same_rows(query(spark, empty_dir), query(spark, odd_dir).limit(0))
 
 
-def test_a_failed_training_run_leaves_the_saved_model_alone(spark, empty_dir, tmp_path):
-    with pytest.raises(ValueError, match="no reviews"):
+def test_the_job_fails_on_no_reviews_and_saves_nothing(spark, empty_dir, tmp_path):
+    with pytest.raises(NothingToLearnError):
         jobs.train(spark, empty_dir, str(tmp_path), "reviews.parquet")
     assert not list(tmp_path.iterdir())
 

@@ -1,5 +1,6 @@
 """Streams that are killed and restarted must neither lose nor repeat a row."""
 
+import os
 from collections.abc import Callable
 from datetime import date
 from pathlib import Path
@@ -82,6 +83,15 @@ def test_a_reloaded_review_counts_once_per_group(feed, tmp_path):
     assert values(counts, "year", "row_count", "review_count") == [(1990, 1, 1), (2014, 4, 2)]
 
 
+def test_a_file_that_was_written_long_ago_still_counts(feed, tmp_path):
+    deliver(feed, [review("A")])
+    count_reviews(feed, str(tmp_path / "counts"))
+    deliver(feed, [review("B")])
+    for path in Path(feed.inbox).iterdir():
+        os.utime(path, (moment().timestamp(), moment().timestamp()))
+    assert values(count_reviews(feed, str(tmp_path / "counts")), "review_count") == [2]
+
+
 def test_counts_that_were_written_but_not_recorded_are_made_again(feed, tmp_path):
     for rows in [review("A")], [review("A"), review("B")]:
         deliver(feed, rows)
