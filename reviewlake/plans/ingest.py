@@ -1,5 +1,6 @@
 """Loading the archive into the lake."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from reviewlake.plans import defaults
 from reviewlake.sources.archive import loadable, read_archive
 from reviewlake.sources.lake import Grain, LakeTable
 
+log = logging.getLogger(__name__)
+
 
 def stamped(reviews: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """Add ``updated_ts``, the time of the load: one value for all rows, now by default."""
@@ -34,6 +37,7 @@ def ingest(
     """
     target = LakeTable(spark, f"{lake}/{table}", grain)
     target.append(stamped(loadable(read_archive(spark, archive, quoted=quoted), Period.of(start, end))))
+    log.info("Appended the reviews from %s to %s to %s", start, end, target.path)
     return target
 
 

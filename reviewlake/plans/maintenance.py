@@ -1,5 +1,6 @@
 """Reloading, repairing and compacting a lake table. ``archived`` always means parsed archive reviews."""
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from reviewlake.sources.files import Location
 from reviewlake.sources.lake import Grain, LakeTable
 from reviewlake.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 
 def reload(table: LakeTable, archived: DataFrame, period: Period, load_time: datetime | None = None) -> None:
     """Replace the table's rows of ``period`` by the archive's. A day that the archive lacks ends up empty."""
@@ -42,6 +45,7 @@ def repair(
     faulty = disagreements()
     write_csv(faulty, f"{report}/faulty-dates")
     days = sorted(row.review_date for row in faulty.select("review_date").collect())
+    log.info("%d days of %s disagree with the archive", len(days), table.path)
     if not days:
         return []
 

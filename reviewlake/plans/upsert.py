@@ -1,5 +1,6 @@
 """Keeping a lake table keyed: one row per ``review_id``, the newest version winning."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
@@ -15,6 +16,8 @@ from reviewlake.schema import VERSION_COLUMNS
 from reviewlake.session import concurrently
 from reviewlake.sources.lake import LakeTable, conform
 
+log = logging.getLogger(__name__)
+
 
 def merge(
     table: LakeTable, rows: DataFrame, version: str = "updated_ts", partitions: Collection[date] | None = None
@@ -60,6 +63,7 @@ def upsert(table: LakeTable, updates: DataFrame, quarantine: str) -> None:
         table.replace(with_copies, newest(table.read_partitions(with_copies)))
     for number, delivery in deliveries(updates).items():
         merge_updates(table, delivery, f"{quarantine}/batch_no={number}", reach[number])
+        log.info("Merged delivery %d into %d partitions of %s", number, len(reach[number]), table.path)
 
 
 def deliveries(updates: DataFrame) -> dict[int, DataFrame]:

@@ -27,7 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    with SparkSession.builder.master("local[4,2]").config(map=options).getOrCreate() as session:
+    with SparkSession.builder.master("local[8,2]").config(map=options).getOrCreate() as session:
         session.sparkContext.setLogLevel("FATAL")
         yield session
 

@@ -1,9 +1,13 @@
 """Every query that has SQL must return exactly what DuckDB computes from the same tables."""
 
+from functools import partial
+
+import pyarrow as pa
 import pytest
 
 from reviewlake.queries import lake_sql, metrics_sql, recommender_sql, sentiment_sql, streams_sql, text_sql
 from reviewlake.queries.catalogue import QUERIES
+from reviewlake.session import concurrently
 from tests.compare import assert_same_rows, run_sql
 
 SQL = {
@@ -33,26 +37,23 @@ SIZE_DEPENDENT = (
 )
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(SQL[name], data_dir))
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_sample_shop(spark, small_dir, name):
-    check(spark, name, small_dir)
+@pytest.fixture(scope="module", params=SQL)
+def results(spark, small_dir, odd_dir, empty_dir, request) -> dict[str, tuple[pa.Table, pa.Table]]:
+    """Per shop, what a query and its SQL return. The shops are queried side by side to save time."""
 
+    def both(data_dir: str) -> tuple[pa.Table, pa.Table]:
+        return QUERIES[request.param](spark, data_dir).toArrow(), run_sql(SQL[request.param], data_dir)
 
-@pytest.mark.parametrize("name", SQL)
-def test_odd_shop(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+    shops = {"sample": small_dir, "odd": odd_dir, "empty": empty_dir}
+    return dict(zip(shops, concurrently(spark, [partial(both, data_dir) for data_dir in shops.values()])))
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_empty_shop(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("shop", ["sample", "odd", "empty"])
+def test_the_query_returns_the_rows_of_its_sql(results, shop):
+    assert_same_rows(*results[shop])
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_strategies_for_large_data(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+    assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(SQL[name], odd_dir))
