@@ -48,7 +48,8 @@ def recommend(
     The model, the lists with their titles and test error, and a few customers' lists in nested form replace earlier
     ones under ``output``.
     """
-    ratings = stage(select_ratings(LakeTable(spark, f"{lake}/{table}").read(Period.of(start, end)), category))
+    reviews = LakeTable(spark, f"{lake}/{table}").read(Period.of(start, end))
+    ratings = stage(select_ratings(reviews, category).drop("review_id", "review_date"))
     smallest_title = F.min("product_title").alias("product_title")
     numbering = partial(id_table, ratings, "customer"), partial(id_table, ratings, "product", smallest_title)
     model, *ids = concurrently(spark, [partial(fit, ratings), *numbering])
@@ -82,7 +83,7 @@ def recommend_all_categories(reviews: DataFrame, output: str) -> DataFrame:
 
     Every category's error on both sides replaces the table ``category_errors`` under ``output``.
     """
-    ratings = stage(select_ratings(reviews, category=None).drop("review_id", "product_title"))
+    ratings = stage(select_ratings(reviews, category=None).drop("review_id", "review_date", "product_title"))
     model = fit(ratings)
     errors = prediction_error(model.predict(ratings), "product_category", "side")
     errors = write_table(errors, output, "category_errors")

@@ -1,5 +1,7 @@
 """The command line, from arguments to stored results."""
 
+import shutil
+
 import pytest
 
 from reviewlake import cli
@@ -76,3 +78,37 @@ def test_a_trained_model_scores_typed_text(run, odd_dir, tmp_path):
     shown = run("score-sentiment", tmp_path, "--text", "awful useless lamp\ngreat perfect lamp").replace(" ", "")
     assert "|awfuluselesslamp|3|0|" in shown
     assert "|greatperfectlamp|3|2|" in shown
+
+
+def test_a_learnt_lexicon_can_stand_in_for_the_text_preparation(spark, run, odd_dir, tmp_path):
+    shutil.copytree(odd_dir, tmp_path / "model")
+    run("learn-lexicon", f"{odd_dir}/reviews.parquet", odd_dir, tmp_path / "learnt")
+    run("score-sentiment", tmp_path, "model", "learnt", "--texts", f"{odd_dir}/unrated_texts.parquet")
+    assert spark.read.parquet(f"{tmp_path}/scored_texts.parquet").count() == len(odd_shop.TABLES["unrated_texts"])
+
+
+def test_a_saved_recommender_offers_only_unseen_products(spark, run, odd_dir, tmp_path):
+    run("recommend", odd_dir, tmp_path, "reviews.parquet")
+    run("recommend-saved", tmp_path, "--unseen-in", f"{odd_dir}/reviews.parquet")
+    offered = set(values(spark.read.parquet(f"{tmp_path}/top_products.parquet"), "customer_id", "product_id"))
+    assert offered
+    assert offered.isdisjoint((row["customer_id"], row["product_id"]) for row in odd_shop.REVIEWS)
+
+
+@pytest.mark.parametrize(
+    ("job", "arriving", "folders", "result"),
+    [
+        ("stream-lines", "review_lines", ["table", "state"], "table"),
+        ("stream-updates", "review_updates", ["table", "state"], "table"),
+        ("stream-counts", "reviews", ["state"], "state/copy-1"),
+        ("stream-ratings", "review_updates", ["state"], "state/counts/copy-1"),
+        ("stream-sentiment", "unrated_texts", ["state", "saved"], "state/scored"),
+    ],
+)
+def test_a_stream_catches_up_with_its_inbox_and_ends(spark, run, odd_dir, tmp_path, job, arriving, folders, result):
+    for artefact in ("model", "text-preparation"):
+        shutil.copytree(odd_dir, tmp_path / "saved" / artefact)
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{odd_dir}/{arriving}.parquet", tmp_path / "inbox")
+    run(job, tmp_path / "inbox", *(tmp_path / name for name in folders))
+    assert not spark.read.parquet(str(tmp_path / result)).isEmpty()
