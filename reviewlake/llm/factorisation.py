@@ -7,7 +7,7 @@ in proportion to its features and not to their pairs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -103,17 +103,17 @@ def row_batches(sample: pa.Table) -> list[pa.RecordBatch]:
 
 
 def document_counts(
-    batches: Sequence[Features], labels: Sequence[np.ndarray], least: int
+    batches: Iterable[Features], labels: Sequence[np.ndarray], least: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted keys that occur in ``least`` rows or more, with their numbers of rows and of rows with label 1."""
-    none = np.empty(0, np.uint64)
-    keys, merged = np.unique(np.concatenate([none, *(batch.keys for batch in batches)]), return_inverse=True)
-
-    def count(marks: Sequence[np.ndarray]) -> np.ndarray:
-        counts = (batch.by_key(marked[batch.rows]) for batch, marked in zip(batches, marks, strict=True))
-        return np.bincount(merged, np.concatenate([[], *counts]), len(keys))
-
-    rows, positive = count([np.ones(len(batch)) for batch in labels]), count(labels)
+    counted = [(np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int32))]
+    for batch, marks in zip(batches, labels, strict=True):
+        counts = (batch.by_key(each[batch.rows]).astype(np.int32) for each in (np.ones(batch.size), marks))
+        counted.append((batch.keys, *counts))
+    batch_keys, *batch_counts = map(np.concatenate, zip(*counted, strict=True))
+    keys = np.unique(batch_keys)
+    places = np.searchsorted(keys, batch_keys)
+    rows, positive = (np.bincount(places, counts, len(keys)) for counts in batch_counts)
     return keys[rows >= least], rows[rows >= least], positive[rows >= least]
 
 

@@ -18,13 +18,18 @@ from reviewlake.llm import factorisation, ragged, training, words
 from reviewlake.llm.factorisation import Features, Fitting, Machine
 from reviewlake.llm.training import Arrays, SampleBound
 
-SAMPLE = SampleBound(rows=10_000, text_bytes=40 * 1024 * 1024)
+SAMPLE = SampleBound(rows=8_000, text_bytes=32 * 1024 * 1024)
 FITTING = Fitting()
 
-# A word's first letters are a term too, so that the forms of one word share their evidence.
-STEM_LETTERS = 5
+# The first letters of a longer word are a term too, so that its inflections and compounds share their evidence.
+STEM_LETTERS = 6
 _STEM_SEED = 1
 
+# A term is salient from this log-likelihood ratio, which chance gives one term in ten thousand, and is then worth up
+# to this many times all the other terms of a text.
+_SALIENT_EVIDENCE = 7.0
+_SALIENT_VALUE = 3.0
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -77,12 +82,13 @@ def _fit(sample: pa.Table, fitting: Fitting) -> Arrays:
 
 def _terms(texts: pa.Array) -> Features:
     """The lower-cased runs of letters and digits that each text holds, and their stems."""
-    split = words.split_terms(texts, "LMN")
-    distinct, codes = split.distinct()
-    lowered = pc.utf8_lower(distinct)
-    stems = words.hashes(pc.utf8_slice_codeunits(lowered, 0, STEM_LETTERS), _STEM_SEED)
-    present = partial(Features.counted, len(texts), rows=ragged.owners(split.bounds), codes=codes)
-    return present(words.hashes(lowered)).beside(present(stems))
+    split = words.split_terms(pc.utf8_lower(texts), "LMN")
+    (distinct, codes), rows = split.distinct(), ragged.owners(split.bounds)
+    stems = pc.utf8_slice_codeunits(distinct, 0, STEM_LETTERS).dictionary_encode()
+    stem_keys, stem_codes = words.hashes(stems.dictionary, _STEM_SEED), stems.indices.to_numpy()
+    longer = np.flatnonzero((pc.utf8_length(distinct).to_numpy() > STEM_LETTERS)[codes])
+    whole = Features.counted(len(texts), words.hashes(distinct), rows, codes)
+    return whole.beside(Features.counted(len(texts), stem_keys, rows[longer], stem_codes[codes[longer]]))
 
 
 def _weigh(terms: Features, keys: np.ndarray, salience: np.ndarray) -> Features:
@@ -93,13 +99,10 @@ def _weigh(terms: Features, keys: np.ndarray, salience: np.ndarray) -> Features:
 
 
 def _salience(documents: np.ndarray, toxic: np.ndarray, all_documents: int, all_toxic: int) -> np.ndarray:
-    """How far a term's documents are on the way from the common share of toxic ones to all toxic, from 0 to 1.
-
-    It is 0 unless a likelihood-ratio test says that chance would hardly give any of the terms such a share.
-    """
+    """Grows as the share of toxic texts among a term's goes from the common one to all; 0 without enough evidence."""
     if not 0 < all_toxic < all_documents:
         return np.zeros(len(documents), np.float32)
     common, share = all_toxic / all_documents, np.clip(toxic / documents, 1e-9, 1 - 1e-9)
     evidence = toxic * np.log(share / common) + (documents - toxic) * np.log((1 - share) / (1 - common))
     excess = np.maximum(share - common, 0) / (1 - common)
-    return np.where(evidence > np.log(len(documents) + 1), np.square(excess), 0).astype(np.float32)
+    return np.where(evidence > _SALIENT_EVIDENCE, _SALIENT_VALUE * np.square(excess), 0).astype(np.float32)
