@@ -2,13 +2,13 @@
 
 TOP_INNER_PRODUCTS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> CAST(floor(1024 * CAST(x AS DOUBLE)) AS BIGINT)) AS steps
+    SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS steps
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ),
 scored AS (
     SELECT q.vec_id AS query_id, v.vec_id,
-           CAST(coalesce(list_sum(list_transform(list_zip(q.steps, v.steps), p -> p[1] * p[2])), 0) AS BIGINT) AS score
+           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(q.steps, v.steps)]), 0)::BIGINT AS score
     FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
     WHERE q.vec_id % 100 = 0
 )

@@ -67,7 +67,9 @@ def fit_on(sample: DataFrame, fit: Callable[[pa.Table], Arrays]) -> Arrays:
         yield pa.record_batch({"arrays": [_pack(fit(rows))]})
 
     ordered = sample.repartition(1).sortWithinPartitions("row_hash")
-    return _unpack(ordered.mapInArrow(fit_sample, "arrays binary").collect()[0].arrays)
+    fitted = ordered.mapInArrow(fit_sample, "arrays binary").collect()
+    # Spark starts no task at all for a sample that it knows to be empty.
+    return _unpack(fitted[0].arrays) if fitted else fit(schema.empty_table())
 
 
 def save_arrays(spark: SparkSession, arrays: Arrays, path: str) -> None:
