@@ -59,10 +59,10 @@ class Fitting(NamedTuple):
 
     factors: int = 4
     epochs: int = 3
-    min_steps: int = 200
-    learning_rate: float = 0.3
-    factor_rate: float = 0.05
-    weight_decay: float = 1e-4
+    min_steps: int = 300
+    learning_rate: float = 0.2
+    factor_rate: float = 0.06
+    weight_decay: float = 3e-4
     factor_decay: float = 1e-3
     min_documents: int = 3
 
