@@ -14,7 +14,7 @@ from reviewlake.llm.pair_index import apply_merges
 
 # How much of a partition is encoded together, and how many symbols of its distinct words share one pair index.
 ENCODED_BYTES = 36 * 1024 * 1024
-INDEXED_SYMBOLS = 2_000_000
+INDEXED_SYMBOLS = 4_000_000
 
 _CUT_AT_ONCE = 500_000
 _DECODED_AT_ONCE = 500_000
@@ -79,6 +79,8 @@ def _derive(
                 portion = batch.slice(done, len(values))
                 yield portion.append_column(result.name, values).select([*kept, batch.num_columns])
                 done += len(values)
+            # A worker outlives its task, and would otherwise keep its peak memory while it is idle.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(add_column, T.StructType([*(rows.schema[index] for index in kept), result]))
 

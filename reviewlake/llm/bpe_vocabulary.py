@@ -1,21 +1,19 @@
 """A BPE vocabulary with word ends, read from a file in the JSON format of the ``tokenizers`` library."""
 
 import json
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from reviewlake.llm import ragged
 from reviewlake.llm.pair_index import Merges
-from reviewlake.llm.words import Words
-
-# Marks the end of each word's pieces. It is white space, so no word holds it.
-_BREAK = "\n"
+from reviewlake.llm.words import Words, classify
 
 # The steps before the merges that a file must declare, and the bytes that byte-level files spell as themselves.
 _NORMALISERS = [
@@ -24,10 +22,13 @@ _NORMALISERS = [
     {"type": "Lowercase"},
 ]
 _PRE_TOKENISERS = ["Split", "ByteLevel"]
+_PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-# Anything but ASCII and the precomposed Latin letters, on which all versions of Unicode agree.
-_BEYOND_LATIN = r"[^!-~\x{C0}-\x{24F}]"
+# Plain words have only ASCII and precomposed Latin letters, on which all versions of Unicode agree, and neither an
+# apostrophe nor the dotted capital I, which lowers to two characters.
+_NOT_PLAIN = r"[^!-&(-~\x{C0}-\x{12F}\x{131}-\x{24F}]"
+_LETTER, _DIGIT, _OTHER = range(3)
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,6 @@ class Vocabulary:
     final_bytes: np.ndarray
     merges: Merges
     special_ids: dict[str, int]
-    piece_pattern: str
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
@@ -50,6 +50,7 @@ class Vocabulary:
             not model.get("end_of_word_suffix")
             or (file["normalizer"] or {}).get("normalizers") != _NORMALISERS
             or [step["type"] for step in steps] != _PRE_TOKENISERS
+            or steps[0]["pattern"] != {"Regex": _PIECE_PATTERN}
             or file["decoder"]
         ):
             raise ValueError(f"{path} is not a lower-casing byte-level BPE with word ends")
@@ -65,36 +66,31 @@ class Vocabulary:
             final_bytes=np.array([ids[letter + model["end_of_word_suffix"]] for letter in alphabet], np.int32),
             merges=Merges.of([(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]]),
             special_ids=special_ids,
-            piece_pattern=steps[0]["pattern"]["Regex"],
         )
 
     def pieces(self, words: pa.StringArray) -> Words:
         """Normalise each word and cut it into the pieces that merge by themselves. A special token is one piece.
 
-        Latin words are cut all at once. The others go one by one through the file format's own normaliser and
+        Plain words are cut all at once. The others go one by one through the file format's own normaliser and
         splitter, whose Unicode tables define the result.
         """
-        specials = [regex.escape(token) for token in sorted(self.special_ids, key=len, reverse=True)]
-        unusual = pc.match_substring_regex(words, "|".join([_BEYOND_LATIN, *specials])).to_numpy(zero_copy_only=False)
-        spelt = words.to_numpy(zero_copy_only=False)
-        found = regex.findall(f"{_BREAK}|{self.piece_pattern}", _BREAK.join([*spelt[~unusual], ""]).lower())
-
-        around_specials = regex.compile(f"({'|'.join([*specials, _BREAK])})")
+        specials = [re.escape(token) for token in sorted(self.special_ids, key=len, reverse=True)]
+        around_specials = re.compile(f"({'|'.join([*specials, ' '])})")
         normaliser = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        splitter = pre_tokenizers.Split(Regex(self.piece_pattern), "removed", invert=True)
-        for word in spelt[unusual]:
+        splitter = pre_tokenizers.Split(Regex(_PIECE_PATTERN), "removed", invert=True)
+
+        def cut(word: str) -> Iterator[str]:
             for part in around_specials.split(word):
                 if part in self.special_ids:
-                    found.append(part)
+                    yield part
                 else:
-                    found.extend(piece for piece, _ in splitter.pre_tokenize_str(normaliser.normalize_str(part)))
-            found.append(_BREAK)
-
-        pieces = pa.array(found, pa.string())
-        is_break = pc.equal(pieces, _BREAK).to_numpy(zero_copy_only=False)
-        bounds = np.append(0, np.flatnonzero(is_break) - np.arange(len(words)))
-        places = np.where(unusual, np.count_nonzero(~unusual) + np.cumsum(unusual), np.cumsum(~unusual)) - 1
-        by_word = ragged.to_lists(pieces.filter(~is_break), bounds).take(places)
+                    yield from (piece for piece, _ in splitter.pre_tokenize_str(normaliser.normalize_str(part)))
+
+        unusual = pc.match_substring_regex(words, "|".join([_NOT_PLAIN, *specials])).to_numpy(zero_copy_only=False)
+        plain = _cut_plain(words.filter(~unusual))
+        others = pa.array([list(cut(word)) for word in words.filter(unusual).to_pylist()], plain.type)
+        places = np.where(unusual, len(plain) + np.cumsum(unusual), np.cumsum(~unusual)) - 1
+        by_word = pa.concat_arrays([plain, others]).take(places)
         return Words(by_word.values, by_word.offsets.to_numpy())
 
     def symbols(self, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,3 +104,14 @@ class Vocabulary:
         kept = np.repeat(~special, np.diff(bounds))
         kept[last] = True
         return symbols[kept], ragged.bounds_of(np.where(special, 1, np.diff(bounds)))
+
+
+def _cut_plain(words: pa.StringArray) -> pa.ListArray:
+    """What ``_PIECE_PATTERN`` finds in plain words: runs of letters, single digits, and runs of anything else."""
+    data, bounds = ragged.to_bytes(pc.utf8_lower(words))
+    kinds = classify(data, lambda each: _LETTER if each.isalpha() else _DIGIT if each.isdigit() else _OTHER)
+    is_bound = np.append((kinds == _DIGIT) | (kinds != np.roll(kinds, 1)), True)
+    is_bound[bounds] = True
+    piece_bounds = np.flatnonzero(is_bound)
+    pieces = ragged.to_binaries(data, piece_bounds).view(pa.string())
+    return ragged.to_lists(pieces, np.searchsorted(piece_bounds, bounds))

@@ -8,6 +8,7 @@ import numpy as np
 from reviewlake.llm import ragged
 
 _NONE = -1
+_ENTERED_AT_ONCE = 100_000
 
 
 class Merges(NamedTuple):
@@ -44,11 +45,12 @@ class _PairIndex:
         self.rank_at = np.full(len(symbols), _NONE, np.int32)
         self.occurrences: dict[int, list[np.ndarray]] = {}
         self.active_ranks: list[int] = []
-        self._enter(np.arange(len(symbols), dtype=np.int32))
+        for start in range(0, len(symbols), _ENTERED_AT_ONCE):
+            self._enter(np.arange(start, min(start + _ENTERED_AT_ONCE, len(symbols))))
 
     def merge_lowest_rank(self) -> None:
         rank = heapq.heappop(self.active_ranks)
-        listed = np.concatenate(self.occurrences.pop(rank))
+        listed = np.concatenate(self.occurrences.pop(rank), dtype=np.intp)
         left = listed[self.rank_at[listed] == rank]
         if not len(left):
             return
@@ -76,7 +78,7 @@ class _PairIndex:
         entries = np.sort(_pair(ranks, starts)[ranks != _NONE])
         if not len(entries):
             return
-        ranks, starts = entries >> 32, entries & 0xFFFFFFFF
+        ranks, starts = entries >> 32, entries.astype(np.int32)
         cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()]
         for rank, first, end in zip(ranks[cuts].tolist(), cuts, [*cuts[1:], len(ranks)], strict=True):
             if rank not in self.occurrences:
