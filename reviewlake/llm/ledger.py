@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.llm import ragged
-from reviewlake.operators.joins import lookup_join
+from reviewlake.operators.joins import fits_broadcast
 from reviewlake.workspace import checkpoint
 
 ROW_KEY = ("key_high", "key_low")
@@ -30,14 +30,20 @@ def row_key(*columns: str) -> list[Column]:
 def rejoin(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Give each entry of the ``ledger`` one of the ``rows`` with its ``ROW_KEY``. Other rows are dropped.
 
-    The ledger's column ``copies`` says how many rows have the key. Only rows that do repeat are shuffled to pick
-    one. The ledger is read several times, so it should be checkpointed.
+    ``rows`` are evaluated once and shuffled at most once, after each task has reduced its own repeats. They are not
+    shuffled at all if the ledger is small enough to broadcast and its column ``copies`` shows no repeats. The ledger
+    is read several times, so it should be checkpointed.
     """
-    single = lookup_join(rows, ledger.where("copies = 1"), ROW_KEY, "inner")
-    repeated = ledger.where("copies > 1")
-    if repeated.isEmpty():
-        return single
-    return single.unionByName(lookup_join(rows, repeated, ROW_KEY, "inner").dropDuplicates(list(ROW_KEY)))
+    keys = list(ROW_KEY)
+    if not fits_broadcast(ledger):
+        return rows.dropDuplicates(keys).join(ledger, keys)
+    matched = rows.join(F.broadcast(ledger), keys)
+    return matched if ledger.where("copies > 1").isEmpty() else matched.dropDuplicates(keys)
+
+
+def array_literal(numbers: np.ndarray) -> Column:
+    """A constant array of bigints. It is sent as one text, as ``F.lit`` would take a call for each number."""
+    return F.split(F.lit(",".join(map(str, numbers.tolist()))), ",").cast("array<bigint>")
 
 
 def prefix_sums(ledger: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> Summed:
@@ -59,5 +65,5 @@ def prefix_sums(ledger: DataFrame, order: Sequence[Column | str], amount: str, n
     ranges = checkpoint(summed.withColumn("_range", F.spark_partition_id()))
     totals = dict(ranges.groupBy("_range").agg(F.sum(amount)).collect())
     shifts = ragged.bounds_of(np.array([totals.get(index, 0) for index in range(max(totals, default=0) + 1)]))
-    shift = F.from_json(F.lit(str(shifts.tolist())), "array<bigint>")[F.col("_range")]
+    shift = array_literal(shifts)[F.col("_range")]
     return Summed(ranges.withColumn(name, F.col(name) + shift).drop("_range"), int(shifts[-1]))
