@@ -82,7 +82,8 @@ class MerkleTrees:
         """
         places = self.mismatches()[-1]
         expected = places.withColumn("replica", F.explode(F.lit(list(self.replicas)).cast("array<string>")))
-        versions = expected.join(lookup_join(self.levels[0], places, NODE, "semi"), [*NODE, "replica"], "left")
+        leaves = lookup_join(self.levels[0], places, NODE, "semi").distinct()
+        versions = expected.join(leaves, [*NODE, "replica"], "left")
 
         present, sound = F.col("digest").isNotNull(), F.col("record_id").isNotNull()
         votes = F.count_if(sound | ~present).over(Window.partitionBy(*NODE, "digest"))
@@ -103,7 +104,7 @@ class MerkleTrees:
         return findings.where("problem IS NOT NULL")
 
     def _disagreeing(self, nodes: DataFrame) -> DataFrame:
-        agree = (F.count("*") == len(self.replicas)) & (F.min("digest") == F.max("digest"))
+        agree = (F.size(F.collect_set("replica")) == len(self.replicas)) & (F.min("digest") == F.max("digest"))
         return checkpoint(nodes.groupBy(*NODE).agg(agree.alias("agree")).where("NOT agree").select(*NODE))
 
 

@@ -25,7 +25,9 @@ from reviewlake.functions.hashing import SEED
 from reviewlake.functions.vectors import from_matrix, to_matrix
 from reviewlake.llm import neighbours, ragged
 from reviewlake.llm.kd_tree import KdTree
+from reviewlake.llm.ledger import array_literal
 from reviewlake.llm.neighbours import Shortlists
+from reviewlake.llm.segment_search import exact_top_k
 from reviewlake.workspace import stage
 
 PROJECTIONS = 12
@@ -53,7 +55,7 @@ class Cells(NamedTuple):
 
     def block(self) -> Column:
         """One of the blocks of a row's ``cell``, by a hash of its id."""
-        firsts = F.from_json(F.lit(str(self.blocks.tolist())), "array<bigint>")
+        firsts = array_literal(self.blocks)
         first, end = (firsts[(F.col("cell") + step).cast("int")] for step in (0, 1))
         return first + F.pmod(F.xxhash64("vec_id"), end - first)
 
@@ -117,6 +119,12 @@ class ProjectedIndex:
         )
         return best.withColumnRenamed("cost", "score")
 
+    def recall(self, queries: DataFrame, k: int = 10, confidence: float = CONFIDENCE) -> float | None:
+        """The share of the queries' true neighbours that a search finds; ``None`` if they have none."""
+        true = exact_top_k(_usable(queries), self.rows, k, "squared_distance").select("query_id", "vec_id")
+        found = true.join(self.search(queries, k, confidence), true.columns, "left")
+        return found.agg(F.avg(F.isnotnull("rank").cast("double"))).collect()[0][0]
+
 
 def chi_square_quantile(probability: float, freedom: int) -> float:
     """Found by bisection on the series of the incomplete gamma function."""

@@ -53,6 +53,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
     candidates = stage(fetched.withColumn("row_hash", F.xxhash64(*fetched.columns)))
     sizes = candidates.select("draw", "row_hash", F.octet_length("text").alias("bytes")).distinct()
     sizes = sizes.where(F.col("bytes") <= bound.text_bytes // 2).orderBy("draw", "row_hash").limit(bound.rows)
+    # This window sees no texts and at most bound.rows rows.
     running = sizes.withColumn("bytes", F.sum("bytes").over(Window.orderBy("draw", "row_hash")))
     fitting = F.broadcast(running.where(F.col("bytes") <= bound.text_bytes).select("row_hash"))
     return candidates.join(fitting, "row_hash").distinct()

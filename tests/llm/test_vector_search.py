@@ -139,7 +139,10 @@ def test_the_index_finds_nine_in_ten_neighbours_with_their_true_distances(spark,
     assert [row[:2] for row in found] == [(query, rank) for query in range(50) for rank in range(1, 11)]
     assert [row[3] for row in found] == pytest.approx([distances[query, row] for query, _, row, _ in found], abs=1e-12)
     assert found == sorted(found, key=lambda row: (row[0], row[3], row[2]))
-    assert len(true_pairs & {(query, row) for query, _, row, _ in found}) >= 0.9 * len(true_pairs)
+    recall = len(true_pairs & {(query, row) for query, _, row, _ in found}) / len(true_pairs)
+    assert recall >= 0.9
+    if shape == "even":
+        assert index.recall(rows.where("vec_id < 50")) == pytest.approx(recall)
     assert max(values(index.rows.groupBy(index.cells.block()).count(), "count")) < 2 * 250
 
 
