@@ -18,7 +18,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letters, and those in which no language has most of the words."""
+    """Drop texts that are null or have no letters, and those in which no language has about two thirds of the words."""
     return recipes.language_model(docs).keep_identified(docs)
 
 
