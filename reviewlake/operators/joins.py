@@ -22,8 +22,12 @@ _WORD_BYTES = 8
 
 def fits_broadcast(rows: DataFrame, limit: Limit = BROADCAST_BYTES) -> bool:
     """Measure ``rows`` and tell whether every executor may hold a copy. Checkpoint them first if they are costly."""
-    size = rows.agg(total(sum(_value_bytes(field) for field in rows.schema))).collect()[0][0]
-    return size <= limit.of(rows.sparkSession)
+    return rows.agg(total(row_bytes(rows))).collect()[0][0] <= limit.of(rows.sparkSession)
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each of the ``rows`` takes."""
+    return sum(_value_bytes(field) for field in rows.schema)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,16 +31,24 @@ def build_session(name: str, web_page: bool = False) -> SparkSession:
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
-    """Apply settings for the length of a block, except those that the caller has chosen already."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, str(defaults[key]))
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def session_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> AbstractContextManager[None]:
+    """Like :func:`session_settings`, except for those that the caller has chosen already."""
+    return session_settings(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None})
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -62,8 +62,12 @@ def frame(spark: SparkSession, rows: Iterable[Mapping | tuple], schema: StructTy
     return spark.createDataFrame(_arrow_table(rows, schema), schema)
 
 
+def as_stored(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    return frame(spark, rows).withColumn("int_star_rating", int_rating())
+
+
 def lake_table(spark: SparkSession, path: Path, rows: Iterable[Mapping], grain: Grain = Grain.DAY) -> LakeTable:
-    return LakeTable.create(frame(spark, rows).withColumn("int_star_rating", int_rating()), str(path), grain)
+    return LakeTable.create(as_stored(spark, rows), str(path), grain)
 
 
 def write_data_folder(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
