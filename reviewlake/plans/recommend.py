@@ -11,11 +11,12 @@ from reviewlake.operators.sampling import side_of
 from reviewlake.periods import HISTORY, DateLike, Period
 from reviewlake.plans import defaults
 from reviewlake.plans.reporting import report
-from reviewlake.recommender.als import TrainingSet
-from reviewlake.recommender.evaluation import prediction_error
+from reviewlake.recommender.als import TrainingSet, fold_in
+from reviewlake.recommender.biased import BiasedRecommender
+from reviewlake.recommender.evaluation import baseline_errors, prediction_error
 from reviewlake.recommender.model import Recommender
 from reviewlake.recommender.ranking import nested, top_products
-from reviewlake.recommender.ratings import DEFAULT_CATEGORY, id_table, select_ratings, with_dense_ids
+from reviewlake.recommender.ratings import DEFAULT_CATEGORY, id_table, select_ratings, with_cold_starts, with_dense_ids
 from reviewlake.session import concurrently
 from reviewlake.sources.lake import LakeTable
 from reviewlake.sources.tables import write_table
@@ -42,14 +43,15 @@ def recommend(
     end: DateLike = HISTORY.end,
     *,
     category: str = DEFAULT_CATEGORY,
+    raw_ratings: bool = False,
 ) -> DataFrame:
     """Train on one category's ratings from ``start`` to ``end`` and return each customer's list, in customer order.
 
-    The model, the lists with their titles and test error, and a few customers' lists in nested form replace earlier
-    ones under ``output``.
+    The model, its test error, the lists with their titles, and a few customers' lists in nested form replace earlier
+    ones under ``output``. With ``raw_ratings``, those outside 1 to 5 are learnt too, even the -1 of unreadable text.
     """
     reviews = LakeTable(spark, f"{lake}/{table}").read(Period.of(start, end))
-    ratings = stage(select_ratings(reviews, category).drop("review_id", "review_date"))
+    ratings = stage(select_ratings(reviews, category, raw_ratings).drop("review_id", "review_date"))
     smallest_title = F.min("product_title").alias("product_title")
     numbering = partial(id_table, ratings, "customer"), partial(id_table, ratings, "product", smallest_title)
     model, *ids = concurrently(spark, [partial(fit, ratings), *numbering])
@@ -58,7 +60,7 @@ def recommend(
         spark,
         [
             lambda: stage(top_products(model)),
-            lambda: held_out_error(model.predict(side_of(ratings, "test"))),
+            lambda: held_out_error(model.predict(side_of(ratings, "test")), output),
             lambda: model.save(output),
         ],
     )
@@ -71,13 +73,47 @@ def recommend(
     return lists.orderBy("customer_id", "place")
 
 
-def held_out_error(predicted: DataFrame) -> float | None:
-    """Log and return the RMSE of predicted test ratings, leaving out cold starts."""
-    scored, cold, error = prediction_error(predicted).collect()[0]
+def held_out_error(predicted: DataFrame, output: str) -> float | None:
+    """The RMSE of predicted test ratings without cold starts, also logged and stored as the table ``test_error``."""
+    scored, cold, error = write_table(prediction_error(predicted), output, "test_error").collect()[0]
     log.info("Test RMSE is %s over %d ratings; %d cold-start ratings were left out", error, scored, cold)
     return error
 
 
+def recommend_with_biases(ratings: DataFrame, output: str) -> DataFrame:
+    """Fit the model with biases to staged ratings, and return them all with their predictions.
+
+    The model, ``test_errors`` beside those of the mean predictors, and ``top_products`` replace earlier ones under
+    ``output``.
+    """
+    model = BiasedRecommender.fit(side_of(ratings, "train"))
+    predicted = stage(model.predict(ratings))
+
+    def store_errors() -> None:
+        test = side_of(with_cold_starts(predicted), "test")
+        warm = test.withColumn("prediction", F.expr("if(cold_customer OR cold_product, null, prediction)"))
+        own = prediction_error(warm).select(F.lit("biases_and_vectors"), "*")
+        report("Test errors", write_table(baseline_errors(ratings).union(own), output, "test_errors"))
+
+    def store_lists() -> None:
+        write_table(top_products(model.for_ranking()), output, "top_products")
+
+    concurrently(ratings.sparkSession, [store_errors, store_lists, partial(model.save, output)])
+    return predicted
+
+
+def recommend_to_newcomers(model: Recommender, ratings: DataFrame, output: str) -> DataFrame:
+    """Give customers whom the model lacks a vector from their own ratings, and return their lists.
+
+    The vectors replace the table ``new_customer_factors`` under ``output``. The model itself stays as it is.
+    """
+    extended = fold_in(model, ratings)
+    vectors = extended.customers.select("customer_id", F.col("features").cast("array<float>"))
+    write_table(vectors, output, "new_customer_factors")
+    counts = extended.customers.select("customer_id", F.col("train_rows").alias("rating_count"))
+    return top_products(extended).drop("product_category").join(counts, "customer_id")
+
+
 def recommend_all_categories(reviews: DataFrame, output: str) -> DataFrame:
     """Fit a model per category, all in one run, and return each customer's list per category with ``train_rmse``.
 

@@ -10,7 +10,7 @@ from reviewlake.operators.sampling import side_of
 from reviewlake.periods import HISTORY
 from reviewlake.plans import recommend as jobs
 from reviewlake.queries import inputs
-from reviewlake.recommender import evaluation, ranking, ratings
+from reviewlake.recommender import evaluation, overlap, ranking, ratings
 from reviewlake.recommender.model import Recommender
 from reviewlake.session import concurrently
 from reviewlake.sources.tables import table_file
@@ -59,13 +59,22 @@ def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the held-out ratings, dropping cold starts, and log their error."""
+    """Predict the held-out ratings, dropping cold starts, and store their error."""
     rows = _staged_ratings(spark, data_dir)
     predicted = checkpoint(jobs.fit(rows).predict(side_of(rows, "test")).select(*_RATING, "prediction"))
-    jobs.held_out_error(predicted)
+    jobs.held_out_error(predicted, scratch_folder(spark, "recommendations"))
     return predicted.where(F.isnotnull("prediction"))
 
 
+def als_raw_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on every integer rating, the -1 of unreadable text included; predict all and store the test error."""
+    selected = ratings.select_ratings(inputs.reviews(spark, data_dir, HISTORY), raw=True)
+    rows = stage(selected.drop("product_title", "review_date"))
+    predicted = checkpoint(jobs.fit(rows).predict(rows).select(*_RATING, "side", "prediction"))
+    jobs.held_out_error(side_of(predicted, "test"), scratch_folder(spark, "recommendations"))
+    return predicted
+
+
 def als_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare ranks and regularisations by held-out error and mark the best."""
     return evaluation.compare_settings(_staged_ratings(spark, data_dir))
@@ -76,11 +85,17 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.recommend(spark, data_dir, scratch_folder(spark, "recommendations"), table_file("reviews"))
 
 
+def recommend_with_biases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a recommender with customer and product biases, and predict every rating, cold starts too."""
+    predicted = jobs.recommend_with_biases(_staged_ratings(spark, data_dir), scratch_folder(spark, "recommendations"))
+    return predicted.drop("product_category")
+
+
 def recommend_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend ten products to the first three customers without scoring everyone."""
     rows = _staged_ratings(spark, data_dir)
     model, ids = concurrently(spark, [lambda: jobs.fit(rows), lambda: ratings.id_tables(rows)])
-    lists = ranking.top_products(model.for_first_customers(jobs.SAMPLE_CUSTOMERS))
+    lists = ranking.top_products_of_first(model, jobs.SAMPLE_CUSTOMERS)
     return ranking.nested(ratings.with_dense_ids(checkpoint(lists), *ids))
 
 
@@ -111,6 +126,22 @@ def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.top_products(model, seen=inputs.reviews(spark, data_dir)).drop("product_category")
 
 
+def recommend_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten best products for customers whom the saved recommender lacks, without training it again."""
+    model, output = Recommender.load(spark, data_dir), scratch_folder(spark, "recommendations")
+    return jobs.recommend_to_newcomers(model, _ratings(spark, data_dir), output)
+
+
+def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well the saved recommender's lists find liked products, beside listing the most reviewed ones."""
+    return evaluation.list_quality(Recommender.load(spark, data_dir), _staged_ratings(spark, data_dir))
+
+
+def also_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List, for every product, the ten products whose reviewers overlap most with its own."""
+    return overlap.also_reviewed(inputs.reviews(spark, data_dir))
+
+
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List nearly the ten best products per customer while scoring only part of the catalogue."""
     return ranking.approximate_top_products(Recommender.load(spark, data_dir)).drop("product_category")

@@ -76,3 +76,40 @@ FROM (
     SELECT review_date, {_SCORE} - int_star_rating AS error
     FROM ratings LEFT JOIN customer_factors c USING (customer_id) LEFT JOIN product_factors p USING (product_id))
 GROUP BY ALL"""
+
+RECOMMENDATION_QUALITY_SQL = f"""
+WITH {_RATINGS},
+liked AS (
+    SELECT customer_id, product_id FROM ratings WHERE side = 'test' AND int_star_rating >= 4
+    EXCEPT SELECT customer_id, product_id FROM train),
+judged AS (
+    FROM customer_factors JOIN (SELECT customer_id, count(*) AS likes FROM liked GROUP BY ALL) USING (customer_id)),
+rankers(ranker) AS (VALUES ('saved_model'), ('popularity')),
+lists AS (
+    SELECT *, row_number() OVER (PARTITION BY ranker, customer_id ORDER BY score DESC, product_id) AS place
+    FROM (
+        SELECT ranker, customer_id, product_id, likes, (customer_id, product_id) IN (FROM liked) AS hit,
+            if(ranker = 'saved_model', {_SCORE}, (SELECT count(*) FROM train WHERE product_id = p.product_id)) AS score
+        FROM rankers, judged c, product_factors p
+        WHERE NOT EXISTS (FROM train WHERE customer_id = c.customer_id AND product_id = p.product_id))
+    QUALIFY place <= 10)
+SELECT ranker, (SELECT count(*) FROM judged) AS customer_count, count(DISTINCT product_id) AS product_count,
+    count(*) FILTER (hit) / 10 / (SELECT nullif(count(*), 0) FROM judged) AS precision_at_10,
+    coalesce(sum(1 / likes) FILTER (hit), 0) / (SELECT nullif(count(*), 0) FROM judged) AS recall_at_10,
+    coalesce(sum(1 / log2(place + 1) / list_sum([1 / log2(n + 2) FOR n IN range(least(likes, 10))])) FILTER (hit), 0)
+        / (SELECT nullif(count(*), 0) FROM judged) AS ndcg_at_10
+FROM rankers LEFT JOIN lists USING (ranker) GROUP BY ranker"""
+
+ALSO_REVIEWED_SQL = """
+WITH reviewed AS (
+    SELECT customer_id, product_id, count(*) OVER (PARTITION BY product_id) AS reviewers
+    FROM reviews WHERE customer_id IS NOT NULL AND product_id IS NOT NULL GROUP BY customer_id, product_id),
+pairs AS (
+    SELECT a.product_id, b.product_id AS other_product_id, count(*) AS shared_customers,
+        count(*) / (min(a.reviewers + b.reviewers) - count(*)) AS similarity
+    FROM reviewed a JOIN reviewed b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+    GROUP BY ALL HAVING count(*) >= 2)
+SELECT product_id,
+    (row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, other_product_id))::INT AS place,
+    other_product_id, shared_customers, similarity
+FROM pairs QUALIFY place <= 10"""

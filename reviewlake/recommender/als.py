@@ -1,74 +1,113 @@
-"""Fitting recommenders by alternating least squares."""
+"""Fitting recommenders by alternating least squares.
 
-import math
-from functools import partial
+There is one solver and one start, hashed from each customer's own id. The size of the data decides only how rows
+travel: whether vectors are broadcast or shuffled, and over how many tasks a hot id is spread.
+"""
+
+from functools import cached_property, partial
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.hashing import SEED
 from reviewlake.functions.stats import total
-from reviewlake.operators.joins import lookup_join
-from reviewlake.operators.numbering import dense_ids
+from reviewlake.functions.vectors import dot
+from reviewlake.operators.joins import fits_broadcast, lookup_join, row_bytes
 from reviewlake.recommender.model import Recommender
-from reviewlake.recommender.normal_equations import alternate
+from reviewlake.recommender.normal_equations import Ridge, best_vectors
 from reviewlake.recommender.ratings import KINDS
 from reviewlake.session import concurrently
-from reviewlake.settings import HOT_KEY_ROWS
-from reviewlake.workspace import checkpoint
+from reviewlake.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from reviewlake.workspace import checkpoint, stage
 
 RANK = 10
 ITERATIONS = 5
 REGULARISATION = 0.01
 
-# MLlib keeps a buffer for every pair of a customer block and a product block; this many ratings should fall in each.
-_RATINGS_PER_BLOCK_PAIR = 10_000
-_MAX_BLOCKS = 2_000
+_FLOAT_BYTES = 4
 
 
 class TrainingSet:
-    """Train ratings, numbered once so that any number of models can be fitted to them.
+    """Train ratings, laid out once so that any number of models can be fitted to them. They are read several times.
 
-    Customers and products are numbered per category. Categories then share no number, so a single fit gives each
-    a model of its own. Only train rows are numbered: the test side cannot even affect the random start.
+    An id belongs to its category, so a single fit gives each category the model it would get by itself.
     """
 
-    def __init__(self, train: DataFrame):
-        self._spark = train.sparkSession
-        self._numbers = concurrently(self._spark, [partial(_numbers, train, kind) for kind in KINDS])
-        for kind, numbers in zip(KINDS, self._numbers):
-            keys = ["product_category", f"{kind}_id"]
-            numbers = numbers.withColumnsRenamed({"id": kind, "train_rows": f"{kind}_rows"})
-            train = lookup_join(train, numbers, keys, "inner")
-        rating = F.col("int_star_rating").alias("rating")
-        self._ratings = checkpoint(train.select(*KINDS, rating, "customer_rows", "product_rows"))
-
-        customer_rows, product_rows = (numbers.select("train_rows") for numbers in self._numbers)
-        both, heaviest = customer_rows.union(product_rows).agg(total("train_rows"), F.max("train_rows")).collect()[0]
-        self._blocks = max(2, math.ceil(math.sqrt(both / 2 / _RATINGS_PER_BLOCK_PAIR)))
-        self._heaviest = heaviest
+    def __init__(self, train: DataFrame, rating: str = "int_star_rating"):
+        ratings = train.select("product_category", "customer_id", "product_id", F.col(rating).alias("rating"))
+        self._customers, self._products = concurrently(train.sparkSession, [partial(_Side, ratings, k) for k in KINDS])
 
     def fit(
-        self, rank: int = RANK, regularisation: float = REGULARISATION, iterations: int = ITERATIONS
+        self,
+        rank: int = RANK,
+        regularisation: float = REGULARISATION,
+        iterations: int = ITERATIONS,
+        penalty_per_id: float = 0.0,
     ) -> Recommender:
-        """Fit explicit ratings from a repeatable start. The factor tables also carry each id's ``train_rows``.
-
-        MLlib holds all ratings of one customer or product in a single task. Where that would be too many, the
-        same updates are computed with salted joins instead.
-        """
-        if self._heaviest is None:
-            factors = [self._spark.createDataFrame([], "id int, features array<float>")] * len(KINDS)
-        elif self._heaviest > HOT_KEY_ROWS.of(self._spark) or self._blocks > _MAX_BLOCKS:
-            factors = alternate(self._ratings, rank, regularisation, iterations)
+        """Set all product vectors and then all customer vectors, repeatedly. Each id also gets its ``train_rows``."""
+        ridge = Ridge(rank, regularisation, penalty_per_id)
+
+        def update(side: _Side, other_side: _Side, others: DataFrame) -> DataFrame:
+            vectors = side.solve(others.select(*other_side.keys, "features"), other_side.fits_broadcast(rank), ridge)
+            return vectors.withColumn("features", F.col("features").cast("array<float>"))
+
+        customers = _random_start(self._customers.counts, rank)
+        for _ in range(iterations):
+            products = update(self._products, self._customers, customers)
+            customers = update(self._customers, self._products, products)
+        return Recommender(customers, products, rank)
+
+
+def fold_in(model: Recommender, ratings: DataFrame, regularisation: float = REGULARISATION) -> Recommender:
+    """The model's products with, as customers, those it lacks who rate any of them. Their vectors are doubles."""
+    products = model.products.select("product_category", "product_id", "features")
+    usable = ratings.select("product_category", "customer_id", "product_id", F.col("int_star_rating").alias("rating"))
+    for (kind, known), how in zip(model.tables().items(), ("anti", "semi")):
+        keys = ["product_category", f"{kind}_id"]
+        usable = lookup_join(usable, known.select(keys), keys, how)
+    newcomers = _Side(stage(usable), "customer")
+    customers = newcomers.solve(products, fits_broadcast(products), Ridge(model.rank, regularisation))
+    return Recommender(customers, model.products, model.rank)
+
+
+class _Side:
+    """The ratings as the customers or as the products see them."""
+
+    def __init__(self, ratings: DataFrame, kind: str):
+        self._spark, self.keys = ratings.sparkSession, ["product_category", f"{kind}_id"]
+        salts = F.ceil(F.count("*") / HOT_KEY_ROWS.of(self._spark)).alias("salts")
+        self.counts = ratings.groupBy(self.keys).agg(salts)
+        figures = F.count("*"), total(row_bytes(self.counts)), F.count_if(F.col("salts") > 1)
+        self._ids, self._key_bytes, self._hot_ids = self.counts.agg(*figures).collect()[0]
+        if self._hot_ids:
+            marked = lookup_join(ratings, checkpoint(self.counts.where("salts > 1")), self.keys).fillna(1, "salts")
+            self._ratings = stage(marked.withColumn("salt", F.monotonically_increasing_id() % F.col("salts")))
+        else:
+            self._ratings = ratings.withColumns({"salts": F.lit(1), "salt": F.lit(0)})
+
+    def fits_broadcast(self, rank: int) -> bool:
+        return self._key_bytes + self._ids * rank * _FLOAT_BYTES <= BROADCAST_BYTES.of(self._spark)
+
+    def solve(self, others: DataFrame, others_are_small: bool, ridge: Ridge) -> DataFrame:
+        """This side's best vectors. Small ``others`` go to ratings that were gathered once, so nothing is shuffled."""
+        other_keys = others.columns[:-1]
+        if others_are_small:
+            observations = self._gathered.join(F.broadcast(others), other_keys)
         else:
-            als = ALS(rank=rank, regParam=regularisation, maxIter=iterations, userCol="customer", itemCol="product")
-            fitted = als.setSeed(SEED).setNumBlocks(self._blocks).fit(self._ratings)
-            factors = [fitted.userFactors, fitted.itemFactors]
-        named = [numbers.join(vectors, "id").drop("id") for numbers, vectors in zip(self._numbers, factors)]
-        return Recommender(*concurrently(self._spark, [partial(checkpoint, table) for table in named]), rank)
+            observations = self._gather(lookup_join(self._ratings, others, other_keys, "inner"))
+        observations = observations.select(*self.keys, "salts", "rating", "features")
+        return best_vectors(observations, self.keys, ridge, self._hot_ids > 0).drop("salts")
+
+    @cached_property
+    def _gathered(self) -> DataFrame:
+        return checkpoint(self._gather(self._ratings))
+
+    def _gather(self, ratings: DataFrame) -> DataFrame:
+        return ratings.repartition(*self.keys, "salt").sortWithinPartitions(self.keys)
 
 
-def _numbers(train: DataFrame, kind: str) -> DataFrame:
-    keys = ["product_category", f"{kind}_id"]
-    return dense_ids(train.groupBy(keys).agg(F.count("*").alias("train_rows")), keys, "id")
+def _random_start(customers: DataFrame, rank: int) -> DataFrame:
+    """Vectors of length one that depend only on the customer's id."""
+    noise = F.expr(f"transform(sequence(1, {rank}), position -> double(xxhash64(customer_id, position, {SEED})))")
+    measured = customers.withColumn("noise", noise).withColumn("length", F.sqrt(dot("noise", "noise", rank)))
+    return measured.withColumn("features", F.expr("transform(noise, value -> float(value / length))"))

@@ -3,20 +3,24 @@
 from collections.abc import Sequence
 from decimal import Decimal
 from functools import partial
-from itertools import product
+from itertools import accumulate, product
+from math import log2
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.stats import root_mean_square
+from reviewlake.functions.stats import root_mean_square, total
 from reviewlake.operators.joins import lookup_join
 from reviewlake.operators.sampling import side_of
 from reviewlake.recommender.als import TrainingSet
+from reviewlake.recommender.model import Recommender
+from reviewlake.recommender.ranking import LIST_LENGTH, top_products
 from reviewlake.recommender.ratings import KINDS
 from reviewlake.session import concurrently
 from reviewlake.workspace import checkpoint
 
+LIKED_FROM = 4
 RANKS = (10, 20)
 REGULARISATIONS = (Decimal("0.01"), Decimal("0.1"), Decimal("1"))
 
@@ -84,5 +88,42 @@ def compare_settings(
     return ratings.sparkSession.createDataFrame(table, _TRIAL_SCHEMA)
 
 
+def list_quality(model: Recommender, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """How well the model's lists, and lists of the most rated products, find what its customers liked in the test.
+
+    A product with a train rating by the customer is neither listed nor counted as liked. Precision, recall and
+    normalised discounted gain are means over the customers who liked anything.
+    """
+    pair = ["customer_id", "product_id"]
+    trained = F.col("side") == "train"
+    pairs = ratings.groupBy(pair).agg((~F.bool_or(trained) & (F.max("int_star_rating") >= LIKED_FROM)).alias("hit"))
+    liked = checkpoint(pairs.where("hit"))
+    judged = checkpoint(model.customers.join(liked.groupBy("customer_id").count(), "customer_id"))
+    customers = judged.count()
+
+    train = ratings.where(trained)
+    counted = model.products.join(train.groupBy("product_id").count(), "product_id", "left")
+    popular = checkpoint(counted.withColumn("features", F.array(F.zeroifnull("count").cast("double"))))
+    rankers = {
+        "saved_model": Recommender(judged, model.products, model.rank),
+        "popularity": Recommender(judged.withColumn("features", F.lit([1.0])), popular, rank=1),
+    }
+    best_gains = F.lit(list(accumulate(1 / log2(place + 2) for place in range(k))))
+    worth = {
+        "precision": F.lit(1 / k),
+        "recall": 1 / F.col("count"),
+        "ndcg": 1 / F.log2(F.col("place") + 1) / best_gains[F.least("count", F.lit(k)).cast("int") - 1],
+    }
+
+    def judge(name: str) -> DataFrame:
+        lists = top_products(rankers[name], k, seen=train)
+        marked = lists.join(liked.join(judged.select("customer_id", "count"), "customer_id"), pair, "left")
+        means = (F.try_divide(total(F.when(F.col("hit"), value)), F.lit(customers)) for value in worth.values())
+        figures = marked.agg(F.lit(name), F.lit(customers).cast("bigint"), F.count_distinct("product_id"), *means)
+        return figures.toDF("ranker", "customer_count", "product_count", *(f"{each}_at_{k}" for each in worth))
+
+    return DataFrame.union(*concurrently(ratings.sparkSession, [partial(judge, name) for name in rankers]))
+
+
 def _rmse(prediction: Column) -> Column:
     return root_mean_square(prediction - F.col("int_star_rating"))

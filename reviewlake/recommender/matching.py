@@ -1,11 +1,12 @@
-"""Bringing customers together with the block of products that shares their ``keys``. Spark never sees a row per pair.
+"""Bringing customers and products together by sending the smaller side to the other. Spark never sees a row per pair.
 
-Customers have ``features``, the ``keys`` and a ``floor``, the score that a product must reach to be of interest.
-Pairs of ids in ``seen`` are never picked.
+Customers have ``features`` and a ``floor``, the score that a product must reach to be of interest.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator
 from functools import cache
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -14,67 +15,73 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators.joins import lookup_join
 from reviewlake.recommender.product_block import PICK_SCHEMA, ProductBlock
-from reviewlake.session import cores
+from reviewlake.session import concurrently
 from reviewlake.settings import BLOCK_ROWS
-from reviewlake.workspace import checkpoint
 
+# A customer is a few bytes but much arithmetic, so tasks are sized by the pairs that they may have to score.
+PAIRS_PER_TASK = 10**9
 
-def pick_by_broadcast(
-    customers: DataFrame, products: DataFrame, keys: list[str], k: int, seen: DataFrame | None
+_CATEGORY = "product_category"
+
+
+class Block(Protocol):
+    def best(self, customers: pa.Table, k: int) -> pa.Table: ...
+
+
+class Search(NamedTuple):
+    """How a category's products are prepared once before they are sent, and how a task opens them for searching."""
+
+    prepare: Callable[[str, pa.Table], pa.Table]
+    open: Callable[[pa.Table], Block]
+
+
+EXACT = Search(lambda _, products: products, ProductBlock)
+
+
+def send_products(
+    customers: DataFrame, products: DataFrame, k: int, seen: DataFrame | None, search: Search = EXACT
 ) -> DataFrame:
-    """Each customer's ``k`` best products of their block. The caller has checked the size of ``products``."""
-    spark = customers.sparkSession
-    shared = spark.sparkContext.broadcast(dict(_split(products.toArrow(), keys)))
+    """Each customer's ``k`` best ``products``, whose size the caller has checked. Pairs in ``seen`` are left out."""
+    spark, open_block = customers.sparkSession, search.open
+    table, customer_count = concurrently(spark, [products.toArrow, customers.count])
+    shared = spark.sparkContext.broadcast({name: search.prepare(name, rows) for name, rows in by_category(table)})
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block_of = cache(lambda key: ProductBlock(shared.value[key]))
+        block_of = cache(lambda category: open_block(shared.value[category]))
         for batch in batches:
-            for key, some_customers in _split(pa.table(batch), keys):
-                if key in shared.value:
-                    yield from block_of(key).best(some_customers, k).to_batches()
+            for category, some_customers in by_category(pa.table(batch)):
+                if category in shared.value:
+                    yield from block_of(category).best(some_customers, k).to_batches()
 
-    # A customer is a few bytes but much arithmetic, so sizing tasks by bytes would leave most cores idle.
-    spread = _with_seen(customers, products, keys, seen).repartition(cores(spark))
-    return spread.mapInArrow(pick, PICK_SCHEMA)
+    tasks = math.ceil(customer_count * max(len(table) / PAIRS_PER_TASK, 1 / BLOCK_ROWS.of(spark)))
+    return _with_seen(customers, products, seen).repartition(max(tasks, 1)).mapInArrow(pick, PICK_SCHEMA)
 
 
-def pick_by_shuffle(
-    customers: DataFrame, products: DataFrame, keys: list[str], k: int, seen: DataFrame | None
-) -> DataFrame:
-    """The same for any number of blocks, as long as a task can hold each.
-
-    A block's customers are salted into as many groups as their number needs, and the block is repeated for each.
-    """
-
-    def pick(some_customers: pa.Table, block: pa.Table) -> pa.Table:
-        return ProductBlock(block).best(some_customers, k) if len(some_customers) and len(block) else pa.table({})
-
-    spark = customers.sparkSession
-    customers = checkpoint(_with_seen(customers, products, keys, seen))
-    salts = checkpoint(customers.groupBy(keys).agg(F.ceil(F.count("*") / BLOCK_ROWS.of(spark)).alias("salts")))
-    spread = lookup_join(customers, salts, keys).withColumn("salt", F.pmod(F.xxhash64("customer_id"), "salts"))
-    repeated = (
-        lookup_join(products, salts, keys, "inner")
-        .repartition(cores(spark), "product_id")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    )
-    # Both sides may descend from one table, and Spark can tell their columns apart only if one side names them anew.
-    repeated = repeated.toDF(*repeated.columns)
-    return spread.groupBy(*keys, "salt").cogroup(repeated.groupBy(*keys, "salt")).applyInArrow(pick, PICK_SCHEMA)
-
-
-def _with_seen(customers: DataFrame, products: DataFrame, keys: list[str], seen: DataFrame | None) -> DataFrame:
-    """Add ``seen``, the products that the customer knows in one block, whose size therefore bounds the list."""
+def send_customers(customers: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of each batch of ``products`` for ``customers``, whose number the caller has bounded."""
+    shared = customers.sparkSession.sparkContext.broadcast(dict(by_category(_with_seen(customers).toArrow())))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for category, some_products in by_category(pa.table(batch)):
+                if category in shared.value:
+                    yield from ProductBlock(some_products).best(shared.value[category], k).to_batches()
+
+    return products.mapInArrow(pick, PICK_SCHEMA)
+
+
+def by_category(table: pa.Table) -> Iterator[tuple[str, pa.Table]]:
+    numbered = table.select([_CATEGORY]).append_column("row", pa.array(np.arange(len(table))))
+    groups = numbered.group_by(_CATEGORY, use_threads=False).aggregate([("row", "list")])
+    for category, rows in zip(groups[_CATEGORY].to_pylist(), groups["row_list"]):
+        yield category, table.take(rows.values)
+
+
+def _with_seen(customers: DataFrame, products: DataFrame | None = None, seen: DataFrame | None = None) -> DataFrame:
+    """Add ``seen``, those of the ``products`` that the customer knows. Their checked size thus bounds the list."""
     if seen is None:
         return customers.withColumn("seen", F.lit(None).cast("array<string>"))
     pairs = seen.select("customer_id", "product_id").dropna()
-    in_blocks = lookup_join(pairs, products.select("product_id", *keys), "product_id", "inner")
-    lists = in_blocks.groupBy("customer_id", *keys).agg(F.collect_set("product_id").alias("seen"))
-    return customers.join(lists, ["customer_id", *keys], "left")
-
-
-def _split(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
-    numbered = table.select(keys).append_column("row", pa.array(np.arange(len(table))))
-    groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
-    for key, rows in zip(groups.select(keys).to_pylist(), groups["row_list"]):
-        yield tuple(key.values()), table.take(rows.values)
+    known = lookup_join(pairs, products.select("product_id", _CATEGORY), "product_id", "inner")
+    lists = known.groupBy("customer_id", _CATEGORY).agg(F.collect_set("product_id").alias("seen"))
+    return customers.join(lists, ["customer_id", _CATEGORY], "left")

@@ -1,85 +1,79 @@
-"""Alternating least squares as salted joins and sums, for ratings in which a customer or a product is very hot.
+"""Each id's least-squares vector, given the vectors of the ids it shares ratings with.
 
-The equations for an id's vector are a sum over its ratings. Most ids have all their ratings in one Arrow batch and
-are solved there. A hot id is salted over many tasks, whose partial sums are then added up and solved.
+An id's equations are a sum over its ratings. They are added up batch by batch, so no task holds an id's ratings. A hot
+id is salted over many tasks, whose partial sums are then added up and solved.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.hashing import SEED
-from reviewlake.functions.vectors import dot, from_matrix, to_matrix, vector_sum
-from reviewlake.recommender.ratings import KINDS
-from reviewlake.settings import HOT_KEY_ROWS
-from reviewlake.workspace import checkpoint, stage
+from reviewlake.functions.vectors import from_matrix, to_matrix, vector_sum
+from reviewlake.workspace import checkpoint
 
+# Beside the squares of absurd ratings the penalty would be lost to rounding, so it is at least this share of them.
+_LEAST_PENALTY_SHARE = 1e-13
 
-def alternate(ratings: DataFrame, rank: int, regularisation: float, iterations: int) -> list[DataFrame]:
-    """Customer and product tables of ``id`` and ``features``.
 
-    ``ratings`` have ``customer``, ``product`` and ``rating``, and as ``customer_rows`` and ``product_rows`` the
-    number of ratings of each of their two ids.
+class Ridge(NamedTuple):
+    """Vectors have ``rank`` values. Their squared length costs ``per_rating`` for each rating, plus ``per_id``."""
+
+    rank: int
+    per_rating: float
+    per_id: float = 0.0
+
+    def solve(self, equations: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        left, right = np.split(equations.reshape(-1, self.rank, self.rank + 1), [self.rank], axis=2)
+        penalty = np.maximum(self.per_rating * ratings + self.per_id, _LEAST_PENALTY_SHARE * np.einsum("ijj->i", left))
+        return np.linalg.solve(left + penalty[:, None, None] * np.eye(self.rank), right)[..., 0]
+
+
+def best_vectors(observations: DataFrame, keys: Sequence[str], ridge: Ridge, salted: bool) -> DataFrame:
+    """The ``keys`` with their ``salts``, their number of ``train_rows`` and their ``features`` in double precision.
+
+    ``observations`` have the ``keys``, a ``rating`` and the other id's ``features``. The rows of an id lie together
+    in each of at most ``salts`` partitions. ``salted`` tells whether any id has more than one.
     """
-    salts = {f"{kind}_salt": F.monotonically_increasing_id() % _salts(ratings, f"{kind}_rows") for kind in KINDS}
-    ratings = stage(ratings.withColumns(salts))
-    customers = _random_start(ratings.select("customer", "customer_rows").distinct().toDF("id", "rows"), rank)
-    for _ in range(iterations):
-        products = _best_vectors(_observations(ratings, "product", "customer", customers), rank, regularisation)
-        customers = _best_vectors(_observations(ratings, "customer", "product", products), rank, regularisation)
-    return [customers.drop("rows"), products.drop("rows")]
-
-
-def _salts(table: DataFrame, rows: str) -> Column:
-    return F.ceil(F.col(rows) / HOT_KEY_ROWS.of(table.sparkSession))
-
-
-def _random_start(ids: DataFrame, rank: int) -> DataFrame:
-    """Vectors of length one that depend only on the id."""
-    noise = F.array(*(F.xxhash64("id", F.lit(position), F.lit(SEED)).cast("double") for position in range(rank)))
-    measured = ids.withColumn("noise", noise).withColumn("length", F.sqrt(dot("noise", "noise", rank)))
-    features = F.transform("noise", lambda value: value / F.col("length"))
-    return measured.select(*ids.columns, features.cast("array<float>").alias("features"))
-
-
-def _observations(ratings: DataFrame, kind: str, other: str, other_vectors: DataFrame) -> DataFrame:
-    """Each rating with the ``features`` of its ``other`` id, gathered by its ``id`` of this ``kind``."""
-    each_salt = F.explode(F.sequence(F.lit(0), _salts(other_vectors, "rows") - 1)).alias(f"{other}_salt")
-    repeated = other_vectors.select(F.col("id").alias(other), each_salt, "features")
-    return (
-        ratings.join(repeated, [other, f"{other}_salt"])
-        .repartition(kind, f"{kind}_salt")
-        .select(F.col(kind).alias("id"), F.col(f"{kind}_rows").alias("rows"), "rating", "features")
-        .sortWithinPartitions("id")
-    )
-
-
-def _best_vectors(observations: DataFrame, rank: int, regularisation: float) -> DataFrame:
-    penalty = regularisation * np.eye(rank, rank + 1).ravel()
-
-    def solve(equations: np.ndarray) -> np.ndarray:
-        left, right = np.split(equations.reshape(-1, rank, rank + 1), [rank], axis=2)
-        return np.linalg.solve(left, right)[..., 0]
-
-    def solve_or_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, starts, counts = np.unique(batch["id"], return_index=True, return_counts=True)
-            ids, features = batch.select(["id", "rows"]).take(starts), to_matrix(batch["features"])
-            products = features[:, :, None] * np.column_stack([features, batch["rating"]])[:, None, :]
-            equations = np.add.reduceat(products.reshape(len(batch), -1), starts) + counts[:, None] * penalty
-            whole = counts == np.asarray(ids["rows"])
-            yield ids.filter(whole).append_column("values", from_matrix(solve(equations[whole])))
-            yield ids.filter(~whole).append_column("values", from_matrix(equations[~whole]))
+
+    def solve_or_pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sums in _sums_by_id(batches, keys):
+            ids = ids.append_column("train_rows", pa.array(sums[:, 0].astype(np.int64)))
+            whole = ids["salts"].to_numpy() == 1
+            yield ids.filter(whole).append_column("features", from_matrix(ridge.solve(sums[whole, 1:], sums[whole, 0])))
+            yield ids.filter(~whole).append_column("features", from_matrix(sums[~whole, 1:]))
 
     @F.arrow_udf("array<double>")
-    def solution(equations: pa.Array) -> pa.Array:
-        return from_matrix(solve(to_matrix(equations)))
-
-    parts = checkpoint(observations.mapInArrow(solve_or_sum, "id int, rows bigint, values array<double>"))
-    is_vector = F.size("values") == rank
-    added_up = parts.where(~is_vector).groupBy("id", "rows").agg(vector_sum("values").alias("values"))
-    vectors = parts.where(is_vector).union(added_up.withColumn("values", solution("values")))
-    return vectors.select("id", "rows", F.col("values").cast("array<float>").alias("features"))
+    def solution(equations: pa.Array, ratings: pa.Array) -> pa.Array:
+        return from_matrix(ridge.solve(to_matrix(equations), ratings.to_numpy()))
+
+    schema = f"{observations.select(*keys, 'salts').schema.toDDL()}, train_rows bigint, features array<double>"
+    parts = checkpoint(observations.mapInArrow(solve_or_pass_on, schema))
+    if not salted:
+        return parts
+    partial_sums = parts.where("salts > 1").groupBy(*keys, "salts")
+    added_up = partial_sums.agg(F.sum("train_rows").alias("train_rows"), vector_sum("features").alias("features"))
+    hot = checkpoint(added_up.withColumn("features", solution("features", "train_rows")))
+    return parts.where("salts = 1").union(hot)
+
+
+def _sums_by_id(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Ids with their row count and summed equations. A batch's last id waits, as the next batch may go on with it."""
+    waiting = None
+    for batch in batches:
+        ids, features = batch.select([*keys, "salts"]), to_matrix(batch["features"])
+        products = features[:, :, None] * np.column_stack([features, batch["rating"]])[:, None, :]
+        terms = np.column_stack([np.ones(len(batch)), products.reshape(len(batch), -1)])
+        if waiting:
+            ids, terms = pa.concat_batches([waiting[0], ids]), np.vstack([waiting[1], terms])
+        changes = np.any([np.asarray(pc.not_equal(ids[key][1:], ids[key][:-1])) for key in keys], axis=0)
+        starts = np.flatnonzero(np.append(True, changes))
+        ids, sums = ids.take(starts), np.add.reduceat(terms, starts)
+        yield ids[:-1], sums[:-1]
+        waiting = ids[-1:], sums[-1:]
+    if waiting:
+        yield waiting

@@ -40,7 +40,7 @@ class ProductBlock:
         self._lengths = np.linalg.norm(self._vectors, axis=1)
         self._longest_first = np.argsort(-self._lengths, kind="stable")
         runs = np.cumsum(np.diff(self._vectors[self._longest_first], axis=0, prepend=np.inf).any(axis=1))
-        self._equals_before = _positions_in_runs(runs)
+        self._equals_before = positions_in_runs(runs)
 
     def best(self, customers: pa.Table, k: int) -> pa.Table:
         """Each customer's ``k`` highest-scoring products, ties by id, in ``PICK_SCHEMA``.
@@ -68,9 +68,7 @@ class ProductBlock:
             for rows in _tiles(all_rows, _CUSTOMER_TILE, _CUSTOMER_TILE)
         ]
         rows, places, products, scores = map(np.concatenate, zip(*found))
-        picks = customers.select(["product_category", "customer_id"]).take(rows)
-        picks = picks.append_column("place", pa.array(places + 1, pa.int32()))
-        return picks.append_column("product_id", self._ids.take(products)).append_column("score", pa.array(scores))
+        return pick_table(customers, rows, places, self._ids.take(products), scores)
 
     def _search(self, searches: _Searches, open_rows: np.ndarray, candidates: np.ndarray, k: int) -> tuple:
         """Rows, places, products and scores. Scores are added up term by term, so that equal vectors tie exactly."""
@@ -87,7 +85,7 @@ class ProductBlock:
 
             rows, products, scores = np.r_[rows, row], np.r_[products, product], np.r_[scores, score]
             order = np.lexsort((products, -scores, rows))
-            places = _positions_in_runs(rows[order])
+            places = positions_in_runs(rows[order])
             order, places = order[places < k], places[places < k]
             rows, products, scores = rows[order], products[order], scores[order]
             searches.floors[rows[places == k - 1]] = scores[places == k - 1]
@@ -108,11 +106,20 @@ class ProductBlock:
         return rows * len(self._ids) + products
 
 
+def pick_table(
+    customers: pa.Table, rows: np.ndarray, places: np.ndarray, ids: pa.Array, scores: np.ndarray
+) -> pa.Table:
+    """Picks in ``PICK_SCHEMA``, from the customers' rows and places counted from 0."""
+    picks = customers.select(["product_category", "customer_id"]).take(rows)
+    picks = picks.append_column("place", pa.array(places + 1, pa.int32()))
+    return picks.append_column("product_id", ids).append_column("score", pa.array(scores))
+
+
 def _tiles(positions: np.ndarray, size: int, largest: int) -> Iterator[np.ndarray]:
     while len(positions):
         yield positions[:size]
         positions, size = positions[size:], min(4 * size, largest)
 
 
-def _positions_in_runs(ascending: np.ndarray) -> np.ndarray:
+def positions_in_runs(ascending: np.ndarray) -> np.ndarray:
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)

@@ -3,74 +3,60 @@
 A list is up to ``k`` rows of ``product_category``, ``customer_id``, ``place`` (from 1), ``product_id`` and ``score``.
 """
 
-import logging
-from dataclasses import replace
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.functions.hashing import falls_in_share
-from reviewlake.functions.vectors import dot
-from reviewlake.operators.joins import fits_broadcast, lookup_join
+from reviewlake.functions.hashing import SEED
+from reviewlake.functions.vectors import dot, to_matrix
+from reviewlake.operators.joins import fits_broadcast, row_bytes
 from reviewlake.operators.numbering import number_rows
-from reviewlake.recommender.matching import pick_by_broadcast, pick_by_shuffle
+from reviewlake.recommender.clusters import ClusteredBlock, with_clusters
+from reviewlake.recommender.matching import EXACT, Search, by_category, send_customers, send_products
 from reviewlake.recommender.model import Recommender
 from reviewlake.recommender.product_block import SLACK
-from reviewlake.settings import BLOCK_ROWS
-from reviewlake.workspace import checkpoint
-
-log = logging.getLogger(__name__)
+from reviewlake.settings import BLOCK_ROWS, BROADCAST_BYTES
+from reviewlake.workspace import checkpoint, stage
 
 LIST_LENGTH = 10
-TARGET_RECALL = 0.96
+TARGET_RECALL = 0.95
 
-# The shortlist is drawn up by this many customers per category, and by four times as many each time it falls short.
-FIRST_PANEL = 1_000
+# How many customers' exact lists show the approximate search how far it has to look.
+PANEL_CUSTOMERS = 1_000
 
-_CATEGORY = "product_category"
-_CUSTOMER = [_CATEGORY, "customer_id"]
-_PRODUCT = [_CATEGORY, "product_id"]
-_BAND = [_CATEGORY, "band"]
+_CUSTOMER = ["product_category", "customer_id"]
+_PRODUCT = ["product_category", "product_id"]
 
 
-def top_products(model: Recommender, k: int = LIST_LENGTH, seen: DataFrame | None = None) -> DataFrame:
-    """The ``k`` highest-scoring products of every customer, exactly, with ties in product id order.
+def top_products(
+    model: Recommender, k: int = LIST_LENGTH, seen: DataFrame | None = None, search: Search = EXACT
+) -> DataFrame:
+    """The ``k`` highest-scoring products of every customer, by default exactly, with ties in product id order.
 
     Pairs of ``customer_id`` and ``product_id`` in ``seen`` are left out. A catalogue of checked size is sent to
-    the customers; a larger one is searched band by band.
+    the customers whole, and a larger one in waves.
     """
-    customers = model.customers.select(*_CUSTOMER, "features", F.lit(None).cast("double").alias("floor"))
-    products = model.products.select(*_PRODUCT, "features")
+    customers, products = _sides(model)
     if fits_broadcast(products):
-        return pick_by_broadcast(customers, products, [_CATEGORY], k, seen)
+        return send_products(customers, products, k, seen, search)
     length = F.sqrt(dot("features", "features", model.rank))
-    return _search_bands(customers.withColumn("length", length), products.withColumn("length", length), k, seen)
+    return _in_waves(customers.withColumn("length", length), products.withColumn("length", length), k, seen, search)
 
 
-def approximate_top_products(model: Recommender, k: int = LIST_LENGTH, recall: float = TARGET_RECALL) -> DataFrame:
-    """Lists of ``k`` products with true scores, of which at least about the share ``recall`` belong there."""
-    return top_products(replace(model, products=shortlist(model, k, recall)), k)
+def top_products_of_first(model: Recommender, count: int, k: int = LIST_LENGTH) -> DataFrame:
+    """The exact lists of the ``count`` customers with the smallest ids. The catalogue stays where it is."""
+    return _best(send_customers(*_sides(model.for_first_customers(count)), k), k)
 
 
-def shortlist(model: Recommender, k: int = LIST_LENGTH, recall: float = TARGET_RECALL) -> DataFrame:
-    """The products worth scoring: those in the exact lists of a random panel of customers.
-
-    The larger a catalogue, the smaller the part of it that is best for anyone. The share of the panel's picks
-    that only one member made estimates how many picks the shortlist lacks for an outsider (Good, 1953), so the
-    panel grows until that share is small enough or everyone is on it.
-    """
-    sizes = checkpoint(model.customers.groupBy(_CATEGORY).agg(F.count("*").alias("customers")))
-    customers = lookup_join(model.customers, sizes, _CATEGORY)
-    panel_size = FIRST_PANEL
-    while True:
-        panel = customers.where(falls_in_share(F.col("customer_id"), panel_size / F.col("customers")))
-        picked = checkpoint(top_products(replace(model, customers=panel), k).groupBy(_PRODUCT).count())
-        missed = picked.groupBy(_CATEGORY).agg((F.count_if(F.col("count") == 1) / F.sum("count")).alias("missed"))
-        too_short = (F.col("missed") > 1 - recall) & (F.col("customers") > panel_size)
-        if missed.join(sizes, _CATEGORY).where(too_short).isEmpty():
-            log.info("Shortlisted the picks of up to %d customers per category", panel_size)
-            return checkpoint(model.products.join(picked, _PRODUCT, "semi"))
-        panel_size *= 4
+def approximate_top_products(model: Recommender, k: int = LIST_LENGTH, recall: float = TARGET_RECALL) -> DataFrame:
+    """Lists of ``k`` products with true scores, of which at least about the share ``recall`` belong there."""
+    drawn = model.customers.orderBy(F.xxhash64("customer_id", F.lit(SEED)), *_CUSTOMER).limit(PANEL_CUSTOMERS)
+    panels = {category: to_matrix(rows["features"]) for category, rows in by_category(drawn.toArrow())}
+    nobody = np.empty((0, model.rank))
+    search = Search(lambda name, products: with_clusters(products, panels.get(name, nobody), k, recall), ClusteredBlock)
+    return top_products(model, k, search=search)
 
 
 def nested(lists: DataFrame) -> DataFrame:
@@ -82,32 +68,40 @@ def nested(lists: DataFrame) -> DataFrame:
     )
 
 
-def _search_bands(customers: DataFrame, products: DataFrame, k: int, seen: DataFrame | None) -> DataFrame:
+def _sides(model: Recommender) -> tuple[DataFrame, DataFrame]:
+    customers = model.customers.select(*_CUSTOMER, "features", F.lit(None).cast("double").alias("floor"))
+    return customers, model.products.select(*_PRODUCT, "features")
+
+
+def _in_waves(customers: DataFrame, products: DataFrame, k: int, seen: DataFrame | None, search: Search) -> DataFrame:
     """No product scores more than its length times the customer's (Teflioudi, Gemulla and Mykytiuk, 2015).
 
-    So everyone first visits the band of the longest products, and then only the bands that could still beat the
-    last of those picks.
+    So the longest products are sent first. Each wave raises the customers' floors, and a customer whose floor no
+    remaining product can reach is finished.
     """
-    banded = _in_bands(products)
-    first_picks = checkpoint(pick_by_shuffle(customers.withColumn("band", F.lit(0)), banded, _BAND, k, seen))
-    floors = first_picks.where(F.col("place") == k).select(*_CUSTOMER, F.col("score").alias("floor"))
-
-    bands = banded.groupBy(_BAND).agg((F.max("length") * (1 + SLACK)).alias("reach"))
-    reaches = bands.groupBy(_CATEGORY).agg(F.sort_array(F.collect_list("reach"), asc=False).alias("reaches"))
-    promising = F.filter("reaches", lambda reach: F.isnull("floor") | (reach * F.col("length") >= F.col("floor")))
-    visits = (
-        lookup_join(customers.drop("floor").join(floors, _CUSTOMER, "left"), checkpoint(reaches), _CATEGORY)
-        .select(*_CUSTOMER, "features", "floor", F.posexplode(promising).alias("band", "reach"))
-        .where(F.col("band") > 0)
-    )
-    picks = first_picks.unionByName(pick_by_shuffle(visits, banded, _BAND, k, seen))
+    spark, (ranked, count) = products.sparkSession, number_rows(products, [F.desc("length"), *_PRODUCT], "position")
+    ranked = stage(ranked)
+    widest = ranked.agg(F.max(row_bytes(products))).collect()[0][0]
+    size = max(BLOCK_ROWS.of(spark), BROADCAST_BYTES.of(spark) // widest)
+    reaches = dict(ranked.where(F.col("position") % size == 0).select("position", "length").collect())
+
+    finished, growing = [], []
+    for start in range(0, count, size):
+        wave = ranked.where(F.col("position").between(start, start + size - 1)).select(*_PRODUCT, "features")
+        picks = send_products(customers, wave, k, seen, search)
+        lists = checkpoint(_best(reduce(DataFrame.union, growing, picks), k))
+        if start + size >= count:
+            break
+        floors = lists.where(F.col("place") == k).select(*_CUSTOMER, F.col("score").alias("floor"))
+        reachable = F.isnull("floor") | (F.col("length") * reaches[start + size] * (1 + SLACK) >= F.col("floor"))
+        customers = checkpoint(customers.drop("floor").join(floors, _CUSTOMER, "left").where(reachable))
+        if customers.isEmpty():
+            break
+        finished.append(lists.join(customers, _CUSTOMER, "anti"))
+        growing = [lists.join(customers, _CUSTOMER, "semi")]
+    return reduce(DataFrame.union, finished, lists)
+
+
+def _best(picks: DataFrame, k: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(_CUSTOMER).orderBy(F.desc("score"), "product_id"))
     return picks.withColumn("place", place).where(F.col("place") <= k)
-
-
-def _in_bands(products: DataFrame) -> DataFrame:
-    """Add ``band``, counted from 0 in each category: runs of products, longest first, that a task can hold."""
-    ranked = number_rows(products, [_CATEGORY, F.desc("length"), "product_id"], "position").rows
-    starts = checkpoint(ranked.groupBy(_CATEGORY).agg(F.min("position").alias("start")))
-    band = F.floor((F.col("position") - F.col("start")) / BLOCK_ROWS.of(products.sparkSession))
-    return lookup_join(ranked, starts, _CATEGORY).select(*products.columns, band.cast("int").alias("band"))

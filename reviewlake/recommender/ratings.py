@@ -15,13 +15,15 @@ from reviewlake.workspace import checkpoint
 
 DEFAULT_CATEGORY = "PC"
 TRAIN_SHARE = 0.7
+RATING_SCALE = (1, 5)
 KINDS = ("customer", "product")
 
 
-def select_ratings(reviews: DataFrame, category: str | None = DEFAULT_CATEGORY) -> DataFrame:
+def select_ratings(reviews: DataFrame, category: str | None = DEFAULT_CATEGORY, raw: bool = False) -> DataFrame:
     """The reviews of one category, or of all, that name a customer and a titled product and rate it 1 to 5.
 
-    ``side`` comes from a hash of the key, so all copies of a review share it.
+    ``side`` comes from a hash of the key, so all copies of a review share it. With ``raw`` every integer rating
+    counts, the -1 of unreadable text included.
     """
     in_scope = F.isnotnull("product_category") if category is None else F.col("product_category") == category
     side = F.when(falls_in_share(F.col("review_id"), TRAIN_SHARE), "train").otherwise("test")
@@ -30,7 +32,7 @@ def select_ratings(reviews: DataFrame, category: str | None = DEFAULT_CATEGORY)
         reviews.where(in_scope)
         .dropna(subset=named)
         .withColumns({"int_star_rating": int_rating(), "side": side})
-        .where(F.col("int_star_rating").between(1, 5))
+        .where(F.isnotnull("int_star_rating") if raw else F.col("int_star_rating").between(*RATING_SCALE))
         .select("product_category", "review_id", "review_date", *named, "int_star_rating", "side")
     )
 

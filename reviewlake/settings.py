@@ -1,4 +1,4 @@
-"""Size limits that choose between execution strategies. They never change a result.
+"""Size limits that choose between execution strategies. They change a result by rounding at most.
 
 Each can be overridden like any Spark setting, for example ``--conf spark.reviewlake.broadcastBytes=268435456``.
 """
@@ -25,7 +25,7 @@ LEXICON_BYTES = Limit("spark.reviewlake.lexiconBytes", 256 * 1024 * 1024)
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Limit("spark.reviewlake.hotKeyRows", 2_000_000)
 
-# How many products, and about how many customers, one task compares when the catalogue is too large to broadcast.
+# The most customers whose top lists one task draws up, and the fewest products in a wave of a large catalogue.
 BLOCK_ROWS = Limit("spark.reviewlake.blockRows", 100_000)
 
 # A lake file under this size is merged with others when its partition is rewritten.

@@ -1,5 +1,6 @@
 """Top lists, against scoring every pair."""
 
+import math
 from functools import partial
 from unittest.mock import patch
 
@@ -9,13 +10,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reviewlake.functions.vectors import from_matrix
 from reviewlake.queries import recommender as queries
-from reviewlake.recommender import product_block, ranking
+from reviewlake.queries.recommender_sql import ALSO_REVIEWED_SQL
+from reviewlake.recommender import clusters, matching, overlap, product_block, ranking
 from reviewlake.recommender.model import Recommender
 from reviewlake.settings import BLOCK_ROWS, BROADCAST_BYTES
 from tests import brute_force
-from tests.builders import frame, write_data_folder
-from tests.compare import assert_same_rows, values
+from tests.builders import frame, review, write_data_folder
+from tests.compare import assert_same_rows, run_sql, values
 
 # So few values that equal vectors, equal scores and all-zero customers are common.
 vectors = st.lists(st.sampled_from([-2.0, 0.0, 0.0, 1.0, 3.0]), min_size=2, max_size=2)
@@ -62,9 +65,46 @@ def test_lists_are_exact_for_a_catalogue_of_any_size(spark, tmp_path, set_limit,
     assert values(lists, "customer_id", "place", "product_id") == expected
 
 
-@pytest.mark.parametrize("length_spread", [0.0, 0.5])
-def test_approximate_lists_have_true_scores_and_miss_little(spark, tmp_path, monkeypatch, length_spread):
-    monkeypatch.setattr(ranking, "FIRST_PANEL", 100)
+def test_no_wave_is_sent_once_every_list_is_out_of_reach(spark, tmp_path, set_limit):
+    set_limit(BROADCAST_BYTES, 0)
+    set_limit(BLOCK_ROWS, 10)
+    products = [(f"P{number}", [number, 0]) for number in range(100)]
+    data_dir = write_data_folder(tmp_path, customer_factors=[(1, [1, 0])], product_factors=products)
+    model = Recommender.load(spark, data_dir)
+    with patch.object(ranking, "send_products", wraps=matching.send_products) as waves:
+        assert values(ranking.top_products(model), "score") == list(range(90, 100))
+    assert waves.call_count == 1
+
+
+def test_the_number_of_tasks_follows_the_customers_and_products(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(matching, "PAIRS_PER_TASK", 100)
+    assert queries.top_products_saved(spark, odd_dir).rdd.getNumPartitions() == math.ceil(27 * 35 / 100)
+
+
+def test_a_few_customers_are_sent_to_a_catalogue_in_many_partitions(spark, odd_dir):
+    model = Recommender.load(spark, odd_dir)
+    scattered = Recommender(model.customers, model.products.repartition(5), model.rank)
+    assert_same_rows(ranking.top_products_of_first(scattered, 3), ranking.top_products(model).where("customer_id < 3"))
+
+
+def test_clusters_find_nine_in_ten_while_scoring_few_of_many_equally_long_products():
+    chance = np.random.default_rng(7)
+    products, customers = chance.normal(size=(100_000, 10)), chance.normal(size=(1_300, 10))
+    products /= np.linalg.norm(products, axis=1, keepdims=True)
+    catalogue = pa.table({"product_id": list(map(str, range(100_000))), "features": from_matrix(products)})
+    clustered = clusters.with_clusters(catalogue, customers[300:], 10, ranking.TARGET_RECALL)
+    asking = {"product_category": ["PC"] * 300, "customer_id": range(300), "features": from_matrix(customers[:300])}
+
+    scores = np.reshape(clusters.ClusteredBlock(clustered).best(pa.table(asking), 10)["score"], (300, 10))
+    tenth_best = [[np.partition(products @ customer, -10)[-10] - 1e-9] for customer in customers[:300]]
+    assert np.mean(scores >= tenth_best) > 0.93
+    assert clustered["budget"][0].as_py() < 0.03 * len(products)
+
+
+@pytest.mark.parametrize(("length_spread", "wave_rows"), [(0.0, 2_000), (0.5, 2_000), (0.0, 500)])
+def test_approximate_lists_have_true_scores_and_miss_little(spark, tmp_path, set_limit, length_spread, wave_rows):
+    set_limit(BROADCAST_BYTES, 100 * wave_rows)
+    set_limit(BLOCK_ROWS, wave_rows)
     chance = np.random.default_rng(6)
     customers = chance.normal(size=(3_000, 10)).astype(np.float32)
     products = (chance.normal(size=(2_000, 10)) * chance.lognormal(0, length_spread, (2_000, 1))).astype(np.float32)
@@ -83,3 +123,12 @@ def test_approximate_lists_have_true_scores_and_miss_little(spark, tmp_path, mon
 
 def test_approximate_lists_of_a_few_customers_are_exact(spark, odd_dir):
     assert_same_rows(queries.approx_top_products(spark, odd_dir), queries.top_products_saved(spark, odd_dir))
+
+
+def test_overlaps_are_exact_with_several_prolific_customers_in_many_tiles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(overlap, "TILE_PRODUCTS", 7)
+    monkeypatch.setattr(overlap, "PAIRS_PER_TASK", 2_000)
+    shares = [1.0, 0.8, 0.8, *[0.05] * 60]
+    reviewed = np.argwhere(np.random.default_rng(8).random((len(shares), 60)) < np.c_[shares]).tolist()
+    data_dir = write_data_folder(tmp_path, reviews=[review(customer_id=c, product_id=f"P{p}") for c, p in reviewed])
+    assert_same_rows(queries.also_reviewed(spark, data_dir), run_sql(ALSO_REVIEWED_SQL, data_dir))

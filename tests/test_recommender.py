@@ -5,15 +5,18 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from reviewlake import commands
+from reviewlake.periods import HISTORY
 from reviewlake.plans.recommend import recommend, recommend_all_categories
 from reviewlake.queries import inputs
 from reviewlake.queries import recommender as queries
 from reviewlake.recommender.model import Recommender
 from reviewlake.recommender.ranking import top_products
 from reviewlake.recommender.ratings import select_ratings
+from reviewlake.session import session_settings
 from reviewlake.settings import HOT_KEY_ROWS
 from tests import brute_force, odd_shop
-from tests.builders import write_data_folder
+from tests.builders import review, write_data_folder
 from tests.compare import assert_same_rows, values
 
 RATING = ("customer_id", "product_id", "int_star_rating")
@@ -62,6 +65,84 @@ def test_factors_solve_their_least_squares_problems(spark, odd_dir, train, set_l
     assert brute_force.rmse(train, customers, products) < brute_force.als_train_error(train) + 0.1
 
 
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("strategies", [[], ["as_if_large"]])
+def test_size_limits_partitions_and_batches_do_not_affect_the_factors(spark, odd_dir, vectors, request, strategies):
+    for name in strategies:
+        request.getfixturevalue(name)
+    layout = {"spark.sql.shuffle.partitions": 7, "spark.sql.execution.arrow.maxRecordsPerBatch": 9}
+    with session_settings(spark, layout):
+        others = vectors_of(queries.als_factors(spark, odd_dir).collect())
+    for usual, other in zip(vectors, others):
+        assert usual.keys() == other.keys()
+        assert all(other[key] == pytest.approx(usual[key], abs=1e-4) for key in usual)
+
+
+def test_other_categories_do_not_affect_a_categorys_lists(spark, odd_dir, lists):
+    among_all = queries.recommend_by_category(spark, odd_dir).where("product_category = 'PC'")
+    expected = [(row.customer_id, row.place, row.product_id, pytest.approx(row.score, abs=1e-4)) for row in lists]
+    assert values(among_all, "customer_id", "place", "product_id", "score") == expected
+
+
+def test_raw_ratings_are_all_learnt_even_absurd_ones(spark, odd_dir, tmp_path):
+    rows = queries.als_raw_ratings(spark, odd_dir).collect()
+    train = [row for row in rows if row.side == "train"]
+    customers, products = {row.customer_id for row in train}, {row.product_id for row in train}
+    error = np.sqrt(np.mean([(row.prediction - row.int_star_rating) ** 2 for row in train]))
+    assert -1 in {row.int_star_rating for row in train}
+    for row in rows:
+        assert (row.prediction is not None) == (row.customer_id in customers and row.product_id in products)
+    assert error < brute_force.als_train_error([row[1:4] for row in train]) + 0.25
+
+    absurd = [review(f"R{n}", customer_id=n % 7, product_id=f"P{n % 5}", star_rating=str(2**31 - n)) for n in range(30)]
+    predicted = queries.als_raw_ratings(spark, write_data_folder(tmp_path, reviews=absurd)).where("side = 'train'")
+    assert np.isfinite(values(predicted, "prediction")).all()
+
+
+def test_biases_beat_every_mean_predictor_on_held_out_ratings(spark, large_dir, tmp_path):
+    rows = commands.recommend_biased(spark, f"{large_dir}/reviews.parquet", str(tmp_path)).toArrow().to_pandas()
+    errors = dict(values(spark.read.parquet(f"{tmp_path}/test_errors.parquet"), "predictor", "rmse"))
+    assert errors.pop("biases_and_vectors") < min(errors.values()) - 0.01
+
+    train = rows[rows.side == "train"]
+    biased = train.int_star_rating.mean() + rows.customer_bias + rows.product_bias
+    assert np.allclose(rows.prediction, (biased + rows.interaction).clip(1, 5))
+    squared_errors = [((each - train.int_star_rating) ** 2).mean() for each in (rows.prediction, biased.clip(1, 5))]
+    assert squared_errors[0] < squared_errors[1] - 0.01
+    strangers = rows[~rows.customer_id.isin(train.customer_id)]
+    assert len(strangers) and not strangers[["customer_bias", "interaction"]].any(axis=None)
+
+    lists = spark.read.parquet(f"{tmp_path}/top_products.parquet").toArrow().to_pandas()
+    rated_picks = lists.merge(train, on=["customer_id", "product_id"])
+    assert len(lists) == 10 * train.customer_id.nunique()
+    assert np.allclose(rated_picks.score.clip(1, 5), rated_picks.prediction)
+
+
+def test_without_train_ratings_the_biased_model_predicts_nothing(spark, split, tmp_path):
+    held_out = review(values(split.where("side = 'test'"), "review_id")[0])
+    predicted = queries.recommend_with_biases(spark, write_data_folder(tmp_path, reviews=[held_out]))
+    assert [row[-4:] for row in predicted.collect()] == [(0.0, 0.0, 0.0, None)]
+
+
+def test_new_customers_get_the_least_squares_vector_of_their_own_ratings(spark, split, tmp_path):
+    known, products = dict(odd_shop.TABLES["customer_factors"]), dict(odd_shop.TABLES["product_factors"])
+    products = {product: np.float32(vector).astype(float) for product, vector in products.items()}
+    usable = [row for row in values(split, *RATING) if row[0] not in known and row[1] in products]
+    newcomers, counts = brute_force.best_vectors(usable, products, 0.01), Counter(row[0] for row in usable)
+
+    in_history = [row for row in odd_shop.REVIEWS if HISTORY.start <= row["review_date"] <= HISTORY.end]
+    folder = write_data_folder(tmp_path, **{**odd_shop.TABLES, "reviews": in_history})
+    lists = commands.recommend_new(spark, f"{folder}/reviews.parquet", folder)
+    assert_same_rows(queries.recommend_new_customers(spark, folder), lists)
+    assert sorted(lists.collect()) == [
+        (customer, place, product, pytest.approx(newcomers[customer] @ products[product], abs=1e-9), counts[customer])
+        for customer, place, product in brute_force.top_products(newcomers, products, 10)
+    ]
+    saved = spark.read.parquet(f"{folder}/new_customer_factors.parquet")
+    assert saved.dtypes == [("customer_id", "bigint"), ("features", "array<float>")]
+    assert values(saved, "customer_id") == sorted(newcomers)
+
+
 def test_test_ratings_do_not_affect_the_factors(spark, odd_dir, split, tmp_path):
     held_out = set(values(split.where("side = 'test'"), "review_id"))
     remaining = [row for row in reversed(odd_shop.REVIEWS) if row["review_id"] not in held_out]
@@ -150,6 +231,8 @@ def test_every_category_gets_a_model_of_its_own(spark, odd_dir, tmp_path):
         queries.recommend_subset,
         queries.recommend_by_category,
         queries.approx_top_products,
+        queries.als_raw_ratings,
+        queries.recommend_new_customers,
     ],
 )
 def test_no_ratings_give_no_rows(spark, empty_dir, query):
