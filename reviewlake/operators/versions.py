@@ -21,9 +21,7 @@ def newest_with_copies(rows: DataFrame, version: str = "updated_ts") -> DataFram
     lowest, so the order of arrival never matters. As an aggregate this reduces a review's copies in each task
     before the shuffle.
     """
-    ranking = [version, *(name for name in REVIEW_FIELDS if name in rows.columns)]
-    row = F.struct(*ranking, *(name for name in rows.columns if name not in ranking))
-    winners = rows.groupBy("review_id").agg(F.max(row).alias("row"), F.count("*").alias("copies"))
+    winners = rows.groupBy("review_id").agg(F.max(_ranked(rows, version)).alias("row"), F.count("*").alias("copies"))
     return winners.select(*(f"row.{name}" for name in rows.columns), "copies")
 
 
@@ -31,6 +29,21 @@ def newest(rows: DataFrame, version: str = "updated_ts") -> DataFrame:
     return newest_with_copies(rows, version).drop("copies")
 
 
+def changed_reviews(stored: DataFrame, arriving: DataFrame, version: str = "updated_ts") -> DataFrame:
+    """The winning row of each review whose ``stored`` rows must change, with the ``old_dates`` of those rows.
+
+    A review that is stored once and that no ``arriving`` row beats is left out.
+    """
+    rows = stored.withColumn("is_stored", F.lit(True)).unionByName(arriving.withColumn("is_stored", F.lit(False)))
+    contests = rows.groupBy("review_id").agg(
+        F.max(_ranked(rows, version)).alias("row"),
+        F.count_if("is_stored").alias("copies"),
+        F.collect_set(F.when(F.col("is_stored"), F.col("review_date"))).alias("old_dates"),
+    )
+    changed = contests.where("NOT row.is_stored OR copies > 1")
+    return changed.select(*(f"row.{name}" for name in stored.columns), "old_dates")
+
+
 def with_outcome(merged: DataFrame, before: DataFrame) -> DataFrame:
     """Mark each review as 'inserted', 'kept' or 'updated' by the merges that made ``merged`` of the rows ``before``.
 
@@ -45,3 +58,9 @@ def with_outcome(merged: DataFrame, before: DataFrame) -> DataFrame:
     outcome = F.when(~F.bool_or("old"), "inserted").when(~F.bool_and("old"), "updated")
     changed = checkpoint(versions.groupBy("review_id").agg(outcome.alias("outcome")).dropna())
     return lookup_join(merged, changed, "review_id").select(*merged.columns, "outcome").fillna("kept", "outcome")
+
+
+def _ranked(rows: DataFrame, version: str) -> Column:
+    """A whole row as a value that compares by version, then by the review fields, then by the other columns."""
+    ranking = [version, *(name for name in REVIEW_FIELDS if name in rows.columns)]
+    return F.struct(*ranking, *(name for name in rows.columns if name not in ranking))

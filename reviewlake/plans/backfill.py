@@ -16,7 +16,9 @@ from reviewlake.workspace import stage
 log = logging.getLogger(__name__)
 
 
-def backfill(archive: str, table: LakeTable, slices: DataFrame, max_slices: int | None = None) -> list[int]:
+def backfill(
+    archive: str, table: LakeTable, slices: DataFrame, max_slices: int | None = None, *, quoted: bool = False
+) -> list[int]:
     """Merge the slices of a plan into ``table`` in ``slice_no`` order, and return the numbers of those it ran.
 
     A review that several slices take keeps the row of the last. Finished slices are recorded beside the table and
@@ -24,7 +26,8 @@ def backfill(archive: str, table: LakeTable, slices: DataFrame, max_slices: int
     """
     progress = Progress(table.spark, f"{table.path}/_backfill")
     waiting = [each for each in slices.orderBy("slice_no").collect() if _step(each) not in progress][:max_slices]
-    reviews = stamped(read_archive(table.spark, archive)).withColumn("slice_no", F.lit(None).cast("bigint"))
+    archived = read_archive(table.spark, archive, quoted=quoted)
+    reviews = stamped(archived).withColumn("slice_no", F.lit(None).cast("bigint"))
     table.prepare_change(like=reviews)
     if not waiting:
         return []

@@ -1,4 +1,4 @@
-"""Reloading, repairing and compacting a lake table. ``archived`` always means parsed archive reviews."""
+"""Reloading, repairing, purging and compacting a lake table. ``archived`` always means parsed archive reviews."""
 
 import logging
 from datetime import date, datetime
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.stats import total
+from reviewlake.operators.joins import lookup_join
 from reviewlake.operators.reconciliation import compare_days, subtotals
 from reviewlake.operators.versions import newest
 from reviewlake.periods import HISTORY, Period, among_dates
@@ -57,6 +58,22 @@ def repair(
     return days
 
 
+def purge(table: LakeTable, keys: DataFrame) -> set[date]:
+    """Delete every review whose ``review_id`` is not among the archive's ``keys``; return the partitions rewritten.
+
+    Only keys are shuffled to find those reviews, and partitions without any keep their files.
+    """
+    table.prepare_change()
+    stored = table.read()
+    places = stored.select("review_id", "review_date").distinct()
+    withdrawn = checkpoint(places.join(keys.select("review_id").distinct(), "review_id", "anti"))
+    if partitions := table.partitions_of(withdrawn):
+        gone = withdrawn.select("review_id")
+        table.replace(partitions, stored.limit(0), keep=lambda rows: lookup_join(rows, gone, "review_id", "anti"))
+    log.info("Deleted withdrawn reviews from %d partitions of %s", len(partitions), table.path)
+    return partitions
+
+
 def compact(source: LakeTable, path: str) -> DataFrame:
     """Write the newest row of each review as a month-partitioned table at ``path``, replacing an earlier one.
 

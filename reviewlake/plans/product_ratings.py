@@ -10,27 +10,27 @@ from reviewlake.operators.joins import fits_broadcast
 from reviewlake.operators.metrics import rated
 from reviewlake.operators.versions import has_key_and_date
 from reviewlake.schema import REQUIRED_FIELDS, REVIEW_FIELDS
-from reviewlake.sources.totals import RunningTotals
+from reviewlake.sources.journal import Journal
+from reviewlake.sources.totals import running_totals
+from reviewlake.workspace import checkpoint
 
 PRODUCT = ["product_category", "product_id"]
 
-# Every so many steps the ledger is written out in full, so that no step has more than these to read.
-STEPS_PER_SNAPSHOT = 16
-
 
 class ProductRatings:
     """Count and mean stars per product, over the current versions of reviews that have the ``required`` fields.
 
     What is stored is a count per product and star value: counts can be withdrawn exactly, floating-point sums
     can't. Beside them lies a ledger of the versions, without their bodies, that each step made current. It tells
-    a later step what a corrected review has contributed so far.
+    a later step what a corrected review has contributed so far. A step reads only its own keys' buckets of the
+    ledger and writes only what it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, required: Sequence[str] = REQUIRED_FIELDS):
         self._spark = spark
         self._folder = folder
         keys = "product_category string, product_id string, stars double"
-        self._counts = RunningTotals(spark, f"{folder}/counts", keys, "rated_count bigint")
+        self._counts = running_totals(spark, f"{folder}/counts", keys, "rated_count bigint")
         self._version = _slim_version(required)
         self._swap = F.inline(F.array(_contribution("version", 1), _contribution("replaced", -1)))
 
@@ -41,34 +41,28 @@ class ProductRatings:
 
     def apply(self, step: str, versions: DataFrame) -> None:
         """Take in a batch of review versions: first the lake, then each delivery. A step counts only once."""
-        if step in self._counts.applied:
-            return
-        number = len(self._counts.applied)
         incoming = versions.where(has_key_and_date()).select("review_id", self._version.alias("version"))
-        rivals = self._rivals(incoming, number).withColumn("replaced", F.col("version"))
-        entries = (
-            incoming.unionByName(rivals, allowMissingColumns=True)
+        ledger = Journal(self._spark, f"{self._folder}/ledger", incoming.schema, _newest_versions, key="review_id")
+        if step in ledger.applied:
+            return
+        keys = incoming.select("review_id")
+        wanted = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+        rivals = ledger.near(keys).join(wanted, "review_id", "semi")
+        entries = checkpoint(
+            incoming.unionByName(rivals.withColumn("replaced", F.col("version")), allowMissingColumns=True)
             .groupBy("review_id")
             .agg(F.max("version").alias("version"), F.max("replaced").alias("replaced"))
+            .where("version IS DISTINCT FROM replaced")
         )
-        entries.write.parquet(self._page(number), mode="overwrite")
-        swaps = self._spark.read.schema(entries.schema).parquet(self._page(number)).select(self._swap)
-        self._counts.add(step, rated(swaps.where("complete")).select(*PRODUCT, "stars", "rated_count"))
-
-    def _rivals(self, incoming: DataFrame, number: int) -> DataFrame:
-        """The ledger's versions of the incoming reviews, or of all reviews if this step is to be a snapshot."""
-        if number == 0:
-            return incoming.limit(0)
-        last_snapshot = (number - 1) // STEPS_PER_SNAPSHOT * STEPS_PER_SNAPSHOT
-        ledger = self._spark.read.schema(incoming.schema).parquet(*map(self._page, range(last_snapshot, number)))
-        if number % STEPS_PER_SNAPSHOT == 0:
-            return ledger
-        keys = incoming.select("review_id")
-        return ledger.join(F.broadcast(keys) if fits_broadcast(keys) else keys.distinct(), "review_id", "semi")
+        if not entries.isEmpty():
+            # The ledger comes last, so that a step killed in between finds the same entries again.
+            swaps = entries.select(self._swap).where("complete")
+            self._counts.add(step, rated(swaps).select(*PRODUCT, "stars", "rated_count"))
+            ledger.add(step, entries.drop("replaced"))
+
 
-    def _page(self, number: int) -> str:
-        """Pages from before the last snapshot are not needed, so their folders are used again."""
-        return f"{self._folder}/ledger/page-{number % (STEPS_PER_SNAPSHOT + 1)}"
+def _newest_versions(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("review_id").agg(F.max("version").alias("version"))
 
 
 def _slim_version(required: Sequence[str]) -> Column:

@@ -26,6 +26,8 @@ def publish(
     start: DateLike = HISTORY.start,
     end: DateLike = HISTORY.end,
     *,
+    quoted: bool = False,
+    grain: Grain | str = Grain.DAY,
     stop_after: str | None = None,
 ) -> list[str]:
     """Build a lake, its validation report and its extracts from the archive, all under ``folder``.
@@ -36,11 +38,11 @@ def publish(
     lake, report = f"{folder}/{defaults.LAKE}", f"{folder}/validation"
 
     def load() -> None:
-        reviews = stamped(loadable(read_archive(spark, archive), Period.of(start, end)))
-        LakeTable.create(reviews, f"{lake}/{defaults.TABLE}", Grain.suited_to(spark, archive))
+        reviews = stamped(loadable(read_archive(spark, archive, quoted=quoted), Period.of(start, end)))
+        LakeTable.create(reviews, f"{lake}/{defaults.TABLE}", Grain(grain))
 
     def check() -> None:
-        totals = checkpoint(validate(spark, archive, lake, defaults.TABLE, start, end))
+        totals = checkpoint(validate(spark, archive, lake, defaults.TABLE, start, end, quoted=quoted))
         write_csv(totals, report)
         if faults := totals.where(~F.col("agrees")).count():
             raise ValidationError(f"{faults} totals of the lake disagree with the archive; see {report}.")

@@ -11,48 +11,47 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.ratings import int_rating
 from reviewlake.operators.joins import fits_broadcast
-from reviewlake.operators.versions import has_key_and_date, newest
+from reviewlake.operators.versions import changed_reviews, has_key_and_date, newest
 from reviewlake.schema import VERSION_COLUMNS
 from reviewlake.session import concurrently
 from reviewlake.sources.lake import LakeTable, conform
+from reviewlake.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 
 def merge(
     table: LakeTable, rows: DataFrame, version: str = "updated_ts", partitions: Collection[date] | None = None
-) -> None:
+) -> set[date]:
     """Merge rows that have a key and a date into a keyed table, which is created if need be.
 
-    Only the ``partitions`` that hold the reviews concerned, or that the rows are dated in, are rewritten. Unless
-    the caller knows them, a scan of the key column finds them. If the keys are few enough to broadcast, the other
-    reviews of these partitions are merely copied. Merging the same rows again changes nothing.
+    The rows first meet the stored versions of their reviews, which lie within ``partitions``; unless the caller knows
+    those, a scan of the key column finds them. Only partitions that then lose or gain a row are rewritten, and they
+    are returned. So late and resent rows rewrite nothing.
     """
     table.prepare_change(like=rows)
-    keys = rows.select("review_id")
-    few_keys = fits_broadcast(keys)
-    keys = F.broadcast(keys) if few_keys else keys.distinct()
-    if partitions is None:
-        held = table.read().join(keys, "review_id", "semi")
-        partitions = table.partitions_of(held.select("review_date").union(rows.select("review_date")))
-    if not partitions:
-        return
+    few_keys = fits_broadcast(rows.select("review_id"))
+
+    def keys_of(some_rows: DataFrame) -> DataFrame:
+        keys = some_rows.select("review_id")
+        return F.broadcast(keys) if few_keys else keys.distinct()
 
+    if partitions is None:
+        partitions = table.partitions_of(table.read().join(keys_of(rows), "review_id", "semi"))
     stored = table.read_partitions(partitions)
-    rows = conform(rows, stored)
-    if few_keys:
-        winners = newest(rows.unionByName(stored.join(keys, "review_id", "semi")), version)
-        table.replace(partitions, winners, keep=lambda others: others.join(keys, "review_id", "anti"))
-    else:
-        table.replace(partitions, newest(rows.unionByName(stored), version))
+    rivals = stored.join(keys_of(rows), "review_id", "semi")
+    winners = checkpoint(changed_reviews(rivals, conform(rows, stored), version))
+    dates = F.explode(F.array_append("old_dates", F.col("review_date"))).alias("review_date")
+    if changed := table.partitions_of(winners.select(dates)):
+        keys = keys_of(winners)
+        table.replace(changed, winners.drop("old_dates"), keep=lambda others: others.join(keys, "review_id", "anti"))
+    return changed
 
 
-def merge_updates(
-    table: LakeTable, updates: DataFrame, quarantine: str, partitions: Collection[date] | None = None
-) -> None:
+def merge_updates(table: LakeTable, updates: DataFrame, quarantine: str, partitions: Collection[date]) -> set[date]:
     """Merge one delivery. Its rows without a key or a date replace what an earlier attempt left in ``quarantine``."""
     set_aside = partial(updates.where(~has_key_and_date()).write.parquet, quarantine, mode="overwrite")
-    concurrently(table.spark, [partial(merge, table, _lake_rows(updates), partitions=partitions), set_aside])
+    return concurrently(table.spark, [partial(merge, table, _lake_rows(updates), partitions=partitions), set_aside])[0]
 
 
 def upsert(table: LakeTable, updates: DataFrame, quarantine: str) -> None:
@@ -62,8 +61,8 @@ def upsert(table: LakeTable, updates: DataFrame, quarantine: str) -> None:
     if with_copies := reach[None]:
         table.replace(with_copies, newest(table.read_partitions(with_copies)))
     for number, delivery in deliveries(updates).items():
-        merge_updates(table, delivery, f"{quarantine}/batch_no={number}", reach[number])
-        log.info("Merged delivery %d into %d partitions of %s", number, len(reach[number]), table.path)
+        changed = merge_updates(table, delivery, f"{quarantine}/batch_no={number}", reach[number])
+        log.info("Delivery %d changed %d partitions of %s", number, len(changed), table.path)
 
 
 def deliveries(updates: DataFrame) -> dict[int, DataFrame]:

@@ -1,13 +1,17 @@
 """Checking that the lake holds what the archive holds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.operators.reconciliation import compare_periods, subtotals
 from reviewlake.periods import HISTORY, DateLike, Period
 from reviewlake.plans import defaults
 from reviewlake.plans.reporting import report
+from reviewlake.session import concurrently
 from reviewlake.sources.archive import loadable, read_archive
 from reviewlake.sources.lake import LakeTable
+from reviewlake.sources.tables import write_table
 
 # The early history is also checked in these parts, so that a fault in it isn't lost in the large late years.
 STANDARD_PERIODS = (
@@ -32,15 +36,31 @@ def validate(
     table: str = defaults.TABLE,
     start: DateLike = HISTORY.start,
     end: DateLike = HISTORY.end,
+    *,
+    quoted: bool = False,
+    previews: str | None = None,
 ) -> DataFrame:
     """Compare rows, stars and votes of archive and lake, from ``start`` to ``end`` and in each standard period within.
 
-    Each side is read once and neither is changed. A disagreement is reported in the result, not raised.
+    Each side is read once and neither is changed. A disagreement is reported in the result, not raised. ``quoted``
+    must be as it was for the load. A few rows of each side are logged, and stored in the folder ``previews`` if given.
     """
     whole = Period.of(start, end)
-    source = loadable(read_archive(spark, archive), whole)
+    source = loadable(read_archive(spark, archive, quoted=quoted), whole)
     stored = LakeTable(spark, f"{lake}/{table}").read(whole)
-    report("First rows of the archive", source, PREVIEW_ROWS, width=20)
-    report("First rows of the lake", stored, PREVIEW_ROWS, width=20)
+    concurrently(spark, [partial(_preview, "archive", source, previews), partial(_preview, "lake", stored, previews)])
+    return compare_totals(subtotals(source), stored, whole)
+
+
+def compare_totals(source_totals: DataFrame, stored: DataFrame, whole: Period = HISTORY) -> DataFrame:
+    """Set the archive's subtotals against lake rows, over ``whole`` and over each standard period within it."""
     parts = [part for part in STANDARD_PERIODS if whole.start <= part.start and part.end <= whole.end]
-    return compare_periods(subtotals(source), subtotals(stored), [*parts, whole])
+    return compare_periods(source_totals, subtotals(stored), [*parts, whole])
+
+
+def _preview(side: str, rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        # Writing a limit would start a task for every file, whereas fetching it stops after the first.
+        first_rows = rows.sparkSession.createDataFrame(rows.limit(PREVIEW_ROWS).toArrow(), rows.schema)
+        rows = write_table(first_rows.coalesce(1), folder, side)
+    report(f"First rows of the {side}", rows, PREVIEW_ROWS, width=20)

@@ -1,5 +1,7 @@
 """The views of a data folder that several queries start from."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.functions.ratings import int_rating
@@ -8,10 +10,13 @@ from reviewlake.periods import HISTORY, Period
 from reviewlake.sentiment.corpus import TRAINING_YEARS, select_corpus
 from reviewlake.sources.archive import loadable, parse_lines, write_archive
 from reviewlake.sources.lake import Grain, LakeTable
-from reviewlake.sources.tables import read_table, table_path
+from reviewlake.sources.tables import read_table
 from reviewlake.text.terms import TermExtractor
 from reviewlake.workspace import scratch_folder
 
+# Queries that change or slice a stored lake give it one partition per month, whatever its size. Loads give one per day.
+SCRATCH_GRAIN = Grain.MONTH
+
 
 def reviews(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     rows = read_table(spark, data_dir, "reviews")
@@ -35,21 +40,21 @@ def archived_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return loadable(parse_lines(read_table(spark, data_dir, "review_lines")))
 
 
-def archive_folder(spark: SparkSession, data_dir: str) -> str:
-    """Lay the archive's lines out as tab-separated files in a scratch folder."""
+def archive_folder(spark: SparkSession, data_dir: str, *more_tables: str) -> str:
+    """Lay the archive's lines, and those of ``more_tables``, out as tab-separated files in a scratch folder."""
     folder = f"{scratch_folder(spark, 'archive')}/files"
-    write_archive(read_table(spark, data_dir, "review_lines"), folder)
+    tables = (read_table(spark, data_dir, name) for name in ("review_lines", *more_tables))
+    write_archive(reduce(DataFrame.union, tables), folder)
     return folder
 
 
-def empty_lake(spark: SparkSession, data_dir: str, source: str) -> LakeTable:
-    """A new table in a scratch folder, partitioned to suit the size of the table ``source``."""
-    grain = Grain.suited_to(spark, table_path(data_dir, source))
-    return LakeTable(spark, f"{scratch_folder(spark, 'lake')}/reviews", grain)
+def empty_lake(spark: SparkSession) -> LakeTable:
+    """A new table in a scratch folder."""
+    return LakeTable(spark, f"{scratch_folder(spark, 'lake')}/reviews", SCRATCH_GRAIN)
 
 
-def stored_lake(rows: DataFrame, data_dir: str) -> LakeTable:
+def stored_lake(rows: DataFrame) -> LakeTable:
     """A scratch copy of lake rows that a query may change. The data folder itself is never written to."""
-    table = empty_lake(rows.sparkSession, data_dir, "reviews")
+    table = empty_lake(rows.sparkSession)
     table.append(rows.withColumn("int_star_rating", int_rating()))
     return table

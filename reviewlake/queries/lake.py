@@ -3,22 +3,23 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlake.operators import archive_checks, lake_checks, reconciliation, versions
 from reviewlake.periods import HISTORY, Period
 from reviewlake.plans import defaults, maintenance
 from reviewlake.plans.backfill import backfill
 from reviewlake.plans.extracts import read_extract
-from reviewlake.plans.ingest import ingest, quarantine_rejects
+from reviewlake.plans.ingest import ingest, quarantine_rejects, stamped
 from reviewlake.plans.publish import publish
 from reviewlake.plans.upsert import upsert
-from reviewlake.plans.validation import validate
+from reviewlake.plans.validation import compare_totals, validate
 from reviewlake.queries import inputs
 from reviewlake.schema import BUSINESS_COLUMNS, VERSION_COLUMNS
-from reviewlake.sources.archive import loadable, read_archive
-from reviewlake.sources.lake import Grain, LakeTable
+from reviewlake.sources.archive import archived_keys, loadable, read_archive
+from reviewlake.sources.lake import LakeTable
 from reviewlake.sources.tables import read_table, table_file, table_path
-from reviewlake.workspace import scratch_folder
+from reviewlake.workspace import checkpoint, scratch_folder
 
 READ_SLICE = Period.of("2009-01-01", "2011-12-31")
 RELOAD_SLICE = Period.of("2014-01-01", "2014-12-31")
@@ -38,8 +39,7 @@ def ingest_quoted_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     A quoted field loses its quotes and may hold tabs. A quote that is never closed swallows the rest of its line,
     date included, so that line is not loaded.
     """
-    archive = inputs.archive_folder(spark, data_dir)
-    table = ingest(spark, archive, scratch_folder(spark, "lake"), quoted=True, grain=Grain.suited_to(spark, archive))
+    table = ingest(spark, inputs.archive_folder(spark, data_dir), scratch_folder(spark, "lake"), quoted=True)
     return table.read().select(*BUSINESS_COLUMNS, "updated_ts")
 
 
@@ -54,7 +54,7 @@ def quoting_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive by the slice plan, in two runs, into a table with one row per review, and return the table."""
     archive, slices = inputs.archive_folder(spark, data_dir), read_table(spark, data_dir, "load_slices")
-    table = inputs.empty_lake(spark, data_dir, "review_lines")
+    table = inputs.empty_lake(spark)
     backfill(archive, table, slices, max_slices=SLICES_BEFORE_RESTART)
     backfill(archive, table, slices)
     return table.read().select(*BUSINESS_COLUMNS, "slice_no")
@@ -62,7 +62,23 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the rows, stars and votes of archive and lake, period by period."""
-    return validate(spark, inputs.archive_folder(spark, data_dir), data_dir, table_file("reviews"))
+    archive, previews = inputs.archive_folder(spark, data_dir), scratch_folder(spark, "previews")
+    return validate(spark, archive, data_dir, table_file("reviews"), previews=previews)
+
+
+def validate_quoted_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load an archive with quoted fields, and validate the new lake and the old one by the load's own reading rules.
+
+    The new lake is then repaired by the same rules, which leaves a sound load untouched.
+    """
+    archived = read_archive(spark, inputs.archive_folder(spark, data_dir, "quoted_lines"), quoted=True)
+    table = LakeTable.create(stamped(loadable(archived)), f"{scratch_folder(spark, 'lake')}/{defaults.TABLE}")
+    source_totals = checkpoint(reconciliation.subtotals(loadable(archived)))
+    lakes = {"new": table.read(), "old": inputs.reviews(spark, data_dir, HISTORY)}
+    reports = [compare_totals(source_totals, lakes[name]).select(F.lit(name).alias("lake"), "*") for name in lakes]
+    before_repair = checkpoint(DataFrame.union(*reports))
+    maintenance.repair(table, archived, scratch_folder(spark, "faulty-dates"))
+    return before_repair
 
 
 def archive_to_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +112,7 @@ def safe_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reviews as a lake table and read three years of it, touching no other partition."""
-    return inputs.stored_lake(inputs.reviews(spark, data_dir), data_dir).read(READ_SLICE).select(*BUSINESS_COLUMNS)
+    return inputs.stored_lake(inputs.reviews(spark, data_dir)).read(READ_SLICE).select(*BUSINESS_COLUMNS)
 
 
 def latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,26 +133,33 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each delivery of updates into the stored lake; return it with what happened to each review."""
     reviews = inputs.reviews(spark, data_dir)
-    table = inputs.stored_lake(reviews, data_dir)
+    table = inputs.stored_lake(reviews)
     upsert(table, read_table(spark, data_dir, "review_updates"), scratch_folder(spark, "quarantine"))
     return versions.with_outcome(table.read().select(*VERSION_COLUMNS), reviews)
 
 
 def reload_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace one year of the stored lake from the archive, and return the whole table."""
-    table = inputs.stored_lake(inputs.reviews(spark, data_dir), data_dir)
+    table = inputs.stored_lake(inputs.reviews(spark, data_dir))
     maintenance.reload(table, inputs.archived_reviews(spark, data_dir), RELOAD_SLICE, RELOAD_TIME)
     return table.read().select(*VERSION_COLUMNS)
 
 
 def repair_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload only the days on which the stored lake disagrees with the archive, and return the whole table."""
-    table = inputs.stored_lake(inputs.reviews(spark, data_dir), data_dir)
+    table = inputs.stored_lake(inputs.reviews(spark, data_dir))
     report = scratch_folder(spark, "faulty-dates")
     maintenance.repair(table, inputs.archived_reviews(spark, data_dir), report, load_time=RELOAD_TIME)
     return table.read().select(*VERSION_COLUMNS)
 
 
+def purge_withdrawn_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete from the stored lake every review whose key the archive no longer holds, and return the whole table."""
+    table = inputs.stored_lake(inputs.reviews(spark, data_dir))
+    maintenance.purge(table, archived_keys(read_table(spark, data_dir, "review_lines")))
+    return table.read().select(*VERSION_COLUMNS)
+
+
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake by month without superseded copies, and report what each month holds."""
     source = LakeTable(spark, table_path(data_dir, "reviews"))

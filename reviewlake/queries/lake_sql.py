@@ -108,6 +108,9 @@ FROM {UPDATED_LAKE} later LEFT JOIN {newest_of("reviews")} earlier ON earlier.re
 RELOAD_SLICE_SQL = f"""
 FROM reviews WHERE year(review_date) <> 2014 UNION ALL {_RELOADED} WHERE year(review_date) = 2014"""
 
+PURGE_WITHDRAWN_REVIEWS_SQL = f"""
+FROM reviews WHERE review_id IN (SELECT f[3] FROM {SPLIT_LINES} WHERE line_no <> 1 AND f[3] <> '')"""
+
 COMPACT_LAKE_SQL = f"""
 SELECT date_trunc('month', review_date)::DATE AS review_month, count(*) FILTER (NOT kept) AS rows_before,
     count(*) FILTER (kept) AS rows_after, (count(DISTINCT review_date) FILTER (kept))::INT AS days_after,

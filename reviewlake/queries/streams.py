@@ -20,7 +20,7 @@ from reviewlake.workspace import scratch_folder
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load archive lines into the lake as they arrive, each exactly once."""
-    table = inputs.empty_lake(spark, data_dir, "review_lines")
+    table = inputs.empty_lake(spark)
     job = partial(ingest_lines, table=table, quarantine=scratch_folder(spark, "quarantine"))
     loaded = replay(read_table(spark, data_dir, "review_lines"), "line_no", job)
     return loaded.select("file_name", "line_no", *BUSINESS_COLUMNS, "updated_ts")
@@ -28,7 +28,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the keyed lake current from a stream of new and corrected reviews."""
-    table = inputs.stored_lake(newest(inputs.reviews(spark, data_dir)), data_dir)
+    table = inputs.stored_lake(newest(inputs.reviews(spark, data_dir)))
     job = partial(upsert_updates, table=table, quarantine=scratch_folder(spark, "quarantine"))
     return replay(read_table(spark, data_dir, "review_updates"), "batch_no", job).select(*VERSION_COLUMNS)
 

@@ -80,6 +80,13 @@ def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _typed(with_fields(data_lines(lines)), texts, keep)
 
 
+def archived_keys(lines: DataFrame) -> DataFrame:
+    """The ``review_id`` of every line that has one, even if a load would drop the line."""
+    position = REVIEW_FIELDS.index("review_id")
+    key = F.get(F.split("line_text", SEPARATOR, position + 2), position)
+    return data_lines(lines).select(once(key).alias("review_id")).where(F.col("review_id") != "")
+
+
 def loadable(reviews: DataFrame, period: Period = HISTORY) -> DataFrame:
     """The parsed reviews that a load of ``period`` takes: those with a key and a date in it."""
     return reviews.where(F.col("review_id").isNotNull() & period.covers())

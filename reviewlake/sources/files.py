@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from copy import copy
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_BETWEEN_PATHS = "\0\0"
+
 
 class Location:
     """A path on local disk, HDFS or an object store, reached with the session's own storage settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Location:
@@ -33,13 +35,13 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file or below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
-    def names(self, pattern: str) -> Iterator[str]:
-        """The names of this folder's entries that match a glob pattern."""
-        return (status.getPath().getName() for status in self._matches(pattern))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of this folder's entries that match a glob pattern. They leave the JVM as one text."""
+        if not (matches := self._matches(pattern)):
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString(_BETWEEN_PATHS)
+        return [path.rpartition("/")[2] for path in listing.split(_BETWEEN_PATHS)]
 
     def count(self, pattern: str = "*") -> int:
         return len(self._matches(pattern))

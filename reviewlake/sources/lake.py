@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 import secrets
 from collections.abc import Callable, Collection
 from datetime import date
@@ -13,16 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from reviewlake.periods import ALL_TIME, HISTORY, Period, among_dates
+from reviewlake.periods import ALL_TIME, Period, among_dates
 from reviewlake.session import concurrently, cores, session_defaults
 from reviewlake.settings import SMALL_FILE_BYTES
 from reviewlake.sources.files import Location
 
-# Partitions smaller than this on average cost more to list and open than skipping them saves.
-MIN_PARTITION_BYTES = 1024**2
-
 # Spark's readers skip names that start with an underscore or a dot.
-_VISIBLE = "[^_.]*"
+_HIDDEN = ("_", ".")
 
 # A small write can still open thousands of files, so it must not be merged into one task for its few bytes.
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -41,10 +39,10 @@ class Grain(StrEnum):
         return "review_date" if self is Grain.DAY else f"review_{self}"
 
     @classmethod
-    def suited_to(cls, spark: SparkSession, source: str, period: Period = HISTORY) -> Grain:
-        """The finest grain whose partitions the files at ``source`` can fill: days, from a few gigabytes up."""
-        partitions = Location(spark, source).size() / MIN_PARTITION_BYTES
-        return next((each for each in cls if len(set(map(each.partition_of, period.days()))) <= partitions), cls.YEAR)
+    def of_folders(cls, names: Collection[str]) -> Grain | None:
+        """The grain of a table with these entries; ``None`` if it has no partitions."""
+        columns = {name.partition("=")[0] for name in names if "=" in name}
+        return next((grain for grain in cls if grain.column in columns), None)
 
     def partition_of(self, day: date) -> date:
         """A partition is named after its first day."""
@@ -67,7 +65,7 @@ class LakeTable:
         self.spark = spark
         self.path = path
         self.location = Location(spark, path)
-        self.grain = self._stored_grain() or Grain(grain)
+        self.grain = Grain.of_folders(self.location.names()) or Grain(grain)
         self._schema: StructType | None = None
 
     @classmethod
@@ -80,29 +78,23 @@ class LakeTable:
         return table
 
     def exists(self) -> bool:
-        return self.location.count(_VISIBLE) > 0
+        return bool(_visible(self.location.names()))
 
     def partitions(self, period: Period = ALL_TIME) -> set[date]:
         """The stored partitions that ``period`` touches."""
-        names = self.location.names(f"{self.grain.column}=????-??-??")
-        stored = (date.fromisoformat(name.partition("=")[2]) for name in names)
-        return {day for day in stored if self.grain.partition_of(period.start) <= day <= period.end}
+        return self._partitions_among(self.location.names(), period)
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The table's rows with their stored schema. Given a period, no partition outside it is read."""
         if period is None:
             return self._without_partition_column(self._load(self.path))
-        rows = self.read_partitions(self.partitions(period)) if self._stored_grain() else self.read()
+        names = self.location.names()
+        rows = self._read_stored(self._partitions_among(names, period)) if Grain.of_folders(names) else self.read()
         return rows.where(period.covers())
 
     def read_partitions(self, partitions: Collection[date]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
-        folders = [f"{self.path}/{self._folder(day)}" for day in sorted(self.partitions().intersection(partitions))]
-        if folders and not self._written_by_stream():
-            rows = self._load(folders, basePath=self.path)
-        else:
-            rows = self._load(self.path).where(among_dates(self.grain.column, partitions))
-        return self._without_partition_column(rows)
+        return self._read_stored(self.partitions().intersection(partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[date]:
         """The partitions that dated rows belong in. The calendar bounds their number."""
@@ -115,11 +107,13 @@ class LakeTable:
         """
         if self._written_by_stream():
             raise ValueError(f"{self.path} is written by a stream; batch changes to it would stay invisible.")
-        for name in self.location.names(".spark-staging-*"):
-            self._restore_missing_partitions(self.location / name)
-        if self.exists() and self._stored_grain() is None:
+        names = self.location.names()
+        for staging in [name for name in names if name.startswith(".spark-staging-")]:
+            names += self._restore_missing_partitions(self.location / staging, names)
+        if _visible(names) and Grain.of_folders(names) is None:
             raise ValueError(f"{self.path} holds something other than a date-partitioned table.")
-        if like is not None and not self.exists():
+        self.grain = Grain.of_folders(names) or self.grain
+        if like is not None and not _visible(names):
             # Without a single file the table would have neither a schema nor a grain.
             self._write_empty(like, self._folder(date(1970, 1, 1)))
 
@@ -171,14 +165,27 @@ class LakeTable:
         self._schema = rows.schema
         return rows
 
-    def _restore_missing_partitions(self, staging: Location) -> None:
+    def _partitions_among(self, names: Collection[str], period: Period) -> set[date]:
+        folders = fnmatch.filter(names, f"{self.grain.column}=????-??-??")
+        stored = (date.fromisoformat(name.partition("=")[2]) for name in folders)
+        return {day for day in stored if self.grain.partition_of(period.start) <= day <= period.end}
+
+    def _read_stored(self, partitions: Collection[date]) -> DataFrame:
+        if partitions and not self._written_by_stream():
+            rows = self._load([f"{self.path}/{self._folder(day)}" for day in sorted(partitions)], basePath=self.path)
+        else:
+            rows = self._load(self.path).where(among_dates(self.grain.column, partitions))
+        return self._without_partition_column(rows)
+
+    def _restore_missing_partitions(self, staging: Location, present: Collection[str]) -> set[str]:
         """Spark swaps a partition by dropping the old folder and moving the new one in. A kill may fall between."""
         if (staging / "_restored").exists() or not (staging / "_SUCCESS").exists():
-            return
-        for folder in set(staging.names("*=*")) - set(self.location.names("*=*")):
+            return set()
+        missing = set(staging.names("*=*")).difference(present)
+        for folder in missing:
             (staging / folder).rename(self.location / folder)
         (staging / "_restored").touch()
-        self.grain = self._stored_grain() or self.grain
+        return missing
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         self._save(self._arranged(rows), mode, "static")
@@ -210,10 +217,7 @@ class LakeTable:
 
     def _any_file(self, folder: str) -> Location | None:
         partition = self.location / folder
-        return next((partition / name for name in partition.names(_VISIBLE)), None)
-
-    def _stored_grain(self) -> Grain | None:
-        return next((grain for grain in Grain if self.location.count(f"{grain.column}=*")), None)
+        return next((partition / name for name in _visible(partition.names())), None)
 
     def _written_by_stream(self) -> bool:
         return (self.location / "_spark_metadata").exists()
@@ -227,3 +231,7 @@ def conform(rows: DataFrame, stored: DataFrame) -> DataFrame:
     if strays := set(rows.dtypes) - set(stored.dtypes):
         raise ValueError(f"The table has no columns like {sorted(strays)}.")
     return stored.limit(0).unionByName(rows, allowMissingColumns=True)
+
+
+def _visible(names: Collection[str]) -> list[str]:
+    return [name for name in names if not name.startswith(_HIDDEN)]

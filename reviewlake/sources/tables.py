@@ -7,6 +7,7 @@ from reviewlake import schema
 TABLE_SCHEMAS = {
     "reviews": schema.VERSION_SCHEMA,
     "review_lines": schema.LINE_SCHEMA,
+    "quoted_lines": schema.LINE_SCHEMA,
     "review_updates": schema.UPDATE_SCHEMA,
     "unrated_texts": schema.TEXT_SCHEMA,
     "load_slices": schema.SLICE_SCHEMA,

@@ -4,38 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewlake.sources.progress import Progress
+from reviewlake.sources.journal import Journal
 
 
-class RunningTotals:
+def running_totals(spark: SparkSession, folder: str, keys: str, sums: str) -> Journal:
     """A table of ``keys`` and ``sums``, both given as schemas. A key is dropped once its first sum falls to zero.
 
-    The table alternates between two folders. A step writes the one that is not current and then records itself,
-    which makes that folder current; a step that fails halfway has changed nothing.
+    A step stores just its own changes, which may be negative.
     """
+    key_schema, sum_schema = StructType.fromDDL(keys), StructType.fromDDL(sums)
 
-    def __init__(self, spark: SparkSession, folder: str, keys: str, sums: str):
-        self.applied = Progress(spark, f"{folder}/applied")
-        self._spark = spark
-        self._folder = folder
-        self._keys, self._sums = StructType.fromDDL(keys), StructType.fromDDL(sums)
+    def add_up(changes: DataFrame) -> DataFrame:
+        totals = changes.groupBy(key_schema.names).agg(*(F.sum(name).alias(name) for name in sum_schema.names))
+        return totals.where(F.col(sum_schema.names[0]) != 0)
 
-    def read(self) -> DataFrame:
-        schema = StructType([*self._keys, *self._sums])
-        if steps := len(self.applied):
-            return self._spark.read.schema(schema).parquet(self._copy(steps))
-        return self._spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
-
-    def add(self, step: str, changes: DataFrame) -> bool:
-        """Add ``changes``, which may be negative, unless ``step`` was added before. Tell whether it was new."""
-        if step in self.applied:
-            return False
-        sums = [F.sum(name).alias(name) for name in self._sums.names]
-        totals = changes.unionByName(self.read()).groupBy(self._keys.names).agg(*sums)
-        live = totals.where(F.col(self._sums.names[0]) != 0)
-        live.write.parquet(self._copy(len(self.applied) + 1), mode="overwrite")
-        self.applied.record(step)
-        return True
-
-    def _copy(self, steps: int) -> str:
-        return f"{self._folder}/copy-{steps % 2}"
+    return Journal(spark, folder, StructType([*key_schema, *sum_schema]), add_up)

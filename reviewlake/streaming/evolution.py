@@ -1,34 +1,39 @@
 """Live review counts per year and category."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.cleaning import is_complete
 from reviewlake.schema import VERSION_SCHEMA
-from reviewlake.sources.totals import RunningTotals
+from reviewlake.sources.totals import running_totals
 from reviewlake.streaming.feed import Feed, add_batch
 
 GROUP = ["year", "product_category"]
 
+# Enough for about a billion reviews.
+STATE_PARTITIONS = 16
+
 
-def count_reviews(feed: Feed, folder: str) -> DataFrame:
+def count_reviews(feed: Feed, folder: str, state_partitions: int = STATE_PARTITIONS) -> DataFrame:
     """Keep ``row_count`` and the distinct ``review_count`` of complete reviews in ``folder``, and return them.
 
-    The stream's state remembers the first and last batch in which each review of each group came, so a copy that
-    arrives years later still counts once. Unlike ``dropDuplicates``, this reduces copies before the shuffle.
+    The stream's state counts the rows of each review in each group, and a review is new if all of them are in the
+    current batch. So a copy that arrives years later still counts once. Unlike ``dropDuplicates``, this reduces
+    copies before the shuffle. Choose ``state_partitions`` at the first start, one per 50 million reviews ever expected.
     """
     complete = feed.read(VERSION_SCHEMA).where(is_complete())
-    rows = complete.withColumns({"year": F.year("review_date"), "batch_time": F.current_timestamp()})
-    sightings = rows.groupBy(*GROUP, "review_id").agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    changes = _counted(rows, 1, 0).union(_counted(sightings.where("is_new"), 0, 1))
-    totals = RunningTotals(
+    rows = complete.withColumn("year", F.year("review_date")).select(*GROUP, "review_id")
+    so_far = rows.groupBy(rows.columns).agg(F.count("*").alias("rows_so_far"))
+    totals = running_totals(
         feed.spark, folder, keys="year int, product_category string", sums="row_count bigint, review_count bigint"
     )
-    feed.run(evolution=changes.writeStream.outputMode("update").foreachBatch(partial(add_batch, totals)))
-    return totals.read()
 
+    def add_counts(sightings: DataFrame, batch_id: int) -> None:
+        arrived = F.count_if(F.isnull("rows_so_far"))
+        is_new = (arrived == F.max("rows_so_far")).cast("bigint")
+        changes = sightings.groupBy(rows.columns).agg(arrived.alias("row_count"), is_new.alias("review_count"))
+        add_batch(totals, changes.drop("review_id"), batch_id)
 
-def _counted(rows: DataFrame, as_rows: int, as_reviews: int) -> DataFrame:
-    return rows.select(*GROUP, F.lit(as_rows).alias("row_count"), F.lit(as_reviews).alias("review_count"))
+    writer = rows.unionByName(so_far, allowMissingColumns=True).writeStream.outputMode("update")
+    feed.run(evolution=writer.foreachBatch(add_counts), state_partitions=state_partitions)
+    return totals.read()

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
+from threading import Lock
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from reviewlake.session import cores, session_defaults
-from reviewlake.sources.totals import RunningTotals
+from reviewlake.session import session_defaults, session_settings
+from reviewlake.sources.journal import Journal
 from reviewlake.workspace import scratch_folder
 
 Result = TypeVar("Result")
@@ -25,6 +26,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so only one job at a time may change them for that.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -45,12 +49,16 @@ class Feed:
         reader = self.spark.readStream.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d")
         return reader.schema(schema).parquet(self.inbox)
 
-    def run(self, **writers: DataStreamWriter) -> None:
-        """Run the named writers side by side. If one fails, the others are stopped."""
+    def run(self, *, state_partitions: int | None = None, **writers: DataStreamWriter) -> None:
+        """Run the named writers side by side. If one fails, the others are stopped.
+
+        A job with state must say into how many partitions that is divided. Its first start fixes the number for good.
+        """
+        layout = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         running = []
         try:
-            with session_defaults(self.spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores(self.spark)}):
+            with _STARTING, session_defaults(self.spark, _STATE_ON_DISK), session_settings(self.spark, layout):
                 for name, writer in writers.items():
                     running.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.progress}/{name}"))
             while running:
@@ -60,7 +68,7 @@ class Feed:
                 query.stop()
 
 
-def add_batch(totals: RunningTotals, changes: DataFrame, batch_id: int) -> None:
+def add_batch(totals: Journal, changes: DataFrame, batch_id: int) -> None:
     """A ``foreachBatch`` sink that adds each micro-batch to stored totals once."""
     if not totals.add(f"batch-{batch_id}", changes):
         # The batch is being replayed. Its rows must still be computed, or the stream's state would miss them.

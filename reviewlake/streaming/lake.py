@@ -1,13 +1,17 @@
 """Streams into the lake."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.archive_checks import rejected_lines
+from reviewlake.operators.joins import lookup_join
 from reviewlake.operators.versions import has_key_and_date
 from reviewlake.plans.upsert import merge_updates
 from reviewlake.schema import LINE_SCHEMA, VERSION_SCHEMA
 from reviewlake.sources.archive import parse_lines
+from reviewlake.sources.journal import Journal
 from reviewlake.sources.lake import LakeTable
 from reviewlake.streaming.feed import Feed
 
@@ -29,11 +33,29 @@ def ingest_lines(feed: Feed, table: LakeTable, quarantine: str) -> DataFrame:
 def upsert_updates(feed: Feed, table: LakeTable, quarantine: str) -> DataFrame:
     """Merge arriving review versions into a keyed table, and return the table's rows.
 
+    Beside its progress the job notes, by key bucket, every date that each review has had. A batch looks up its own
+    keys there instead of scanning the table, which is read whole only if others have changed it since the last run.
     A replayed batch is harmless: merging is idempotent, and each batch has its own folder in ``quarantine``.
     """
+    versions, place = feed.read(VERSION_SCHEMA), ["review_id", "review_date"]
+    dates = Journal(feed.spark, f"{feed.progress}/dates", versions[place].schema, DataFrame.distinct, key="review_id")
 
     def merge_batch(updates: DataFrame, batch_id: int) -> None:
-        merge_updates(table, updates, f"{quarantine}/stream_batch={batch_id}")
-
-    feed.run(upsert=feed.read(VERSION_SCHEMA).writeStream.foreachBatch(merge_batch))
-    return table.read()
+        arriving = updates.where(has_key_and_date()).select(place)
+        dates.add(f"batch-{batch_id}", arriving)
+        known = lookup_join(dates.near(arriving), arriving.select("review_id"), "review_id", "semi")
+        merge_updates(table, updates, f"{quarantine}/stream_batch={batch_id}", table.partitions_of(known))
+
+    table.prepare_change()
+    if table.exists():
+        stored = table.read()
+        dates.add(_state_of(stored), stored.select(place))
+    feed.run(upsert=versions.writeStream.foreachBatch(merge_batch))
+    merged = table.read()
+    dates.add(_state_of(merged), merged.select(place).limit(0))
+    return merged
+
+
+def _state_of(stored: DataFrame) -> str:
+    """A name that changes with any change to a table, as Spark names every file anew."""
+    return "table-" + hashlib.sha256("\n".join(sorted(stored.inputFiles())).encode()).hexdigest()

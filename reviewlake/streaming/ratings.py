@@ -11,8 +11,7 @@ def track_product_ratings(feed: Feed, folder: str) -> DataFrame:
     """Keep ``rated_count`` and ``avg_stars`` per category and product in ``folder``, and return them.
 
     A newer version withdraws the earlier one's rating, which Spark's streaming aggregates cannot do and custom
-    state could do only with a Python call per review. So each batch is applied to a stored extract, at the price
-    of one scan of its ledger: prefer fewer, larger batches.
+    state could do only with a Python call per review. So each batch is applied to a stored extract.
     """
     ratings = ProductRatings(feed.spark, folder, required=PRODUCT)
 

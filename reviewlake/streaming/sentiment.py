@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.schema import TEXT_SCHEMA
 from reviewlake.sentiment.model import SentimentModel
-from reviewlake.sources.totals import RunningTotals
+from reviewlake.sources.totals import running_totals
 from reviewlake.streaming.feed import Feed
 from reviewlake.text.preparation import TextPreparation
 
@@ -20,7 +20,7 @@ def score_texts(feed: Feed, model: SentimentModel, preparation: TextPreparation,
     """
     score = model.scorer(preparation)
     keys, sums = "written_date date, prediction int", "text_count bigint, probability_sum double"
-    daily = RunningTotals(feed.spark, f"{folder}/daily", keys, sums)
+    daily = running_totals(feed.spark, f"{folder}/daily", keys, sums)
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("written_ts") / _SECONDS_PER_DAY).cast("int"))
 
     def score_batch(texts: DataFrame, batch_id: int) -> None:

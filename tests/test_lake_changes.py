@@ -1,21 +1,24 @@
 """Merging, reloading, repairing and compacting: what changes on disk, and what happens on a second run."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from reviewlake.operators.reconciliation import compare_days, subtotals
 from reviewlake.operators.versions import newest
 from reviewlake.periods import Period
-from reviewlake.plans import maintenance, product_ratings
+from reviewlake.plans import maintenance
 from reviewlake.plans.product_ratings import ProductRatings
-from reviewlake.plans.upsert import upsert
+from reviewlake.plans.upsert import merge, upsert
 from reviewlake.plans.validation import ValidationError
 from reviewlake.schema import UPDATE_SCHEMA, VERSION_COLUMNS
 from reviewlake.sources.archive import read_archive
+from reviewlake.sources.journal import Journal
 from reviewlake.sources.lake import Grain, LakeTable
 from reviewlake.sources.progress import Progress
-from tests.builders import data_files, frame, lake_table, moment, review, write_archive_file
+from tests.builders import as_stored, data_files, frame, lake_table, moment, review, write_archive_file
 from tests.compare import assert_same_rows, values
 from tests.faults import killed_at
 
@@ -30,6 +33,10 @@ def files_of_2015(table: LakeTable) -> set[str]:
     return {name for name in data_files(table.path) if "=2015" in name}
 
 
+def all_files(folder: Path) -> set[str]:
+    return {str(path.relative_to(folder)) for path in folder.rglob("*.parquet")}
+
+
 def test_the_newest_row_wins_whole_and_ties_go_to_the_greater(spark):
     winner = review(hours=1, review_headline="", review_body=None)
     rows = [review(hours=0, marketplace="ZZ"), review(hours=1, review_headline=None), winner]
@@ -51,6 +58,31 @@ def test_an_upsert_moves_inserts_ignores_and_quarantines(spark, tmp_path, batch_
     assert values(spark.read.parquet(str(tmp_path / "quarantine")), "review_id") == [None]
 
 
+@pytest.mark.parametrize("strategies", [[], ["as_if_large"]])
+def test_a_merge_rewrites_only_partitions_that_change(spark, tmp_path, request, strategies):
+    for name in strategies:
+        request.getfixturevalue(name)
+    table = lake_table(spark, tmp_path, [A, B, C])
+    files, stale = data_files(tmp_path), [C, C, review("B", "2013-01-01", hours=-1), {**A, "total_votes": 1}]
+    assert merge(table, as_stored(spark, stale)) == set()
+    assert data_files(tmp_path) == files
+
+    moved = review("A", "2014-06-01", hours=1)
+    merge(table, as_stored(spark, [*stale, moved]))
+    touched = {name.split("/")[0] for name in data_files(tmp_path) ^ files}
+    assert touched == {"review_date=2014-01-01", "review_date=2014-06-01"}
+    assert_holds(table, [moved, B, C])
+
+
+def test_a_purge_deletes_all_rows_of_withdrawn_reviews_and_touches_no_other_partition(spark, tmp_path):
+    table = lake_table(spark, tmp_path, [A, A, B, review("B", "2014-01-01", hours=1), C])
+    untouched, keys = files_of_2015(table), frame(spark, [A, A, C, review("D"), review(None)])
+    assert maintenance.purge(table, keys) == {date(2014, 1, 1), date(2014, 1, 2)}
+    assert maintenance.purge(table, keys) == set()
+    assert_holds(table, [A, A, C])
+    assert files_of_2015(table) == untouched
+
+
 @pytest.mark.parametrize("grain", [Grain.DAY, Grain.YEAR])
 def test_a_reload_replaces_its_days_and_no_others(spark, tmp_path, grain):
     table = lake_table(spark, tmp_path / "table", [A, A, B, C], grain)
@@ -107,19 +139,45 @@ def test_a_table_is_not_compacted_onto_itself(spark, tmp_path):
         maintenance.compact(lake_table(spark, tmp_path, [A]), f"file:{tmp_path}/")
 
 
-def test_stored_ratings_follow_corrections_through_kills_and_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(product_ratings, "STEPS_PER_SNAPSHOT", 2)
+def test_stored_ratings_follow_corrections_through_kills(spark, tmp_path):
     steps = [
         ([review("A", star_rating="1"), review("B"), review("C")], [("P1", 3, 3)]),
         ([review("A", hours=2, product_id="P2")], [("P1", 2, 4), ("P2", 1, 4)]),
-        ([review("A", hours=1), review("B")], [("P1", 2, 4), ("P2", 1, 4)]),
+        ([review("A", hours=1), review("B"), review("C", hours=0.5)], [("P1", 2, 4), ("P2", 1, 4)]),
         ([review("A", hours=3, review_body=None)], [("P1", 2, 4)]),
         ([review("C", hours=1, star_rating="5")], [("P1", 2, 4.5)]),
     ]
     for number, (versions, expected) in enumerate(steps):
         extract = ProductRatings(spark, str(tmp_path))
-        with killed_at(Progress, "record"):
-            extract.apply(f"step-{number}", frame(spark, versions))
+        for call in (1, 2):
+            with killed_at(Progress, "record", call):
+                extract.apply(f"step-{number}", frame(spark, versions))
         for _ in range(2):
             extract.apply(f"step-{number}", frame(spark, versions))
         assert values(extract.read(), "product_id", "rated_count", "avg_stars") == expected
+
+
+def test_stored_ratings_write_nothing_for_stale_rows_and_one_bucket_for_one_correction(spark, tmp_path):
+    extract = ProductRatings(spark, str(tmp_path))
+    extract.apply("lake", frame(spark, [review(f"R{number}") for number in range(100)]))
+    files = all_files(tmp_path)
+    extract.apply("stale", frame(spark, [review("R1"), review("R2", hours=-1, star_rating="1")]))
+    assert all_files(tmp_path) == files
+
+    extract.apply("correction", frame(spark, [review("R1", hours=1, star_rating="5")]))
+    (bucket,) = {path.name for path in tmp_path.glob("ledger/level-0/bucket=*")}
+    assert files < all_files(tmp_path)
+    for path in tmp_path.glob("ledger/base/*/*.parquet"):
+        if path.parent.name != bucket:
+            path.write_text("Spoilt for the test: opening this file would fail.")
+    extract.apply("another", frame(spark, [review("R1", hours=2, star_rating="2")]))
+    assert values(extract.read(), "rated_count", "avg_stars") == [(100, 3.98)]
+
+
+def test_a_journal_keeps_every_step_in_few_folders(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path), spark.range(0).schema, DataFrame.distinct)
+    for step in range(9):
+        assert journal.add(f"step-{step}", spark.range(step, step + 1))
+        assert not journal.add(f"step-{step}", spark.range(99))
+        assert values(journal.read(), "id") == list(range(step + 1))
+    assert len(list(tmp_path.glob("level-*"))) == 4

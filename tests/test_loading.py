@@ -99,6 +99,23 @@ def test_quotes_are_honoured_only_on_request(spark, tmp_path):
     assert differences == {"OPEN": "missing", "TAB": "extra", "WRAPPED": "changed"}
 
 
+def test_a_sound_quoted_load_agrees_and_the_old_lake_does_not(spark, tmp_path, monkeypatch):
+    def lines(name: str, *headlines: str) -> list[tuple]:
+        texts = [HEADER, *(archive_line(review(review_headline=text)) for text in headlines)]
+        return [(name, *line) for line in enumerate(texts, 1)]
+
+    archive = {"review_lines": lines("a.tsv", "plain"), "quoted_lines": lines("b.tsv", '"a\tb"', '"a\tb"', '"open')}
+    monkeypatch.setattr(LakeTable, "replace", lambda *_, **__: pytest.fail("The repair rewrote a partition."))
+    totals = lake.validate_quoted_load(spark, write_data_folder(tmp_path, **archive, reviews=[review()]))
+    assert totals.count() == 48
+    assert values(totals.where("NOT agrees"), "lake", "metric", "source_total", "lake_total") == [
+        ("old", "helpful_votes", 3, 1),
+        ("old", "row_count", 3, 1),
+        ("old", "star_rating", 12, 4),
+        ("old", "total_votes", 6, 2),
+    ]
+
+
 def test_validation_shows_both_sides_and_finds_the_missing_load(spark, archive, tmp_path, caplog):
     caplog.set_level(logging.INFO, "reviewlake")
     ingest(spark, archive, str(tmp_path), "table", end="2011-12-31")
@@ -129,6 +146,8 @@ def test_the_chain_loads_nothing_twice_across_restarts(spark, archive, tmp_path)
     assert publish(spark, archive, folder, stop_after="validate") == ["load", "validate"]
     assert publish(spark, archive, folder) == ["extract"]
     assert publish(spark, archive, folder) == []
+    folders = {name.split("/")[0] for name in data_files(f"{folder}/lake/reviews")}
+    assert folders == {f"review_date={year}-05-01" for year in (2010, 2011, 2012)}
     evolution = read_extract(spark, f"{folder}/extracts", "review-qty-evolution")
     assert values(evolution, "year", "review_count") == [(2010, 1), (2011, 2), (2012, 1)]
 

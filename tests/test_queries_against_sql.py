@@ -22,6 +22,7 @@ SIZE_DEPENDENT = (
     "backfill_history",
     "upsert_reviews",
     "repair_lake",
+    "purge_withdrawn_reviews",
     "refresh_product_ratings",
     "review_tokens",
     "review_terms",
@@ -33,6 +34,8 @@ SIZE_DEPENDENT = (
     "rating_split",
     "recommendation_titles",
     "recommend_unseen",
+    "recommendation_quality",
+    "also_reviewed",
     "saved_model_rmse",
 )
 

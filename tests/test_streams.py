@@ -77,6 +77,24 @@ def test_each_update_is_merged_or_quarantined_once(spark, feed, tmp_path):
     assert values(spark.read.parquet(quarantine), "review_id") == ["B"]
 
 
+def test_an_update_finds_a_review_that_others_loaded_between_two_runs(spark, feed, tmp_path):
+    table, quarantine = lake_table(spark, tmp_path / "table", [review("A")]), str(tmp_path / "quarantine")
+    deliver(feed, [review("A", hours=1)])
+    upsert_updates(feed, table, quarantine)
+    table.append(frame(spark, [review("B", "2010-01-01")]))
+    deliver(feed, [review("B", hours=1)])
+    merged = upsert_updates(feed, table, quarantine)
+    assert values(merged, "review_id", "review_date") == [("A", date(2014, 3, 1)), ("B", date(2014, 3, 1))]
+
+
+def test_the_state_has_the_partitions_that_were_asked_for(spark, feed, tmp_path):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    deliver(feed, [review("A")])
+    count_reviews(feed, str(tmp_path / "counts"), state_partitions=3)
+    assert sorted(path.name for path in Path(feed.progress).glob("evolution/state/0/[0-9]*")) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_a_reloaded_review_counts_once_per_group(feed, tmp_path):
     first, second = [review("A"), review("A")], [review("A"), review("B"), review("A", "1990-01-01")]
     counts = run_with_a_replay(feed, lambda: count_reviews(feed, str(tmp_path / "counts")), first, second)
