@@ -1,6 +1,7 @@
 """Training the sentiment model from the lake, and scoring texts with a saved one."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,15 @@ from reviewlake.sources.tables import read_table, write_table
 from reviewlake.text.embeddings import learn_word_vectors
 from reviewlake.text.preparation import TextPreparation
 from reviewlake.text.terms import TermExtractor
-from reviewlake.text.vocabulary import fit_vocabulary
-from reviewlake.workspace import checkpoint
+from reviewlake.text.vocabulary import count_bags, fit_vocabulary
+from reviewlake.workspace import checkpoint, stage
+
+
+class Trained(NamedTuple):
+    """A training run's ``scores`` per side, and the model's verdict on all the ``reviews`` that it was given."""
+
+    scores: DataFrame
+    reviews: DataFrame
 
 
 def train(
@@ -32,28 +40,40 @@ def train(
     end: DateLike = corpus.TRAINING_YEARS.end,
     *,
     lexicon: str | None = None,
+    stratified: bool = False,
 ) -> DataFrame:
     """Train the sentiment model on the reviews from ``start`` to ``end`` and return its scores on train and test.
 
-    The text preparation, the model with the train vocabulary and idf, and the reports ``funnel`` and
-    ``class_balance`` replace earlier ones under ``output``, but only once the fit has succeeded. ``lexicon`` is the
-    folder with the lemma dictionary and the word vectors, by default ``lake``.
+    The artefacts and reports go to ``output``. ``lexicon`` is the folder with the lemma dictionary and the word
+    vectors, by default ``lake``. With ``stratified``, test rows are drawn at random within each rating, not by key.
     """
     reviews = LakeTable(spark, f"{lake}/{table}").read(Period.of(start, end))
-    preparation = TextPreparation.load(spark, lexicon or lake)
-    labelled = corpus.select_corpus(reviews)
-    term_counts = preparation.extractor.count_terms(side_of(labelled, "train"))
-    model, vocabulary = concurrently(
-        spark, [lambda: SentimentModel.fit(_train_features(labelled, preparation)), lambda: fit_vocabulary(term_counts)]
-    )
+    return train_on(reviews, TextPreparation.load(spark, lexicon or lake), output, stratified).scores
+
+
+def train_on(reviews: DataFrame, preparation: TextPreparation, output: str, stratified: bool = False) -> Trained:
+    """Fit, save and evaluate the model. The bodies are read once; all else works on their stored bags and vectors.
 
+    The text preparation, the model with the train vocabulary and idf, and the reports ``scores``, ``funnel`` and
+    ``class_balance`` replace earlier ones under ``output``, but only once the fit has succeeded.
+    """
+    spark = reviews.sparkSession
+    screened = corpus.screen(reviews.select("review_id", "updated_ts", "star_rating", "review_body"))
+    if stratified:
+        screened = corpus.random_holdout(screened)
+    prepared = stage(preparation.with_bag_and_mean_vector(screened).drop("review_body", "known_count"))
+    examples = side_of(prepared, "train").where(F.col("term_count") > 0)
+    fits = [lambda: SentimentModel.fit(examples), lambda: fit_vocabulary(count_bags(examples))]
+    model, vocabulary = concurrently(spark, fits)
+
+    scored = model.score_prepared(prepared.drop("bag"))
     saves = [
         partial(preparation.save, f"{output}/{defaults.PREPARATION}"),
         partial(model.save, spark, f"{output}/{defaults.MODEL}"),
         partial(write_table, vocabulary, f"{output}/{defaults.MODEL}", "vocabulary"),
     ]
-    scores, *_ = concurrently(spark, [partial(_evaluate, model, preparation, reviews, output), *saves])
-    return scores
+    scores, *_ = concurrently(spark, [partial(_evaluate, scored, output), *saves])
+    return Trained(scores, scored)
 
 
 def score(
@@ -107,23 +127,25 @@ def train_on_tfidf(labelled: DataFrame, extractor: TermExtractor, folder: str) -
     return model.transform(features).select("review_id", "side", "label", F.col("prediction").cast("int"))
 
 
-def _evaluate(model: SentimentModel, preparation: TextPreparation, reviews: DataFrame, output: str) -> DataFrame:
-    """Store and log the funnel and the class balance, and return the scores. One pass over the reviews gives all three.
-
-    A text is smaller than its vector, so scoring the texts again is cheaper than keeping every row's features.
-    """
-    tallied = checkpoint(tally(model.score(corpus.screen(reviews), preparation), "star_rating", "complete", "side"))
+def _evaluate(scored: DataFrame, output: str) -> DataFrame:
+    """Store and log the funnel, the class balance and the scores, and return the scores. One pass gives all three."""
+    tallied = checkpoint(tally(scored, "star_rating", "complete", "side"))
+    split = tallied.where(F.col("side").isin("train", "test"))
     reports = {
         "funnel": corpus.funnel(tallied, F.isnotnull("prediction"), F.col("rows")),
-        "class_balance": corpus.class_balance(tallied.dropna(subset="side"), F.col("rows")),
+        "class_balance": corpus.class_balance(split, F.col("rows")),
+        "scores": training_report(split),
     }
-    writes = [partial(write_table, rows, output, name) for name, rows in reports.items()]
-    for name, stored in zip(reports, concurrently(reviews.sparkSession, writes)):
+
+    def store(name: str) -> DataFrame:
+        stored = write_table(reports[name], output, name)
         report(name, stored)
-    return training_report(tallied)
+        return stored
+
+    return concurrently(scored.sparkSession, [partial(store, name) for name in reports])[-1]
 
 
 def _train_features(labelled: DataFrame, preparation: TextPreparation) -> DataFrame:
-    """Labels and vectors of the train rows with terms, kept in the single precision of the word vectors."""
+    """Labels and vectors of the train rows with terms."""
     prepared = preparation.with_mean_vector(side_of(labelled, "train")).where(F.col("term_count") > 0)
-    return checkpoint(prepared.select("label", F.col("avg_wordvec").cast("array<float>")))
+    return checkpoint(prepared.select("label", "avg_wordvec"))

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.functions.vectors import vector_length
 from reviewlake.plans import defaults
 from reviewlake.plans import sentiment as jobs
 from reviewlake.queries import inputs
@@ -18,6 +19,8 @@ from reviewlake.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
+_SCORES = "side string, row_count bigint, f1 double, majority_f1 double, log_loss double"
+
 
 def sentiment_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select and label the reviews that the model learns from, and warn of those with an unusable rating."""
@@ -34,7 +37,7 @@ def sentiment_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a seeded fifth of each rating's rows for testing, and train only on reviews with no drawn copy."""
-    return corpus.random_holdout(inputs.labelled_corpus(spark, data_dir))
+    return corpus.random_holdout(inputs.labelled_corpus(spark, data_dir).select("review_id", "star_rating", "side"))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +54,21 @@ def sentiment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model; return its F1 and log loss on train and test."""
     job = partial(jobs.train, spark, data_dir, scratch_folder(spark, "sentiment"), table_file("reviews"))
-    columns = "side string, row_count bigint, f1 double, majority_f1 double, log_loss double"
-    return _empty_if_untrainable(spark, job, columns)
+    return _empty_if_untrainable(spark, job, _SCORES)
+
+
+def sentiment_train_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the model on a random split within each rating, and predict every review of the corpus."""
+    reviews, preparation = inputs.reviews(spark, data_dir, corpus.TRAINING_YEARS), TextPreparation.load(spark, data_dir)
+    columns = "review_id", "updated_ts", "star_rating", "label", "side"
+    try:
+        scored = jobs.train_on(reviews, preparation, scratch_folder(spark, "sentiment"), stratified=True).reviews
+        verdict = "prediction", "exp(log_probabilities[label]) AS label_probability"
+    except NothingToLearnError as error:
+        log.warning(error)
+        scored = corpus.random_holdout(corpus.screen(reviews))
+        verdict = "int(null) AS prediction", "double(null) AS label_probability"
+    return scored.dropna(subset="side").selectExpr(*columns, *verdict)
 
 
 def sentiment_fit_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,22 +88,31 @@ def sentiment_tfidf_predictions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def word_vectors_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by held-out F1 whether word vectors learnt from the reviews should replace the ready-made ones."""
-    return jobs.compare_word_vectors(inputs.labelled_corpus(spark, data_dir), TextPreparation.load(spark, data_dir))
+    labelled, preparation = inputs.labelled_corpus(spark, data_dir), TextPreparation.load(spark, data_dir)
+    job = partial(jobs.compare_word_vectors, labelled, preparation)
+    return _empty_if_untrainable(spark, job, f"word_vectors string, {_SCORES}")
 
 
 def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the given dictionary, vectors and weights as artefacts, load those, and score the unrated texts."""
     folder = scratch_folder(spark, "sentiment")
-    TextPreparation.load(spark, data_dir).save(f"{folder}/{defaults.PREPARATION}")
-    SentimentModel.load(spark, data_dir).save(spark, f"{folder}/{defaults.MODEL}")
+    _save(SentimentModel.load(spark, data_dir), TextPreparation.load(spark, data_dir), folder)
     scored = jobs.score(spark, folder, texts=read_table(spark, data_dir, "unrated_texts"))
     return scored.select("text_id", "term_count", "prediction", "probability")
 
 
 def sentiment_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the model, load it again, and score the unrated texts with the loaded copy."""
+    """Train and save the model, load it again, and score the unrated texts with the loaded copy.
+
+    Without reviews to train on, it warns and scores with a model that finds all sentiments equally likely.
+    """
     folder = scratch_folder(spark, "sentiment")
-    jobs.train(spark, data_dir, folder, table_file("reviews"))
+    try:
+        jobs.train(spark, data_dir, folder, table_file("reviews"))
+    except NothingToLearnError as error:
+        log.warning(error)
+        preparation = TextPreparation.load(spark, data_dir)
+        _save(SentimentModel.undecided(vector_length(preparation.vectors, "vector")), preparation, folder)
     scored = jobs.score(spark, folder, texts=read_table(spark, data_dir, "unrated_texts"))
     probabilities = F.transform("log_probabilities", lambda value: F.exp(value)).alias("probabilities")
     return scored.select("text_id", "term_count", "prediction", probabilities)
@@ -118,6 +143,11 @@ def _empty_if_untrainable(spark: SparkSession, job: Callable[[], DataFrame], col
         return spark.createDataFrame([], columns)
 
 
+def _save(model: SentimentModel, preparation: TextPreparation, folder: str) -> None:
+    preparation.save(f"{folder}/{defaults.PREPARATION}")
+    model.save(preparation.vectors.sparkSession, f"{folder}/{defaults.MODEL}")
+
+
 def _scored(reviews: DataFrame, data_dir: str) -> DataFrame:
     spark = reviews.sparkSession
     return SentimentModel.load(spark, data_dir).score(reviews, TextPreparation.load(spark, data_dir))

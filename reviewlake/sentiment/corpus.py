@@ -42,10 +42,11 @@ def count_unusable_ratings(reviews: DataFrame) -> int:
     return reviews.where(~F.col("star_rating").isin(*RATINGS) & F.isnotnull("review_body")).count()
 
 
-def random_holdout(corpus: DataFrame) -> DataFrame:
-    """An alternative to the hashed split: draw test rows one by one at random within each rating."""
-    fractions = dict.fromkeys(RATINGS, TEST_SHARE)
-    return stratified_holdout(corpus.select("review_id", "star_rating"), "star_rating", fractions, "review_id")
+def random_holdout(reviews: DataFrame) -> DataFrame:
+    """Replace the hashed ``side``, where there is one: draw test rows one by one at random within each rating."""
+    eligible = reviews.withColumn("_stratum", F.when(F.isnotnull("side"), F.col("star_rating"))).drop("side")
+    drawn = stratified_holdout(eligible, "_stratum", dict.fromkeys(RATINGS, TEST_SHARE), "review_id")
+    return drawn.withColumn("side", F.when(F.isnotnull("_stratum"), F.col("side"))).select(reviews.columns)
 
 
 def class_balance(corpus: DataFrame, rows: Column | int = 1) -> DataFrame:

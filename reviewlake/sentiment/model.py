@@ -14,16 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions.ratings import LABELS
-from reviewlake.functions.vectors import from_matrix, to_matrix, vector_length
+from reviewlake.functions.vectors import from_matrix, project, to_matrix, vector_length
 from reviewlake.schema import WEIGHT_SCHEMA
 from reviewlake.sources.tables import read_table, write_table
 from reviewlake.text.preparation import TextPreparation
 
 MAX_ITERATIONS = 100
 
-# Every iteration is a pass over all train rows. Those beyond this tolerance improve only the loss's sixth decimal.
-TOLERANCE = 1e-4
-
 _VERDICT = ("term_count", "prediction", "probability", "log_probabilities")
 
 
@@ -52,9 +49,14 @@ class SentimentModel:
             (F.array_position(F.lit(labels), F.col("label")) - 1).alias("label"),
             array_to_vector("avg_wordvec").alias("features"),
         )
-        fitted = LogisticRegression(family="multinomial", maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(examples)
+        fitted = LogisticRegression(family="multinomial", maxIter=MAX_ITERATIONS).fit(examples)
         return cls(labels, fitted.interceptVector.toArray().tolist(), fitted.coefficientMatrix.toArray())
 
+    @classmethod
+    def undecided(cls, length: int) -> SentimentModel:
+        """The model that has learnt nothing about vectors of this ``length`` and finds all labels equally likely."""
+        return cls(list(LABELS), [0.0] * len(LABELS), np.zeros((len(LABELS), length)))
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SentimentModel:
         """Load any folder that holds the table ``sentiment_weights``, with its one row per label."""
@@ -78,6 +80,12 @@ class SentimentModel:
         projected = preparation.projected(self.weights)
         return lambda rows: self._with_verdict(projected.with_mean_vector(rows)).select(*rows.columns, *_VERDICT)
 
+    def score_prepared(self, prepared: DataFrame) -> DataFrame:
+        """:meth:`score` for rows that have ``term_count`` and ``avg_wordvec`` already. The vector is dropped."""
+        carried = prepared.drop("term_count", "avg_wordvec").columns
+        projected = prepared.withColumn("avg_wordvec", project("avg_wordvec", self.weights))
+        return self._with_verdict(projected).select(*carried, *_VERDICT)
+
     def _with_verdict(self, projected: DataFrame) -> DataFrame:
         scores = [F.col("avg_wordvec")[position] + intercept for position, intercept in enumerate(self.intercepts)]
         margins = {label: F.col("_scores")[position] - F.col("_best") for position, label in enumerate(self.labels)}

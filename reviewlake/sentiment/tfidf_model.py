@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StructType
 
 from reviewlake.functions.vectors import sparse_vectors
-from reviewlake.sentiment.model import TOLERANCE, NothingToLearnError
+from reviewlake.sentiment.model import MAX_ITERATIONS, NothingToLearnError
 from reviewlake.text.batches import TermBatch
 from reviewlake.text.terms import TermExtractor
 from reviewlake.text.vocabulary import in_index_order
@@ -16,9 +16,6 @@ from reviewlake.text.vocabulary import in_index_order
 # With one weight per term the model could memorise its training set, so it is held back by a ridge penalty.
 PENALTY = 0.02
 
-# Predictions settle well within this many passes; later ones only polish the weights of rare terms.
-MAX_ITERATIONS = 30
-
 _WEIGHED = StructType().add("term_count", IntegerType()).add("features", VectorUDT())
 
 
@@ -41,6 +38,6 @@ def with_tfidf_features(documents: DataFrame, extractor: TermExtractor, vocabula
 def fit_tfidf_model(train: DataFrame) -> LogisticRegressionModel:
     """Fit a multinomial logistic regression to rows of ``label`` and ``features``."""
     regression = LogisticRegression(
-        family="multinomial", regParam=PENALTY, maxIter=MAX_ITERATIONS, tol=TOLERANCE, standardization=False
+        family="multinomial", regParam=PENALTY, maxIter=MAX_ITERATIONS, standardization=False
     )
     return regression.fit(train)

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.vectors import from_matrix, to_matrix, vector_sum
+from reviewlake.operators.joins import lookup_join
 from reviewlake.text.batches import TermBatch
 from reviewlake.text.terms import TermExtractor
-from reviewlake.text.vocabulary import fit_vocabulary, in_index_order
+from reviewlake.text.vocabulary import fit_vocabulary
 from reviewlake.workspace import checkpoint
 
 VECTOR_LENGTH = 100
@@ -31,13 +32,17 @@ SMOOTHING = 0.75
 SKETCH_COLUMNS = 1024
 
 
-def learn_word_vectors(documents: DataFrame, extractor: TermExtractor, length: int = VECTOR_LENGTH) -> DataFrame:
-    """A ``vector`` of unit length for each ``token`` of the vocabulary that occurs ``MIN_COUNT`` times or more.
+def learn_word_vectors(
+    documents: DataFrame, extractor: TermExtractor, length: int = VECTOR_LENGTH, min_count: int = MIN_COUNT
+) -> DataFrame:
+    """A ``vector`` of unit length for each ``token`` that occurs ``min_count`` times or more, however many do.
 
-    A word that has no neighbour more often than chance predicts gets none.
+    Rarer words have too few neighbours to tell anything, and a word that has no neighbour more often than chance
+    predicts gets no vector either.
     """
-    vocabulary = fit_vocabulary(extractor.count_terms(documents)).where(F.col("total_count") >= MIN_COUNT)
-    sketches = checkpoint(_sketches(_neighbour_counts(documents, extractor, vocabulary), vocabulary))
+    counts = extractor.count_terms(documents).where(F.col("total_count") >= min_count)
+    vocabulary = fit_vocabulary(counts, size=None)
+    sketches = checkpoint(_sketches(checkpoint(_neighbour_counts(documents, extractor)), vocabulary))
     axes = _main_axes(sketches, length)
 
     @F.arrow_udf("array<float>")
@@ -46,42 +51,39 @@ def learn_word_vectors(documents: DataFrame, extractor: TermExtractor, length: i
         norms = np.linalg.norm(vectors, axis=1, keepdims=True)
         return from_matrix((vectors / np.where(norms > 0, norms, 1)).astype(np.float32))
 
-    tokens = vocabulary.select(F.col("term_index").alias("word"), F.col("term").alias("token"))
-    return sketches.select("word", embed("entries").alias("vector")).join(tokens, "word").select("token", "vector")
+    return sketches.select(F.col("word").alias("token"), embed("entries").alias("vector"))
 
 
-def _neighbour_counts(documents: DataFrame, extractor: TermExtractor, vocabulary: DataFrame) -> DataFrame:
-    """How often each pair of words stands within ``WINDOW`` places of each other, in both directions."""
-    known = documents.sparkSession.sparkContext.broadcast(in_index_order(vocabulary)["term"])
+def _neighbour_counts(documents: DataFrame, extractor: TermExtractor) -> DataFrame:
+    """How often each two terms, ``low`` and ``high``, stand within ``WINDOW`` places of each other."""
 
     def count_pairs(terms: TermBatch, _: pa.RecordBatch) -> pa.Table:
-        rows, words = terms.located_in(known.value)
-        width = max(len(known.value), 1)
+        codes, width = terms.codes.astype(np.int64), max(len(terms.words), 1)
         pairs = []
         for gap in range(1, WINDOW + 1):
-            left, right, same_text = words[:-gap], words[gap:], rows[:-gap] == rows[gap:]
+            left, right, same_text = codes[:-gap], codes[gap:], terms.rows[:-gap] == terms.rows[gap:]
             pairs.append((np.minimum(left, right) * width + np.maximum(left, right))[same_text])
         distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
-        return pa.table({"low": distinct // width, "high": distinct % width, "pairs": counts})
+        return pa.table([*map(terms.words.take, np.divmod(distinct, width)), counts], ["one", "other", "pairs"])
 
-    counted = extractor.map_batches(documents, count_pairs, "low bigint, high bigint, pairs bigint")
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("word", "neighbour")
-    return counted.groupBy("low", "high").agg(F.sum("pairs").alias("pairs")).select(both_ways, "pairs")
+    counted = extractor.map_batches(documents, count_pairs, "one string, other string, pairs bigint")
+    in_order = F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")
+    return counted.groupBy(*in_order).agg(F.sum("pairs").alias("pairs"))
 
 
 def _sketches(pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per word, at most ``SKETCH_COLUMNS`` entries. The vocabulary's size is capped, so its counts can be broadcast."""
+    """Per word of the vocabulary, at most ``SKETCH_COLUMNS`` entries."""
     smoothed = F.pow("total_count", SMOOTHING)
     chance = smoothed / vocabulary.agg(F.sum(smoothed)).scalar()
-    words = vocabulary.select(F.col("term_index").alias("word"), "total_count")
-    neighbours = vocabulary.select(F.col("term_index").alias("neighbour"), chance.alias("chance"))
+    words = vocabulary.select(F.col("term").alias("word"), "total_count")
+    neighbours = vocabulary.select(F.col("term").alias("neighbour"), "term_index", chance.alias("chance"))
+    both_ways = pairs.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("word", "neighbour"), "pairs")
     expected_pairs = 2 * WINDOW * F.col("total_count") * F.col("chance")
     return (
-        pairs.join(F.broadcast(words), "word")
-        .join(F.broadcast(neighbours), "neighbour")
+        lookup_join(lookup_join(both_ways, words, "word", "inner"), neighbours, "neighbour", "inner")
         .withColumn("information", F.log(F.col("pairs") / expected_pairs))
         .where(F.col("information") > 0)
-        .groupBy("word", F.pmod("neighbour", F.lit(SKETCH_COLUMNS)).alias("column"))
+        .groupBy("word", F.pmod("term_index", F.lit(SKETCH_COLUMNS)).alias("column"))
         .agg(F.sum(F.signum(F.xxhash64("neighbour")) * F.col("information")).alias("value"))
         .groupBy("word")
         .agg(F.collect_list(F.struct("column", "value")).alias("entries"))

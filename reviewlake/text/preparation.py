@@ -54,12 +54,24 @@ class TextPreparation:
         """
         table = self._table
         if table is None:
-            return self._with_joined_mean_vector(documents)
+            return self._with_joined_mean_vector(documents).drop("bag")
         summarised = self.extractor.with_summary(
             documents, "_mean", _MEAN_VECTOR, lambda terms: terms.mean_vectors(*table.value)
         )
         return summarised.select(*documents.columns, "_mean.*")
 
+    def with_bag_and_mean_vector(self, documents: DataFrame) -> DataFrame:
+        """Add the ``bag`` of terms as well, in the same pass over the texts."""
+        table = self._table
+        if table is None:
+            return self._with_joined_mean_vector(documents)
+
+        def both(terms: TermBatch) -> pa.Array:
+            return pa.StructArray.from_arrays([terms.bags(), terms.mean_vectors(*table.value)], ["bag", "mean"])
+
+        summarised = self.extractor.with_summary(documents, "_both", f"struct<bag:{BAG},mean:{_MEAN_VECTOR}>", both)
+        return summarised.select(*documents.columns, "_both.bag", "_both.mean.*")
+
     def unknown_terms(self, documents: DataFrame) -> DataFrame:
         """The terms without a vector: their occurrences, distinct reviews, and ``share`` of all occurrences."""
         table = self._table
@@ -98,10 +110,11 @@ class TextPreparation:
         term_count = F.aggregate("bag.tf", F.lit(0), lambda so_far, tf: so_far + tf)
         sums_or_zeros = F.coalesce("_sums", F.array_repeat(F.lit(0.0), length))
         return (
-            bags.select(DOCUMENT, *documents.columns, term_count.alias("term_count"))
+            bags.select(DOCUMENT, *documents.columns, "bag", term_count.alias("term_count"))
             .join(known, DOCUMENT, "left")
             .select(
                 *documents.columns,
+                "bag",
                 "term_count",
                 F.coalesce("_known", F.lit(0)).alias("known_count"),
                 F.transform(sums_or_zeros, lambda each: each / F.greatest("term_count", F.lit(1))).alias("avg_wordvec"),

@@ -12,12 +12,13 @@ VOCABULARY_SIZE = 2**18
 FREQUENT_SHARE = 0.001
 
 
-def fit_vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The ``size`` commonest terms with ``term_index``, ``total_count``, ``doc_count`` and smoothed ``idf``."""
+def fit_vocabulary(counts: DataFrame, size: int | None = VOCABULARY_SIZE) -> DataFrame:
+    """The ``size`` commonest terms, or all, with ``term_index``, ``total_count``, ``doc_count`` and smoothed ``idf``."""
     counts = checkpoint(counts)
     documents = counts.where(F.isnull("term")).select("doc_count").first()
     ranked = number_rows(counts.where(F.isnotnull("term")), [F.desc("total_count"), "term"], "term_index").rows
-    return ranked.where(F.col("term_index") < size).select(
+    kept = ranked if size is None else ranked.where(F.col("term_index") < size)
+    return kept.select(
         "term",
         F.col("term_index").cast("int"),
         "total_count",
@@ -26,6 +27,13 @@ def fit_vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     )
 
 
+def count_bags(documents: DataFrame) -> DataFrame:
+    """The same ``counts`` from documents that have their ``bag`` and ``term_count`` already."""
+    any_term = "named_struct('term', string(null), 'tf', term_count)"
+    entries = documents.where("term_count > 0").selectExpr(f"inline(array_append(bag, {any_term}))")
+    return entries.groupBy("term").agg(F.sum("tf").alias("total_count"), F.count("*").alias("doc_count"))
+
+
 def in_index_order(vocabulary: DataFrame) -> pa.Table:
     """Fetch ``term`` and ``idf`` of a fitted vocabulary, whose size is capped. A row's position is its index."""
     return vocabulary.select("term_index", "term", "idf").toArrow().sort_by("term_index").combine_chunks()

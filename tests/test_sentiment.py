@@ -14,7 +14,7 @@ from reviewlake.sentiment.model import NothingToLearnError, SentimentModel
 from reviewlake.sentiment.tfidf_model import with_tfidf_features
 from reviewlake.text.preparation import TextPreparation
 from tests import brute_force, odd_shop
-from tests.builders import frame, review, stored_rows, write_data_folder
+from tests.builders import frame, moment, review, stored_rows, write_data_folder
 from tests.compare import assert_same_rows, run_sql, values
 
 
@@ -112,12 +112,62 @@ def test_training_copes_with_missing_labels(spark, tmp_path, examples):
 
 
 @pytest.mark.parametrize(
-    "query", [sentiment.sentiment_train, sentiment.sentiment_fit_weights, sentiment.sentiment_tfidf_predictions]
+    "query",
+    [
+        sentiment.sentiment_train,
+        sentiment.sentiment_train_stratified,
+        sentiment.sentiment_fit_weights,
+        sentiment.sentiment_tfidf_predictions,
+        sentiment.word_vectors_comparison,
+    ],
 )
 def test_a_report_on_no_reviews_has_the_usual_columns_and_no_rows(spark, empty_dir, odd_dir, query):
     assert_same_rows(query(spark, empty_dir), query(spark, odd_dir).limit(0))
 
 
+def test_without_train_rows_every_text_and_review_still_gets_its_row(spark, tmp_path):
+    texts = [{"text_id": 1, "review_body": "great lamp"}, {"text_id": 2}]
+    reviews = [review("OLD", "2009-01-01"), review("DIGITS", review_body="1 2 3")]
+    data_dir = write_data_folder(tmp_path, **odd_shop.FIXED_TABLES, reviews=reviews, unrated_texts=texts)
+    scored = sorted(sentiment.sentiment_train_and_score(spark, data_dir).collect())
+    assert scored == [(1, 2, 0, pytest.approx([1 / 3] * 3)), (2, 0, None, None)]
+    predicted = sentiment.sentiment_train_stratified(spark, data_dir)
+    assert values(predicted, "review_id", "prediction", "label_probability") == [("DIGITS", None, None)]
+
+
+def test_training_reads_each_body_once(spark, odd_dir, tmp_path):
+    bodies_read, reviews = spark.sparkContext.accumulator(0), inputs.reviews(spark, odd_dir)
+
+    def count_rows(batches):
+        for batch in batches:
+            bodies_read.add(len(batch))
+            yield batch
+
+    counted = reviews.mapInArrow(count_rows, reviews.schema)
+    jobs.train_on(counted, TextPreparation.load(spark, odd_dir), str(tmp_path)).scores.collect()
+    assert bodies_read.value == len(odd_shop.REVIEWS)
+
+
+def test_stratified_training_fits_its_train_rows_and_predicts_all(spark, medium, tmp_path):
+    stored = stored_rows(medium.data_dir, "reviews")
+    reviews = [{**row, "updated_ts": moment(number)} for number, row in enumerate(stored)]
+    lexicon = {name: stored_rows(medium.data_dir, name) for name in ("lemma_forms", "word_vectors")}
+    predicted = sentiment.sentiment_train_stratified(spark, write_data_folder(tmp_path, **lexicon, reviews=reviews))
+    bodies = {row["updated_ts"]: row["review_body"] for row in reviews}
+    rows = [{**row, "review_body": bodies[row["updated_ts"]]} for row in predicted.toArrow().to_pylist()]
+
+    keys = {side: {row["review_id"] for row in rows if row["side"] == side} for side in ("train", "test", "excluded")}
+    assert len(rows) == len(run_sql(f"FROM {CORPUS}", medium.data_dir))
+    assert keys["train"].isdisjoint(keys["test"]) and set() < keys["excluded"] <= keys["test"]
+    assert [row for row in rows if row["prediction"] is not None] == medium.with_features(rows)[0]
+
+    train, features = medium.with_features([row for row in rows if row["side"] == "train"])
+    labels = np.array([row["label"] for row in train])
+    intercepts, weights = brute_force.best_regression(features, labels)
+    lowest_loss = brute_force.log_loss(features @ weights.T + intercepts, labels)
+    assert -np.log([row["label_probability"] for row in train]).mean() == pytest.approx(lowest_loss, abs=0.002)
+
+
 def test_the_job_fails_on_no_reviews_and_saves_nothing(spark, empty_dir, tmp_path):
     with pytest.raises(NothingToLearnError):
         jobs.train(spark, empty_dir, str(tmp_path), "reviews.parquet")

@@ -11,11 +11,11 @@ from pyspark.ml.feature import IDF, CountVectorizer
 
 from reviewlake.queries import text as queries
 from reviewlake.schema import LEMMA_SCHEMA
-from reviewlake.settings import LEXICON_BYTES
+from reviewlake.settings import BROADCAST_BYTES, LEXICON_BYTES
 from reviewlake.text import embeddings
 from reviewlake.text.batches import TermBatch
 from reviewlake.text.terms import TermExtractor
-from reviewlake.text.vocabulary import fit_vocabulary
+from reviewlake.text.vocabulary import VOCABULARY_SIZE, fit_vocabulary
 from tests import brute_force, odd_shop
 from tests.builders import frame
 from tests.compare import assert_same_rows, values
@@ -104,6 +104,14 @@ def test_learnt_vectors_do_not_depend_on_the_layout(extractor, phrases):
     assert_same_rows(one, many, tolerance=1e-4)
 
 
+def test_every_word_gets_a_vector_when_there_are_too_many_to_broadcast(spark, extractor, set_limit):
+    set_limit(BROADCAST_BYTES, 1_000_000)
+    word = "concat('w', translate(string(id * 10 + place), '0123456789', 'abcdefghij'))"
+    text = f"array_join(transform(sequence(0, 9), place -> {word}), ' ') AS review_body"
+    texts = spark.range(VOCABULARY_SIZE // 10 + 100, numPartitions=4).selectExpr(text)
+    assert embeddings.learn_word_vectors(texts, extractor, length=2, min_count=1).count() == 10 * texts.count()
+
+
 def test_vectors_learnt_from_odd_reviews_have_the_shape_of_the_ready_made_ones(spark, odd_dir):
     learnt = queries.word_vectors_train(spark, odd_dir)
     tokens, vectors = zip(*learnt.collect())
