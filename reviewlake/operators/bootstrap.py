@@ -12,33 +12,41 @@ from reviewlake.workspace import checkpoint
 RESAMPLES = 1_000
 PERCENTILES = (0.025, 0.975)
 
-# About how many values of one group a task resamples at a time.
+# About how many distinct values of one group a task resamples at a time.
 BLOCK_VALUES = 20_000
 
 
-def bootstrap_mean(rows: DataFrame, group: str, key: str, value: str, block_values: int = BLOCK_VALUES) -> DataFrame:
+def bootstrap_mean(rows: DataFrame, group: str, value: str, block_values: int = BLOCK_VALUES) -> DataFrame:
     """Per ``group``: the ``size`` and ``mean`` of its non-null values, and the 95% interval ``ci_low``, ``ci_high``.
 
-    A large group is dealt into blocks by a hash of ``key``, which identifies a row within it, and a resample draws
-    from each block as many values as the block holds. So no task sees a whole group. As the blocks are random, the
-    resampled means lose only about one part in ``block_values`` of their variance.
+    Equal values are counted first, and a group's distinct values are dealt into blocks, so no task sees a whole group.
+    A resample divides its draws among the blocks by one multinomial and within each block by another. That is exactly
+    drawing with replacement from the whole group.
     """
 
     @F.arrow_udf("array<double>")
-    def resampled_sums(blocks: pa.Array, seeds: pa.Array) -> pa.Array:
-        sums = [_resampled_sums(np.asarray(block.values), seed) for block, seed in zip(blocks, seeds.to_pylist())]
-        return pa.array(sums, pa.list_(pa.float64()))
+    def resampled_sums(blocks: pa.Array, numbers: pa.Array, sizes: pa.Array, seeds: pa.Array) -> pa.Array:
+        described = zip(blocks, numbers.to_pylist(), sizes.to_pylist(), seeds.to_pylist())
+        return pa.array([_resampled_sums(block.values, *rest) for block, *rest in described], pa.list_(pa.float64()))
 
-    values = checkpoint(rows.where(F.isnotnull(value)).select(group, key, F.col(value).cast("double").alias("value")))
-    figures = {"size": F.count, "mean": F.avg, "least": F.min, "greatest": F.max}
-    groups = values.groupBy(group).agg(*(figure("value").alias(name) for name, figure in figures.items()))
-
-    block = F.pmod(F.xxhash64(key), F.ceil(F.col("size") / block_values)).alias("block")
-    sums = resampled_sums("values", F.xxhash64(group, "block", F.lit(SEED)))
+    counts = checkpoint(rows.dropna(subset=value).groupBy(group, F.col(value).cast("double").alias("value")).count())
+    groups = counts.groupBy(group).agg(
+        F.sum("count").alias("size"),
+        F.expr("sum(value * count) / sum(count)").alias("mean"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+        F.ceil(F.count("*") / block_values).alias("blocks"),
+    )
+    dealt = lookup_join(counts, groups.select(group, "size", "blocks"), group, "inner")
+    blocks = dealt.groupBy(group, "size", F.pmod(F.xxhash64("value"), "blocks").alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct("value", "count"))).alias("values"), F.sum("count").alias("count")
+    )
+    sizes = blocks.groupBy(group).agg(F.sort_array(F.collect_list(F.struct("block", "count"))).alias("sizes"))
+    number = F.array_position("sizes.block", F.col("block")) - 1
+    sums = resampled_sums("values", number, "sizes.count", F.xxhash64(group, F.lit(SEED)))
     intervals = (
-        lookup_join(values, groups.select(group, "size"), group, "inner")
-        .groupBy(group, "size", block)
-        .agg(F.sort_array(F.collect_list("value")).alias("values"))
+        blocks.join(sizes, group)
+        .repartition(group, "block")
         .select(group, "size", F.posexplode(sums).alias("resample", "sum"))
         .groupBy(group, "size", "resample")
         .agg((F.sum("sum") / F.col("size")).alias("resampled_mean"))
@@ -49,6 +57,10 @@ def bootstrap_mean(rows: DataFrame, group: str, key: str, value: str, block_valu
     return groups.join(intervals, group).select(group, "size", "mean", low.alias("ci_low"), high.alias("ci_high"))
 
 
-def _resampled_sums(values: np.ndarray, seed: int) -> list[float]:
-    chance = np.random.default_rng(seed % 2**64)
-    return [values[chance.integers(len(values), size=len(values))].sum() for _ in range(RESAMPLES)]
+def _resampled_sums(block: pa.StructArray, number: int, sizes: list[int], seed: int) -> list[float]:
+    """All blocks of a group derive the same division of the draws from the group's seed, and each takes its part."""
+    values, counts = (field.to_numpy() for field in block.flatten())
+    shared, own = (np.random.default_rng([seed % 2**64, stream]) for stream in (0, number + 1))
+    draws = shared.multinomial(sum(sizes), np.divide(sizes, sum(sizes)), RESAMPLES)[:, number]
+    chances = counts / counts.sum()
+    return [(own.multinomial(count, chances) * values).sum() for count in draws]

@@ -21,7 +21,7 @@ def category_intervals(reviews: DataFrame) -> DataFrame:
 
 def category_bootstrap_intervals(reviews: DataFrame) -> DataFrame:
     """Like :func:`category_intervals`, but by resampling, which suits the lopsided spread of ratings."""
-    intervals = bootstrap_mean(product_means(reviews), "product_category", "product_id", "avg_stars")
+    intervals = bootstrap_mean(product_means(reviews), "product_category", "avg_stars")
     return intervals.withColumnsRenamed({"size": "product_count", "mean": "mean_stars"})
 
 
@@ -35,6 +35,13 @@ def drawn_product_intervals(reviews: DataFrame) -> DataFrame:
     return product_intervals(drawn_product_ratings(reviews))
 
 
+def drawn_product_bootstrap_intervals(reviews: DataFrame) -> DataFrame:
+    """Like :func:`drawn_product_intervals`, but by resampling, which never leaves the range of a product's ratings."""
+    intervals = bootstrap_mean(rated(drawn_product_ratings(reviews)), "product_id", "stars")
+    ends = {name: F.when(F.col("size") > 1, F.col(name)) for name in ("ci_low", "ci_high")}
+    return intervals.withColumns(ends).withColumnsRenamed({"size": "rated_count", "mean": "avg_stars"})
+
+
 def product_verdicts(reviews: DataFrame) -> DataFrame:
     """Each product's mean and interval, and 'keep' or 'drop' if all of the interval is above or below neutral."""
     verdict = (

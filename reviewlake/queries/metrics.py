@@ -82,6 +82,11 @@ def product_performance_interval(spark: SparkSession, data_dir: str) -> DataFram
     return intervals.drawn_product_intervals(inputs.clean_history(spark, data_dir))
 
 
+def product_performance_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each drawn product's mean rating with a bootstrap 95% interval, which suits products with few ratings."""
+    return intervals.drawn_product_bootstrap_intervals(inputs.clean_history(spark, data_dir))
+
+
 def review_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count reviews per year and category."""
     return metrics.review_evolution(inputs.clean_history(spark, data_dir))
