@@ -63,7 +63,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.default is False:
         parser.add_argument(option, action="store_true")
     else:
-        parser.add_argument(option, **default)
+        parser.add_argument(option, type=int if isinstance(parameter.default, int) else None, **default)
 
 
 def _parameters(command: Callable) -> list[inspect.Parameter]:

@@ -11,24 +11,31 @@ from reviewlake.plans import defaults, extracts, maintenance, sentiment
 from reviewlake.plans.backfill import backfill
 from reviewlake.plans.ingest import ingest, quarantine_rejects
 from reviewlake.plans.publish import publish
-from reviewlake.plans.recommend import recommend, recommend_all_categories
+from reviewlake.plans.recommend import (
+    recommend,
+    recommend_all_categories,
+    recommend_to_newcomers,
+    recommend_with_biases,
+)
 from reviewlake.plans.upsert import upsert
 from reviewlake.plans.validation import validate
 from reviewlake.recommender.model import Recommender
 from reviewlake.recommender.ranking import top_products
+from reviewlake.recommender.ratings import DEFAULT_CATEGORY, select_ratings
 from reviewlake.sentiment.model import SentimentModel
 from reviewlake.sources.archive import read_archive, read_lines
 from reviewlake.sources.extracts import write_csv
 from reviewlake.sources.lake import Grain, LakeTable
 from reviewlake.sources.tables import read_table, write_table
-from reviewlake.streaming.evolution import count_reviews
+from reviewlake.streaming.evolution import STATE_PARTITIONS, count_reviews
 from reviewlake.streaming.feed import Feed
 from reviewlake.streaming.lake import ingest_lines, upsert_updates
 from reviewlake.streaming.ratings import track_product_ratings
 from reviewlake.streaming.sentiment import score_texts
-from reviewlake.text.embeddings import learn_word_vectors
+from reviewlake.text.embeddings import MIN_COUNT, learn_word_vectors
 from reviewlake.text.preparation import TextPreparation
 from reviewlake.text.terms import TermExtractor
+from reviewlake.workspace import stage
 
 
 def check_archive(spark: SparkSession, archive: str, output: str) -> DataFrame:
@@ -38,9 +45,12 @@ def check_archive(spark: SparkSession, archive: str, output: str) -> DataFrame:
     return write_table(schema_check(lines), output, "schema_check").where("NOT header_ok OR bad_values > 0")
 
 
-def backfill_table(spark: SparkSession, archive: str, table: str, slices: str, *, grain: str = Grain.DAY) -> None:
+def backfill_table(
+    spark: SparkSession, archive: str, table: str, slices: str, *, quoted: bool = False, grain: str = Grain.DAY
+) -> None:
     """Load the archive by the Parquet slice plan ``slices``, going on after the last finished slice."""
-    backfill(archive, LakeTable(spark, table, grain), spark.read.schema(schema.SLICE_SCHEMA).parquet(slices))
+    plan = spark.read.schema(schema.SLICE_SCHEMA).parquet(slices)
+    backfill(archive, LakeTable(spark, table, grain), plan, quoted=quoted)
 
 
 def upsert_table(spark: SparkSession, updates: str, table: str, quarantine: str) -> None:
@@ -48,9 +58,11 @@ def upsert_table(spark: SparkSession, updates: str, table: str, quarantine: str)
     upsert(LakeTable(spark, table), spark.read.schema(schema.UPDATE_SCHEMA).parquet(updates), quarantine)
 
 
-def reload_table(spark: SparkSession, archive: str, table: str, start: DateLike, end: DateLike) -> None:
+def reload_table(
+    spark: SparkSession, archive: str, table: str, start: DateLike, end: DateLike, *, quoted: bool = False
+) -> None:
     """Replace a table's rows from ``start`` to ``end`` by the archive's."""
-    maintenance.reload(LakeTable(spark, table), read_archive(spark, archive), Period.of(start, end))
+    maintenance.reload(LakeTable(spark, table), read_archive(spark, archive, quoted=quoted), Period.of(start, end))
 
 
 def repair_table(
@@ -60,9 +72,17 @@ def repair_table(
     report: str,
     start: DateLike = HISTORY.start,
     end: DateLike = HISTORY.end,
+    *,
+    quoted: bool = False,
 ) -> None:
     """Reload the days on which a table disagrees with the archive, and list them in ``report``."""
-    maintenance.repair(LakeTable(spark, table), read_archive(spark, archive), report, Period.of(start, end))
+    archived = read_archive(spark, archive, quoted=quoted)
+    maintenance.repair(LakeTable(spark, table), archived, report, Period.of(start, end))
+
+
+def purge_table(spark: SparkSession, archive: str, table: str, *, quoted: bool = False) -> None:
+    """Delete from a table every review whose key is not in the archive, which must therefore be the whole archive."""
+    maintenance.purge(LakeTable(spark, table), read_archive(spark, archive, quoted=quoted))
 
 
 def compact_table(spark: SparkSession, table: str, output: str) -> DataFrame:
@@ -75,10 +95,14 @@ def write_chart_points(spark: SparkSession, folder: str = defaults.EXTRACTS) ->
     write_csv(chart_points(extracts.read_extracts(spark, folder)), f"{folder}/chart-points")
 
 
-def learn_lexicon(spark: SparkSession, table: str, lexicon: str, output: str) -> None:
-    """Learn word vectors from a table's texts; save them in ``output`` with the lemma dictionary of ``lexicon``."""
+def learn_lexicon(spark: SparkSession, table: str, lexicon: str, output: str, *, min_count: int = MIN_COUNT) -> None:
+    """Learn word vectors from a table's texts; save them in ``output`` with the lemma dictionary of ``lexicon``.
+
+    Words that occur fewer than ``min_count`` times get no vector.
+    """
     extractor = TermExtractor(read_table(spark, lexicon, "lemma_forms"))
-    TextPreparation(extractor, learn_word_vectors(LakeTable(spark, table).read(), extractor)).save(output)
+    vectors = learn_word_vectors(LakeTable(spark, table).read(), extractor, min_count=min_count)
+    TextPreparation(extractor, vectors).save(output)
 
 
 def score_sentiment(
@@ -108,6 +132,21 @@ def recommend_everywhere(spark: SparkSession, table: str, output: str) -> DataFr
     return write_table(lists, output, "category_recommendations")
 
 
+def recommend_biased(spark: SparkSession, table: str, output: str, *, category: str = DEFAULT_CATEGORY) -> DataFrame:
+    """Fit the recommender with customer and product biases, and store it, its errors and its lists in ``output``."""
+    ratings = select_ratings(LakeTable(spark, table).read(), category)
+    return recommend_with_biases(stage(ratings.drop("product_title", "review_date")), output)
+
+
+def recommend_new(
+    spark: SparkSession, table: str, folder: str = defaults.RECOMMENDATIONS, *, category: str = DEFAULT_CATEGORY
+) -> DataFrame:
+    """Store vectors and lists, beside the saved recommender in ``folder``, for a table's customers that it lacks."""
+    ratings = select_ratings(LakeTable(spark, table).read(), category)
+    lists = recommend_to_newcomers(Recommender.load(spark, folder, category), ratings, folder)
+    return write_table(lists, folder, "new_customer_lists")
+
+
 def recommend_from_saved(
     spark: SparkSession, folder: str = defaults.RECOMMENDATIONS, *, unseen_in: str | None = None
 ) -> DataFrame:
@@ -130,9 +169,16 @@ def stream_updates(spark: SparkSession, inbox: str, table: str, folder: str, *,
     upsert_updates(_feed(spark, inbox, folder, interval), LakeTable(spark, table), f"{folder}/quarantine")
 
 
-def stream_counts(spark: SparkSession, inbox: str, folder: str, *, interval: str | None = None) -> DataFrame:
+def stream_counts(
+    spark: SparkSession,
+    inbox: str,
+    folder: str,
+    *,
+    interval: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
+) -> DataFrame:
     """Keep review counts per year and category in ``folder`` as loads arrive."""
-    return count_reviews(_feed(spark, inbox, folder, interval), folder)
+    return count_reviews(_feed(spark, inbox, folder, interval), folder, state_partitions)
 
 
 def stream_ratings(spark: SparkSession, inbox: str, folder: str, *, interval: str | None = None) -> DataFrame:
@@ -164,12 +210,15 @@ COMMANDS = {
     "upsert": upsert_table,
     "reload": reload_table,
     "repair": repair_table,
+    "purge": purge_table,
     "compact": compact_table,
     "train-sentiment": sentiment.train,
     "score-sentiment": score_sentiment,
     "learn-lexicon": learn_lexicon,
     "recommend": recommend,
     "recommend-all": recommend_everywhere,
+    "recommend-biased": recommend_biased,
+    "recommend-new": recommend_new,
     "recommend-saved": recommend_from_saved,
     "stream-lines": stream_lines,
     "stream-updates": stream_updates,

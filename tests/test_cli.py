@@ -8,7 +8,7 @@ from reviewlake import cli
 from reviewlake.commands import COMMANDS
 from reviewlake.sources.lake import LakeTable
 from tests import odd_shop
-from tests.builders import review, write_archive_file, write_data_folder
+from tests.builders import data_files, review, write_archive_file, write_data_folder
 from tests.compare import values
 
 
@@ -73,6 +73,24 @@ def test_a_backfilled_table_can_be_maintained(spark, run, tmp_path):
     assert values(LakeTable(spark, str(tmp_path / "monthly")).read(), "review_id") == list("ABC")
 
 
+def test_one_quoting_rule_governs_every_job_that_reads_the_archive(spark, run, tmp_path):
+    archive = write_archive_file(tmp_path / "archive", [review("A", review_headline='"a\tb"'), review('"B"')])
+    plan = f"{write_data_folder(tmp_path, **odd_shop.FIXED_TABLES)}/load_slices.parquet"
+    run("backfill", archive, tmp_path / "table", plan, "--quoted")
+    run("reload", archive, tmp_path / "table", "2014-01-01", "2014-12-31", "--quoted")
+    files = data_files(tmp_path / "table")
+
+    assert "false" in run("validate", archive, tmp_path, "table")
+    assert "false" not in run("validate", archive, tmp_path, "table", "--quoted", "--previews", tmp_path / "previews")
+    run("repair", archive, tmp_path / "table", tmp_path / "report", "--quoted")
+    run("purge", archive, tmp_path / "table", "--quoted")
+    run("publish", archive, tmp_path / "published", "--quoted")
+    assert data_files(tmp_path / "table") == files
+    for stored in ("table", "published/lake/reviews", "previews/archive.parquet", "previews/lake.parquet"):
+        rows = spark.read.parquet(str(tmp_path / stored))
+        assert values(rows, "review_id", "review_headline") == [("A", "a\tb"), ("B", "Fine")]
+
+
 def test_a_trained_model_scores_typed_text(run, odd_dir, tmp_path):
     assert "majority_f1" in run("train-sentiment", odd_dir, tmp_path, "reviews.parquet")
     shown = run("score-sentiment", tmp_path, "--text", "awful useless lamp\ngreat perfect lamp").replace(" ", "")
@@ -82,7 +100,7 @@ def test_a_trained_model_scores_typed_text(run, odd_dir, tmp_path):
 
 def test_a_learnt_lexicon_can_stand_in_for_the_text_preparation(spark, run, odd_dir, tmp_path):
     shutil.copytree(odd_dir, tmp_path / "model")
-    run("learn-lexicon", f"{odd_dir}/reviews.parquet", odd_dir, tmp_path / "learnt")
+    run("learn-lexicon", f"{odd_dir}/reviews.parquet", odd_dir, tmp_path / "learnt", "--min-count", 2)
     run("score-sentiment", tmp_path, "model", "learnt", "--texts", f"{odd_dir}/unrated_texts.parquet")
     assert spark.read.parquet(f"{tmp_path}/scored_texts.parquet").count() == len(odd_shop.TABLES["unrated_texts"])
 
@@ -100,8 +118,8 @@ def test_a_saved_recommender_offers_only_unseen_products(spark, run, odd_dir, tm
     [
         ("stream-lines", "review_lines", ["table", "state"], "table"),
         ("stream-updates", "review_updates", ["table", "state"], "table"),
-        ("stream-counts", "reviews", ["state"], "state/copy-1"),
-        ("stream-ratings", "review_updates", ["state"], "state/counts/copy-1"),
+        ("stream-counts", "reviews", ["state"], "state/base"),
+        ("stream-ratings", "review_updates", ["state"], "state/counts/base"),
         ("stream-sentiment", "unrated_texts", ["state", "saved"], "state/scored"),
     ],
 )
