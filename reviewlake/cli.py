@@ -14,8 +14,8 @@ from reviewlake.session import build_session
 SHOWN_ROWS = 30
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    options = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reviewlake").setLevel(logging.INFO)
     with build_session(options.command.__name__, options.web_page) as spark:
@@ -32,14 +32,19 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(SHOWN_ROWS, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reviewlake", description="Product-review analytics on Spark.")
+def build_parser(
+    program: str = "reviewlake",
+    description: str = "Product-review analytics on Spark.",
+    commands: Mapping[str, Callable] = COMMANDS,
+    queries: Mapping[str, Callable] = QUERIES,
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet into this new folder")
     parser.add_argument("--web-page", action="store_true", help="serve Spark's web page while the job runs")
     jobs = parser.add_subparsers(required=True, metavar="job")
-    _add_commands(jobs.add_parser, COMMANDS)
+    _add_commands(jobs.add_parser, commands)
     query = jobs.add_parser("query", help="Run a ready-made query on a folder of Parquet tables.")
-    _add_commands(query.add_subparsers(required=True, metavar="name").add_parser, QUERIES)
+    _add_commands(query.add_subparsers(required=True, metavar="name").add_parser, queries)
     return parser
 
 

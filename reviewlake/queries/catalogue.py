@@ -1,12 +1,19 @@
 """Every ready-made query by name."""
 
 import inspect
+from collections.abc import Callable
+from types import ModuleType
 
 from reviewlake.queries import lake, metrics, recommender, sentiment, streams, text
 
-QUERIES = {
-    name: member
-    for module in (lake, metrics, text, sentiment, recommender, streams)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = public_functions(lake, metrics, text, sentiment, recommender, streams)

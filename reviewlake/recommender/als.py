@@ -5,6 +5,7 @@ travel: whether vectors are broadcast or shuffled, and over how many tasks a hot
 """
 
 from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +76,7 @@ class _Side:
 
     def __init__(self, ratings: DataFrame, kind: str):
         self._spark, self.keys = ratings.sparkSession, ["product_category", f"{kind}_id"]
+        self._gathering = Lock()
         salts = F.ceil(F.count("*") / HOT_KEY_ROWS.of(self._spark)).alias("salts")
         self.counts = ratings.groupBy(self.keys).agg(salts)
         figures = F.count("*"), total(row_bytes(self.counts)), F.count_if(F.col("salts") > 1)
@@ -92,7 +94,8 @@ class _Side:
         """This side's best vectors. Small ``others`` go to ratings that were gathered once, so nothing is shuffled."""
         other_keys = others.columns[:-1]
         if others_are_small:
-            observations = self._gathered.join(F.broadcast(others), other_keys)
+            with self._gathering:
+                observations = self._gathered.join(F.broadcast(others), other_keys)
         else:
             observations = self._gather(lookup_join(self._ratings, others, other_keys, "inner"))
         observations = observations.select(*self.keys, "salts", "rating", "features")

@@ -13,7 +13,7 @@ FREQUENT_SHARE = 0.001
 
 
 def fit_vocabulary(counts: DataFrame, size: int | None = VOCABULARY_SIZE) -> DataFrame:
-    """The ``size`` commonest terms, or all, with ``term_index``, ``total_count``, ``doc_count`` and smoothed ``idf``."""
+    """The ``size`` commonest terms, or all, with ``term_index``, ``total_count``, ``doc_count`` and ``idf``."""
     counts = checkpoint(counts)
     documents = counts.where(F.isnull("term")).select("doc_count").first()
     ranked = number_rows(counts.where(F.isnotnull("term")), [F.desc("total_count"), "term"], "term_index").rows
