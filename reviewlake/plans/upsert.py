@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from reviewlake.functions.ratings import int_rating
 from reviewlake.operators.joins import fits_broadcast
 from reviewlake.operators.versions import changed_reviews, has_key_and_date, newest
+from reviewlake.periods import among_dates
 from reviewlake.schema import VERSION_COLUMNS
 from reviewlake.session import concurrently
 from reviewlake.sources.lake import LakeTable, conform
-from reviewlake.workspace import checkpoint
+from reviewlake.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +27,8 @@ def merge(
     """Merge rows that have a key and a date into a keyed table, which is created if need be.
 
     The rows first meet the stored versions of their reviews, which lie within ``partitions``; unless the caller knows
-    those, a scan of the key column finds them. Only partitions that then lose or gain a row are rewritten, and they
-    are returned. So late and resent rows rewrite nothing.
+    those, a scan of the key column finds them. Only partitions that then lose a row are rewritten, and those that
+    just gain rows get a new file. Both kinds are returned. Late and resent rows write nothing.
     """
     table.prepare_change(like=rows)
     few_keys = fits_broadcast(rows.select("review_id"))
@@ -40,12 +41,18 @@ def merge(
         partitions = table.partitions_of(table.read().join(keys_of(rows), "review_id", "semi"))
     stored = table.read_partitions(partitions)
     rivals = stored.join(keys_of(rows), "review_id", "semi")
-    winners = checkpoint(changed_reviews(rivals, conform(rows, stored), version))
-    dates = F.explode(F.array_append("old_dates", F.col("review_date"))).alias("review_date")
-    if changed := table.partitions_of(winners.select(dates)):
-        keys = keys_of(winners)
-        table.replace(changed, winners.drop("old_dates"), keep=lambda others: others.join(keys, "review_id", "anti"))
-    return changed
+    changes = stage(changed_reviews(rivals, conform(rows, stored), version))
+    winners, losers = changes.drop("old_dates"), changes.select(F.explode("old_dates").alias("review_date"))
+    gaining, losing = concurrently(table.spark, [partial(table.partitions_of, each) for each in (winners, losers)])
+
+    # Appending comes first: a job that is killed in between has lost nothing, and its rerun drops the old versions.
+    placed, rewritten = winners.withColumn("_place", table.grain.partition_of_row()), among_dates("_place", losing)
+    if gaining - losing:
+        table.append(placed.where(~rewritten).drop("_place"))
+    if losing:
+        keys, moving_in = keys_of(winners), placed.where(rewritten).drop("_place")
+        table.replace(losing, moving_in, keep=lambda others: others.join(keys, "review_id", "anti"))
+    return gaining | losing
 
 
 def merge_updates(table: LakeTable, updates: DataFrame, quarantine: str, partitions: Collection[date]) -> set[date]:

@@ -73,6 +73,19 @@ def test_a_merge_rewrites_only_partitions_that_change(spark, tmp_path, request,
     assert touched == {"review_date=2014-01-01", "review_date=2014-06-01"}
     assert_holds(table, [moved, B, C])
 
+    files, inserted = data_files(tmp_path), review("D", "2015-01-01")
+    merge(table, as_stored(spark, [inserted]))
+    assert files < data_files(tmp_path)
+    assert_holds(table, [moved, B, C, inserted])
+
+
+def test_a_merge_killed_between_adding_and_dropping_a_version_is_completed_by_a_rerun(spark, tmp_path):
+    table, moved = lake_table(spark, tmp_path, [A, B, C]), review("A", "2015-01-01", hours=1)
+    with killed_at(LakeTable, "replace"):
+        merge(table, as_stored(spark, [moved]))
+    merge(table, as_stored(spark, [moved]))
+    assert_holds(table, [moved, B, C])
+
 
 def test_a_purge_deletes_all_rows_of_withdrawn_reviews_and_touches_no_other_partition(spark, tmp_path):
     table = lake_table(spark, tmp_path, [A, A, B, review("B", "2014-01-01", hours=1), C])
