@@ -29,6 +29,7 @@ _PARENTS = (
     ("''", "pmod(xxhash64(file), 4096)"),
     ("''", "0L"),
 )
+_LEVELS = len(_PARENTS) + 1
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,18 @@ class MerkleTrees:
             levels.append(checkpoint(parents.toDF("replica", *NODE, "digest")))
         return cls(tuple(dict.fromkeys(replicas)), tuple(levels))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folders: Sequence[str], replicas: Sequence[str]) -> MerkleTrees:
+        """Bring together the trees of ``replicas`` that were saved in ``folders``, at other sites or times."""
+        levels = (spark.read.parquet(*(f"{each}/level-{height}" for each in folders)) for height in range(_LEVELS))
+        wanted = F.col("replica").isin(*replicas)
+        return cls(tuple(dict.fromkeys(replicas)), tuple(nodes.where(wanted) for nodes in levels))
+
+    def save(self, folder: str) -> None:
+        """Store the trees in a new folder, so that later audits need not read these replicas again."""
+        for height, nodes in enumerate(self.levels):
+            nodes.write.parquet(f"{folder}/level-{height}")
+
     def roots(self) -> dict[str, str | None]:
         """Each replica's root hash in hex; ``None`` for an empty replica."""
         found = {row.replica: row.digest.hex() for row in self.levels[-1].collect()}

@@ -8,7 +8,6 @@ from reviewlake.llm.projected_search import ProjectedIndex
 from reviewlake.llm.segment_search import exact_top_k
 from reviewlake.llm.simhash import near_duplicates
 from reviewlake.llm.training import held_out
-from reviewlake.llm.training_order import Layout, materialise
 from reviewlake.workspace import scratch_folder
 
 # Every hundredth vector is a query, and exact scores count in steps of one 1024th.
@@ -18,10 +17,7 @@ STEPS_PER_UNIT = 1024
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenise the corpus, write it as shuffled shards into the shared folder, and list what each slot holds."""
-    vocabulary = recipes.vocabulary()
-    layout = Layout(end_id=vocabulary.special_ids[recipes.END_OF_TEXT])
-    encoded = bpe.encode(tables.documents(spark, data_dir).select("doc_id", "text"), vocabulary, layout.token_bytes)
-    return materialise(encoded, scratch_folder(spark, "shards"), layout).index(spark)
+    return recipes.training_shards(tables.documents(spark, data_dir), scratch_folder(spark, "shards")).index(spark)
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:

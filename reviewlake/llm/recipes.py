@@ -5,13 +5,14 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm import tables
+from reviewlake.llm import bpe, tables
 from reviewlake.llm.bpe_vocabulary import Vocabulary
 from reviewlake.llm.language import LanguageModel
 from reviewlake.llm.mixing import Mix, mix_sources
 from reviewlake.llm.quality import QualityModel
 from reviewlake.llm.toxicity import ToxicityModel
 from reviewlake.llm.training import held_out
+from reviewlake.llm.training_order import Layout, Shards, materialise
 from reviewlake.operators.numbering import number_rows
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -53,6 +54,15 @@ def source_mix(documents: DataFrame) -> Mix:
     return mix_sources(documents, sources.select("source", weight.alias("weight")), MIX_SHARE, MAX_EPOCHS)
 
 
+def training_shards(documents: DataFrame, folder: str, **shape: int | str) -> Shards:
+    """Shards of the documents' ``text``, or without one of their ``token_ids``. ``shape`` sets fields of the layout."""
+    tokens = vocabulary()
+    layout = Layout(tokens.special_ids[END_OF_TEXT], **shape)
+    if "text" in documents.columns:
+        documents = bpe.encode(documents.select("doc_id", "text"), tokens, layout.token_bytes)
+    return materialise(documents, folder, layout)
+
+
 def _training_labels(documents: DataFrame, data_dir: str, column: str, fold: tuple[int, int]) -> DataFrame:
     labels = tables.labels(documents.sparkSession, data_dir)
     return labels.where(~held_out(*fold)).select("doc_id", F.col(column).alias("label"))

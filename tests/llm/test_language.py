@@ -5,7 +5,6 @@ from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from reviewlake.llm import chains, queries, ragged
 from reviewlake.llm.language import LanguageModel

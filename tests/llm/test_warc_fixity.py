@@ -118,6 +118,14 @@ def test_the_majority_decides_what_is_altered_missing_or_extra(spark, archive, r
     ]
 
 
+def test_a_replica_is_compared_with_its_own_saved_tree_without_the_old_bytes(spark, replicas, tmp_path):
+    for name in ("before", "after"):
+        MerkleTrees.build(replica_files(spark, {name: str(replicas / "a")}), [name]).save(str(tmp_path / name))
+        flip(replicas / "a" / SECOND, 4)
+    trees = MerkleTrees.load(spark, [str(tmp_path / "before"), str(tmp_path / "after")], ["before", "after"])
+    assert values(trees.damage(), "replica", "file", "offset", "problem") == [("after", SECOND, 0, "altered")]
+
+
 def test_a_lost_replica_misses_every_record(spark, replicas):
     trees = audit(spark, replicas, "za")
     assert trees.roots()["z"] is None
