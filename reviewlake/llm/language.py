@@ -24,7 +24,7 @@ from reviewlake.llm.word_features import BUCKET_BITS, Lexicon, WordFeatures
 UNDETERMINED = "und"
 SAMPLE = SampleBound(rows=3_000, text_bytes=16 * 1024 * 1024)
 TRAINING_STEPS = 120
-MIN_SHARE = 0.65
+MIN_SHARE = 0.5
 
 # One training step sees so many chains of so many words, spliced from spans of this mean length.
 _CHAINS, _CHAIN_WORDS, _SPAN_WORDS = 64, 48, 12
