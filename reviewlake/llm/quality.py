@@ -20,12 +20,14 @@ from reviewlake.llm.factorisation import Features, Fitting, Machine
 from reviewlake.llm.training import Arrays, SampleBound
 
 SAMPLE = SampleBound(rows=6_000, text_bytes=32 * 1024 * 1024)
-FITTING = Fitting()
 MIN_SCORE = 0.5
 
+# Every text has all the statistics, whose interactions grow with their squares, so the factors are held back more.
+FITTING = Fitting(factor_rate=0.03, factor_decay=0.01)
+
 # A statistic counts as varying at least this much, and as no more than so many deviations from its mean.
 _LEAST_DEVIATION = 0.05
-_MOST_DEVIATIONS = 5.0
+_MOST_DEVIATIONS = 4.0
 _STATISTIC_SEED = 1
 
 
