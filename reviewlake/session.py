@@ -30,25 +30,14 @@ def build_session(name: str, web_page: bool = False) -> SparkSession:
     return SparkSession.builder.appName(f"reviewlake-{name}").config(map=settings).getOrCreate()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> AbstractContextManager[None]:
     """Apply settings for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return _applied(spark, settings, {key: spark.conf.get(key, None) for key in settings})
 
 
 def session_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> AbstractContextManager[None]:
     """Like :func:`session_settings`, except for those that the caller has chosen already."""
-    return session_settings(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None})
+    return _applied(spark, defaults, {key: None for key in defaults if spark.conf.get(key, None) is None})
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -60,3 +49,17 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
 def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
+
+
+@contextmanager
+def _applied(spark: SparkSession, values: Mapping[str, object], earlier: Mapping[str, str | None]) -> Iterator[None]:
+    for key in earlier:
+        spark.conf.set(key, str(values[key]))
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -35,13 +35,16 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The names of this folder's entries that match a glob pattern. They leave the JVM as one text."""
+    def paths(self, pattern: str) -> list[str]:
+        """The full paths below this folder that match a glob pattern. They leave the JVM as one text."""
         if not (matches := self._matches(pattern)):
             return []
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString(_BETWEEN_PATHS)
-        return [path.rpartition("/")[2] for path in listing.split(_BETWEEN_PATHS)]
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString(_BETWEEN_PATHS).split(_BETWEEN_PATHS)
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of this folder's entries that match a glob pattern."""
+        return [path.rpartition("/")[2] for path in self.paths(pattern)]
 
     def count(self, pattern: str = "*") -> int:
         return len(self._matches(pattern))

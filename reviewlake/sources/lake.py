@@ -22,6 +22,8 @@ from reviewlake.sources.files import Location
 # Spark's readers skip names that start with an underscore or a dot.
 _HIDDEN = ("_", ".")
 
+_FOLDERS_PER_GLOB = 200
+
 # A small write can still open thousands of files, so it must not be merged into one task for its few bytes.
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -120,8 +122,8 @@ class LakeTable:
     def append(self, rows: DataFrame) -> None:
         """Insert rows and leave earlier loads in place, whatever their keys."""
         self.prepare_change()
-        if self.exists():
-            rows = conform(rows, self.read_partitions([min(self.partitions())]))
+        if stored := self.partitions():
+            rows = conform(rows, self._read_stored([min(stored)]))
         self._write(rows, "append")
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -152,9 +154,9 @@ class LakeTable:
             content = gathered.unionByName(self._partitioned(keep(stored.where(~small))))
 
         # Spark leaves alone a partition for which it gets no rows. An old file that is still there gives it away.
-        old_files = {folder: self._any_file(folder) for folder in map(self._folder, partitions)}
+        old_files = self._files_of(partitions)
         self._save(content, "overwrite", "dynamic")
-        emptied = [folder for folder, file in old_files.items() if file and file.exists()]
+        emptied = {path.split("/")[-2] for path in old_files & self._files_of(partitions)}
         concurrently(self.spark, [partial(self._write_empty, rows, folder) for folder in emptied])
 
     def _load(self, path: str | list[str], **options: str) -> DataFrame:
@@ -215,9 +217,10 @@ class LakeTable:
     def _folder(self, partition: date) -> str:
         return f"{self.grain.column}={partition}"
 
-    def _any_file(self, folder: str) -> Location | None:
-        partition = self.location / folder
-        return next((partition / name for name in _visible(partition.names())), None)
+    def _files_of(self, partitions: Collection[date]) -> set[str]:
+        folders = list(map(self._folder, partitions))
+        groups = (",".join(folders[start:][:_FOLDERS_PER_GLOB]) for start in range(0, len(folders), _FOLDERS_PER_GLOB))
+        return {path for group in groups for path in self.location.paths(f"{{{group}}}/*.parquet")}
 
     def _written_by_stream(self) -> bool:
         return (self.location / "_spark_metadata").exists()
