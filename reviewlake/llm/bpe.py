@@ -1,6 +1,7 @@
 """Byte-pair encoding and decoding of a corpus, where it is read and without a shuffle."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from reviewlake.llm.pair_index import apply_merges
 
 # How much of a partition is encoded together, and how many symbols of its distinct words share one pair index.
 ENCODED_BYTES = 36 * 1024 * 1024
-INDEXED_SYMBOLS = 4_000_000
+INDEXED_SYMBOLS = 2_000_000
 
 _CUT_AT_ONCE = 500_000
 _DECODED_AT_ONCE = 500_000
@@ -31,15 +32,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, token_bytes: int | None
     no ids. A special token's spelling in a text is that token. Other columns pass through, except that an existing
     ``token_ids`` is replaced.
     """
-
-    def encode_texts(texts: pa.Array) -> Iterator[pa.Array]:
-        for portion in words.portions(texts, ENCODED_BYTES):
-            for ids in _encode_texts(texts[portion], vocabulary):
-                yield token_ids.pack(*token_ids.unpack(ids, None), token_bytes) if token_bytes else ids
-
-    texts = documents.withColumn("text", words.sound_text("text"))
-    result = T.StructField("token_ids", T.BinaryType() if token_bytes else T.ArrayType(T.IntegerType()))
-    return _derive(texts, "text", encode_texts, result, keep_source=False)
+    return _add_columns(_with_sound_text(documents), [_encoder(vocabulary, token_bytes)], drop="text")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, token_bytes: int | None = None) -> DataFrame:
@@ -48,7 +41,42 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, token_bytes: int | None =
     ``token_bytes`` is the width of packed ids. Special tokens are kept, null and unknown ids are skipped, and a null
     row gives an empty text. Other columns pass through, except that an existing ``text`` is replaced.
     """
+    return _add_columns(encoded, [_decoder(vocabulary, token_bytes)])
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, token_bytes: int | None = None) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    steps = [_encoder(vocabulary, token_bytes), _decoder(vocabulary, token_bytes)]
+    return _add_columns(_with_sound_text(documents), steps)
+
+
+class _Step(NamedTuple):
+    """Computes the column ``result`` from the column ``source``, in consecutive portions."""
+
+    source: str
+    result: T.StructField
+    compute: Callable[[pa.Array], Iterator[pa.Array]]
+
+    def apply(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = batch.select([place for place, name in enumerate(batch.schema.names) if name != self.result.name])
+            for values in self.compute(batch[self.source]):
+                yield others[: len(values)].append_column(self.result.name, values)
+                others = others[len(values) :]
+
+
+def _encoder(vocabulary: Vocabulary, token_bytes: int | None) -> _Step:
+    def encode_texts(texts: pa.Array) -> Iterator[pa.Array]:
+        for portion in words.portions(texts, ENCODED_BYTES):
+            for ids in _encode_texts(texts[portion], vocabulary):
+                yield token_ids.pack(*token_ids.unpack(ids, None), token_bytes) if token_bytes else ids
+            words.release_memory()
+
+    id_type = T.BinaryType() if token_bytes else T.ArrayType(T.IntegerType())
+    return _Step("text", T.StructField("token_ids", id_type), encode_texts)
+
 
+def _decoder(vocabulary: Vocabulary, token_bytes: int | None) -> _Step:
     def decode_ids(column: pa.Array) -> Iterator[pa.Array]:
         all_ids, all_bounds = token_ids.unpack(column, token_bytes)
         for portion in ragged.portions(np.diff(all_bounds), _DECODED_AT_ONCE):
@@ -58,37 +86,31 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, token_bytes: int | None =
             tokens = ragged.to_lists(vocabulary.tokens.take(ids[known]), np.searchsorted(known, bounds - bounds[0]))
             yield pc.binary_join(tokens, " ")
 
-    return _derive(encoded, "token_ids", decode_ids, T.StructField("text", T.StringType()), keep_source=True)
+    return _Step("token_ids", T.StructField("text", T.StringType()), decode_ids)
 
 
-def _derive(
-    rows: DataFrame,
-    source: str,
-    compute: Callable[[pa.Array], Iterator[pa.Array]],
-    result: T.StructField,
-    keep_source: bool,
-) -> DataFrame:
-    """Add a large column portion by portion, so that a task never holds it for a whole batch."""
-    rows = rows.drop(result.name)
-    kept = [index for index, name in enumerate(rows.columns) if keep_source or name != source]
+def _with_sound_text(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("text", words.sound_text("text"))
 
-    def add_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for values in compute(batch[source]):
-                portion = batch.slice(done, len(values))
-                yield portion.append_column(result.name, values).select([*kept, batch.num_columns])
-                done += len(values)
-            # A worker outlives its task, and would otherwise keep its peak memory while it is idle.
-            pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(add_column, T.StructType([*(rows.schema[index] for index in kept), result]))
+def _add_columns(rows: DataFrame, steps: Sequence[_Step], drop: str | None = None) -> DataFrame:
+    """Large columns leave a task portion by portion, so that it never holds one for a whole batch."""
+
+    def apply_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in steps:
+            batches = step.apply(batches)
+        return (batch.drop_columns(drop or []) for batch in batches)
+
+    results = T.StructType([step.result for step in steps])
+    kept = [field for field in rows.schema if field.name not in (drop, *results.names)]
+    return rows.mapInArrow(apply_steps, T.StructType([*kept, *results]))
 
 
 def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
     """Encode each distinct word once, then put the texts together from their words' ids."""
     distinct, coded_texts = _code(words.split_words(texts[portion]) for portion in words.portions(texts))
     word_ids = _encode_words(distinct, vocabulary)
+    words.release_memory()
     for codes, bounds in coded_texts:
         yield ragged.concatenate(word_ids, codes, bounds)
 
@@ -102,6 +124,7 @@ def _encode_words(distinct: pa.StringArray, vocabulary: Vocabulary) -> pa.ListAr
 
 
 def _encode_pieces(pieces: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArray:
+    words.release_memory()
     return ragged.to_lists(*apply_merges(*vocabulary.symbols(pieces), vocabulary.merges))
 
 

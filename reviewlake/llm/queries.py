@@ -67,8 +67,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give its token count and the SHA-256 of its ids and of the decoded text."""
     vocabulary, token_bytes = recipes.vocabulary(), 4
-    encoded = bpe.encode(tables.documents(spark, data_dir).select("doc_id", "text"), vocabulary, token_bytes)
-    return bpe.decode(encoded, vocabulary, token_bytes).select(
+    texts = tables.documents(spark, data_dir).select("doc_id", "text")
+    return bpe.round_trip(texts, vocabulary, token_bytes).select(
         "doc_id",
         F.expr(f"octet_length(token_ids) div {token_bytes}").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -13,7 +13,7 @@ def id_type(token_bytes: int) -> np.dtype:
 
 
 def pack(ids: np.ndarray, bounds: np.ndarray, token_bytes: int) -> pa.BinaryArray:
-    packed = ids.astype(id_type(token_bytes))
+    packed = ids.astype(id_type(token_bytes), copy=False)
     if not np.array_equal(packed, ids):
         raise OverflowError(f"a token id does not fit {token_bytes} unsigned bytes")
     return ragged.to_binaries(packed, bounds)

@@ -49,11 +49,19 @@ def per_text(compute: Callable[..., pa.Array], result_type: str, text: Column |
 
     @F.arrow_udf(result_type)
     def in_portions(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in portions(columns[0])])
+        results = [compute(*(column[part] for column in columns)) for part in portions(columns[0])]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return in_portions(sound_text(text), *more)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Arrow and NumPy cannot reuse each other's, and an idle worker keeps both."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Runs of whole texts with at most ``limit`` bytes. A longer text is a run by itself."""
     return ragged.portions(pc.binary_length(texts).to_numpy(), limit)
