@@ -34,8 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, repeated or not: its token ids, their number, and the SHA-256 of what they decode to."""
-    vocabulary = recipes.vocabulary()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs.select("doc_id", "lang", "source", "text"), recipes.vocabulary())
     summary = {"n_tokens": F.size("token_ids").cast("bigint"), "decoded_sha256": F.sha2("text", 256)}
     return decoded.withColumns(summary).drop("text")
 
