@@ -98,9 +98,10 @@ def materialise(encoded: DataFrame, folder: str, layout: Layout) -> Shards:
     """Write documents (``doc_id``, ``token_ids``) into an empty ``folder`` as shuffled sequences of one length.
 
     The documents form one stream in the order of their ids, which is cut into sequences. A keyed Feistel permutation
-    gives each sequence its slot without any table or sort. The tokens move once, to the partition of their range of
-    slots, which writes one shard. The bytes do not depend on how the input is partitioned. ``encoded`` is evaluated
-    twice, once to count; stage it first if disk is cheaper than tokenising.
+    gives each sequence its slot without any table or sort. The tokens go to the partition of their range of slots,
+    which writes one shard; they are shuffled once more if the ledger of their positions is too large to broadcast. The
+    bytes do not depend on how the input is partitioned. ``encoded`` is evaluated twice, once to count; stage it first
+    if disk is cheaper than tokenising.
 
     ``token_ids`` is an array of ints, or packed to the layout's width. A null or empty one adds just ``end_id``, and
     a long one spans as many sequences as it needs. Repeated rows are all written. Null ids come first, and a hash of
