@@ -7,7 +7,8 @@ in proportion to its features and not to their pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -35,10 +36,11 @@ class Features(NamedTuple):
         entries, counts = np.unique(rows.astype(np.int64) << 32 | merged[codes], return_counts=True)
         return cls(size, keys, (entries >> 32).astype(np.int32), entries.astype(np.int32), counts.astype(np.float32))
 
-    def beside(self, other: Features) -> Features:
-        """The same rows with the features of both."""
-        other = other._replace(codes=other.codes + len(self.keys))
-        return Features(self.size, *map(np.concatenate, zip(self[1:], other[1:], strict=True)))
+    def beside(self, *others: Features) -> Features:
+        """The same rows with the features of all."""
+        firsts = accumulate((len(other.keys) for other in others), initial=len(self.keys))
+        shifted = [other._replace(codes=other.codes + first)[1:] for other, first in zip(others, firsts, strict=False)]
+        return Features(self.size, *map(np.concatenate, zip(self[1:], *shifted, strict=True)))
 
     def within(self, known: np.ndarray) -> Features:
         """Only the features in the sorted ``known``, with their places there as keys."""
@@ -102,19 +104,14 @@ def row_batches(sample: pa.Table) -> list[pa.RecordBatch]:
     return [sample.slice(start, BATCH_ROWS).combine_chunks().to_batches()[0] for start in starts]
 
 
-def document_counts(
-    batches: Iterable[Features], labels: Sequence[np.ndarray], least: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted keys that occur in ``least`` rows or more, with their numbers of rows and of rows with label 1."""
-    counted = [(np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int32))]
-    for batch, marks in zip(batches, labels, strict=True):
-        counts = (batch.by_key(each[batch.rows]).astype(np.int32) for each in (np.ones(batch.size), marks))
-        counted.append((batch.keys, *counts))
-    batch_keys, *batch_counts = map(np.concatenate, zip(*counted, strict=True))
-    keys = np.unique(batch_keys)
-    places = np.searchsorted(keys, batch_keys)
-    rows, positive = (np.bincount(places, counts, len(keys)) for counts in batch_counts)
-    return keys[rows >= least], rows[rows >= least], positive[rows >= least]
+def frequent_keys(batches: Sequence[Features], least: int) -> np.ndarray:
+    """The sorted keys that occur in ``least`` rows or more."""
+    seen = [np.empty(0, np.uint64)]
+    for batch in batches:
+        rows = np.bincount(batch.codes, minlength=len(batch.keys))
+        seen.append(np.repeat(batch.keys, np.minimum(rows, max(least, 1))))
+    keys, rows = np.unique(np.concatenate(seen), return_counts=True)
+    return keys[rows >= least]
 
 
 def fit(keys: np.ndarray, batches: Sequence[Features], sample: pa.Table, fitting: Fitting) -> Machine:

@@ -91,8 +91,7 @@ def _fit(sample: pa.Table, fitting: Fitting) -> Arrays:
     statistics = np.vstack([values for _, values in described] or [np.zeros(len(structure.STATISTICS))])
     scales = np.stack([statistics.mean(axis=0), np.maximum(statistics.std(axis=0), _LEAST_DEVIATION)])
     batches = [_with_statistics(*description, scales) for description in described]
-    labels = [batch["label"].to_numpy() for batch in rows]
-    keys, _, _ = factorisation.document_counts(batches, labels, fitting.min_documents)
+    keys = factorisation.frequent_keys(batches, fitting.min_documents)
     machine = factorisation.fit(keys, [batch.within(keys) for batch in batches], sample, fitting)
     return {**machine._asdict(), "scales": scales}
 

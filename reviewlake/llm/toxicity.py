@@ -6,8 +6,10 @@ as an insult and the name of a group, which no sum of weights can express.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,22 +23,39 @@ from reviewlake.llm.training import Arrays, SampleBound
 SAMPLE = SampleBound(rows=8_000, text_bytes=32 * 1024 * 1024)
 FITTING = Fitting()
 
-# The first letters of a longer word are a term too, so that its inflections and compounds share their evidence.
-STEM_LETTERS = 6
+# The first letters of a longer word are terms too, so that its inflections and compounds share their evidence.
+STEM_LETTERS = range(3, 9)
 _STEM_SEED = 1
 
-# A term is salient from this log-likelihood ratio, which chance gives one term in ten thousand, and is then worth up
-# to this many times all the other terms of a text.
-_SALIENT_EVIDENCE = 7.0
+# A stem counts once for each different word of a text that has it, up to this many.
+_MOST_WORDS = 4
+
+# A term is salient from this log-likelihood ratio, which chance gives a few terms in a million, and each of its words
+# is then worth up to this many times all the other terms of a text.
+_SALIENT_EVIDENCE = 10.0
 _SALIENT_VALUE = 3.0
 
 
+class Salience(NamedTuple):
+    """For each term, how clearly the training rows tie it to toxic texts, and its share of the clean texts' words."""
+
+    strength: np.ndarray
+    clean_rate: np.ndarray
+
+
+class _Terms(NamedTuple):
+    """For each text, how many of its different words have each term, and how many different words it has in all."""
+
+    counts: Features
+    sizes: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine, and for each of its terms how clearly the training rows tie it to toxic texts."""
+    """The machine, and the salience of each of its terms."""
 
     machine: Machine
-    salience: np.ndarray
+    salience: Salience
 
     @classmethod
     def fit(
@@ -56,7 +75,7 @@ class ToxicityModel:
         return cls._of(training.load_arrays(spark, path))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        training.save_arrays(spark, {**self.machine._asdict(), "salience": self.salience}, path)
+        training.save_arrays(spark, self.machine._asdict() | self.salience._asdict(), path)
 
     def score(self, text: Column | str = "text") -> Column:
         """The chance that the whole text is toxic, however long it is. Equal texts score alike, and null as empty."""
@@ -64,7 +83,7 @@ class ToxicityModel:
 
     @classmethod
     def _of(cls, arrays: Arrays) -> ToxicityModel:
-        return cls(Machine(*(arrays[name] for name in Machine._fields)), arrays["salience"])
+        return cls(*(part(*(arrays[name] for name in part._fields)) for part in (Machine, Salience)))
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         return pa.array(self.machine.probabilities(_weigh(_terms(texts), self.machine.keys, self.salience)))
@@ -73,36 +92,59 @@ class ToxicityModel:
 def _fit(sample: pa.Table, fitting: Fitting) -> Arrays:
     rows = factorisation.row_batches(sample)
     batches, labels = [_terms(batch["text"]) for batch in rows], [batch["label"].to_numpy() for batch in rows]
-    keys, documents, toxic = factorisation.document_counts(batches, labels, fitting.min_documents)
-    salience = _salience(documents, toxic, len(sample), sum(batch.sum() for batch in labels))
+    keys = factorisation.frequent_keys([batch.counts for batch in batches], fitting.min_documents)
+    salience = _salience(batches, labels, keys)
     for number, batch in enumerate(batches):
         batches[number] = _weigh(batch, keys, salience)
-    return {**factorisation.fit(keys, batches, sample, fitting)._asdict(), "salience": salience}
+    return factorisation.fit(keys, batches, sample, fitting)._asdict() | salience._asdict()
 
 
-def _terms(texts: pa.Array) -> Features:
+def _terms(texts: pa.Array) -> _Terms:
     """The lower-cased runs of letters and digits that each text holds, and their stems."""
     split = words.split_terms(pc.utf8_lower(texts), "LMN")
-    (distinct, codes), rows = split.distinct(), ragged.owners(split.bounds)
-    stems = pc.utf8_slice_codeunits(distinct, 0, STEM_LETTERS).dictionary_encode()
-    stem_keys, stem_codes = words.hashes(stems.dictionary, _STEM_SEED), stems.indices.to_numpy()
-    longer = np.flatnonzero((pc.utf8_length(distinct).to_numpy() > STEM_LETTERS)[codes])
-    whole = Features.counted(len(texts), words.hashes(distinct), rows, codes)
-    return whole.beside(Features.counted(len(texts), stem_keys, rows[longer], stem_codes[codes[longer]]))
-
-
-def _weigh(terms: Features, keys: np.ndarray, salience: np.ndarray) -> Features:
-    """A text's terms share a length of one, but a salient term keeps its value, so a long text cannot dilute it."""
-    known = terms.within(keys)
-    shares = 1 / np.sqrt(np.maximum(np.bincount(terms.rows, minlength=terms.size), 1), dtype=np.float32)
-    return known._replace(values=shares[known.rows] + salience[known.keys][known.codes])
-
-
-def _salience(documents: np.ndarray, toxic: np.ndarray, all_documents: int, all_toxic: int) -> np.ndarray:
-    """Grows as the share of toxic texts among a term's goes from the common one to all; 0 without enough evidence."""
-    if not 0 < all_toxic < all_documents:
-        return np.zeros(len(documents), np.float32)
-    common, share = all_toxic / all_documents, np.clip(toxic / documents, 1e-9, 1 - 1e-9)
-    evidence = toxic * np.log(share / common) + (documents - toxic) * np.log((1 - share) / (1 - common))
+    distinct, codes = split.distinct()
+    held = Features.counted(len(texts), np.arange(len(distinct)), ragged.owners(split.bounds), codes)
+    letters = pc.utf8_length(distinct).to_numpy()
+
+    def stems_of(length: int) -> Features:
+        longer = letters > length
+        stems = pc.utf8_slice_codeunits(distinct.filter(longer), 0, length).dictionary_encode()
+        entries = np.flatnonzero(longer[held.codes])
+        stem_codes = stems.indices.to_numpy()[(np.cumsum(longer) - 1)[held.codes[entries]]]
+        return Features.counted(len(texts), words.hashes(stems.dictionary, _STEM_SEED), held.rows[entries], stem_codes)
+
+    whole = held._replace(keys=words.hashes(distinct), values=np.ones_like(held.values))
+    return _Terms(whole.beside(*map(stems_of, STEM_LETTERS)), np.bincount(held.rows, minlength=len(texts)))
+
+
+def _weigh(terms: _Terms, keys: np.ndarray, salience: Salience) -> Features:
+    """A text's terms share a length of one, but a salient term keeps its value, so a long text cannot dilute it.
+
+    Nor can a long text earn it by chance: only the words beyond those expected in a clean text of its size count.
+    """
+    known = terms.counts.within(keys)
+    shares = 1 / np.sqrt(np.maximum(np.bincount(terms.counts.rows, minlength=known.size), 1), dtype=np.float32)
+    values = shares[known.rows]
+    salient = np.flatnonzero((salience.strength[known.keys] > 0)[known.codes])
+    term = known.keys[known.codes[salient]]
+    unexpected = known.values[salient] - salience.clean_rate[term] * terms.sizes[known.rows[salient]]
+    values[salient] += salience.strength[term] * np.clip(unexpected, 0, _MOST_WORDS)
+    return known._replace(values=values)
+
+
+def _salience(batches: Sequence[_Terms], labels: Sequence[np.ndarray], keys: np.ndarray) -> Salience:
+    """Strength grows as the toxic share of a term's words goes from the common one to all; 0 without evidence."""
+    counts, sizes = np.zeros((2, len(keys))), np.zeros(2)
+    for batch, marks in zip(batches, labels, strict=True):
+        known = batch.counts.within(keys)
+        sizes += np.bincount(marks, batch.sizes, 2)
+        counted = np.minimum(known.values, _MOST_WORDS)
+        counts[:, known.keys] += [known.by_key(counted * (marks == label)[known.rows]) for label in (0, 1)]
+    if not sizes.all():
+        return Salience(*np.zeros_like(counts, np.float32))
+    clean, toxic = counts
+    common, share = sizes[1] / sizes.sum(), np.clip(toxic / (clean + toxic), 1e-9, 1 - 1e-9)
+    evidence = toxic * np.log(share / common) + clean * np.log((1 - share) / (1 - common))
     excess = np.maximum(share - common, 0) / (1 - common)
-    return np.where(evidence > _SALIENT_EVIDENCE, _SALIENT_VALUE * np.square(excess), 0).astype(np.float32)
+    strength = np.where(evidence > _SALIENT_EVIDENCE, _SALIENT_VALUE * np.square(excess), 0)
+    return Salience(strength.astype(np.float32), (clean / sizes[0]).astype(np.float32))

@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlake.llm import queries, recipes, tables
 from reviewlake.llm.factorisation import Features, Fitting, Machine
@@ -109,6 +110,27 @@ def test_toxicity_finds_an_insult_at_the_end_of_a_long_text_and_spares_odd_ones(
     assert len(scores(spark, model, [])) == 0
 
 
+def test_toxicity_knows_unseen_forms_of_an_insult_but_expects_a_few_in_a_long_text(spark):
+    def forms(seed: int, count: int) -> str:
+        return " ".join(f"grub{ending:x}" for ending in random.Random(seed).sample(range(16**4), count))
+
+    clean = [(f"{prose(n, 80)} {forms(n, n % 40 == 0)}", 0) for n in range(160)]
+    toxic = [(f"{prose(n, 80)} {forms(n, 2 + n % 4)}", 1) for n in range(160, 200)]
+    long = " ".join(f"{prose(n, 1)}{n}" for n in range(30_000))
+    short, unseen = prose(999, 80), "grubz gruby grubx"
+    texts = [short, f"{short} {unseen}", f"{long} {unseen}", f"{long} {forms(0, 60)}"]
+    found = scores(spark, fitted(spark, ToxicityModel, clean + toxic), texts)
+    assert (found >= 0.5).tolist() == [False, True, False, True]
+
+
+def test_a_few_dozen_toxic_examples_suffice_for_a_corpus_ten_times_the_size(spark, medium_dir, large_dir):
+    model = recipes.toxicity_model(tables.documents(spark, medium_dir), medium_dir)
+    unseen = tables.documents(spark, large_dir).join(tables.documents(spark, medium_dir), "text", "anti")
+    judged = unseen.join(tables.labels(spark, large_dir), "doc_id").withColumn("flagged", model.score() >= 0.5)
+    flagged = dict(judged.groupBy("toxic").agg(F.avg(F.col("flagged").cast("int"))).collect())
+    assert flagged[1] > 0.85 and flagged[0] < 0.005
+
+
 def test_quality_tells_prose_from_junk_in_a_language_it_has_not_seen(spark, tmp_path):
     def examples(language: str) -> list[tuple]:
         texts = [prose(seed, 20 + 3 * seed, language) for seed in range(90)]
