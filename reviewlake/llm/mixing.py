@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.hashing import SEED
-from reviewlake.llm.ledger import ROW_KEY, prefix_sums, rejoin, row_key
+from reviewlake.llm.ledger import ROW_KEY, prefix_sums, row_key
 from reviewlake.llm.words import BLANKS, word_count
 from reviewlake.operators.joins import lookup_join
 from reviewlake.workspace import checkpoint
@@ -18,6 +18,7 @@ class Mix:
 
     corpus: DataFrame
     ledger: DataFrame
+    seed: int
 
     def shares(self) -> DataFrame:
         """For every row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken`` and ``source``."""
@@ -30,11 +31,27 @@ class Mix:
 
         The one document of a source on which the budget runs out ends after the last word that fits. Its
         ``length_column``, if one is named, is set to the characters that remain.
+
+        A row tells its fate by comparing its own hash with that of its source's cut. The corpus thus meets one row
+        per source and not the ledger, and its texts stay where they are read, however many there are.
         """
-        taken = F.expr("epochs * words + greatest(0, least(words, remainder))").alias("taken")
-        chosen = checkpoint(self.ledger.select(*ROW_KEY, "copies", "size", taken).where("taken > 0"))
-        rows = rejoin(self.corpus.select(F.struct("*").alias("row"), *_document_key()), chosen)
-        repeats = rows.withColumn("left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
+        place = F.array(*_draw(self.seed))
+        spanning = self.ledger.where("remainder >= 0 AND remainder < words")
+        cuts = checkpoint(spanning.select("source_key", place.alias("cut"), "epochs", "remainder", "size", "copies"))
+        keyed = self.corpus.select(F.struct("*").alias("row"), _source_key().alias("source_key"), *_document_key())
+        rows = lookup_join(keyed.where(F.col("row.text").rlike(f"[^{BLANKS}]")), cuts, "source_key", "inner")
+
+        at_cut = (place == F.col("cut")) & (F.col("remainder") > 0)
+        times = F.col("epochs") + (place < F.col("cut")).cast("int")
+        whole = F.array_repeat(F.lit(None).cast("bigint"), times.cast("int"))
+        last = F.sequence("remainder", F.lit(1), -F.col("size"))
+        lefts = F.when(at_cut & (F.col("copies") == 1), F.concat(whole, last)).otherwise(whole)
+        repeats = rows.withColumn("left", F.explode(lefts))
+        if not cuts.where("copies > 1 AND remainder > 0").isEmpty():
+            # Equal rows cannot tell which of them the budget still reaches, so one stands in for all.
+            stand_ins = rows.where(at_cut & (F.col("copies") > 1)).dropDuplicates(["source_key"])
+            repeats = repeats.unionByName(stand_ins.withColumn("left", F.explode(last)))
+
         text = _first_words("row.text", "left")
         cut = F.col("row").withField("text", text)
         if length_column:
@@ -61,7 +78,7 @@ def mix_sources(
         raise ValueError("share must not be negative and max_epochs must be positive")
     sized = documents.select(*_document_key(), "doc_id", "source", word_count("text").alias("size"))
     entries = sized.groupBy(*sized.columns).agg(F.count("*").alias("copies"), F.sum("size").alias("words"))
-    order = ["source", F.xxhash64(F.lit(seed), *ROW_KEY), *ROW_KEY]
+    order = ["source", *_draw(seed)]
     placed, corpus_size = prefix_sums(checkpoint(entries), order, "words", "start")
     placed = placed.withColumn("source_key", _source_key())
 
@@ -75,7 +92,7 @@ def mix_sources(
         "epochs": F.expr(f"{budget} div {source_size}"),
         "remainder": F.expr(f"{budget} % {source_size} - (start - source_start)"),
     }
-    return Mix(documents, lookup_join(placed, targets, "source_key", "inner").withColumns(cut))
+    return Mix(documents, lookup_join(placed, targets, "source_key", "inner").withColumns(cut), seed)
 
 
 def _capped_target(sources: DataFrame, total: float, max_epochs: float) -> Column:
@@ -95,6 +112,11 @@ def _document_key() -> list[Column]:
     return row_key("doc_id", "source", "text")
 
 
+def _draw(seed: int) -> list[Column]:
+    """What orders the documents of a source: a seeded hash, and the key itself against ties."""
+    return [F.xxhash64(F.lit(seed), *ROW_KEY), *map(F.col, ROW_KEY)]
+
+
 def _source_key() -> Column:
     """The source as a join key that is never null."""
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))

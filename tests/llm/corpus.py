@@ -1,7 +1,10 @@
 """Small corpora for the tests. Every text here is made up, and so are the languages."""
 
+import io
 import random
+import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import pyarrow as pa
@@ -27,7 +30,7 @@ SYLLABLES = {
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "row key_high key_low copies size start left taken target words fingerprint root label draw score metadata "
-    "population block cell copy limit cost slot offset digest"
+    "population block cell copy limit cost slot offset digest cut epochs remainder source_key"
 ).split()
 
 
@@ -52,6 +55,13 @@ def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra")))
 
 
+def shuffles(rows: DataFrame) -> int:
+    """The number of shuffles in the plan of ``rows``."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return len(re.findall(r"\bExchange ", plan.getvalue()))
+
+
 def write_corpus(folder: Path, **tables: Iterable[tuple]) -> str:
     """Write the four tables of a corpus folder, leaving those that aren't given empty, and return the folder."""
     for name, ddl in {"documents": DOCUMENTS, "labels": LABELS, "embeddings": EMBEDDINGS, "pages": PAGES}.items():
