@@ -37,12 +37,23 @@ class NearDuplicates:
         return named.select("doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
 
     def representatives(self) -> DataFrame:
-        """The corpus with its own columns and one row of each group: the one with the least id."""
-        entries = self.ledger.groupBy("root", "doc_id", *ROW_KEY).agg(F.count("*").alias("copies"))
+        """The corpus with its own columns and one row of each group: the one with the least id.
+
+        The corpus meets only the keys of the rows that go, so texts move only if those are too many to broadcast.
+        """
+        entries = checkpoint(self.ledger.groupBy("root", "doc_id", *ROW_KEY).agg(F.count("*").alias("copies")))
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", *ROW_KEY, "copies")).alias("first")
-        chosen = entries.groupBy("root").agg(first).select("first.*").select(*ROW_KEY, "copies")
+        groups = entries.groupBy("root").agg(first, F.sum("copies").alias("rows"))
+        chosen = checkpoint(groups.where("rows > 1").select("root", "first.*").select("root", *ROW_KEY, "copies"))
+        members = lookup_join(entries, chosen.select("root"), "root", "semi")
+        surplus = checkpoint(members.join(chosen.where("copies = 1"), list(ROW_KEY), "anti").select(*ROW_KEY))
+
         rows = self.corpus.select(F.struct("*").alias("row"), *row_key("doc_id", "text"))
-        return rejoin(rows, checkpoint(chosen)).select("row.*")
+        kept, repeated = lookup_join(rows, surplus, ROW_KEY, "anti").select("row"), chosen.where("copies > 1")
+        if not repeated.isEmpty():
+            # A chosen row has left with its exact repeats, which share its key. One of them comes back.
+            kept = kept.unionByName(rejoin(rows, repeated).select("row"))
+        return kept.select("row.*")
 
 
 def near_duplicates(

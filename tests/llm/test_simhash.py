@@ -16,6 +16,7 @@ from reviewlake.llm import components, popcount_grid, queries, simhash
 from reviewlake.llm.components import LINKS, connected_components, to_stars
 from reviewlake.llm.simhash import near_duplicates
 from reviewlake.session import session_defaults
+from reviewlake.settings import BROADCAST_BYTES
 from tests.builders import frame, stored_rows
 from tests.compare import values
 from tests.llm import corpus
@@ -114,6 +115,15 @@ def test_odd_documents_are_grouped_and_one_of_each_group_stays(spark, request, s
     assert values(kept, "doc_id", "n_chars") == [(None, 9), (2, 0), (5, len(long) + 4), (7, 7)]
 
 
+def test_texts_are_not_shuffled_while_the_copies_alone_fit_a_broadcast(spark, set_limit):
+    set_limit(BROADCAST_BYTES, 500)
+    table = corpus.numbered(spark, [corpus.prose(number % 200) for number in range(210)])
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = near_duplicates(table).representatives()
+        assert not corpus.shuffles(kept)
+        assert values(kept, "doc_id") == list(range(200))
+
+
 def test_the_components_of_the_sample(spark, small_dir):
     prints = {row["doc_id"]: fingerprint_of(row["text"]) for row in stored_rows(small_dir, "documents")}
     near = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
