@@ -6,6 +6,12 @@ import numpy as np
 
 from reviewlake.llm import ragged
 
+# A long chain gets a walker for every so many positions.
+STRETCH = 256
+
+# Two messages are the same if they differ by no more than so many rounding errors.
+_ROUNDING_ERRORS = 64
+
 
 class Messages(NamedTuple):
     """For each position and label, the weight of all paths up to it and of all paths on from it, scaled per row."""
@@ -23,31 +29,16 @@ def potentials_of(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores - scores.max(axis=1, keepdims=True))
 
 
-def forward_backward(potentials: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -> Messages:
+def forward_backward(
+    potentials: np.ndarray, bounds: np.ndarray, transitions: np.ndarray, stretch: int = STRETCH
+) -> Messages:
     """Pass messages along every chain. ``transitions[a, b]`` is the positive potential of label ``b`` after ``a``.
 
-    The positions are laid out step by step with the longest chain first, so that one matrix product advances all
-    the chains that are still running.
+    ``stretch`` sets how finely long chains are divided, which changes the messages by rounding at most.
     """
-    step_of = ragged.positions(bounds)
-    running = np.bincount(step_of)
-    starts = ragged.bounds_of(running)
-    by_length = np.argsort(np.argsort(-np.diff(bounds), kind="stable"))
-    places = starts[step_of] + np.repeat(by_length, np.diff(bounds))
-    order = np.empty_like(places)
-    order[places] = np.arange(len(places))
-
-    emitted = potentials.take(order, axis=0)
-    forward, backward = emitted.copy(), np.ones_like(emitted)
-    steps = list(zip(starts[:-2].tolist(), starts[1:-1].tolist(), running[1:].tolist(), strict=True))
-    ones, reverse = np.ones_like(transitions), transitions.T.copy()
-    for before, here, count in steps:
-        reached = forward[before : before + count].dot(transitions) * emitted[here : here + count]
-        np.divide(reached, reached.dot(ones), forward[here : here + count])
-    for before, here, count in reversed(steps):
-        ahead = (backward[here : here + count] * emitted[here : here + count]).dot(reverse)
-        np.divide(ahead, ahead.dot(ones), backward[before : before + count])
-    return Messages(forward.take(places, axis=0), backward.take(places, axis=0))
+    forward = _incoming(potentials, bounds, transitions, stretch) * potentials
+    backward = _incoming(potentials[::-1].copy(), bounds[-1] - bounds[::-1], transitions.T.copy(), stretch)
+    return Messages(forward, backward[::-1])
 
 
 def expected_transitions(
@@ -60,5 +51,32 @@ def expected_transitions(
     return transitions * (before.T @ (after / totals))
 
 
+def _incoming(potentials: np.ndarray, bounds: np.ndarray, transitions: np.ndarray, stretch: int) -> np.ndarray:
+    """The message that reaches each position from all before it.
+
+    A walker sets out from every ``stretch``-th position as if the chain began there, and one matrix product advances
+    them all. Each walks on into the next stretch and corrects it, until it finds its own message already there. Every
+    message then follows from the one before, and as positive transitions soon forget their start, the number of
+    steps does not grow with the length of the chains.
+    """
+    incoming, ones = np.ones_like(potentials) / len(transitions), np.ones_like(transitions)
+    goes_on = np.ones(len(potentials), bool)
+    goes_on[bounds[bounds > 0] - 1] = False
+    tolerance = _ROUNDING_ERRORS * np.finfo(potentials.dtype).eps
+
+    here = np.flatnonzero((ragged.positions(bounds) % stretch == 0) & goes_on)
+    messages, steps = incoming.take(here, axis=0), 0
+    while len(here):
+        messages = (messages * potentials.take(here, axis=0)).dot(transitions)
+        messages /= messages.dot(ones)
+        here, steps = here + 1, steps + 1
+        walking = goes_on[here]
+        if steps >= stretch:
+            walking &= (np.abs(messages - incoming.take(here, axis=0)) > tolerance * messages).any(axis=1)
+        incoming[here] = messages
+        here, messages = here[walking], messages.compress(walking, axis=0)
+    return incoming
+
+
 def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / (rows @ np.ones((rows.shape[1], 1), rows.dtype))
