@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reviewlake.functions.hashing import SEED
+from reviewlake.llm.task_files import new_folder_uri
 from reviewlake.llm.words import sound_text
 from reviewlake.operators.joins import lookup_join
 from reviewlake.workspace import checkpoint, stage
@@ -74,8 +75,9 @@ def fit_on(sample: DataFrame, fit: Callable[[pa.Table], Arrays]) -> Arrays:
 
 
 def save_arrays(spark: SparkSession, arrays: Arrays, path: str) -> None:
-    """Store a model in place of any earlier one."""
-    spark.createDataFrame(pa.table({"arrays": [_pack(arrays)]})).write.parquet(path, mode="overwrite")
+    """Store a model in a new or empty folder. One that holds anything is refused."""
+    folder = new_folder_uri(spark, path)
+    spark.createDataFrame(pa.table({"arrays": [_pack(arrays)]})).write.parquet(folder, mode="append")
 
 
 def load_arrays(spark: SparkSession, path: str) -> Arrays:

@@ -30,7 +30,8 @@ def model(spark) -> LanguageModel:
     return LanguageModel.fit(corpus.with_clashes(corpus.documents(spark, rows + odd)), steps=40)
 
 
-def test_marginals_and_transitions_are_those_of_all_paths():
+@pytest.mark.parametrize("stretch", [1, 2, chains.STRETCH])
+def test_marginals_and_transitions_are_those_of_all_paths(stretch):
     chance, bounds = np.random.default_rng(1), ragged.bounds_of(np.array([2, 0, 5, 1, 5, 3]))
     potentials, transitions = chance.random((bounds[-1], 3)), chance.random((3, 3))
     marginals, pairs = np.zeros_like(potentials), np.zeros_like(transitions)
@@ -40,11 +41,20 @@ def test_marginals_and_transitions_are_those_of_all_paths():
         np.add.at(marginals, (places, paths), weights[:, None] / weights.sum())
         np.add.at(pairs, (paths[:, :-1], paths[:, 1:]), weights[:, None] / weights.sum())
 
-    messages = chains.forward_backward(potentials, bounds, transitions)
+    messages = chains.forward_backward(potentials, bounds, transitions, stretch)
     assert messages.marginals() == pytest.approx(marginals)
     assert chains.expected_transitions(messages, potentials, bounds, transitions) == pytest.approx(pairs)
 
 
+@pytest.mark.parametrize("switching", [0.1, 1e-6])
+def test_evidence_carries_across_stretches_however_slowly_it_fades(switching):
+    bounds, potentials = ragged.bounds_of(np.array([0, 700, 33, 32])), np.ones((765, 3))
+    potentials[::300] = np.random.default_rng(2).random((3, 3))
+    transitions = np.eye(3) + switching
+    divided, whole = (chains.forward_backward(potentials, bounds, transitions, stretch) for stretch in (32, 1_000))
+    assert divided.marginals() == pytest.approx(whole.marginals(), rel=1e-10)
+
+
 def test_words_of_switching_text_get_their_own_language_and_a_shared_word_its_neighbours(spark, model):
     spans = [(lang, f"{prose(900, 5, lang)} {SHARED}, {prose(901, 5, lang)}!") for lang in ("north", "east", "south")]
     rows = corpus.numbered(spark, [" ".join(text for _, text in spans)])
@@ -75,6 +85,13 @@ def test_a_saved_model_is_the_same_model(spark, model, tmp_path):
     assert all(map(np.array_equal, LanguageModel.load(spark, str(tmp_path)), model))
 
 
+def test_saving_never_removes_what_a_folder_holds(spark, model, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["mine"]
+
+
 @pytest.mark.parametrize(("texts", "expected"), [([], ("und", 0.0)), ([None], ("und", 0.0)), (["ka"], ("north", 1.0))])
 def test_learning_from_fewer_than_two_languages(spark, texts, expected):
     assert identified(spark, LanguageModel.fit(corpus.numbered(spark, texts)), ["la mi"]) == [expected]
