@@ -15,9 +15,13 @@ from reviewlake.functions.vectors import to_matrix
 from reviewlake.operators.joins import lookup_join
 from reviewlake.workspace import checkpoint
 
-# About how many rows and how many queries one task holds.
+# About how many rows and how many queries one task holds. Each side is copied once for every block of the other, so
+# blocks of like size shuffle least.
 BLOCK_ROWS = 16_384
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 8_192
+
+# How many of a task's queries search its block together.
+QUERIES_AT_ONCE = 512
 
 # How many vector components are gathered at a time for exact scoring.
 VALUES_AT_ONCE = 250_000
@@ -98,12 +102,15 @@ def _meet(rows: DataFrame, visits: DataFrame, search: BlockSearch, k: int) -> Da
     cost_type = rows.schema["embedding"].dataType.elementType.simpleString()
 
     def search_block(visitors: pa.Table, block: pa.Table) -> pa.Table:
+        block = block.sort_by("vec_id")
         queries, vectors = to_matrix(visitors["embedding"], None), to_matrix(block["embedding"], None)
-        shortlists = Shortlists(visitors["vec_id"].to_numpy(), visitors["limit"].to_numpy(), k, vectors.dtype)
-        if len(queries) and len(vectors):
-            order = np.argsort(block["vec_id"].to_numpy())
-            search(shortlists, queries, block["vec_id"].to_numpy()[order], vectors[order])
-        return shortlists.table()
+        query_ids, limits, found = visitors["vec_id"].to_numpy(), visitors["limit"].to_numpy(), []
+        for part in np.split(np.arange(len(queries)), range(QUERIES_AT_ONCE, len(queries), QUERIES_AT_ONCE)):
+            shortlists = Shortlists(query_ids[part], limits[part], k, vectors.dtype)
+            if len(part) and len(vectors):
+                search(shortlists, queries[part], block["vec_id"].to_numpy(), vectors)
+            found.append(shortlists.table())
+        return pa.concat_tables(found)
 
     copies = checkpoint(visits.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("copies")))
 

@@ -75,6 +75,7 @@ def test_segment_bounds_spare_most_exact_distances():
 @pytest.mark.parametrize("measure", ["inner_product", "squared_distance"])
 def test_exact_search_across_blocks_with_many_ties_and_a_hot_vector(spark, monkeypatch, measure):
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 12)
+    monkeypatch.setattr(neighbours, "QUERIES_AT_ONCE", 5)
     vectors = np.random.default_rng(1).integers(-3, 4, (600, 19))
     vectors[::3] = vectors[0]
     rows = frame(spark, enumerate(vectors.tolist()), "vec_id bigint, embedding array<int>")
