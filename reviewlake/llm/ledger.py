@@ -30,15 +30,15 @@ def row_key(*columns: str) -> list[Column]:
 def rejoin(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Give each entry of the ``ledger`` one of the ``rows`` with its ``ROW_KEY``. Other rows are dropped.
 
-    ``rows`` are evaluated once and shuffled at most once, after each task has reduced its own repeats. They are not
-    shuffled at all if the ledger is small enough to broadcast and its column ``copies`` shows no repeats. The ledger
-    is read several times, so it should be checkpointed.
+    ``rows`` are evaluated once and shuffled at most once. If the ledger's column ``copies`` shows repeats, each task
+    first reduces its own. Otherwise the rows are never sorted, and not even shuffled if the ledger is small enough
+    to broadcast. The ledger is read several times, so it should be checkpointed.
     """
-    keys = list(ROW_KEY)
+    keys, repeats = list(ROW_KEY), not ledger.where("copies > 1").isEmpty()
     if not fits_broadcast(ledger):
-        return rows.dropDuplicates(keys).join(ledger, keys)
+        return (rows.dropDuplicates(keys) if repeats else rows).join(ledger.hint("shuffle_hash"), keys)
     matched = rows.join(F.broadcast(ledger), keys)
-    return matched if ledger.where("copies > 1").isEmpty() else matched.dropDuplicates(keys)
+    return matched.dropDuplicates(keys) if repeats else matched
 
 
 def array_literal(numbers: np.ndarray) -> Column:
