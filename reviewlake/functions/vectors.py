@@ -1,5 +1,8 @@
 """Vectors of a fixed length, as array columns and as the matrices that Python tasks work on."""
 
+from collections.abc import Iterator
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -7,6 +10,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
+
+# How many rows a task widens into a matrix at once, where each row becomes a thousand values or so.
+SLICE_ROWS = 1000
+
 
 def vector_length(rows: DataFrame, column: str) -> int:
     """The length that all vectors of ``column`` share; 0 for an empty table."""
@@ -14,9 +22,9 @@ def vector_length(rows: DataFrame, column: str) -> int:
     return first[0] if first else 0
 
 
-def dot(left: str, right: str, length: int) -> Column:
+def dot(left: str, right: str, length: int, start: int = 0) -> Column:
     """The dot product in double precision. It is spelt out term by term, which keeps it in generated code."""
-    terms = [f"double({left}[{i}]) * double({right}[{i}])" for i in range(length)]
+    terms = [f"double({left}[{i}]) * double({right}[{i}])" for i in range(start, start + length)]
     return F.expr(" + ".join(terms) or "double(null)")
 
 
@@ -35,6 +43,11 @@ def project(vector: str, matrix: np.ndarray) -> Column:
     return dot_products(vector)
 
 
+def slices(rows: Rows) -> Iterator[Rows]:
+    """Views of at most ``SLICE_ROWS`` rows each."""
+    return (rows.slice(start, SLICE_ROWS) for start in range(0, len(rows), SLICE_ROWS))
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
     """An Arrow column of equally long lists as a matrix with one row each. ``dtype=None`` keeps the stored type."""
     if isinstance(vectors, pa.ChunkedArray):

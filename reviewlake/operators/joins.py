@@ -40,7 +40,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    return shuffle_join(rows, lookup, keys, how)
 
+
+def shuffle_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`lookup_join` for a lookup that the caller has found too costly to broadcast."""
     hot = F.broadcast(_salts_of_hot_keys(rows, keys))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -4,6 +4,7 @@ There is one solver and one start, hashed from each customer's own id. The size
 travel: whether vectors are broadcast or shuffled, and over how many tasks a hot id is spread.
 """
 
+from collections.abc import Sequence
 from functools import cached_property, partial
 from threading import Lock
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.hashing import SEED
 from reviewlake.functions.stats import total
 from reviewlake.functions.vectors import dot
-from reviewlake.operators.joins import fits_broadcast, lookup_join, row_bytes
+from reviewlake.operators.joins import fits_broadcast, lookup_join, row_bytes, shuffle_join
 from reviewlake.recommender.model import Recommender
 from reviewlake.recommender.normal_equations import Ridge, best_vectors
 from reviewlake.recommender.ratings import KINDS
@@ -46,13 +47,18 @@ class TrainingSet:
         penalty_per_id: float = 0.0,
     ) -> Recommender:
         """Set all product vectors and then all customer vectors, repeatedly. Each id also gets its ``train_rows``."""
-        ridge = Ridge(rank, regularisation, penalty_per_id)
+        return self.fit_together([Ridge(rank, regularisation, penalty_per_id)], iterations)
+
+    def fit_together(self, ridges: Sequence[Ridge], iterations: int = ITERATIONS) -> Recommender:
+        """Fit independent models in the same passes. An id's ``features`` are its vectors of all, end to end."""
+        rank = sum(ridge.rank for ridge in ridges)
 
         def update(side: _Side, other_side: _Side, others: DataFrame) -> DataFrame:
-            vectors = side.solve(others.select(*other_side.keys, "features"), other_side.fits_broadcast(rank), ridge)
+            small = other_side.fits_broadcast(rank, iterations)
+            vectors = side.solve(others.select(*other_side.keys, "features"), small, ridges)
             return vectors.withColumn("features", F.col("features").cast("array<float>"))
 
-        customers = _random_start(self._customers.counts, rank)
+        customers = _random_start(self._customers.counts, [ridge.rank for ridge in ridges])
         for _ in range(iterations):
             products = update(self._products, self._customers, customers)
             customers = update(self._customers, self._products, products)
@@ -67,7 +73,7 @@ def fold_in(model: Recommender, ratings: DataFrame, regularisation: float = REGU
         keys = ["product_category", f"{kind}_id"]
         usable = lookup_join(usable, known.select(keys), keys, how)
     newcomers = _Side(stage(usable), "customer")
-    customers = newcomers.solve(products, fits_broadcast(products), Ridge(model.rank, regularisation))
+    customers = newcomers.solve(products, fits_broadcast(products), [Ridge(model.rank, regularisation)])
     return Recommender(customers, model.products, model.rank)
 
 
@@ -87,19 +93,20 @@ class _Side:
         else:
             self._ratings = ratings.withColumns({"salts": F.lit(1), "salt": F.lit(0)})
 
-    def fits_broadcast(self, rank: int) -> bool:
-        return self._key_bytes + self._ids * rank * _FLOAT_BYTES <= BROADCAST_BYTES.of(self._spark)
+    def fits_broadcast(self, rank: int, times: int) -> bool:
+        """Every broadcast passes through the driver, so those of all iterations share one limit."""
+        return times * (self._key_bytes + self._ids * rank * _FLOAT_BYTES) <= BROADCAST_BYTES.of(self._spark)
 
-    def solve(self, others: DataFrame, others_are_small: bool, ridge: Ridge) -> DataFrame:
+    def solve(self, others: DataFrame, others_are_small: bool, ridges: Sequence[Ridge]) -> DataFrame:
         """This side's best vectors. Small ``others`` go to ratings that were gathered once, so nothing is shuffled."""
         other_keys = others.columns[:-1]
         if others_are_small:
             with self._gathering:
                 observations = self._gathered.join(F.broadcast(others), other_keys)
         else:
-            observations = self._gather(lookup_join(self._ratings, others, other_keys, "inner"))
+            observations = self._gather(shuffle_join(self._ratings, others, other_keys, "inner"))
         observations = observations.select(*self.keys, "salts", "rating", "features")
-        return best_vectors(observations, self.keys, ridge, self._hot_ids > 0).drop("salts")
+        return best_vectors(observations, self.keys, ridges, self._hot_ids > 0).drop("salts")
 
     @cached_property
     def _gathered(self) -> DataFrame:
@@ -109,8 +116,9 @@ class _Side:
         return ratings.repartition(*self.keys, "salt").sortWithinPartitions(self.keys)
 
 
-def _random_start(customers: DataFrame, rank: int) -> DataFrame:
-    """Vectors of length one that depend only on the customer's id."""
-    noise = F.expr(f"transform(sequence(1, {rank}), position -> double(xxhash64(customer_id, position, {SEED})))")
-    measured = customers.withColumn("noise", noise).withColumn("length", F.sqrt(dot("noise", "noise", rank)))
-    return measured.withColumn("features", F.expr("transform(noise, value -> float(value / length))"))
+def _random_start(customers: DataFrame, ranks: Sequence[int]) -> DataFrame:
+    """Vectors of length one, end to end, that depend only on the customer's id and on their own rank."""
+    noise = f"transform(sequence(1, {max(ranks)}), position -> double(xxhash64(customer_id, position, {SEED})))"
+    lengths = {f"length_{rank}": F.sqrt(dot("noise", "noise", rank)) for rank in ranks}
+    vectors = (F.expr(f"transform(slice(noise, 1, {rank}), value -> float(value / length_{rank}))") for rank in ranks)
+    return customers.withColumn("noise", F.expr(noise)).withColumns(lengths).withColumn("features", F.concat(*vectors))

@@ -15,6 +15,7 @@ from reviewlake.operators.joins import lookup_join
 from reviewlake.operators.sampling import side_of
 from reviewlake.recommender.als import TrainingSet
 from reviewlake.recommender.model import Recommender
+from reviewlake.recommender.normal_equations import Ridge
 from reviewlake.recommender.ranking import LIST_LENGTH, top_products
 from reviewlake.recommender.ratings import KINDS
 from reviewlake.session import concurrently
@@ -68,20 +69,22 @@ def compare_settings(
     ratings: DataFrame, ranks: Sequence[int] = RANKS, regularisations: Sequence[Decimal] = REGULARISATIONS
 ) -> DataFrame:
     """Fit a model per rank and regularisation and mark the one with the lowest test error; ties go to the simpler."""
-    training_set = TrainingSet(side_of(ratings, "train"))
-
-    def trial(rank: int, regularisation: Decimal) -> dict:
-        predicted = training_set.fit(rank, float(regularisation)).predict(ratings)
-        train, test = (F.when(F.col("side") == side, F.col("prediction")) for side in ("train", "test"))
-        figures = predicted.agg(
+    settings = {f"_trial_{number}": each for number, each in enumerate(product(ranks, regularisations))}
+    ridges = [Ridge(rank, float(regularisation)) for rank, regularisation in settings.values()]
+    models = TrainingSet(side_of(ratings, "train")).fit_together(ridges)
+    predicted = models.predict_each(ratings, {name: rank for name, (rank, _) in settings.items()})
+
+    def errors(name: str) -> Column:
+        train, test = (F.when(F.col("side") == side, F.col(name)) for side in ("train", "test"))
+        return F.struct(
             F.count(train).alias("train_rows"),
             F.count(test).alias("scored_rows"),
             _rmse(train).alias("train_rmse"),
             _rmse(test).alias("test_rmse"),
-        )
-        return {"factor_rank": rank, "reg_param": regularisation, **figures.collect()[0].asDict()}
+        ).alias(name)
 
-    trials = concurrently(ratings.sparkSession, [partial(trial, *each) for each in product(ranks, regularisations)])
+    figures = predicted.agg(*map(errors, settings)).collect()[0].asDict(recursive=True)
+    trials = [{"factor_rank": rank, "reg_param": weight, **figures[name]} for name, (rank, weight) in settings.items()]
     scored = [each for each in trials if each["scored_rows"]]
     best = min(scored, key=lambda each: (each["test_rmse"], each["factor_rank"], -each["reg_param"]), default=None)
     table = pa.Table.from_pylist([{**each, "is_best": each is best} for each in trials])

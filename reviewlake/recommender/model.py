@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +47,14 @@ class Recommender:
 
     def predict(self, ratings: DataFrame) -> DataFrame:
         """Add ``prediction``, not clipped to the rating scale; null if the customer or the product is unknown."""
+        return self.predict_each(ratings, {"prediction": self.rank})
+
+    def predict_each(self, ratings: DataFrame, ranks: Mapping[str, int]) -> DataFrame:
+        """:meth:`predict` for models whose vectors stand end to end. ``ranks`` names a column for each, in order."""
         joined = ratings
         for kind, factors in self.tables().items():
             keys = ["product_category", f"{kind}_id"]
             joined = lookup_join(joined, factors.select(*keys, F.col("features").alias(f"_{kind}")), keys)
-        return joined.select(*ratings.columns, dot("_customer", "_product", self.rank).alias("prediction"))
+        starts = dict(zip(ranks, accumulate(ranks.values(), initial=0)))
+        predictions = (dot("_customer", "_product", rank, starts[name]).alias(name) for name, rank in ranks.items())
+        return joined.select(*ratings.columns, *predictions)

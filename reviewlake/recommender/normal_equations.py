@@ -2,9 +2,12 @@
 
 An id's equations are a sum over its ratings. They are added up batch by batch, so no task holds an id's ratings. A hot
 id is salted over many tasks, whose partial sums are then added up and solved.
+
+Several models can be fitted in one pass. Their vectors, and their equations, then stand end to end in one array.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.vectors import from_matrix, to_matrix, vector_sum
+from reviewlake.functions.vectors import from_matrix, slices, to_matrix, vector_sum
 from reviewlake.workspace import checkpoint
 
 # Beside the squares of absurd ratings the penalty would be lost to rounding, so it is at least this share of them.
@@ -27,29 +30,38 @@ class Ridge(NamedTuple):
     per_rating: float
     per_id: float = 0.0
 
+    @property
+    def width(self) -> int:
+        """The number of values in one id's equations."""
+        return self.rank * (self.rank + 1)
+
     def solve(self, equations: np.ndarray, ratings: np.ndarray) -> np.ndarray:
         left, right = np.split(equations.reshape(-1, self.rank, self.rank + 1), [self.rank], axis=2)
         penalty = np.maximum(self.per_rating * ratings + self.per_id, _LEAST_PENALTY_SHARE * np.einsum("ijj->i", left))
         return np.linalg.solve(left + penalty[:, None, None] * np.eye(self.rank), right)[..., 0]
 
 
-def best_vectors(observations: DataFrame, keys: Sequence[str], ridge: Ridge, salted: bool) -> DataFrame:
+def best_vectors(observations: DataFrame, keys: Sequence[str], ridges: Sequence[Ridge], salted: bool) -> DataFrame:
     """The ``keys`` with their ``salts``, their number of ``train_rows`` and their ``features`` in double precision.
 
     ``observations`` have the ``keys``, a ``rating`` and the other id's ``features``. The rows of an id lie together
     in each of at most ``salts`` partitions. ``salted`` tells whether any id has more than one.
     """
 
+    def solve(equations: np.ndarray, ratings: np.ndarray) -> pa.Array:
+        per_model = _split(equations, [ridge.width for ridge in ridges])
+        return from_matrix(np.hstack([ridge.solve(own, ratings) for ridge, own in zip(ridges, per_model)]))
+
     def solve_or_pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sums in _sums_by_id(batches, keys):
+        for ids, sums in _sums_by_id(batches, keys, ridges):
             ids = ids.append_column("train_rows", pa.array(sums[:, 0].astype(np.int64)))
             whole = ids["salts"].to_numpy() == 1
-            yield ids.filter(whole).append_column("features", from_matrix(ridge.solve(sums[whole, 1:], sums[whole, 0])))
+            yield ids.filter(whole).append_column("features", solve(sums[whole, 1:], sums[whole, 0]))
             yield ids.filter(~whole).append_column("features", from_matrix(sums[~whole, 1:]))
 
     @F.arrow_udf("array<double>")
     def solution(equations: pa.Array, ratings: pa.Array) -> pa.Array:
-        return from_matrix(ridge.solve(to_matrix(equations), ratings.to_numpy()))
+        return solve(to_matrix(equations), ratings.to_numpy())
 
     schema = f"{observations.select(*keys, 'salts').schema.toDDL()}, train_rows bigint, features array<double>"
     parts = checkpoint(observations.mapInArrow(solve_or_pass_on, schema))
@@ -61,19 +73,38 @@ def best_vectors(observations: DataFrame, keys: Sequence[str], ridge: Ridge, sal
     return parts.where("salts = 1").union(hot)
 
 
-def _sums_by_id(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _sums_by_id(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], ridges: Sequence[Ridge]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Ids with their row count and summed equations. A batch's last id waits, as the next batch may go on with it."""
     waiting = None
-    for batch in batches:
-        ids, features = batch.select([*keys, "salts"]), to_matrix(batch["features"])
-        products = features[:, :, None] * np.column_stack([features, batch["rating"]])[:, None, :]
-        terms = np.column_stack([np.ones(len(batch)), products.reshape(len(batch), -1)])
-        if waiting:
-            ids, terms = pa.concat_batches([waiting[0], ids]), np.vstack([waiting[1], terms])
-        changes = np.any([np.asarray(pc.not_equal(ids[key][1:], ids[key][:-1])) for key in keys], axis=0)
+    for batch in chain.from_iterable(map(slices, batches)):
+        changes = np.any([np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys], axis=0)
         starts = np.flatnonzero(np.append(True, changes))
-        ids, sums = ids.take(starts), np.add.reduceat(terms, starts)
+        ids, sums = batch.select([*keys, "salts"]).take(starts), _sums_of_runs(batch, starts, ridges)
+        if waiting and waiting[0].equals(ids[:1]):
+            sums[:1] += waiting[1]
+        elif waiting:
+            ids, sums = pa.concat_batches([waiting[0], ids]), np.vstack([waiting[1], sums])
         yield ids[:-1], sums[:-1]
         waiting = ids[-1:], sums[-1:]
     if waiting:
         yield waiting
+
+
+def _sums_of_runs(batch: pa.RecordBatch, starts: np.ndarray, ridges: Sequence[Ridge]) -> np.ndarray:
+    """The length and the summed equations of each run of rows. Equally long runs are multiplied out together."""
+    features, ratings = to_matrix(batch["features"]), np.asarray(batch["rating"])
+    lengths = np.diff(starts, append=len(batch))
+    sums = np.empty((len(starts), 1 + sum(ridge.width for ridge in ridges)))
+    for length in np.unique(lengths):
+        runs = lengths == length
+        rows = starts[runs, None] + np.arange(length)
+        per_model = _split(features[rows], [ridge.rank for ridge in ridges])
+        products = (own.swapaxes(1, 2) @ np.dstack([own, ratings[rows]]) for own in per_model)
+        sums[runs] = np.column_stack([lengths[runs], *(each.reshape(len(rows), -1) for each in products)])
+    return sums
+
+
+def _split(values: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
+    return np.split(values, np.cumsum(widths)[:-1], axis=-1)

@@ -4,19 +4,24 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlake import commands
+from reviewlake.functions.stats import total
+from reviewlake.operators.joins import row_bytes
 from reviewlake.periods import HISTORY
 from reviewlake.plans.recommend import recommend, recommend_all_categories
 from reviewlake.queries import inputs
 from reviewlake.queries import recommender as queries
+from reviewlake.recommender.als import TrainingSet
+from reviewlake.recommender.evaluation import compare_settings, prediction_error
 from reviewlake.recommender.model import Recommender
 from reviewlake.recommender.ranking import top_products
 from reviewlake.recommender.ratings import select_ratings
 from reviewlake.session import session_settings
-from reviewlake.settings import HOT_KEY_ROWS
+from reviewlake.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests import brute_force, odd_shop
-from tests.builders import review, write_data_folder
+from tests.builders import frame, review, write_data_folder
 from tests.compare import assert_same_rows, values
 
 RATING = ("customer_id", "product_id", "int_star_rating")
@@ -78,6 +83,21 @@ def test_size_limits_partitions_and_batches_do_not_affect_the_factors(spark, odd
         assert all(other[key] == pytest.approx(usual[key], abs=1e-4) for key in usual)
 
 
+def test_tuning_broadcasts_a_bounded_total_and_errs_like_single_fits(spark, set_limit, monkeypatch):
+    fields = ({"customer_id": n % 40, "product_id": f"P{n % 3}", "star_rating": str(1 + n % 7 % 5)} for n in range(200))
+    ratings = select_ratings(frame(spark, [review(f"R{n}", **each) for n, each in enumerate(fields)]))
+    alone = TrainingSet(ratings.where("side = 'train'")).fit(rank=20, regularisation=0.1)
+    expected = dict(values(prediction_error(alone.predict(ratings), "side"), "side", "rmse"))
+
+    limit, sent, broadcast = 8000, [], F.broadcast
+    set_limit(BROADCAST_BYTES, limit)
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows) or broadcast(rows))
+    trial = compare_settings(ratings).where("factor_rank = 20 AND reg_param = 0.1").first()
+    assert {"train": trial.train_rmse, "test": trial.test_rmse} == pytest.approx(expected, abs=1e-6)
+    # Customers and products may each use the limit once for fitting and once for predicting.
+    assert sum(rows.agg(total(row_bytes(rows))).first()[0] for rows in sent) <= 4 * limit
+
+
 def test_other_categories_do_not_affect_a_categorys_lists(spark, odd_dir, lists):
     among_all = queries.recommend_by_category(spark, odd_dir).where("product_category = 'PC'")
     expected = [(row.customer_id, row.place, row.product_id, pytest.approx(row.score, abs=1e-4)) for row in lists]
