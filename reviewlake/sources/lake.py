@@ -24,9 +24,18 @@ _HIDDEN = ("_", ".")
 
 _FOLDERS_PER_GLOB = 200
 
+# A task gives its files the same name in every partition, so it takes the folder as well to tell them apart.
+_FILE_ID = "xxhash64(substring_index(_metadata.file_path, '/', -2))"
+
 # A small write can still open thousands of files, so it must not be merged into one task for its few bytes.
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# Rows take ten times their stored size or more in memory. A task should copy no more than it can sort without spilling.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
+# Every merge writes its partitions anew, so unless the session names a codec, one that packs text tightly pays off.
+_CODEC = "zstd"
+
 
 class Grain(StrEnum):
     """How much time one partition covers."""
@@ -138,10 +147,10 @@ class LakeTable:
     ) -> None:
         """Replace the rows of some partitions by ``rows`` and by the stored rows that ``keep`` lets pass.
 
-        ``rows`` are dated within those partitions or in new ones. Rows kept from large files are copied where they
-        are read. Only those from small files join the shuffle of the new rows, which also stops small files from
-        piling up. Spark writes everything before it swaps the partitions in one by one, so a change that is killed
-        halfway is completed by running it again.
+        ``rows`` are dated within those partitions or in new ones. Kept rows are copied where they are read. Only those
+        from surplus small files join the shuffle of the new rows, which stops such files from piling up. Spark writes
+        everything before it swaps the partitions in one by one, so a change that is killed halfway is completed by
+        running it again.
         """
         self.prepare_change()
         stored = self.read_partitions(partitions)
@@ -149,16 +158,30 @@ class LakeTable:
         if keep is None:
             content = self._arranged(rows)
         else:
-            small = F.col("_metadata.file_size") < SMALL_FILE_BYTES.of(self.spark)
-            gathered = self._arranged(rows.unionByName(keep(stored.where(small))))
-            content = gathered.unionByName(self._partitioned(keep(stored.where(~small))))
+            surplus = self._in_surplus_file(stored)
+            gathered = self._arranged(rows.unionByName(keep(stored.where(surplus))))
+            content = gathered.unionByName(self._partitioned(keep(stored.where(~surplus))))
 
         # Spark leaves alone a partition for which it gets no rows. An old file that is still there gives it away.
         old_files = self._files_of(partitions)
-        self._save(content, "overwrite", "dynamic")
+        with session_defaults(content.sparkSession, _SMALL_SPLITS):
+            self._save(content, "overwrite", "dynamic")
         emptied = {path.split("/")[-2] for path in old_files & self._files_of(partitions)}
         concurrently(self.spark, [partial(self._write_empty, rows, folder) for folder in emptied])
 
+    def _in_surplus_file(self, stored: DataFrame) -> Column:
+        """True in the small files of a partition other than the largest, which would gain nothing from a shuffle.
+
+        If those add up to less than a small file per core, shuffling them too is cheaper than a second file each.
+        """
+        limit = SMALL_FILE_BYTES.of(self.spark)
+        small, partition = F.col("_metadata.file_size") < limit, self.grain.partition_of_row()
+        file = F.struct("_metadata.file_size", F.expr(_FILE_ID).alias("id"))
+        spared = [row[1] for row in stored.where(small).groupBy(partition).agg(F.max(file)).collect()]
+        if sum(each.file_size for each in spared) <= limit * cores(self.spark):
+            return small
+        return small & F.expr(f"{_FILE_ID} NOT IN ({', '.join(str(each.id) for each in spared)})")
+
     def _load(self, path: str | list[str], **options: str) -> DataFrame:
         # Left alone, Spark starts one task per folder just to list it.
         listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(self.spark)}
@@ -201,6 +224,7 @@ class LakeTable:
         writer = partitioned.sortWithinPartitions(column, "review_date").write.partitionBy(column)
         # Under the default id, which all jobs share, an append would also publish what a killed one left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer = writer.option("compression", self.spark.conf.get("spark.sql.parquet.compression.codec", _CODEC))
         with session_defaults(partitioned.sparkSession, _USE_ALL_CORES):
             writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode)
 

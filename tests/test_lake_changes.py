@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from reviewlake.plans.product_ratings import ProductRatings
 from reviewlake.plans.upsert import merge, upsert
 from reviewlake.plans.validation import ValidationError
 from reviewlake.schema import UPDATE_SCHEMA, VERSION_COLUMNS
+from reviewlake.settings import SMALL_FILE_BYTES
 from reviewlake.sources.archive import read_archive
 from reviewlake.sources.journal import Journal
 from reviewlake.sources.lake import Grain, LakeTable
@@ -79,6 +81,22 @@ def test_a_merge_rewrites_only_partitions_that_change(spark, tmp_path, request,
     assert_holds(table, [moved, B, C, inserted])
 
 
+def test_merges_neither_regather_the_bulk_of_small_partitions_nor_pile_up_files(spark, tmp_path, set_limit):
+    days = [f"2014-01-{day:02}" for day in range(1, 21)]
+    rows = {(day, n): review(f"{day}/{n}", day) for day in days for n in range(200)}
+    table = lake_table(spark, tmp_path, rows.values())
+    set_limit(SMALL_FILE_BYTES, 2 * max((tmp_path / name).stat().st_size for name in data_files(tmp_path)))
+
+    for n in range(3):
+        corrections = {(day, n): review(f"{day}/{n}", day, hours=1) for day in days}
+        merge(table, as_stored(spark, corrections.values()))
+        rows |= corrections
+    assert_holds(table, list(rows.values()))
+    for day in days:
+        files = (tmp_path / f"review_date={day}").glob("*.parquet")
+        assert sorted(pq.read_metadata(file).num_rows for file in files) == [3, 197]
+
+
 def test_a_merge_killed_between_adding_and_dropping_a_version_is_completed_by_a_rerun(spark, tmp_path):
     table, moved = lake_table(spark, tmp_path, [A, B, C]), review("A", "2015-01-01", hours=1)
     with killed_at(LakeTable, "replace"):
