@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.vectors import from_matrix, to_matrix, vector_sum
+from reviewlake.functions.vectors import from_matrix, slices, to_matrix, vector_sum
 from reviewlake.operators.joins import lookup_join
+from reviewlake.session import session_defaults
 from reviewlake.text.batches import TermBatch
 from reviewlake.text.terms import TermExtractor
 from reviewlake.text.vocabulary import fit_vocabulary
@@ -31,6 +32,9 @@ SMOOTHING = 0.75
 # the matrix to decompose the same size for any vocabulary.
 SKETCH_COLUMNS = 1024
 
+# A word's sketch fills up as the corpus grows, so Python tasks get batches of a bounded size in bytes.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def learn_word_vectors(
     documents: DataFrame, extractor: TermExtractor, length: int = VECTOR_LENGTH, min_count: int = MIN_COUNT
@@ -40,18 +44,11 @@ def learn_word_vectors(
     Rarer words have too few neighbours to tell anything, and a word that has no neighbour more often than chance
     predicts gets no vector either.
     """
-    counts = extractor.count_terms(documents).where(F.col("total_count") >= min_count)
-    vocabulary = fit_vocabulary(counts, size=None)
-    sketches = checkpoint(_sketches(checkpoint(_neighbour_counts(documents, extractor)), vocabulary))
-    axes = _main_axes(sketches, length)
-
-    @F.arrow_udf("array<float>")
-    def embed(entries: pa.Array) -> pa.Array:
-        vectors = _dense(entries) @ axes
-        norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-        return from_matrix((vectors / np.where(norms > 0, norms, 1)).astype(np.float32))
-
-    return sketches.select(F.col("word").alias("token"), embed("entries").alias("vector"))
+    with session_defaults(documents.sparkSession, _SMALL_BATCHES):
+        counts = extractor.count_terms(documents).where(F.col("total_count") >= min_count)
+        vocabulary = fit_vocabulary(counts, size=None)
+        sketches = checkpoint(_sketches(checkpoint(_neighbour_counts(documents, extractor)), vocabulary))
+        return checkpoint(_embedded(sketches, _main_axes(sketches, length)))
 
 
 def _neighbour_counts(documents: DataFrame, extractor: TermExtractor) -> DataFrame:
@@ -96,8 +93,7 @@ def _main_axes(sketches: DataFrame, length: int) -> np.ndarray:
     def gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = np.zeros((SKETCH_COLUMNS, SKETCH_COLUMNS))
         for batch in batches:
-            rows = _dense(batch["entries"])
-            gram += rows.T @ rows
+            gram += _gram(batch["entries"])
         yield pa.record_batch({"column": np.arange(SKETCH_COLUMNS), "products": from_matrix(gram)})
 
     parts = sketches.mapInArrow(gram_rows, "column bigint, products array<double>")
@@ -110,6 +106,25 @@ def _main_axes(sketches: DataFrame, length: int) -> np.ndarray:
     return axes * signs / np.maximum(squares, 1e-9 * squares[0]) ** 0.25
 
 
+def _gram(entries: pa.ListArray) -> np.ndarray:
+    """The products of each two columns of some sketches."""
+    return sum(rows.T @ rows for rows in map(_dense, slices(entries)))
+
+
+def _embedded(sketches: DataFrame, axes: np.ndarray) -> DataFrame:
+    """Each ``token`` with its sketch along the ``axes`` as a ``vector`` of unit length."""
+
+    def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in slices(batch):
+                vectors = _dense(words["entries"]) @ axes
+                norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+                units = (vectors / np.where(norms > 0, norms, 1)).astype(np.float32)
+                yield pa.record_batch({"token": words["word"], "vector": from_matrix(units)})
+
+    return sketches.mapInArrow(embed, "token string, vector array<float>")
+
+
 def _dense(entries: pa.ListArray) -> np.ndarray:
     matrix = np.zeros((len(entries), SKETCH_COLUMNS))
     columns, values = entries.flatten().flatten()

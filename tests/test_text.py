@@ -11,6 +11,7 @@ from pyspark.ml.feature import IDF, CountVectorizer
 
 from reviewlake.queries import text as queries
 from reviewlake.schema import LEMMA_SCHEMA
+from reviewlake.session import session_settings
 from reviewlake.settings import BROADCAST_BYTES, LEXICON_BYTES
 from reviewlake.text import embeddings
 from reviewlake.text.batches import TermBatch
@@ -112,6 +113,39 @@ def test_every_word_gets_a_vector_when_there_are_too_many_to_broadcast(spark, ex
     assert embeddings.learn_word_vectors(texts, extractor, length=2, min_count=1).count() == 10 * texts.count()
 
 
+def test_a_task_widens_only_a_few_words_at_a_time(spark, extractor, monkeypatch):
+    dense = embeddings._dense
+
+    def within_ten_megabytes(entries: pa.ListArray) -> np.ndarray:
+        matrix = dense(entries)
+        if matrix.nbytes > 10_000_000:
+            raise MemoryError(f"{len(entries)} words at once")
+        return matrix
+
+    monkeypatch.setattr(embeddings, "_dense", within_ten_megabytes)
+    word = "translate(string(id div 2), '0123456789', 'abcdefghij')"
+    texts = spark.range(3000).selectExpr(f"concat(if(id % 2 = 0, 'x', 'y'), {word}, ' z', {word}) AS review_body")
+    learnt = dict(embeddings.learn_word_vectors(texts, extractor, min_count=1).collect())
+    assert len(learnt) == 4500
+    ones, twins = ([learnt[word] for word in sorted(learnt) if word[0] == initial] for initial in "xy")
+    assert np.any(ones) and np.allclose(ones, twins, atol=1e-6)
+
+
+def test_full_sketches_reach_a_task_in_small_batches(spark, extractor, monkeypatch):
+    gram = embeddings._gram
+
+    def within_six_megabytes(entries: pa.ListArray) -> np.ndarray:
+        if entries.nbytes > 6_000_000:
+            raise MemoryError(f"{entries.nbytes} bytes at once")
+        return gram(entries)
+
+    monkeypatch.setattr(embeddings, "_gram", within_six_megabytes)
+    word = "concat('w', translate(string(pmod(hash(id, place), 1500)), '0123456789', 'abcdefghij'))"
+    texts = spark.range(2500).selectExpr(f"array_join(transform(sequence(1, 100), place -> {word}), ' ') review_body")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        assert embeddings.learn_word_vectors(texts, extractor).count() == 1500
+
+
 def test_vectors_learnt_from_odd_reviews_have_the_shape_of_the_ready_made_ones(spark, odd_dir):
     learnt = queries.word_vectors_train(spark, odd_dir)
     tokens, vectors = zip(*learnt.collect())
