upsert_reviews: read the table once per delivery

Symptom: Each delivery read its partitions three times: to find stored versions, to learn file sizes and to rewrite them. Marking outcomes then read the input and the table again.
Evidence: On 503,000 reviews the job read 13.0 million rows, about 390,000 in each of those three passes.
Fix: Search the table once for all deliveries and stage the version that each will meet. Take outcomes from those rows, file sizes from the folder listing, and the gaining partitions from the write of the changes.
Effect: at 1 GB of input CPU 1395 -> 1458 s, shuffle 4.19 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 8.60 -> 5.24 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 214 -> 211 MB; at 6 GB of input CPU 5122 -> 5014 s, shuffle 32.09 -> 37.94 GB, spill 0.00 -> 0.00 GB, read 51.31 -> 31.83 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 285 MB; with hot keys, at 1 GB of input CPU 1447 -> 1288 s, shuffle 4.17 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 8.53 -> 5.20 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 214 -> 211 MB.

@@ -1,6 +1,6 @@
 """The record key: of all rows with one ``review_id``, the newest is the review."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.hashing import fingerprint
@@ -44,15 +44,33 @@ def changed_reviews(stored: DataFrame, arriving: DataFrame, version: str = "upda
     return changed.select(*(f"row.{name}" for name in stored.columns), "old_dates")
 
 
-def with_outcome(merged: DataFrame, before: DataFrame) -> DataFrame:
+def standing_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The row that stands for a review from each delivery that names it, ``since``, to the next, ``until``.
+
+    ``updates`` have the columns of ``stored`` and a ``batch_no``. ``since`` is null for the row that is stored at the
+    start, and ``until`` for the one that stays. The window sees one row per delivery, however hot a review is.
+    """
+    rows = stored.unionByName(updates, allowMissingColumns=True)
+    best = rows.groupBy("review_id", "batch_no").agg(F.max(_ranked(stored, "updated_ts")).alias("row"))
+    arrival = Window.partitionBy("review_id").orderBy(F.asc_nulls_first("batch_no"))
+    standing = best.select(
+        F.max("row").over(arrival).alias("row"),
+        F.col("batch_no").alias("since"),
+        F.lead("batch_no").over(arrival).alias("until"),
+    )
+    return standing.select(*(f"row.{name}" for name in stored.columns), "since", "until")
+
+
+def with_outcome(merged: DataFrame, before: DataFrame, after: DataFrame | None = None) -> DataFrame:
     """Mark each review as 'inserted', 'kept' or 'updated' by the merges that made ``merged`` of the rows ``before``.
 
     A merge keeps the newest row, so a winner that was there before was the winner then too. That makes it enough to
-    compare fingerprints, and no text is shuffled to find the few reviews that changed.
+    compare fingerprints, and no text is shuffled to find the few reviews that changed. A caller that knows which
+    reviews the merges named may give just their rows ``before`` and ``after``; ``merged`` is then read only once.
     """
     old, new = (
         rows.select("review_id", fingerprint(VERSION_COLUMNS).alias("version"), F.lit(is_old).alias("old"))
-        for rows, is_old in ((before, True), (merged, False))
+        for rows, is_old in ((before, True), (merged if after is None else after, False))
     )
     versions = old.union(new).groupBy("review_id", "version").agg(F.bool_or("old").alias("old"))
     outcome = F.when(~F.bool_or("old"), "inserted").when(~F.bool_and("old"), "updated")

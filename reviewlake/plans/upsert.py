@@ -5,71 +5,111 @@ from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reviewlake.functions.ratings import int_rating
 from reviewlake.operators.joins import fits_broadcast
-from reviewlake.operators.versions import changed_reviews, has_key_and_date, newest
+from reviewlake.operators.versions import changed_reviews, has_key_and_date, newest, standing_versions
 from reviewlake.periods import among_dates
 from reviewlake.schema import VERSION_COLUMNS
 from reviewlake.session import concurrently
 from reviewlake.sources.lake import LakeTable, conform
-from reviewlake.workspace import stage
+from reviewlake.workspace import stage, stage_by
 
 log = logging.getLogger(__name__)
 
 
+class Upserted(NamedTuple):
+    """The table's rows of the reviews that the updates name, before and after them."""
+
+    before: DataFrame
+    after: DataFrame
+
+
 def merge(
-    table: LakeTable, rows: DataFrame, version: str = "updated_ts", partitions: Collection[date] | None = None
+    table: LakeTable,
+    rows: DataFrame,
+    version: str = "updated_ts",
+    partitions: Collection[date] | None = None,
+    *,
+    rivals: DataFrame | None = None,
+    few_keys: bool = False,
 ) -> set[date]:
     """Merge rows that have a key and a date into a keyed table, which is created if need be.
 
-    The rows first meet the stored versions of their reviews, which lie within ``partitions``; unless the caller knows
-    those, a scan of the key column finds them. Only partitions that then lose a row are rewritten, and those that
-    just gain rows get a new file. Both kinds are returned. Late and resent rows write nothing.
+    The rows first meet their ``rivals``, the stored versions of their reviews. Unless the caller has those, they are
+    read from ``partitions``; unless it knows these, a scan of the key column finds them. ``few_keys`` says that the
+    keys to look for in the table were measured already and fit a broadcast.
+
+    Only partitions that then lose a row are rewritten, and those that just gain rows get a new file. Both kinds are
+    returned. Late and resent rows write nothing.
     """
     table.prepare_change(like=rows)
-    few_keys = fits_broadcast(rows.select("review_id"))
-
-    def keys_of(some_rows: DataFrame) -> DataFrame:
-        keys = some_rows.select("review_id")
-        return F.broadcast(keys) if few_keys else keys.distinct()
-
-    if partitions is None:
-        partitions = table.partitions_of(table.read().join(keys_of(rows), "review_id", "semi"))
-    stored = table.read_partitions(partitions)
-    rivals = stored.join(keys_of(rows), "review_id", "semi")
-    changes = stage(changed_reviews(rivals, conform(rows, stored), version))
+    few_keys = few_keys or fits_broadcast(rows.select("review_id"))
+    if rivals is None:
+        keys = keys_of(rows, few_keys)
+        if partitions is None:
+            partitions = table.partitions_of(table.read().join(keys, "review_id", "semi"))
+        rivals = table.read_partitions(partitions).join(keys, "review_id", "semi")
+
+    written, replaces = Observation(), F.size("old_dates") > 0
+    summary = F.collect_set(table.grain.partition_of_row()).alias("places"), F.bool_or(replaces).alias("replacing")
+    changes = stage(changed_reviews(rivals, conform(rows, rivals), version).observe(written, *summary))
     winners, losers = changes.drop("old_dates"), changes.select(F.explode("old_dates").alias("review_date"))
-    gaining, losing = concurrently(table.spark, [partial(table.partitions_of, each) for each in (winners, losers)])
+    gaining = set(written.get["places"])
+    losing = table.partitions_of(losers) if written.get["replacing"] else set()
 
     # Appending comes first: a job that is killed in between has lost nothing, and its rerun drops the old versions.
     placed, rewritten = winners.withColumn("_place", table.grain.partition_of_row()), among_dates("_place", losing)
     if gaining - losing:
         table.append(placed.where(~rewritten).drop("_place"))
     if losing:
-        keys, moving_in = keys_of(winners), placed.where(rewritten).drop("_place")
-        table.replace(losing, moving_in, keep=lambda others: others.join(keys, "review_id", "anti"))
+        beaten = keys_of(changes.where(replaces), few_keys)
+        moving_in = placed.where(rewritten).drop("_place")
+        table.replace(losing, moving_in, keep=lambda others: others.join(beaten, "review_id", "anti"))
     return gaining | losing
 
 
-def merge_updates(table: LakeTable, updates: DataFrame, quarantine: str, partitions: Collection[date]) -> set[date]:
+def merge_updates(
+    table: LakeTable,
+    updates: DataFrame,
+    quarantine: str,
+    partitions: Collection[date] | None = None,
+    *,
+    rivals: DataFrame | None = None,
+    few_keys: bool = False,
+) -> set[date]:
     """Merge one delivery. Its rows without a key or a date replace what an earlier attempt left in ``quarantine``."""
     set_aside = partial(updates.where(~has_key_and_date()).write.parquet, quarantine, mode="overwrite")
-    return concurrently(table.spark, [partial(merge, table, _lake_rows(updates), partitions=partitions), set_aside])[0]
+    merge_rest = partial(merge, table, _lake_rows(updates), partitions=partitions, rivals=rivals, few_keys=few_keys)
+    return concurrently(table.spark, [merge_rest, set_aside])[0]
 
 
-def upsert(table: LakeTable, updates: DataFrame, quarantine: str) -> None:
-    """Drop the superseded copies that plain inserts have left in a table, then merge in each delivery of updates."""
+def upsert(table: LakeTable, updates: DataFrame, quarantine: str) -> Upserted:
+    """Drop the superseded copies that plain inserts have left in a table, then merge in each delivery of updates.
+
+    The table is searched once for all deliveries: each will meet either a row found there or an earlier delivery's.
+    """
     table.prepare_change(like=_lake_rows(updates))
     reach = _partitions_by_delivery(table, updates)
-    if with_copies := reach[None]:
+    if with_copies := reach.pop(None, []):
         table.replace(with_copies, newest(table.read_partitions(with_copies)))
+
+    stored = table.read_partitions(set().union(*reach.values()))
+    shape = stored.withColumn("batch_no", F.lit(None).cast(updates.schema["batch_no"].dataType))
+    arriving = conform(_lake_rows(updates.where("batch_no IS NOT NULL"), "batch_no"), shape)
+    few_keys = fits_broadcast(arriving.select("review_id"))
+    named = stored.join(keys_of(arriving, few_keys), "review_id", "semi")
+    standing = stage_by(standing_versions(named, arriving), "until")
+
     for number, delivery in deliveries(updates).items():
-        changed = merge_updates(table, delivery, f"{quarantine}/batch_no={number}", reach[number])
+        rivals = standing.where(F.col("until") == number).select(stored.columns)
+        changed = merge_updates(table, delivery, f"{quarantine}/batch_no={number}", rivals=rivals, few_keys=few_keys)
         log.info("Delivery %d changed %d partitions of %s", number, len(changed), table.path)
+    return Upserted(*(standing.where(F.isnull(end)).select(stored.columns) for end in ("since", "until")))
 
 
 def deliveries(updates: DataFrame) -> dict[int, DataFrame]:
@@ -78,8 +118,14 @@ def deliveries(updates: DataFrame) -> dict[int, DataFrame]:
     return {number: updates.where(F.col("batch_no") == number).drop("batch_no") for number in numbers}
 
 
-def _lake_rows(updates: DataFrame) -> DataFrame:
-    return updates.where(has_key_and_date()).select(*VERSION_COLUMNS, int_rating().alias("int_star_rating"))
+def keys_of(rows: DataFrame, few_keys: bool) -> DataFrame:
+    """The keys of ``rows`` as the right side of a semi or anti join."""
+    keys = rows.select("review_id")
+    return F.broadcast(keys) if few_keys else keys.distinct()
+
+
+def _lake_rows(updates: DataFrame, *keep: str) -> DataFrame:
+    return updates.where(has_key_and_date()).select(*VERSION_COLUMNS, int_rating().alias("int_star_rating"), *keep)
 
 
 def _partitions_by_delivery(table: LakeTable, updates: DataFrame) -> defaultdict[int | None, list[date]]:

@@ -134,8 +134,8 @@ def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each delivery of updates into the stored lake; return it with what happened to each review."""
     reviews = inputs.reviews(spark, data_dir)
     table = inputs.stored_lake(reviews)
-    upsert(table, read_table(spark, data_dir, "review_updates"), scratch_folder(spark, "quarantine"))
-    return versions.with_outcome(table.read().select(*VERSION_COLUMNS), reviews)
+    named = upsert(table, read_table(spark, data_dir, "review_updates"), scratch_folder(spark, "quarantine"))
+    return versions.with_outcome(table.read().select(*VERSION_COLUMNS), named.before, named.after)
 
 
 def reload_slice(spark: SparkSession, data_dir: str) -> DataFrame:

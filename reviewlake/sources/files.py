@@ -46,6 +46,10 @@ class Location:
         """The names of this folder's entries that match a glob pattern."""
         return [path.rpartition("/")[2] for path in self.paths(pattern)]
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches a glob pattern, by its full path. No file is opened."""
+        return {each.getPath().toString(): each.getLen() for each in self._matches(pattern)}
+
     def count(self, pattern: str = "*") -> int:
         return len(self._matches(pattern))
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import fnmatch
 import secrets
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from enum import StrEnum
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ _HIDDEN = ("_", ".")
 _FOLDERS_PER_GLOB = 200
 
 # A task gives its files the same name in every partition, so it takes the folder as well to tell them apart.
-_FILE_ID = "xxhash64(substring_index(_metadata.file_path, '/', -2))"
+_FILE_ID = "substring_index(_metadata.file_path, '/', -2)"
 
 # A small write can still open thousands of files, so it must not be merged into one task for its few bytes.
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -155,32 +156,36 @@ class LakeTable:
         self.prepare_change()
         stored = self.read_partitions(partitions)
         rows = conform(rows, stored)
+        old_files = self._file_sizes(partitions)
         if keep is None:
             content = self._arranged(rows)
         else:
-            surplus = self._in_surplus_file(stored)
+            surplus = self._in_surplus_file(old_files)
             gathered = self._arranged(rows.unionByName(keep(stored.where(surplus))))
             content = gathered.unionByName(self._partitioned(keep(stored.where(~surplus))))
 
-        # Spark leaves alone a partition for which it gets no rows. An old file that is still there gives it away.
-        old_files = self._files_of(partitions)
         with session_defaults(content.sparkSession, _SMALL_SPLITS):
             self._save(content, "overwrite", "dynamic")
-        emptied = {path.split("/")[-2] for path in old_files & self._files_of(partitions)}
+        # Spark leaves alone a partition for which it gets no rows. An old file that is still there gives it away.
+        emptied = {path.split("/")[-2] for path in old_files.keys() & self._files_of(partitions)}
         concurrently(self.spark, [partial(self._write_empty, rows, folder) for folder in emptied])
 
-    def _in_surplus_file(self, stored: DataFrame) -> Column:
+    def _in_surplus_file(self, sizes: Mapping[str, int]) -> Column:
         """True in the small files of a partition other than the largest, which would gain nothing from a shuffle.
 
         If those add up to less than a small file per core, shuffling them too is cheaper than a second file each.
         """
         limit = SMALL_FILE_BYTES.of(self.spark)
-        small, partition = F.col("_metadata.file_size") < limit, self.grain.partition_of_row()
-        file = F.struct("_metadata.file_size", F.expr(_FILE_ID).alias("id"))
-        spared = [row[1] for row in stored.where(small).groupBy(partition).agg(F.max(file)).collect()]
-        if sum(each.file_size for each in spared) <= limit * cores(self.spark):
-            return small
-        return small & F.expr(f"{_FILE_ID} NOT IN ({', '.join(str(each.id) for each in spared)})")
+        small = sorted((size, *path.split("/")[-2:]) for path, size in sizes.items() if size < limit)
+        spared = {folder: (size, name) for size, folder, name in small}
+        if sum(size for size, _ in spared.values()) <= limit * cores(self.spark):
+            spared = {}
+        # If all files are of one kind, a constant lets Spark drop the scan for the other.
+        if (surplus := len(small) - len(spared)) in (0, len(sizes)):
+            return F.lit(surplus > 0)
+        is_small = F.col("_metadata.file_size") < limit
+        ids = ", ".join(f"'{folder}/{quote(name)}'" for folder, (_, name) in spared.items())
+        return is_small & F.expr(f"{_FILE_ID} NOT IN ({ids})") if spared else is_small
 
     def _load(self, path: str | list[str], **options: str) -> DataFrame:
         # Left alone, Spark starts one task per folder just to list it.
@@ -242,9 +247,16 @@ class LakeTable:
         return f"{self.grain.column}={partition}"
 
     def _files_of(self, partitions: Collection[date]) -> set[str]:
+        return {path for pattern in self._file_patterns(partitions) for path in self.location.paths(pattern)}
+
+    def _file_sizes(self, partitions: Collection[date]) -> dict[str, int]:
+        listings = map(self.location.sizes, self._file_patterns(partitions))
+        return {path: size for listing in listings for path, size in listing.items()}
+
+    def _file_patterns(self, partitions: Collection[date]) -> list[str]:
         folders = list(map(self._folder, partitions))
         groups = (",".join(folders[start:][:_FOLDERS_PER_GLOB]) for start in range(0, len(folders), _FOLDERS_PER_GLOB))
-        return {path for group in groups for path in self.location.paths(f"{{{group}}}/*.parquet")}
+        return [f"{{{group}}}/*.parquet" for group in groups]
 
     def _written_by_stream(self) -> bool:
         return (self.location / "_spark_metadata").exists()

@@ -39,6 +39,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like :func:`stage`, with a folder per value of ``column``, so that a reader of one value opens no other."""
+    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
+    rows.write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     folder = Location(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
     folder.make_temporary()

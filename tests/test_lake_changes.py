@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from reviewlake.operators.reconciliation import compare_days, subtotals
-from reviewlake.operators.versions import newest
+from reviewlake.operators.versions import newest, with_outcome
 from reviewlake.periods import Period
 from reviewlake.plans import maintenance
 from reviewlake.plans.product_ratings import ProductRatings
@@ -22,6 +22,7 @@ from reviewlake.sources.lake import Grain, LakeTable
 from reviewlake.sources.progress import Progress
 from tests.builders import as_stored, data_files, frame, lake_table, moment, review, write_archive_file
 from tests.compare import assert_same_rows, values
+from tests.counters import rows_read
 from tests.faults import killed_at
 
 A, B, C = review("A", "2014-01-01"), review("B", "2014-01-02"), review("C", "2015-01-01")
@@ -60,6 +61,50 @@ def test_an_upsert_moves_inserts_ignores_and_quarantines(spark, tmp_path, batch_
     assert values(spark.read.parquet(str(tmp_path / "quarantine")), "review_id") == [None]
 
 
+def test_a_further_delivery_reads_its_partitions_once(spark, tmp_path):
+    stored = [review(f"R{n}") for n in range(1000)]
+
+    def cost_of(batches: int) -> int:
+        table = lake_table(spark, tmp_path / f"table-{batches}", stored)
+        updates = frame(spark, [review(f"R{n}", hours=1, batch_no=n) for n in range(batches)], UPDATE_SCHEMA)
+        return rows_read(spark, lambda: upsert(table, updates, str(tmp_path / "quarantine")))
+
+    assert len(stored) <= cost_of(2) - cost_of(1) < 1.1 * len(stored)
+
+
+@pytest.mark.parametrize("strategies", [[], ["as_if_large"]])
+def test_each_delivery_meets_what_the_earlier_ones_left(spark, tmp_path, request, strategies):
+    for name in strategies:
+        request.getfixturevalue(name)
+    unnamed, blank = review("E", review_body=None), review("B", "2014-01-02", hours=1, review_body=None)
+    stored = [A, review("A", "2013-01-01", hours=-1), B, B, C, unnamed]
+    moved, inserted = review("A", "2014-06-01", hours=2), review("D", hours=1, star_rating=None)
+    tie_winner = {**moved, "review_date": date(2014, 7, 1)}
+    deliveries = [
+        [moved, moved, review("D", "2012-01-01"), review(None)],
+        [review("A", "2014-05-01", hours=1), C, {**C, "review_body": None}, review("B", None, hours=9)],
+        [review(None, None)],
+        [tie_winner, blank, inserted],
+    ]
+    updates = [{**row, "batch_no": number} for number, rows in enumerate(deliveries, -1) for row in rows]
+    table = lake_table(spark, tmp_path / "table", stored)
+
+    named = upsert(table, frame(spark, updates, UPDATE_SCHEMA), str(tmp_path / "quarantine"))
+    assert_holds(table, [tie_winner, blank, C, inserted, unnamed])
+    assert values(spark.read.parquet(str(tmp_path / "quarantine")), "batch_no") == [-1, 0, 1]
+    expected = [("A", "updated"), ("B", "updated"), ("C", "kept"), ("D", "inserted"), ("E", "kept")]
+    for known in (named, [frame(spark, stored)]):
+        assert values(with_outcome(table.read(), *known), "review_id", "outcome") == expected
+
+
+def test_an_upsert_of_nothing_keeps_every_file(spark, tmp_path):
+    table = lake_table(spark, tmp_path / "table", [A, B])
+    files = data_files(table.path)
+    named = upsert(table, frame(spark, [], UPDATE_SCHEMA), str(tmp_path / "quarantine"))
+    assert values(with_outcome(table.read(), *named), "outcome") == ["kept", "kept"]
+    assert data_files(table.path) == files
+
+
 @pytest.mark.parametrize("strategies", [[], ["as_if_large"]])
 def test_a_merge_rewrites_only_partitions_that_change(spark, tmp_path, request, strategies):
     for name in strategies:
