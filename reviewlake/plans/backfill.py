@@ -1,17 +1,19 @@
 """Loading the whole history slice by slice, without ever storing a review twice."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from reviewlake.operators.joins import fits_broadcast
 from reviewlake.periods import Period
 from reviewlake.plans.ingest import stamped
-from reviewlake.plans.upsert import merge
+from reviewlake.plans.upsert import keys_of, merge
 from reviewlake.sources.archive import loadable, read_archive
 from reviewlake.sources.lake import LakeTable
 from reviewlake.sources.progress import Progress
-from reviewlake.workspace import stage
+from reviewlake.workspace import stage, stage_by
 
 log = logging.getLogger(__name__)
 
@@ -36,14 +38,38 @@ def backfill(
     span = Period(min(each.start_date for each in waiting), max(each.end_date for each in waiting))
     parsed = stage(loadable(reviews, span).sortWithinPartitions("review_date"))
     days = [row.review_date for row in parsed.select("review_date").distinct().collect()]
-    for each in waiting:
-        if any(each.start_date <= day <= each.end_date for day in days):
-            rows = parsed.where(Period(each.start_date, each.end_date).covers())
-            merge(table, rows.withColumn("slice_no", F.lit(each.slice_no).cast("bigint")), version="slice_no")
+    periods = [Period(each.start_date, each.end_date) for each in waiting]
+    repeats = stage_by(_repeated_reviews(table, parsed, periods), "turn")
+    places = repeats.select("turn", F.explode("places").alias("place"))
+    reach = dict(places.groupBy("turn").agg(F.collect_set("place")).collect())
+    few_keys = fits_broadcast(repeats.select("review_id"))
+
+    for turn, (each, period) in enumerate(zip(waiting, periods)):
+        if any(period.start <= day <= period.end for day in days):
+            rows = parsed.where(period.covers()).withColumn("slice_no", F.lit(each.slice_no).cast("bigint"))
+            keys = keys_of(repeats.where(F.col("turn") == turn), few_keys)
+            rivals = table.read_partitions(reach.get(turn, [])).join(keys, "review_id", "semi")
+            merge(table, rows, version="slice_no", rivals=rivals, few_keys=few_keys)
         progress.record(_step(each))
         log.info("Finished %s", _step(each))
     return [each.slice_no for each in waiting]
 
 
+def _repeated_reviews(table: LakeTable, parsed: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """For each period's ``turn``, those of its reviews that are stored by then, and the ``places`` where they may be.
+
+    One pass over the keys serves all periods. A key gathers only distinct turns and partitions.
+    """
+    turns = F.array_compact(F.array(*(F.when(period.covers(), turn) for turn, period in enumerate(periods))))
+    taken = parsed.select("review_id", "review_date", F.explode(turns).alias("turn"))
+    stored = table.read().select("review_id", "review_date", F.lit(-1).alias("turn"))
+    sightings = stored.unionByName(taken)
+    keys = sightings.groupBy("review_id").agg(
+        F.array_remove(F.collect_set("turn"), F.min("turn")).alias("later_turns"),
+        F.collect_set(table.grain.partition_of_row()).alias("places"),
+    )
+    return keys.select("review_id", "places", F.explode("later_turns").alias("turn"))
+
+
 def _step(planned: Row) -> str:
     return f"slice-{planned.slice_no}-from-{planned.start_date}-to-{planned.end_date}"

@@ -21,6 +21,7 @@ from reviewlake.sources.progress import Progress
 from reviewlake.sources.tables import read_table
 from tests.builders import HEADER, archive_line, data_files, frame, review, write_archive_file, write_data_folder
 from tests.compare import assert_same_rows, run_sql, values
+from tests.counters import rows_read
 from tests.faults import killed_at
 
 
@@ -138,6 +139,32 @@ def test_a_backfill_killed_within_a_slice_goes_on_from_that_slice(spark, archive
     assert values(table.read(), "review_id", "review_date", "slice_no") == expected
 
 
+def test_a_slice_of_new_reviews_does_not_search_the_table(spark, tmp_path):
+    bulk = [review(f"R{n}", "2010-05-01") for n in range(1000)]
+    write_archive_file(tmp_path / "archive", bulk)
+    archive = write_archive_file(tmp_path / "archive", [review("A", "2011-05-01")], "later.tsv")
+    slices = frame(spark, [(year, date(year, 1, 1), date(year, 12, 31)) for year in (2010, 2011)], SLICE_SCHEMA)
+    table = LakeTable(spark, str(tmp_path / "table"))
+
+    # A row is read to parse it, to list the days, to find repeats, to pick the winner and to store it.
+    assert rows_read(spark, lambda: backfill(archive, table, slices)) < 5.1 * len(bulk)
+    assert table.read().count() == len(bulk) + 1
+
+
+def test_a_backfill_follows_a_review_through_slices_and_runs(spark, tmp_path):
+    moving = [review("A", f"{year}-05-01", review_body=None) for year in (2010, 2011, 2012)]
+    odd = [review("B", "2011-05-01"), review("B", "2011-06-01"), review(None, "2011-05-01"), review("C", None), ""]
+    archive = write_archive_file(tmp_path / "archive", [*moving, *odd, *odd])
+    years = [(1, 2012, 2012), (2, 2011, 2011), (3, 2012, 2010), (4, 2010, 2010)]
+    slices = frame(spark, [(no, date(start, 1, 1), date(end, 12, 31)) for no, start, end in years], SLICE_SCHEMA)
+    table = LakeTable(spark, str(tmp_path / "table"))
+
+    assert backfill(archive, table, slices, max_slices=1) == [1]
+    assert backfill(archive, table, slices) == [2, 3, 4]
+    expected = [("A", date(2010, 5, 1), 4, None), ("B", date(2011, 6, 1), 2, "It works well.")]
+    assert values(table.read(), "review_id", "review_date", "slice_no", "review_body") == expected
+
+
 def test_the_chain_loads_nothing_twice_across_restarts(spark, archive, tmp_path):
     folder = str(tmp_path / "run")
     with killed_at(Progress, "record"):
