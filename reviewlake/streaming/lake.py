@@ -13,6 +13,7 @@ from reviewlake.schema import LINE_SCHEMA, VERSION_SCHEMA
 from reviewlake.sources.archive import parse_lines
 from reviewlake.sources.journal import Journal
 from reviewlake.sources.lake import LakeTable
+from reviewlake.sources.progress import Progress
 from reviewlake.streaming.feed import Feed
 
 
@@ -39,20 +40,25 @@ def upsert_updates(feed: Feed, table: LakeTable, quarantine: str) -> DataFrame:
     """
     versions, place = feed.read(VERSION_SCHEMA), ["review_id", "review_date"]
     dates = Journal(feed.spark, f"{feed.progress}/dates", versions[place].schema, DataFrame.distinct, key="review_id")
+    noted_states = Progress(feed.spark, f"{feed.progress}/noted-states")
 
     def merge_batch(updates: DataFrame, batch_id: int) -> None:
         arriving = updates.where(has_key_and_date()).select(place)
-        dates.add(f"batch-{batch_id}", arriving)
         known = lookup_join(dates.near(arriving), arriving.select("review_id"), "review_id", "semi")
-        merge_updates(table, updates, f"{quarantine}/stream_batch={batch_id}", table.partitions_of(known))
+        partitions = table.partitions_of(known)
+        # Noted after the lookup, as nothing is stored there yet, but before the merge, so that a replay looks there.
+        dates.add(f"batch-{batch_id}", arriving)
+        merge_updates(table, updates, f"{quarantine}/stream_batch={batch_id}", partitions)
 
     table.prepare_change()
     if table.exists():
         stored = table.read()
-        dates.add(_state_of(stored), stored.select(place))
+        if (state := _state_of(stored)) not in noted_states:
+            dates.add(state, stored.select(place))
     feed.run(upsert=versions.writeStream.foreachBatch(merge_batch))
     merged = table.read()
-    dates.add(_state_of(merged), merged.select(place).limit(0))
+    if (state := _state_of(merged)) not in noted_states:
+        noted_states.record(state)
     return merged
 
 

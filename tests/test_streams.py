@@ -21,6 +21,7 @@ from reviewlake.streaming.sentiment import score_texts
 from reviewlake.text.preparation import TextPreparation
 from tests.builders import HEADER, archive_line, frame, lake_table, moment, review
 from tests.compare import assert_same_rows, run_sql, values
+from tests.counters import rows_read
 from tests.faults import killed_at
 
 
@@ -87,6 +88,30 @@ def test_an_update_finds_a_review_that_others_loaded_between_two_runs(spark, fee
     assert values(merged, "review_id", "review_date") == [("A", date(2014, 3, 1)), ("B", date(2014, 3, 1))]
 
 
+def test_new_reviews_are_streamed_in_without_reading_the_table(spark, feed, tmp_path):
+    stored = [review(f"R{n}") for n in range(1000)]
+    table, quarantine = lake_table(spark, tmp_path / "table", stored), str(tmp_path / "quarantine")
+    deliver(feed, [review("A")])
+    upsert_updates(feed, table, quarantine)
+
+    deliver(feed, [review("B")])
+    assert rows_read(spark, lambda: upsert_updates(feed, table, quarantine)) < len(stored) / 10
+    assert table.read().count() == len(stored) + 2
+    assert len(Progress(spark, f"{feed.progress}/dates/applied")) == 3
+
+
+def test_a_batch_of_odd_updates_is_completed_after_a_kill(spark, feed, tmp_path):
+    table, quarantine = lake_table(spark, tmp_path / "table", [review("A")]), str(tmp_path / "quarantine")
+    moved = review("A", "2015-01-01", hours=1, review_body=None)
+    deliver(feed, [moved, moved, review(None)])
+    with killed_at(LakeTable, "replace"):
+        upsert_updates(feed, table, quarantine)
+
+    deliver(feed, [review("A", None, hours=2)])
+    assert_same_rows(upsert_updates(feed, table, quarantine).select(VERSION_SCHEMA.names), frame(spark, [moved]))
+    assert values(spark.read.parquet(quarantine), "stream_batch") == [0, 1]
+
+
 def test_the_state_has_the_partitions_that_were_asked_for(spark, feed, tmp_path):
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     deliver(feed, [review("A")])
